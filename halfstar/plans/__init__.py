@@ -1 +1 @@
-"""Whole jobs: each reads its inputs, chains operators and models, and writes to an output folder."""
+"""Whole jobs, which chain operators and models and write to an output folder."""

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models.boosting import (
@@ -38,13 +38,22 @@ class Candidates:
     effects: EffectsModel
     boosted: BoostedModel
 
+    @classmethod
+    def load(cls, spark: SparkSession, output: str) -> "Candidates":
+        """Read the models saved in ``<output>/effects`` and ``<output>/boosted``."""
+        return cls(
+            EffectsModel.load(spark, f"{output}/effects"),
+            BoostedModel.load(spark, f"{output}/boosted"),
+        )
+
     def rank(self, test: DataFrame) -> DataFrame:
         """Each method's ``rmse`` on a wide table, and its ``place``."""
         tree_errors = method_errors(self.boosted.predict(test), {BOOSTED_METHOD: "prediction"})
         return leaderboard(self.effects.errors(test).unionByName(tree_errors), ALL_METHODS)
 
-    def predict(self, method: str, wide: DataFrame) -> DataFrame:
-        """Add one method's ``prediction`` to a wide table."""
+    def predict(self, method: str, records: DataFrame) -> DataFrame:
+        """Encode rows that bring their own title and genres; add one method's ``prediction``."""
+        wide = prepare_features(records, self.boosted.vocabulary)
         if method == BOOSTED_METHOD:
             return self.boosted.predict(wide).select(*wide.columns, "prediction")
         return self.effects.at_depth(METHODS.index(method)).predict(wide)
@@ -99,18 +108,30 @@ def compare_all_models(
 def validate_best_effects(
     train: DataFrame, test: DataFrame, movies: DataFrame, validation_files: str, output: str
 ) -> DataFrame:
-    """Choose the additive depth by test error; only then read the validation files and score them."""
+    """Choose the additive depth by test error, and only then read and score the validation set."""
     spark = train.sparkSession
     winner = compare_effect_models(train, test, movies, output).where("place = 1").first()
     depth = METHODS.index(winner.method)
     model = EffectsModel.load(spark, f"{output}/effects").at_depth(depth)
+    scored = model.predict(with_years(read_validation(spark, validation_files).rows))
+    return _final_errors(scored, winner.rmse).select(F.lit(depth).alias("depth"), "*")
+
+
+def validate_best(
+    train: DataFrame,
+    test: DataFrame,
+    movies: DataFrame,
+    validation_files: str,
+    output: str,
+    settings: BoostingSettings = FINAL_SETTINGS,
+) -> DataFrame:
+    """Choose among all six methods by test error, and only then score the validation set."""
+    spark = train.sparkSession
+    winner = compare_all_models(train, test, movies, output, settings).where("place = 1").first()
+    candidates = Candidates.load(spark, output)
     records = read_validation(spark, validation_files).rows
-    return model.predict(with_years(records)).agg(
-        F.lit(depth).alias("depth"),
-        F.lit(winner.rmse).cast("double").alias("test_rmse"),
-        F.count("rating").alias("n_validation"),
-        rmse().alias("validation_rmse"),
-    )
+    scored = candidates.predict(winner.method, records)
+    return _final_errors(scored, winner.rmse).select(F.lit(winner.method).alias("method"), "*")
 
 
 def validate_trees(model: BoostedModel, records: DataFrame, output: str) -> DataFrame:
@@ -127,3 +148,11 @@ def validate_trees(model: BoostedModel, records: DataFrame, output: str) -> Data
         rmse().alias("rmse"),
         (rmse() < RMSE_TARGET).alias("meets_target"),
     )
+
+
+def _final_errors(scored: DataFrame, test_rmse: float | None) -> DataFrame:
+    return scored.agg(
+        F.lit(test_rmse).cast("double").alias("test_rmse"),
+        F.count("rating").alias("n_validation"),
+        rmse().alias("validation_rmse"),
+    )

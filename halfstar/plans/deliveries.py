@@ -99,7 +99,8 @@ class CurrentRatings:
         changed = key_set(changes, *PAIR)
         if not changed.fits_broadcast:
             return _latest(base.unionByName(changes))
-        return changed.missing(base).unionByName(_latest(changed.matching(base).unionByName(changes)))
+        contested = changed.matching(base).unionByName(changes)
+        return changed.missing(base).unionByName(_latest(contested))
 
     def compact(self) -> None:
         """Fold the merged deliveries into a new base table."""

@@ -54,8 +54,9 @@ class RatingProfile:
         return replace(self, **dict(zip(counts, run_together(self.ratings.sparkSession, *writes))))
 
     def first_rows(self, n: int = 6) -> DataFrame:
-        """The first rows of the log, with their titles and genres."""
-        rows = ranking.preview(self.ratings, n=n)
+        """The first rows by ``row_id``, or else by their values, with their titles and genres."""
+        order = ["row_id"] if "row_id" in self.ratings.columns else RATING_VALUES
+        rows = ranking.preview(self.ratings, order, n)
         their_movies = self.movies.join(F.broadcast(rows), "item_id", "left_semi")
         joined = rows.join(F.broadcast(their_movies), "item_id", "left")
         return joined.select(*rows.columns, "title", "genres")
@@ -227,7 +228,9 @@ class RatingProfile:
         years = self.movies.select("item_id", release_year("title").alias("release_year"))
         return self.items.join(years, "item_id", "left")
 
-    def _per_entity(self, describe: Callable[[DataFrame, str], DataFrame], column: str) -> DataFrame:
+    def _per_entity(
+        self, describe: Callable[[DataFrame, str], DataFrame], column: str
+    ) -> DataFrame:
         entities = {"item": self.items, "user": self.users}
         tables = run_together(
             self.ratings.sparkSession, *[partial(describe, df, column) for df in entities.values()]

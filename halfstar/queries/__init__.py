@@ -18,14 +18,29 @@ from halfstar.queries import (
     boosted,
     exploring,
     loading,
+    model_steps,
     preparing,
     recommending,
     splitting,
     streams,
+    summary_steps,
+    table_steps,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
-MODULES = (loading, exploring, preparing, splitting, additive, boosted, recommending, streams)
+MODULES = (
+    loading,
+    exploring,
+    preparing,
+    splitting,
+    additive,
+    boosted,
+    recommending,
+    streams,
+    table_steps,
+    summary_steps,
+    model_steps,
+)
 
 
 def queries_in(module: ModuleType) -> dict[str, Query]:

@@ -6,10 +6,10 @@ tests compare two independent accounts. DuckDB ignores the views that a statemen
 
 TEXT_VIEWS = r"""
     rating_fields AS (
-        SELECT file_name, list_transform(string_split(line, '::'), lambda x: trim(x, ' ')) AS f
+        SELECT *, list_transform(string_split(line, '::'), lambda x: trim(x, ' ')) AS f
         FROM rating_lines),
     rating_values AS (
-        SELECT file_name, len(f) AS n_fields,
+        SELECT *, len(f) AS n_fields,
             if(regexp_full_match(f[1], '-?[0-9]+'), try_cast(f[1] AS BIGINT), NULL) AS user_id,
             if(regexp_full_match(f[2], '-?[0-9]+'), try_cast(f[2] AS BIGINT), NULL) AS item_id,
             if(regexp_full_match(f[3], '[0-9]+(\.[0-9]+)?'), try_cast(f[3] AS DOUBLE), NULL)
@@ -18,9 +18,9 @@ TEXT_VIEWS = r"""
         FROM rating_fields),
     checked_lines AS (
         SELECT *, CASE
-            WHEN n_fields IS DISTINCT FROM 4 THEN 'shape'
-            WHEN user_id IS NULL OR item_id IS NULL OR rating IS NULL OR ts IS NULL THEN 'number'
-            WHEN rating NOT IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5) THEN 'scale'
+            WHEN n_fields IS DISTINCT FROM 4 THEN 'bad_shape'
+            WHEN user_id ISNULL OR item_id ISNULL OR rating ISNULL OR ts ISNULL THEN 'bad_number'
+            WHEN rating NOT IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5) THEN 'off_scale'
             ELSE 'good' END AS verdict
         FROM rating_values),
     catalogue_fields AS (SELECT line, string_split(line, '::') AS f FROM movie_lines),
@@ -129,6 +129,12 @@ MODEL_VIEWS = f"""
 VIEWS = f"WITH {TEXT_VIEWS}, {FEATURE_VIEWS}, {MODEL_VIEWS}"
 
 
+def occurs_in(table: str, *keys: str) -> str:
+    """Whether some row of ``table`` has the keys of the row ``own``, null matching null."""
+    same = " AND ".join(f"{key} IS NOT DISTINCT FROM own.{key}" for key in keys)
+    return f"EXISTS (FROM {table} WHERE {same})"
+
+
 def placed(counts: str, key: str, name: str = "place") -> str:
     """A query of counts ``n``, with each row's place by descending count and then by key."""
     order = f"ORDER BY n DESC, {key} NULLS LAST"

@@ -13,9 +13,9 @@ LOAD_CATALOGUE_FILE = f"""{VIEWS}
 
 AUDIT_RATING_FILES = f"""{VIEWS}
     SELECT file_name, count(*) AS n_lines,
-        count(*) FILTER (verdict = 'shape') AS n_bad_shape,
-        count(*) FILTER (verdict = 'number') AS n_bad_number,
-        count(*) FILTER (verdict = 'scale') AS n_off_scale,
+        count(*) FILTER (verdict = 'bad_shape') AS n_bad_shape,
+        count(*) FILTER (verdict = 'bad_number') AS n_bad_number,
+        count(*) FILTER (verdict = 'off_scale') AS n_off_scale,
         count(*) FILTER (verdict = 'good') AS n_good
     FROM checked_lines GROUP BY ALL
 """

@@ -25,7 +25,8 @@ PREVIEW_FEATURE_POSITIONS = f"""{VIEWS},
     first_rows AS (
         SELECT row_id,
             ['user_id', 'item_id', 'rating', 'rating_year', 'release_year'] || names AS headings,
-            [user_id, item_id, rating, rating_year, release_year]::DOUBLE[] || {GENRE_FLAGS} AS cells
+            [user_id, item_id, rating, rating_year, release_year]::DOUBLE[] || {GENRE_FLAGS}
+                AS cells
         FROM log, vocabulary WHERE len(tags) > 0 ORDER BY row_id LIMIT 6)
     SELECT row_id, column_no, headings[column_no] AS column_name, cells[column_no] AS cell
     FROM first_rows, unnest([1, 2, 3, 8, 15, 24]) picked(column_no) WHERE column_no <= len(cells)

@@ -1,20 +1,16 @@
 """What the splitting queries return, in DuckDB SQL. The random draws have no exact statement."""
 
-_IS_KNOWN = """
-    EXISTS (FROM ratings r WHERE r.user_id IS NOT DISTINCT FROM holdout.user_id)
-    AND EXISTS (FROM ratings r WHERE r.item_id IS NOT DISTINCT FROM holdout.item_id)
-"""
+from halfstar.queries.common_sql import occurs_in
+
+_IS_KNOWN = f"{occurs_in('ratings', 'user_id')} AND {occurs_in('ratings', 'item_id')}"
 
-KEEP_KNOWN_HOLDOUT = f"SELECT * FROM holdout WHERE {_IS_KNOWN}"
+KEEP_KNOWN_HOLDOUT = f"SELECT * FROM holdout own WHERE {_IS_KNOWN}"
 
-HOLDOUT_NOT_IN_RATINGS = """
-    SELECT * FROM holdout h WHERE NOT EXISTS (
-        FROM ratings r
-        WHERE r.user_id IS NOT DISTINCT FROM h.user_id AND r.item_id IS NOT DISTINCT FROM h.item_id
-            AND r.rating IS NOT DISTINCT FROM h.rating AND r.ts IS NOT DISTINCT FROM h.ts)
+HOLDOUT_NOT_IN_RATINGS = f"""
+    SELECT * FROM holdout own WHERE NOT {occurs_in("ratings", "user_id", "item_id", "rating", "ts")}
 """
 
 REPAIR_HOLDOUT_COVERAGE = f"""
     SELECT 'ratings' AS source, *, 'train' AS side FROM ratings
-    UNION ALL SELECT 'holdout', *, if({_IS_KNOWN}, 'test', 'train') FROM holdout
+    UNION ALL SELECT 'holdout', *, if({_IS_KNOWN}, 'test', 'train') FROM holdout own
 """

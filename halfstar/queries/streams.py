@@ -64,7 +64,8 @@ def stream_score_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's means and its prediction by the saved trees."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     vocabulary, output = Vocabulary.of_rated(ratings, movies), scratch_folder(spark)
-    model = train_trees(prepare_features(ratings, vocabulary, movies), vocabulary, f"{output}/model")
+    train = prepare_features(ratings, vocabulary, movies)
+    model = train_trees(train, vocabulary, f"{output}/model")
     jobs.start_boosted_scoring(_feed(spark, data_dir), model, movies, output).awaitTermination()
     return read_stored(spark, f"{output}/rows")
 

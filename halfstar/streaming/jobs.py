@@ -70,7 +70,8 @@ def start_effect_scoring(
     years = release_years(movies)
 
     def score(batch: DataFrame) -> DataFrame:
-        return model.predict(with_rating_year(batch), years).select("row_id", "rating", "prediction")
+        scored = model.predict(with_rating_year(batch), years)
+        return scored.select("row_id", "rating", "prediction")
 
     return start_appending(feed, output, score, interval)
 
@@ -128,7 +129,8 @@ def start_daily_genre_counts(
     genres = catalogue_lookup(movies.select("item_id", "genres"))
 
     def write(batch: DataFrame, label: str) -> None:
-        amounts = explode_listed_genres(genres.attach(batch.dropna(subset=["rating", "ts"]))).select(
+        joined = genres.attach(batch.dropna(subset=["rating", "ts"]))
+        amounts = explode_listed_genres(joined).select(
             epoch_date("ts").alias("rating_date"),
             "genre",
             F.lit(1).alias("n"),

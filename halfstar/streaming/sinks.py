@@ -41,8 +41,8 @@ def start_batches(
             batch.count()
             write(batch, f"batch-{number}")
 
-    writer = stream.writeStream.foreachBatch(run_batch)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)
     with session_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 

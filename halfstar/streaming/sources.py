@@ -20,8 +20,8 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_B
         # A stream takes a folder or a pattern, so the file is named by a pattern of one.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(SCHEMAS["rating_feed"])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path).dropDuplicates(["row_id"])
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(SCHEMAS["rating_feed"]).parquet(path).dropDuplicates(["row_id"])
 
 
 def read_landed_lines(
