@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import epoch_year
 from halfstar.functions.titles import clean_title, release_year
 from halfstar.operators.lookups import Lookup, attach_lookups
-from halfstar.operators.relational import catalogue_lookup, enrich_ratings
+from halfstar.operators.relational import enrich_ratings
 from halfstar.operators.summaries import global_mean
 from halfstar.operators.tags import CODES, Vocabulary
 from halfstar.session import run_together
@@ -32,7 +32,7 @@ def with_rating_year(ratings: DataFrame) -> DataFrame:
 
 def release_years(movies: DataFrame) -> Lookup:
     """Each movie's ``release_year``, ready for joining."""
-    return catalogue_lookup(movies.select("item_id", _release_year()))
+    return Lookup.of(movies.select("item_id", _release_year()), "item_id")
 
 
 def with_years(ratings: DataFrame, movies: DataFrame | None = None) -> DataFrame:
@@ -43,13 +43,13 @@ def with_years(ratings: DataFrame, movies: DataFrame | None = None) -> DataFrame
     return enrich_ratings(with_rating_year(ratings), movies.select("item_id", "genres", *parts))
 
 
-def prepare_features(
+def code_features(
     ratings: DataFrame,
     vocabulary: Vocabulary,
     movies: DataFrame | None = None,
     require_genre: bool = False,
 ) -> DataFrame:
-    """The wide table: time, title and genres give way to two years and one 0/1 column per genre.
+    """Replace time, title and genres by two years and the codes of the genres.
 
     With ``require_genre``, rows that have no genre of the vocabulary are left out.
     """
@@ -58,7 +58,17 @@ def prepare_features(
         coded = with_rating_year(ratings).select("*", *parts).drop("title", "genres")
     else:
         coded = enrich_ratings(with_rating_year(ratings), movies.select("item_id", *parts))
-    return vocabulary.spread(coded.where(F.size(CODES) > 0) if require_genre else coded)
+    return coded.where(F.size(CODES) > 0) if require_genre else coded
+
+
+def prepare_features(
+    ratings: DataFrame,
+    vocabulary: Vocabulary,
+    movies: DataFrame | None = None,
+    require_genre: bool = False,
+) -> DataFrame:
+    """The wide table: like :func:`code_features`, with one 0/1 column per genre."""
+    return vocabulary.spread(code_features(ratings, vocabulary, movies, require_genre))
 
 
 def user_genre_profiles(ratings: DataFrame, movies: DataFrame, vocabulary: Vocabulary) -> DataFrame:

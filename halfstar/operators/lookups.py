@@ -1,28 +1,31 @@
-"""Joining rating rows to tables that hold one row per key.
+"""Joining rating rows to tables that hold one row per key. Null is a key like any other.
 
 Tables of users and items grow with the log, and one key may hold a third of its rows. A lookup is
 therefore broadcast only after a check of its size. Beyond that size it is joined by a shuffle in
-which the rows of each hot key are spread over many tasks.
+which the rows of each hot key are cut into slices, and every slice gets a copy of the key's row.
 """
 
 from __future__ import annotations
 
-import operator
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from functools import reduce
 from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 from halfstar.functions.columns import ColumnOrName
 from halfstar.operators import sizing
 
-# A key with this share of the rows is hot, so there are at most a thousand of them.
-HOT_SHARE = 0.001
 # Hot keys are spotted in a sample. That only steers rows to tasks; the join itself sees all rows.
 SPOTTING_FRACTION = 0.01
+# A key outside this many most frequent ones holds under a thousandth of the rows.
+MAX_HOT_KEYS = 1_000
+# Slices are this many times smaller than a mean shuffle partition, so that they fill those evenly.
+SLICES_PER_PARTITION = 32
 SALT = "_salt"
 
 
@@ -33,18 +36,15 @@ class Lookup:
     table: DataFrame
     keys: tuple[str, ...]
     fits_broadcast: bool
-    null_matches: bool = True
 
     @classmethod
-    def of(cls, table: DataFrame, *keys: str, null_matches: bool = True) -> Lookup:
+    def of(cls, table: DataFrame, *keys: str) -> Lookup:
         """Wrap a table that is cheap to read again, such as a stored one."""
-        return cls(table, keys, sizing.fits_broadcast(table), null_matches)
+        return cls(table, keys, sizing.fits_broadcast(table))
 
     @classmethod
     def computed(cls, table: DataFrame, *keys: str) -> Lookup:
         """Wrap an aggregate, writing it down first if its inputs are large."""
-        if sizing.is_small(table):
-            return cls(table, keys, fits_broadcast=True)
         return cls.of(sizing.settle(table), *keys)
 
     def select(self, *values: ColumnOrName) -> Lookup:
@@ -69,7 +69,7 @@ class Facts:
 
     def __init__(self, table: DataFrame):
         self.table = table
-        self._hot_hashes: dict[tuple[str, ...], list[int]] = {}
+        self._slices: dict[tuple[str, ...], Column | None] = {}
 
     def join(self, lookups: Iterable[Lookup], how: str = "left") -> DataFrame:
         """Join each lookup in turn. A lookup's key may come from an earlier one.
@@ -77,22 +77,20 @@ class Facts:
         Neighbouring lookups with the same key share one shuffle of the rows.
         """
         rows = self.table
-        for (keys, fits), group in groupby(lookups, operator.attrgetter("keys", "fits_broadcast")):
+        for (keys, fits), group in groupby(lookups, attrgetter("keys", "fits_broadcast")):
+            tables = [lookup.table for lookup in group]
             if fits:
-                for lookup in group:
-                    rows = _join(rows, F.broadcast(lookup.table), keys, lookup.null_matches, how)
+                rows = _join(rows, map(F.broadcast, tables), keys, how)
             else:
                 source = self if set(keys) <= set(self.table.columns) else Facts(rows)
-                rows = _salted_join(rows, group, source.is_hot(keys), how)
+                rows = _shuffled_join(rows, tables, keys, source.slices(keys), how)
         return rows
 
-    def is_hot(self, keys: tuple[str, ...]) -> Column:
-        """A predicate on the key columns, for either side of a join. Null can be hot too."""
-        key_hash = F.xxhash64(*[F.col(key).cast(self.table.schema[key].dataType) for key in keys])
-        if keys not in self._hot_hashes:
-            spotted = self.table.sample(SPOTTING_FRACTION, seed=0).select(key_hash.alias("key"))
-            self._hot_hashes[keys] = spotted.freqItems(["key"], HOT_SHARE).first()[0]
-        return key_hash.isin(self._hot_hashes[keys])
+    def slices(self, keys: tuple[str, ...]) -> Column | None:
+        """Each key's number of slices, valid on either side of a join; None if no key is hot."""
+        if keys not in self._slices:
+            self._slices[keys] = _count_slices(self.table, keys)
+        return self._slices[keys]
 
 
 def attach_lookups(rows: DataFrame, lookups: Iterable[Lookup], how: str = "left") -> DataFrame:
@@ -100,26 +98,64 @@ def attach_lookups(rows: DataFrame, lookups: Iterable[Lookup], how: str = "left"
     return Facts(rows).join(lookups, how)
 
 
-def _salted_join(rows: DataFrame, lookups: Iterable[Lookup], is_hot: Column, how: str) -> DataFrame:
-    """Cut each hot key into slices, and give every slice a copy of the key's lookup row.
+def _count_slices(rows: DataFrame, keys: tuple[str, ...]) -> Column | None:
+    """Give each frequent key slices in proportion to its share, which bounds their total."""
+    typed = [f"CAST(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
+    key_hash = f"xxhash64({', '.join(typed)})"
+    n_spotted, frequent = (
+        rows.sample(SPOTTING_FRACTION, seed=0)
+        .selectExpr("count(*)", f"approx_top_k({key_hash}, {MAX_HOT_KEYS})")
+        .first()
+    )
+    slice_rows = n_spotted / (SLICES_PER_PARTITION * sizing.shuffle_partitions(rows.sparkSession))
+    hot = {f"{hashed}L": math.ceil(n / slice_rows) for hashed, n in frequent if n > slice_rows}
+    if not hot:
+        return None
+    counts = ", ".join(f"{hashed}, {count}" for hashed, count in hot.items())
+    return F.expr(f"if({key_hash} IN ({', '.join(hot)}), map({counts})[{key_hash}], 1)")
+
+
+def _shuffled_join(
+    rows: DataFrame, tables: list[DataFrame], keys: tuple[str, ...], slices: Column | None, how: str
+) -> DataFrame:
+    # The hint keeps Spark from broadcasting, on the strength of its compressed size, a table that
+    # was measured as too large.
+    if slices is None:
+        return _join(rows, [table.hint("merge") for table in tables], keys, how)
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    copies = [table.withColumn(SALT, every_slice).hint("merge") for table in tables]
+    return _join(_salted(rows, slices), copies, (*keys, SALT), how).drop(SALT)
+
 
-    The slice is that of the input partition. Unlike a random salt, this is the same when a task
-    is retried; unlike a hash of the row, it also spreads identical rows.
+def _salted(rows: DataFrame, slices: Column) -> DataFrame:
+    """Deal the rows out to their key's slices, in the same way whenever a task is retried.
+
+    Rows without an id may be identical, so they go by their position in the sorted partition.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.withColumn(SALT, F.when(is_hot, F.spark_partition_id() % slices).otherwise(0))
-    every_slice = F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0)))
-    for lookup in lookups:
-        copies = lookup.table.withColumn(SALT, every_slice).hint("merge")
-        rows = _join(rows, copies, (*lookup.keys, SALT), lookup.null_matches, how)
-    return rows.drop(SALT)
+    if "row_id" in rows.columns:
+        return rows.withColumn(SALT, F.pmod(F.hash("row_id"), slices))
+    salt = F.pmod(F.hash(F.monotonically_increasing_id()), slices)
+    return rows.sortWithinPartitions(*rows.columns).withColumn(SALT, salt)
 
 
 def _join(
-    rows: DataFrame, table: DataFrame, keys: tuple[str, ...], null_matches: bool, how: str
+    rows: DataFrame, tables: Iterable[DataFrame], keys: tuple[str, ...], how: str
 ) -> DataFrame:
     aliases = {key: f"_lookup_{key}" for key in keys}
-    pairs = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
-    equal = [ours.eqNullSafe(theirs) if null_matches else ours == theirs for ours, theirs in pairs]
-    joined = rows.join(table.withColumnsRenamed(aliases), reduce(operator.and_, equal), how)
-    return joined.drop(*aliases.values())
+    equal = [_equal(f"`{key}`", f"`{aliases[key]}`", rows.schema[key].dataType) for key in keys]
+    for table in tables:
+        joined = rows.join(table.withColumnsRenamed(aliases), F.expr(" AND ".join(equal)), how)
+        rows = joined.drop(*aliases.values())
+    return rows
+
+
+def _equal(ours: str, theirs: str, key_type: DataType) -> str:
+    """SQL for the null-safe equality of two keys.
+
+    Spark turns ``<=>`` into a key of two parts, which rules out its much faster hash table for
+    single integers. So an integer null is hashed as 0, and told from a real 0 after the match.
+    """
+    if not isinstance(key_type, IntegralType):
+        return f"{ours} <=> {theirs}"
+    both_or_neither_null = f"int({ours} IS NULL) + int({theirs} IS NULL) <> 1"
+    return f"coalesce({ours}, 0) = coalesce({theirs}, 0) AND {both_or_neither_null}"

@@ -62,14 +62,9 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
 
 
-def catalogue_lookup(items: DataFrame, on: str = "item_id") -> Lookup:
-    """A catalogue, or columns derived from it, ready for joining. Its ids are never null."""
-    return Lookup.of(items, on, null_matches=False)
-
-
 def enrich_ratings(ratings: DataFrame, items: DataFrame, on: str = "item_id") -> DataFrame:
     """Add the catalogue's columns to every rating; they are null for an unknown item."""
-    return catalogue_lookup(items, on).attach(ratings)
+    return Lookup.of(items, on).attach(ratings)
 
 
 def natural_left_join(left: DataFrame, right: DataFrame) -> DataFrame:

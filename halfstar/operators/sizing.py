@@ -40,6 +40,11 @@ def settle(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partition_count(spark: SparkSession, n_rows: int, least_rows: int, most_rows: int) -> int:
     """One partition per core, unless they would hold under ``least_rows`` or over ``most_rows``."""
     per_core = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / least_rows))

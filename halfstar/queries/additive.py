@@ -6,7 +6,8 @@ from halfstar.models import diagnostics, effects, experiments
 from halfstar.models.effects import FULL_KEYS, ID_KEYS, fit_effects
 from halfstar.models.evaluation import residuals
 from halfstar.operators.features import release_years, with_rating_year
-from halfstar.operators.relational import catalogue_lookup, union_labelled
+from halfstar.operators.lookups import Lookup
+from halfstar.operators.relational import union_labelled
 from halfstar.plans import comparison
 from halfstar.sources.lines import unpack_lines
 from halfstar.sources.scratch import scratch_folder
@@ -45,7 +46,7 @@ def rating_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_combination_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of each whole genres text, once the item and user effects are removed."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    model = fit_effects(ratings, [*ID_KEYS, "genres"], catalogue_lookup(movies.drop("title")))
+    model = fit_effects(ratings, [*ID_KEYS, "genres"], Lookup.of(movies.drop("title"), "item_id"))
     return model.table("genres")
 
 

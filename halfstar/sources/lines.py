@@ -24,15 +24,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line string").text(path)
 
 
-def with_reason(lines: DataFrame, reason: Column) -> DataFrame:
-    """Add the ``reason`` for which each line is rejected, null for a good line.
-
-    The value passes through a generator of one element. Otherwise Catalyst would copy the whole
-    parse into any later filter on it, and split every line many times over.
-    """
-    return lines.withColumn("reason", F.explode(F.array(reason)))
-
-
 def unpack_lines(archive: DataFrame) -> str:
     """Write archived lines to a scratch folder of text files, cut anywhere, and return it."""
     folder = f"{scratch_folder(archive.sparkSession)}/files"

@@ -1,13 +1,15 @@
 """The raw export: headerless, unquoted text files of ratings and of the catalogue."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from halfstar.functions.text import UNSIGNED_DECIMAL, parse_as, split_on
 from halfstar.operators.lookups import Lookup
 from halfstar.operators.sizing import settle
-from halfstar.sources.lines import Loaded, read_lines, with_reason
+from halfstar.sources.lines import Loaded, read_lines
 
 SEPARATOR = "::"
 RATING_FIELDS = StructType(
@@ -19,7 +21,9 @@ RATING_FIELDS = StructType(
     ]
 )
 # The half steps from 0.5 to 5, matched as text so that no near miss is rounded onto the scale.
-HALF_STEP = r"\A0*([0-4]\.50*|[1-5](\.0+)?)\z"
+HALF_STEP = r"0*(?:[0-4]\.50*|[1-5](?:\.0+)?)"
+# Up to 18 digits always fit 64 bits.
+SHORT_INTEGER = r"[0-9]{1,18}+"
 
 BAD_SHAPE, BAD_NUMBER, OFF_SCALE = RATING_FAULTS = ("bad_shape", "bad_number", "off_scale")
 BAD_ID, CONFLICTING_ID = "bad_id", "conflicting_id"
@@ -32,10 +36,14 @@ def read_ratings(spark: SparkSession, path: str, separator: str = SEPARATOR) ->
 
 def parse_rating_lines(lines: DataFrame, separator: str = SEPARATOR) -> Loaded:
     """Sort rating lines into typed rows and rejects. Columns other than ``line`` stay in both."""
-    checked = _check_rating_lines(lines, separator)
+    fault = _first_fault(separator)
+    values = {
+        field.name: text.try_cast(field.dataType)
+        for field, text in zip(RATING_FIELDS, _field_texts(separator))
+    }
     return Loaded(
-        rows=checked.where("reason IS NULL").drop("line", "reason"),
-        rejected=checked.where("reason IS NOT NULL").drop(*RATING_FIELDS.names),
+        rows=lines.where(fault.isNull()).withColumns(values).drop("line"),
+        rejected=lines.where(fault.isNotNull()).withColumn("reason", fault),
     )
 
 
@@ -43,7 +51,7 @@ def audit_rating_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFram
     """Count the good lines and each kind of fault per ``file_name``."""
     reason = F.col("reason")
     return (
-        _check_rating_lines(lines, separator)
+        lines.withColumn("reason", _first_fault(separator))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("n_lines"),
@@ -53,21 +61,27 @@ def audit_rating_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFram
     )
 
 
-def _check_rating_lines(lines: DataFrame, separator: str) -> DataFrame:
-    """Add the typed fields and the first fault that applies."""
-    width = len(RATING_FIELDS)
-    texts = {name: F.trim(F.get("_fields", at)) for at, name in enumerate(RATING_FIELDS.names)}
-    values = {
-        field.name: parse_as(texts[field.name], field.dataType, UNSIGNED_DECIMAL)
-        for field in RATING_FIELDS
-    }
-    parsed = lines.withColumn("_fields", split_on("line", separator, width + 1)).withColumns(values)
-    reason = (
-        F.when(F.isnull("line") | (F.size("_fields") != width), BAD_SHAPE)
-        .when(F.expr(" OR ".join(f"{name} IS NULL" for name in values)), BAD_NUMBER)
-        .when(~texts["rating"].rlike(HALF_STEP), OFF_SCALE)
+def _field_texts(separator: str) -> list[Column]:
+    """The four fields of a rating line without their outer spaces, and then whatever follows."""
+    pieces = len(RATING_FIELDS) + 1
+    fields = split_on("line", separator, pieces)
+    return [F.trim(F.get(fields, at)) for at in range(pieces)]
+
+
+def _first_fault(separator: str) -> Column:
+    """What is wrong with a rating line, or null.
+
+    Nearly all lines are plain enough to pass on a single match. Only the others are taken apart.
+    """
+    plain = re.escape(separator).join([SHORT_INTEGER, SHORT_INTEGER, HALF_STEP, SHORT_INTEGER])
+    user, item, rating, ts, surplus = _field_texts(separator)
+    bad_user, bad_item, bad_ts = (parse_as(text, LongType()).isNull() for text in (user, item, ts))
+    return (
+        F.when(F.col("line").rlike(rf"\A{plain}\z"), None)
+        .when(ts.isNull() | surplus.isNotNull(), BAD_SHAPE)
+        .when(bad_user | bad_item | bad_ts | ~rating.rlike(UNSIGNED_DECIMAL), BAD_NUMBER)
+        .when(~rating.rlike(rf"\A{HALF_STEP}\z"), OFF_SCALE)
     )
-    return with_reason(parsed, reason).drop("_fields")
 
 
 def read_items(spark: SparkSession, path: str, separator: str = SEPARATOR) -> DataFrame:

@@ -14,7 +14,7 @@ from halfstar.models.boosting import BoostedModel
 from halfstar.models.effects import EffectsModel
 from halfstar.models.evaluation import RMSE_TARGET, squared_error
 from halfstar.operators.features import prepare_features, release_years, with_rating_year
-from halfstar.operators.relational import catalogue_lookup
+from halfstar.operators.lookups import Lookup
 from halfstar.operators.tags import Vocabulary, explode_listed_genres
 from halfstar.session import run_together
 from halfstar.sources.outputs import StoredTable
@@ -126,7 +126,7 @@ def start_daily_genre_counts(
 ) -> StreamingQuery:
     """Count ratings per genre and the day they were given; a late one updates its own day."""
     sums = _genre_day_sums(feed.sparkSession, output)
-    genres = catalogue_lookup(movies.select("item_id", "genres"))
+    genres = Lookup.of(movies.select("item_id", "genres"), "item_id")
 
     def write(batch: DataFrame, label: str) -> None:
         joined = genres.attach(batch.dropna(subset=["rating", "ts"]))

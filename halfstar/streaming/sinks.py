@@ -43,7 +43,9 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)
-    with session_settings(stream.sparkSession, STATE_SETTINGS):
+    spark = stream.sparkSession
+    unless_set = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    with session_settings(spark, unless_set):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 

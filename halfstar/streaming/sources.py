@@ -33,7 +33,9 @@ def read_landed_lines(
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if not in_parts:
-        return reader.schema("line string").text(folder).select("_metadata.file_name", "line")
+        # Spark gives the name as it stands in a URI, where a plus sign is not a space.
+        name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+        return reader.schema("line string").text(folder).selectExpr(name, "line")
     parts = reader.schema("line string, file_name string").text(folder)
     # An empty name comes back from a partition folder as null.
     return parts.select(F.coalesce(F.url_decode("file_name"), F.lit("")).alias("file_name"), "line")

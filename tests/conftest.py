@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from halfstar.session import build_session, session_settings
+from tests.odd_tables import write_odd_tables
 from tests.support import NO_BROADCAST
 
 
@@ -29,6 +30,13 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Make every size check fail, so that small rows take the paths meant for large tables."""

@@ -3,7 +3,9 @@
 import importlib
 import importlib.util
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -30,6 +32,7 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
 
 
 def write_table(data_dir: Path, name: str, rows: Iterable[Sequence]) -> None:
+    data_dir.mkdir(exist_ok=True)
     pq.write_table(arrow_table(rows, SCHEMAS[name]), table_path(str(data_dir), name))
 
 
@@ -43,10 +46,15 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        if Path(table_path(data_dir, name)).exists():
+            connection.read_parquet(table_path(data_dir, name)).create_view(name)
     return connection
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    return database(data_dir).sql(statement).fetchall()
+
+
 def sql_statements() -> dict[str, str]:
     """The SQL of each query that has one: the constant of the same name in ``<module>_sql``."""
     statements = {}
@@ -58,6 +66,16 @@ def sql_statements() -> dict[str, str]:
     return statements
 
 
+@contextmanager
+def started(checks: Mapping[str, Callable[[], object]]) -> Iterator[dict[str, Future]]:
+    """Run slow, independent checks side by side; small Spark jobs mostly wait for the scheduler."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(check) for name, check in checks.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows, in any row order."""
     expected = database(data_dir).sql(sql).to_arrow_table()
