@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import epoch_date
 from halfstar.models.evaluation import method_errors, rmse
 from halfstar.operators.lookups import Facts, Lookup
+from halfstar.operators.sizing import settle
 from halfstar.operators.summaries import global_mean
 from halfstar.sources.outputs import Output, read_stored, write_all
 from halfstar.sources.scratch import materialize
@@ -103,8 +104,8 @@ def fit_effects(
     ``penalty`` is added to each key's row count, which pulls the effects of rare keys towards 0.
     """
     mean = global_mean(train).first().mean_rating
-    effects = _fit_in_order(_deviations(train, mean), keys, attributes, penalty)
-    return EffectsModel(mean, tuple(effects))
+    effect = _effect_of_sums(mean, penalty)
+    return EffectsModel(mean, tuple(_fit_in_order(_rated(train), keys, attributes, effect)))
 
 
 def backfit_effects(train: DataFrame, sweeps: int = 10) -> EffectsModel:
@@ -115,13 +116,19 @@ def backfit_effects(train: DataFrame, sweeps: int = 10) -> EffectsModel:
     """
     if sweeps < 1:
         raise ValueError("backfitting needs at least one sweep")
-    mean = global_mean(train).first().mean_rating
-    rows = Facts(_deviations(train, mean))
-    fitted: list[Lookup] = []
-    for key in ID_KEYS * sweeps:
-        table = _mean_residual(_remove_effects(rows, fitted[-1:], [key]), key)
-        fitted.append(Lookup.of(materialize(table), key))
-    return EffectsModel(mean, tuple(fitted[-2:]))
+    model = fit_effects(train)
+    rows, effect = Facts(_rated(train.drop("ts"))), _effect_of_sums(model.mean)
+    items, users = model.effects
+
+    def refit(key: str, arranged: Facts, other: Lookup) -> Lookup:
+        sums = _sum_by(_remove_effects(arranged, [other], [key]), [key])
+        return Lookup.of(materialize(sums.select(key, "n", effect)), key)
+
+    with rows.arranged_for(users) as by_user, rows.arranged_for(items) as by_item:
+        for _ in range(sweeps - 1):
+            items = refit("item_id", by_user, users)
+            users = refit("user_id", by_item, items)
+    return EffectsModel(model.mean, (items, users))
 
 
 def smooth_date_effect(scored: DataFrame, reach_days: int = 182) -> DataFrame:
@@ -161,54 +168,52 @@ def mean_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def _deviations(train: DataFrame, mean: float | None) -> DataFrame:
-    """The rated rows, each standing for ``n`` ratings whose residuals add up to ``residual``."""
-    return train.where("rating IS NOT NULL").withColumns(
-        {"n": F.lit(1), "residual": F.col("rating") - F.lit(mean)}
-    )
+def _rated(train: DataFrame) -> DataFrame:
+    """The rated rows, each standing for ``n`` ratings that add up to ``total``."""
+    rated = train.where("rating IS NOT NULL").withColumnRenamed("rating", "total")
+    return rated.withColumn("n", F.lit(1))
+
+
+def _effect_of_sums(mean: float | None, penalty: float = 0) -> Column:
+    """A key's effect. The mean is taken off last, so that items with equal means tie exactly."""
+    shrinkage = F.expr(f"n / (n + {penalty}D)")
+    return ((F.expr("total / n") - F.lit(mean)) * shrinkage).alias("effect")
 
 
 def _fit_in_order(
-    residuals: DataFrame, keys: Sequence[str], attributes: Lookup | None, penalty: float
+    rated: DataFrame, keys: Sequence[str], attributes: Lookup | None, effect: Column
 ) -> Iterator[Lookup]:
     """Fit each key in a pass of its own, until only keys with few values are left.
 
-    Those need just one more pass between them: the residuals are summed per combination of their
-    values, and the remaining effects are fitted on that small table.
+    Those need just one more pass between them: what is left of the ratings is summed per
+    combination of their values, and the remaining effects are fitted on that small table.
     """
-    rows = Facts(residuals)
+    rows = Facts(rated)
     fitted: list[Lookup] = []
     for position, key in enumerate(keys):
         rest = keys[position:]
         if fitted and len(rest) > 1 and set(rest).isdisjoint(ID_KEYS):
-            cells = _remove_effects(rows, fitted, rest, attributes).groupBy(*rest)
-            sums = cells.agg(F.sum("n").alias("n"), F.sum("residual").alias("residual"))
-            yield from _fit_in_order(materialize(sums), rest, None, penalty)
+            cells = _sum_by(_remove_effects(rows, fitted, rest, attributes), rest)
+            yield from _fit_in_order(materialize(cells), rest, None, effect)
             return
-        table = _mean_residual(_remove_effects(rows, fitted, [key], attributes), key, penalty)
-        if len(rest) > 1 and key in ID_KEYS:
-            fitted.append(Lookup.of(materialize(table), key))
-        else:
-            fitted.append(Lookup.computed(table, key))
+        sums = _sum_by(_remove_effects(rows, fitted, [key], attributes), [key])
+        read_by_later_passes = len(rest) > 1 and key in ID_KEYS
+        keep = materialize if read_by_later_passes else settle
+        fitted.append(Lookup.of(keep(sums.select(key, "n", effect)), key))
         yield fitted[-1]
 
 
-def _mean_residual(residuals: DataFrame, key: str, penalty: float = 0) -> DataFrame:
-    return residuals.groupBy(key).agg(
-        F.expr("sum(n) AS n"), F.expr(f"sum(residual) / (sum(n) + {penalty}D) AS effect")
-    )
+def _sum_by(rated: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rated.groupBy(*keys).agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total"))
 
 
 def _remove_effects(
-    rows: Facts,
-    effects: Sequence[Lookup],
-    needed: Sequence[str],
-    attributes: Lookup | None = None,
+    rows: Facts, effects: Sequence[Lookup], needed: Sequence[str], attributes: Lookup | None = None
 ) -> DataFrame:
-    residual = F.col("residual")
+    total = F.col("total")
     for lookup in effects:
-        residual -= F.col("n") * _effect(lookup.keys[0])
-    return _attach_effects(rows, effects, needed, attributes).withColumn("residual", residual)
+        total -= F.col("n") * _effect(lookup.keys[0])
+    return _attach_effects(rows, effects, needed, attributes).withColumn("total", total)
 
 
 def _attach_effects(

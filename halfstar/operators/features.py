@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import epoch_year
+from halfstar.functions.genres import listed_genres
 from halfstar.functions.titles import clean_title, release_year
 from halfstar.operators.lookups import Lookup, attach_lookups
+from halfstar.operators.ranking import preview
 from halfstar.operators.relational import enrich_ratings
+from halfstar.operators.sizing import settle
 from halfstar.operators.summaries import global_mean
-from halfstar.operators.tags import CODES, Vocabulary
+from halfstar.operators.tags import CODES, Vocabulary, multi_hot
 from halfstar.session import run_together
 from halfstar.sources.outputs import Output, read_stored, write_all
 
@@ -32,7 +35,13 @@ def with_rating_year(ratings: DataFrame) -> DataFrame:
 
 def release_years(movies: DataFrame) -> Lookup:
     """Each movie's ``release_year``, ready for joining."""
-    return Lookup.of(movies.select("item_id", _release_year()), "item_id")
+    return Lookup.computed(movies.select("item_id", _release_year()), "item_id")
+
+
+def movie_features(movies: DataFrame, vocabulary: Vocabulary) -> Lookup:
+    """Each movie's ``release_year`` and the codes of its genres, ready for joining."""
+    parsed = movies.select("item_id", _release_year(), vocabulary.codes("genres"))
+    return Lookup.computed(parsed, "item_id")
 
 
 def with_years(ratings: DataFrame, movies: DataFrame | None = None) -> DataFrame:
@@ -43,32 +52,34 @@ def with_years(ratings: DataFrame, movies: DataFrame | None = None) -> DataFrame
     return enrich_ratings(with_rating_year(ratings), movies.select("item_id", "genres", *parts))
 
 
-def code_features(
-    ratings: DataFrame,
-    vocabulary: Vocabulary,
-    movies: DataFrame | None = None,
-    require_genre: bool = False,
+def prepare_features(
+    ratings: DataFrame, vocabulary: Vocabulary, movies: DataFrame | None = None
 ) -> DataFrame:
-    """Replace time, title and genres by two years and the codes of the genres.
-
-    With ``require_genre``, rows that have no genre of the vocabulary are left out.
-    """
-    parts = [_release_year(), vocabulary.codes("genres")]
+    """The wide table: time, title and genres give way to two years and a 0/1 column per genre."""
+    dated = with_rating_year(ratings)
     if movies is None:
-        coded = with_rating_year(ratings).select("*", *parts).drop("title", "genres")
-    else:
-        coded = enrich_ratings(with_rating_year(ratings), movies.select("item_id", *parts))
-    return coded.where(F.size(CODES) > 0) if require_genre else coded
+        return multi_hot(dated.select("*", _release_year()).drop("title"), vocabulary)
+    return vocabulary.spread(movie_features(movies, vocabulary).attach(dated))
 
 
-def prepare_features(
-    ratings: DataFrame,
-    vocabulary: Vocabulary,
-    movies: DataFrame | None = None,
-    require_genre: bool = False,
+def rows_with_genres(ratings: DataFrame, vocabulary: Vocabulary, movies: DataFrame) -> DataFrame:
+    """The rows that have a known genre, with their years and codes, ready to be spread."""
+    coded = movie_features(movies, vocabulary).attach(with_rating_year(ratings))
+    return coded.where(F.size(CODES) > 0)
+
+
+def first_wide_rows(
+    ratings: DataFrame, vocabulary: Vocabulary, movies: DataFrame, n: int = 6
 ) -> DataFrame:
-    """The wide table: like :func:`code_features`, with one 0/1 column per genre."""
-    return vocabulary.spread(code_features(ratings, vocabulary, movies, require_genre))
+    """The first ``n`` rows that have a genre, in wide form.
+
+    They belong to the first ``n`` movies with a genre to appear in the log, so only those movies
+    are parsed and joined to it.
+    """
+    debuts = ratings.groupBy("item_id").agg(F.min("row_id").alias("row_id"))
+    with_genre = movies.where(F.size(listed_genres("genres")) > 0)
+    earliest = settle(preview(with_genre.join(debuts, "item_id"), n=n))
+    return vocabulary.spread(preview(rows_with_genres(ratings, vocabulary, earliest), n=n))
 
 
 def user_genre_profiles(ratings: DataFrame, movies: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -8,7 +8,8 @@ which the rows of each hot key are cut into slices, and every slice gets a copy
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import attrgetter
@@ -19,6 +20,7 @@ from pyspark.sql.types import DataType, IntegralType
 
 from halfstar.functions.columns import ColumnOrName
 from halfstar.operators import sizing
+from halfstar.session import cached
 
 # Hot keys are spotted in a sample. That only steers rows to tasks; the join itself sees all rows.
 SPOTTING_FRACTION = 0.01
@@ -35,18 +37,23 @@ class Lookup:
 
     table: DataFrame
     keys: tuple[str, ...]
-    fits_broadcast: bool
+    hint: str
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> Lookup:
         """Wrap a table that is cheap to read again, such as a stored one."""
-        return cls(table, keys, sizing.fits_broadcast(table))
+        return cls(table, keys, sizing.join_hint(table))
 
     @classmethod
     def computed(cls, table: DataFrame, *keys: str) -> Lookup:
         """Wrap an aggregate, writing it down first if its inputs are large."""
         return cls.of(sizing.settle(table), *keys)
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether joining this lookup spares the rows a shuffle."""
+        return self.hint == sizing.BROADCAST
+
     def select(self, *values: ColumnOrName) -> Lookup:
         """The same keys with some of the values, which may be renamed."""
         return replace(self, table=self.table.select(*self.keys, *values))
@@ -65,7 +72,7 @@ class Lookup:
 
 
 class Facts:
-    """The large side of lookup joins. Its hot keys are looked for once, and only if needed."""
+    """The rows to which lookups are joined. Their hot keys are looked for once, if needed."""
 
     def __init__(self, table: DataFrame):
         self.table = table
@@ -77,17 +84,43 @@ class Facts:
         Neighbouring lookups with the same key share one shuffle of the rows.
         """
         rows = self.table
-        for (keys, fits), group in groupby(lookups, attrgetter("keys", "fits_broadcast")):
-            tables = [lookup.table for lookup in group]
-            if fits:
-                rows = _join(rows, map(F.broadcast, tables), keys, how)
+        alike = attrgetter("keys", "fits_broadcast")
+        for (keys, fits_broadcast), group in groupby(map(self._narrowed, lookups), alike):
+            source = self if self._has(keys) else Facts(rows)
+            slices = None if fits_broadcast else source._slices_of(keys)
+            if slices is None:
+                rows = _join(rows, group, how)
             else:
-                source = self if set(keys) <= set(self.table.columns) else Facts(rows)
-                rows = _shuffled_join(rows, tables, keys, source.slices(keys), how)
+                copies = [_copied(lookup, slices) for lookup in group]
+                rows = _join(_salted(rows, slices), copies, how).drop(SALT)
         return rows
 
-    def slices(self, keys: tuple[str, ...]) -> Column | None:
-        """Each key's number of slices, valid on either side of a join; None if no key is hot."""
+    @contextmanager
+    def arranged_for(self, lookup: Lookup) -> Iterator[Facts]:
+        """The same rows, shuffled once and cached for many joins on this lookup's integer key."""
+        if lookup.fits_broadcast:
+            yield self
+            return
+        rows, keys, slices = self.table, lookup.keys, self._slices_of(lookup.keys)
+        if slices is not None:
+            rows, keys = _salted(rows, slices), (*keys, SALT)
+        partitions = sizing.shuffle_partitions(rows.sparkSession)
+        with cached(rows.repartition(partitions, *map(F.expr, map(_hashed, keys)))) as table:
+            arranged = Facts(table)
+            arranged._slices[lookup.keys] = slices
+            yield arranged
+
+    def _narrowed(self, lookup: Lookup) -> Lookup:
+        """For few rows, such as a stream's batch, scan a large lookup instead of shuffling it."""
+        if lookup.fits_broadcast or not self._has(lookup.keys) or not sizing.is_small(self.table):
+            return lookup
+        wanted = Lookup.of(self.table.select(*lookup.keys).distinct(), *lookup.keys)
+        return Lookup.computed(wanted.matching(lookup.table), *lookup.keys)
+
+    def _has(self, keys: tuple[str, ...]) -> bool:
+        return set(keys) <= set(self.table.columns)
+
+    def _slices_of(self, keys: tuple[str, ...]) -> Column | None:
         if keys not in self._slices:
             self._slices[keys] = _count_slices(self.table, keys)
         return self._slices[keys]
@@ -99,7 +132,10 @@ def attach_lookups(rows: DataFrame, lookups: Iterable[Lookup], how: str = "left"
 
 
 def _count_slices(rows: DataFrame, keys: tuple[str, ...]) -> Column | None:
-    """Give each frequent key slices in proportion to its share, which bounds their total."""
+    """Each key's number of slices, for either side of a join; None if no key is hot.
+
+    Slices are given in proportion to a key's share of the rows, which bounds their total.
+    """
     typed = [f"CAST(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
     key_hash = f"xxhash64({', '.join(typed)})"
     n_spotted, frequent = (
@@ -115,16 +151,9 @@ def _count_slices(rows: DataFrame, keys: tuple[str, ...]) -> Column | None:
     return F.expr(f"if({key_hash} IN ({', '.join(hot)}), map({counts})[{key_hash}], 1)")
 
 
-def _shuffled_join(
-    rows: DataFrame, tables: list[DataFrame], keys: tuple[str, ...], slices: Column | None, how: str
-) -> DataFrame:
-    # The hint keeps Spark from broadcasting, on the strength of its compressed size, a table that
-    # was measured as too large.
-    if slices is None:
-        return _join(rows, [table.hint("merge") for table in tables], keys, how)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    copies = [table.withColumn(SALT, every_slice).hint("merge") for table in tables]
-    return _join(_salted(rows, slices), copies, (*keys, SALT), how).drop(SALT)
+def _copied(lookup: Lookup, slices: Column) -> Lookup:
+    copies = lookup.table.withColumn(SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return replace(lookup, table=copies, keys=(*lookup.keys, SALT))
 
 
 def _salted(rows: DataFrame, slices: Column) -> DataFrame:
@@ -132,20 +161,20 @@ def _salted(rows: DataFrame, slices: Column) -> DataFrame:
 
     Rows without an id may be identical, so they go by their position in the sorted partition.
     """
+    if SALT in rows.columns:
+        return rows
     if "row_id" in rows.columns:
         return rows.withColumn(SALT, F.pmod(F.hash("row_id"), slices))
     salt = F.pmod(F.hash(F.monotonically_increasing_id()), slices)
     return rows.sortWithinPartitions(*rows.columns).withColumn(SALT, salt)
 
 
-def _join(
-    rows: DataFrame, tables: Iterable[DataFrame], keys: tuple[str, ...], how: str
-) -> DataFrame:
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    equal = [_equal(f"`{key}`", f"`{aliases[key]}`", rows.schema[key].dataType) for key in keys]
-    for table in tables:
-        joined = rows.join(table.withColumnsRenamed(aliases), F.expr(" AND ".join(equal)), how)
-        rows = joined.drop(*aliases.values())
+def _join(rows: DataFrame, lookups: Iterable[Lookup], how: str) -> DataFrame:
+    for lookup in lookups:
+        aliases = {key: f"_lookup_{key}" for key in lookup.keys}
+        table = lookup.table.withColumnsRenamed(aliases).hint(lookup.hint)
+        equal = [_equal(key, alias, rows.schema[key].dataType) for key, alias in aliases.items()]
+        rows = rows.join(table, F.expr(" AND ".join(equal)), how).drop(*aliases.values())
     return rows
 
 
@@ -156,6 +185,10 @@ def _equal(ours: str, theirs: str, key_type: DataType) -> str:
     single integers. So an integer null is hashed as 0, and told from a real 0 after the match.
     """
     if not isinstance(key_type, IntegralType):
-        return f"{ours} <=> {theirs}"
-    both_or_neither_null = f"int({ours} IS NULL) + int({theirs} IS NULL) <> 1"
-    return f"coalesce({ours}, 0) = coalesce({theirs}, 0) AND {both_or_neither_null}"
+        return f"`{ours}` <=> `{theirs}`"
+    both_or_neither_null = f"int(`{ours}` IS NULL) + int(`{theirs}` IS NULL) <> 1"
+    return f"{_hashed(ours)} = {_hashed(theirs)} AND {both_or_neither_null}"
+
+
+def _hashed(key: str) -> str:
+    return f"coalesce(`{key}`, 0)"

@@ -1,6 +1,6 @@
-"""Size checks that decide whether a table may be broadcast or sorted by one task.
+"""Size checks that decide how a table is joined, and whether one task may sort it.
 
-Both follow the session's ``spark.sql.autoBroadcastJoinThreshold``. With that set to -1 nothing
+They follow the session's ``spark.sql.autoBroadcastJoinThreshold``. With that set to -1 nothing
 passes, and every operator takes the path it takes on a very large input.
 """
 
@@ -16,8 +16,11 @@ from halfstar.sources.scratch import materialize
 # size. A table that was measured unpacked gets the same allowance, up to a fixed ceiling.
 UNPACKING_FACTOR = 10
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+MAX_HASHED_BYTES = 32 * 1024 * 1024
 WORD_BYTES = 8
 
+BROADCAST, HASH, MERGE = "broadcast", "shuffle_hash", "merge"
+
 
 def is_small(df: DataFrame) -> bool:
     """Whether all the inputs of ``df`` together are under the threshold. This runs no job.
@@ -29,10 +32,17 @@ def is_small(df: DataFrame) -> bool:
     return input_bytes * UNPACKING_FACTOR <= _byte_limit(df.sparkSession)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` may be sent to every executor; it is measured unless its inputs are small."""
-    limit = _byte_limit(df.sparkSession)
-    return limit > 0 and (is_small(df) or measure_bytes(df) <= limit)
+def join_hint(df: DataFrame) -> str:
+    """How to join ``df`` to a larger table. It is measured unless its inputs are small.
+
+    Hashing it partition by partition spares the larger table a sort, but cannot spill.
+    """
+    if is_small(df):
+        return BROADCAST
+    size = measure_bytes(df)
+    if size <= _byte_limit(df.sparkSession):
+        return BROADCAST
+    return HASH if size <= MAX_HASHED_BYTES * shuffle_partitions(df.sparkSession) else MERGE
 
 
 def settle(df: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def group_counts(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """The number ``n`` of rows in each group."""
-    return df.groupBy(*keys).agg((F.sum(weight) if weight else F.count("*")).alias("n"))
+    return df.groupBy(*keys).agg(_size(weight))
 
 
 def count_series(df: DataFrame, key: str, weight: str | None = None) -> DataFrame:
@@ -68,14 +68,16 @@ def entities_per_group(df: DataFrame, entity: str, key: str, order_by: str = "ro
     return group_counts(firsts, [key])
 
 
-def group_means(df: DataFrame, keys: Sequence[str], value: str = "rating") -> DataFrame:
+def group_means(
+    df: DataFrame, keys: Sequence[str], value: str = "rating", weight: str | None = None
+) -> DataFrame:
     """Each group's number ``n`` of rows, and the mean of its values that are not null."""
-    return df.groupBy(*keys).agg(F.count("*").alias("n"), F.avg(value).alias(f"mean_{value}"))
+    return df.groupBy(*keys).agg(_size(weight), _mean(value, weight))
 
 
-def global_mean(df: DataFrame, value: str = "rating") -> DataFrame:
+def global_mean(df: DataFrame, value: str = "rating", weight: str | None = None) -> DataFrame:
     """One row with the number ``n`` of values that are not null, and their mean."""
-    return df.agg(F.count(value).alias("n"), F.avg(value).alias(f"mean_{value}"))
+    return df.agg(_count_where(F.isnotnull(value), weight).alias("n"), _mean(value, weight))
 
 
 def group_stats(
@@ -85,14 +87,13 @@ def group_stats(
 
     The median keeps one counter per group and level, however many rows the group has.
     """
-    times = F.col(weight) if weight else F.lit(1)
     return (
         df.where(F.isnotnull(value))
         .groupBy(*keys)
         .agg(
-            F.sum(times).alias("n"),
-            (F.sum(F.col(value) * times) / F.sum(times)).alias(f"mean_{value}"),
-            F.percentile(value, 0.5, times).alias(f"median_{value}"),
+            _size(weight),
+            _mean(value, weight),
+            F.percentile(value, 0.5, F.col(weight) if weight else 1).alias(f"median_{value}"),
             F.min(value).alias(f"min_{value}"),
             F.max(value).alias(f"max_{value}"),
         )
@@ -119,6 +120,17 @@ def value_range(df: DataFrame, column: str) -> DataFrame:
     return bounds.withColumn("span", F.try_subtract("last", "first"))
 
 
+def _size(weight: str | None) -> Column:
+    return (F.sum(weight) if weight else F.count("*")).alias("n")
+
+
+def _mean(value: str, weight: str | None) -> Column:
+    if weight is None:
+        return F.avg(value).alias(f"mean_{value}")
+    total = F.sum(F.col(value) * F.col(weight))
+    return F.try_divide(total, _count_where(F.isnotnull(value), weight)).alias(f"mean_{value}")
+
+
 def _is_missing(field: StructField) -> Column:
     if isinstance(field.dataType, DoubleType | FloatType):
         return F.isnull(field.name) | F.isnan(field.name)

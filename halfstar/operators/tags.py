@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import ColumnOrName
 from halfstar.functions.genres import GENRE_SEPARATOR, listed_genres
 from halfstar.functions.text import split_on
-from halfstar.operators.relational import key_set
 from halfstar.sources.outputs import load_document, save_document
 
 # Each genre becomes a column. More names than this mean a broken catalogue, and are an error.
@@ -54,7 +53,7 @@ class Vocabulary:
     @classmethod
     def of_rated(cls, ratings: DataFrame, movies: DataFrame) -> Vocabulary:
         """The genres of the movies that occur in ``ratings``."""
-        return cls.fit(key_set(ratings, "item_id").matching(movies))
+        return cls.fit(movies.join(ratings.select("item_id").distinct(), "item_id"))
 
     @property
     def columns(self) -> list[str]:

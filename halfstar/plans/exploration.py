@@ -4,6 +4,8 @@ Every table here derives from a few counts per key, such as per item or per year
 joined to those counts and never to the log, so a hit movie is just one row of the join.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -15,6 +17,7 @@ from halfstar.functions.titles import release_year
 from halfstar.operators import distributions, ranking, summaries
 from halfstar.operators.features import with_rating_year
 from halfstar.operators.relational import union_all, union_labelled
+from halfstar.operators.sizing import settle
 from halfstar.operators.summaries import group_counts, group_means
 from halfstar.operators.tags import explode_listed_genres, explode_tags
 from halfstar.session import run_together
@@ -35,9 +38,11 @@ class RatingProfile:
     items: DataFrame
     users: DataFrame
     years: DataFrame
+    levels: DataFrame
+    item_levels: DataFrame
 
     @classmethod
-    def of(cls, ratings: DataFrame, movies: DataFrame) -> "RatingProfile":
+    def of(cls, ratings: DataFrame, movies: DataFrame) -> RatingProfile:
         """Describe a log. Nothing is computed until one of the tables is used."""
         return cls(
             ratings,
@@ -45,30 +50,42 @@ class RatingProfile:
             items=group_means(ratings, ["item_id"]),
             users=group_means(ratings, ["user_id"]),
             years=group_counts(with_rating_year(ratings), ["rating_year"]),
+            levels=group_counts(ratings, ["rating"]),
+            item_levels=group_counts(ratings, ["item_id", "rating"]),
         )
 
-    def computed(self) -> "RatingProfile":
+    def computed(self) -> RatingProfile:
         """The same profile with its counts written down, for when many tables are wanted."""
-        counts = {"items": self.items, "users": self.users, "years": self.years}
-        writes = [partial(materialize, df) for df in counts.values()]
-        return replace(self, **dict(zip(counts, run_together(self.ratings.sparkSession, *writes))))
+        writes = [partial(materialize, df) for df in (self.item_levels, self.users, self.years)]
+        item_levels, users, years = run_together(self.ratings.sparkSession, *writes)
+        return replace(
+            self,
+            items=materialize(group_means(item_levels, ["item_id"], weight="n")),
+            users=users,
+            years=years,
+            levels=group_counts(item_levels, ["rating"], weight="n"),
+            item_levels=item_levels,
+        )
 
     def first_rows(self, n: int = 6) -> DataFrame:
         """The first rows by ``row_id``, or else by their values, with their titles and genres."""
         order = ["row_id"] if "row_id" in self.ratings.columns else RATING_VALUES
-        rows = ranking.preview(self.ratings, order, n)
+        rows = settle(ranking.preview(self.ratings, order, n))
         their_movies = self.movies.join(F.broadcast(rows), "item_id", "left_semi")
         joined = rows.join(F.broadcast(their_movies), "item_id", "left")
         return joined.select(*rows.columns, "title", "genres")
 
     def shape_and_missing(self) -> DataFrame:
         """The size of the joined log, and each column's type and number of missing values."""
-        values = self.ratings.select(*RATING_VALUES)
+        counts = [
+            self.users.where("user_id IS NULL").select("user_id", "n"),
+            self._with_movies(self.items).drop("mean_rating"),
+            self.levels,
+            self.years.withColumnRenamed("rating_year", "ts"),
+        ]
+        missing = union_all(summaries.null_counts(df, weight="n") for df in counts)
         texts = {name: F.lit(None).cast("string") for name in ("title", "genres")}
-        missing = summaries.null_counts(values).unionByName(
-            summaries.null_counts(self._with_movies(self.items).select(*texts, "n"), weight="n")
-        )
-        shape = summaries.table_shape(values.withColumns(texts))
+        shape = summaries.table_shape(self.ratings.select(*RATING_VALUES).withColumns(texts))
         return shape.join(missing, "column_name")
 
     def distinct_counts(self) -> DataFrame:
@@ -78,7 +95,7 @@ class RatingProfile:
             {
                 "n_users": self.users,
                 "n_items": self.items,
-                "n_levels": self.ratings.select("rating").distinct(),
+                "n_levels": self.levels,
                 "n_combinations": combinations,
                 "n_genres": explode_tags(combinations).select("genre").distinct(),
             }
@@ -86,12 +103,11 @@ class RatingProfile:
 
     def overall_mean(self) -> DataFrame:
         """The number of rows that have a rating, and their mean."""
-        return summaries.global_mean(self.ratings)
+        return summaries.global_mean(self.levels, weight="n")
 
     def rating_levels(self) -> DataFrame:
         """How often each rating is given, with its place by frequency."""
-        levels = group_counts(self.ratings, ["rating"])
-        return ranking.number_few(levels, ranking.most_frequent_first("rating"))
+        return ranking.number_few(self.levels, ranking.most_frequent_first("rating"))
 
     def item_stats(self) -> DataFrame:
         """Each item's title, number of rows and mean rating."""
@@ -196,8 +212,7 @@ class RatingProfile:
 
     def genre_stats(self) -> DataFrame:
         """The mean, median, lowest and highest rating of each genre."""
-        levels = group_counts(self.ratings, ["item_id", "rating"])
-        genres = explode_listed_genres(self._with_movies(levels))
+        genres = explode_listed_genres(self._with_movies(self.item_levels))
         counts = group_counts(genres, ["genre", "rating"], weight="n")
         return summaries.group_stats(counts, ["genre"], weight="n")
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.titles import clean_title, release_year
 from halfstar.operators import features, relational
-from halfstar.operators.ranking import preview
 from halfstar.operators.tags import Vocabulary, explode_tags
 from halfstar.sources.outputs import save_document, write_stored
 from halfstar.sources.scratch import scratch_folder
@@ -49,7 +48,7 @@ def encode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark)
     vocabulary = Vocabulary.of_rated(ratings, movies)
     vocabulary.save(spark, f"{output}/vocabulary")
-    wide = features.prepare_features(ratings, vocabulary, movies, require_genre=True)
+    wide = vocabulary.spread(features.rows_with_genres(ratings, vocabulary, movies))
     return vocabulary.pack(write_stored(wide.drop(*features.YEAR_FEATURES), f"{output}/wide"))
 
 
@@ -57,8 +56,8 @@ def preview_feature_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the wide table's first six rows in a few columns picked by position."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     vocabulary = Vocabulary.of_rated(ratings, movies)
-    wide = features.prepare_features(ratings, vocabulary, movies, require_genre=True)
-    cells = relational.cells_at(preview(wide), SPOT_CHECK_POSITIONS)
+    wide = features.first_wide_rows(ratings, vocabulary, movies)
+    cells = relational.cells_at(wide, SPOT_CHECK_POSITIONS)
     return cells.replace(dict(zip(vocabulary.columns, vocabulary.genres)), subset=["column_name"])
 
 

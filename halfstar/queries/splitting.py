@@ -31,7 +31,7 @@ def build_dev_and_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with a rating and a genre, assigned to the encoded training or test table."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    assigned = holdouts.build_train_and_test(ratings, scratch_folder(spark), movies)
+    assigned = holdouts.build_train_and_test(ratings, movies, scratch_folder(spark))
     return assigned.select("row_id", "user_id", "item_id", "rating", "stratum", "drawn", "side")
 
 

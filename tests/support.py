@@ -96,7 +96,7 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
 def executed_plan(df: DataFrame) -> str:
     """Run ``df`` and give the physical plan that adaptive execution settled on."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def root_mean_square(errors: Iterable[float]) -> float:

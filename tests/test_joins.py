@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import relational
-from halfstar.operators.lookups import Lookup, attach_lookups
-from halfstar.operators.sizing import fits_broadcast, is_small, measure_bytes
+from halfstar.operators import relational, sizing
+from halfstar.operators.lookups import Facts, Lookup, attach_lookups
+from halfstar.operators.sizing import is_small, measure_bytes
 from halfstar.session import session_settings
 from halfstar.sources.scratch import materialize
 from tests.support import assert_rows, executed_plan, frame
@@ -51,15 +51,35 @@ def test_a_key_may_come_from_an_earlier_lookup(spark, any_size):
     assert_rows(joined, [(1, "Farce", 0.5), (2, None, -1.0)])
 
 
-def test_only_a_table_of_checked_size_is_broadcast(spark):
+def test_only_a_table_of_checked_size_is_broadcast(spark, monkeypatch):
     narrow = materialize(spark.range(4_000).selectExpr("xxhash64(id) AS key"))
     wide = narrow.selectExpr("key", "repeat('x', 100) AS text")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         assert not is_small(narrow)
-        assert fits_broadcast(narrow)
         assert "BroadcastHashJoin" in executed_plan(Lookup.of(narrow, "key").matching(narrow))
-        assert not fits_broadcast(wide)
-        assert "Broadcast" not in executed_plan(Lookup.of(wide, "key").attach(narrow))
+        assert "ShuffledHashJoin" in executed_plan(Lookup.of(wide, "key").attach(narrow))
+        monkeypatch.setattr(sizing, "MAX_HASHED_BYTES", 1_000)
+        assert "SortMergeJoin" in executed_plan(Lookup.of(wide, "key").attach(narrow))
+
+
+def test_a_large_lookup_is_not_shuffled_for_a_few_rows(spark):
+    large = materialize(spark.range(50_000).selectExpr("nullif(id, 1) AS key", "id AS value"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        lookup = Lookup.of(large, "key")
+        joined = lookup.attach(frame(spark, [(None,), (0,), (0,), (-1,)], "key bigint"))
+        assert not lookup.fits_broadcast
+        assert "Exchange hashpartitioning" not in executed_plan(joined)
+    assert_rows(joined, [(None, 1), (0, 0), (0, 0), (-1, None)])
+
+
+@pytest.mark.parametrize("key", ["id", "if(id % 3 = 0, NULL, id)"])
+def test_arranged_rows_are_not_shuffled_again(spark, as_if_large, key):
+    rows = spark.range(90_000).selectExpr("id AS row_id", f"{key} AS key")
+    lookup = Lookup.of(materialize(rows.selectExpr("key", "1 AS found").distinct()), "key")
+    with Facts(rows).arranged_for(lookup) as arranged:
+        found = arranged.join([lookup]).agg(F.sum("found"))
+        assert executed_plan(found).count("ENSURE_REQUIREMENTS") == len(["lookup", "sum"])
+        assert_rows(found, [(90_000,)])
 
 
 def test_measured_size_counts_texts_and_lists(spark):
