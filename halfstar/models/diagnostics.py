@@ -1,12 +1,16 @@
-"""Where the item-and-user model errs, and how much leaked means would hide."""
+"""Where a model errs, and how much of its error leaked means would hide."""
+
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.models.boosting import BoostedModel
 from halfstar.models.effects import EffectsModel
-from halfstar.models.evaluation import rmse, squared_error
+from halfstar.models.evaluation import method_errors, rmse, squared_error
+from halfstar.operators.features import MeanEncoder
 from halfstar.operators.lookups import attach_lookups
-from halfstar.operators.relational import union_labelled
+from halfstar.operators.relational import union_all, union_labelled
 from halfstar.operators.summaries import global_mean
 from halfstar.operators.tags import explode_listed_genres
 from halfstar.sources.tables import ENOUGH_RATINGS, ENTITIES
@@ -84,5 +88,13 @@ def encoding_leakage(train: DataFrame, test: DataFrame) -> DataFrame:
     return union_labelled({entity: audit(key) for entity, key in ENTITIES.items()}, "entity")
 
 
+def boosted_leakage(model: BoostedModel, wide: DataFrame) -> DataFrame:
+    """The trees' error with the means of training, and with means leaked from the scored rows."""
+    models = {"training_means": model, "own_means": replace(model, means=MeanEncoder.fit(wide))}
+    return union_all(
+        method_errors(each.predict(wide), {name: "prediction"}) for name, each in models.items()
+    )
+
+
 def _band(entity: str) -> Column:
     return F.when(F.col("n") >= ENOUGH_RATINGS[entity], "many").otherwise("few")

@@ -9,8 +9,9 @@ from halfstar.functions.dates import epoch_year
 
 # 2**14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
-# The frequent-items sketch errs by less than the number of rows divided by this.
+# The size of the frequent-items sketch, and the share of all rows by which it errs at most.
 TRACKED_KEYS = 10_000
+COUNT_ERROR = 3.5 / TRACKED_KEYS
 
 
 def distinct_by_year(ratings: DataFrame) -> DataFrame:
@@ -43,9 +44,9 @@ def heavy_keys(df: DataFrame, entities: Mapping[str, str], share: float = 0.005)
 
     An id that falls short by less than twice the sketch's error may appear too. Null never does.
     """
-    least_share = share - 1 / TRACKED_KEYS
-    if least_share < 1 / TRACKED_KEYS:
-        raise ValueError(f"the sketch cannot resolve a share below {2 / TRACKED_KEYS}")
+    least_share = share - COUNT_ERROR
+    if least_share < COUNT_ERROR:
+        raise ValueError(f"the sketch cannot resolve a share below {2 * COUNT_ERROR}")
     sketches = [
         F.struct(
             F.lit(entity).alias("entity"),
