@@ -42,7 +42,7 @@ def start_batches(
             write(batch, f"batch-{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
     spark = stream.sparkSession
     unless_set = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
     with session_settings(spark, unless_set):

@@ -14,14 +14,14 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_B
     """The messages in a folder of Parquet files, or in one such file, each message once.
 
     A redelivery may come at any later time, so no watermark is set and the state keeps every
-    message number. The sinks hold that state in RocksDB, off the executors' heaps.
+    message. The sinks hold that state in RocksDB, off the executors' heaps.
     """
     if folders.is_file(spark, path):
         # A stream takes a folder or a pattern, so the file is named by a pattern of one.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.schema(SCHEMAS["rating_feed"]).parquet(path).dropDuplicates(["row_id"])
+    return _first_deliveries(reader.schema(SCHEMAS["rating_feed"]).parquet(path))
 
 
 def read_landed_lines(
@@ -39,3 +39,19 @@ def read_landed_lines(
     parts = reader.schema("line string, file_name string").text(folder)
     # An empty name comes back from a partition folder as null.
     return parts.select(F.coalesce(F.url_decode("file_name"), F.lit("")).alias("file_name"), "line")
+
+
+def _first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each message in the batch that brings its first copy; to be written in update mode.
+
+    ``dropDuplicates`` would send all copies of a message to one task. An aggregate merges them
+    before the shuffle, and a message is new as long as all its copies are from the same batch.
+    """
+    values = [F.first(name).alias(name) for name in feed.columns if name != "row_id"]
+    return (
+        feed.withColumn("batch_time", F.current_timestamp())
+        .groupBy("row_id")
+        .agg(*values, F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
