@@ -34,6 +34,21 @@ def test_identical_rows_of_a_hot_key_are_spread_over_all_tasks(spark, as_if_larg
     assert max(sizes) < 1.25 * n_rows / 8
 
 
+@pytest.mark.parametrize("id_column", ["row_id", "other"])
+def test_a_retried_task_sends_each_row_to_the_same_place(spark, as_if_large, id_column):
+    lookup = Lookup.of(frame(spark, [(7,)], "key bigint"), "key")
+
+    def places(*bounds):
+        rows = spark.range(*bounds, numPartitions=1).selectExpr(f"id AS {id_column}", "7L AS key")
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            joined = lookup.attach(materialize(rows))
+            return dict(joined.select(id_column, F.spark_partition_id()).collect())
+
+    forwards = places(0, 5_000)
+    assert len(set(forwards.values())) == 8
+    assert places(4_999, -1, -1) == forwards
+
+
 def test_lookups_on_one_key_share_a_shuffle_of_the_rows(spark, as_if_large):
     rows = spark.range(10_000).selectExpr("if(id % 2 = 0, NULL, id) AS key")
     lookups = [
