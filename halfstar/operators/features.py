@@ -6,6 +6,7 @@ values are joined to the ratings. Without ``movies``, each row brings its own ti
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +18,6 @@ from halfstar.functions.genres import listed_genres
 from halfstar.functions.titles import clean_title, release_year
 from halfstar.operators.lookups import Lookup, attach_lookups
 from halfstar.operators.ranking import preview
-from halfstar.operators.relational import enrich_ratings
 from halfstar.operators.sizing import settle
 from halfstar.operators.summaries import global_mean
 from halfstar.operators.tags import CODES, Vocabulary, multi_hot
@@ -38,33 +38,34 @@ def release_years(movies: DataFrame) -> Lookup:
     return Lookup.computed(movies.select("item_id", _release_year()), "item_id")
 
 
-def movie_features(movies: DataFrame, vocabulary: Vocabulary) -> Lookup:
-    """Each movie's ``release_year`` and the codes of its genres, ready for joining."""
-    parsed = movies.select("item_id", _release_year(), vocabulary.codes("genres"))
-    return Lookup.computed(parsed, "item_id")
-
-
 def with_years(ratings: DataFrame, movies: DataFrame | None = None) -> DataFrame:
     """Replace the time by ``rating_year``, and the title by ``clean_title``, ``release_year``."""
     parts = [clean_title("title").alias("clean_title"), _release_year()]
     if movies is None:
         return with_rating_year(ratings).select("*", *parts).drop("title")
-    return enrich_ratings(with_rating_year(ratings), movies.select("item_id", "genres", *parts))
+    parsed = Lookup.computed(movies.select("item_id", "genres", *parts), "item_id")
+    return parsed.attach(with_rating_year(ratings))
 
 
 def prepare_features(
     ratings: DataFrame, vocabulary: Vocabulary, movies: DataFrame | None = None
 ) -> DataFrame:
     """The wide table: time, title and genres give way to two years and a 0/1 column per genre."""
-    dated = with_rating_year(ratings)
-    if movies is None:
-        return multi_hot(dated.select("*", _release_year()).drop("title"), vocabulary)
-    return vocabulary.spread(movie_features(movies, vocabulary).attach(dated))
+    if movies is not None:
+        return feature_encoder(vocabulary, movies)(ratings)
+    dated = with_rating_year(ratings).select("*", _release_year()).drop("title")
+    return multi_hot(dated, vocabulary)
+
+
+def feature_encoder(vocabulary: Vocabulary, movies: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """:func:`prepare_features` for many tables or batches, parsing a large catalogue only once."""
+    parsed = _movie_features(movies, vocabulary)
+    return lambda ratings: vocabulary.spread(parsed.attach(with_rating_year(ratings)))
 
 
 def rows_with_genres(ratings: DataFrame, vocabulary: Vocabulary, movies: DataFrame) -> DataFrame:
     """The rows that have a known genre, with their years and codes, ready to be spread."""
-    coded = movie_features(movies, vocabulary).attach(with_rating_year(ratings))
+    coded = _movie_features(movies, vocabulary).attach(with_rating_year(ratings))
     return coded.where(F.size(CODES) > 0)
 
 
@@ -84,7 +85,8 @@ def first_wide_rows(
 
 def user_genre_profiles(ratings: DataFrame, movies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each user's number of ratings and mean rating per genre, as lists in vocabulary order."""
-    coded = enrich_ratings(ratings, movies.select("item_id", vocabulary.codes("genres")))
+    parsed = Lookup.computed(movies.select("item_id", vocabulary.codes("genres")), "item_id")
+    coded = parsed.attach(ratings)
     codes = range(1, len(vocabulary.genres) + 1)
     in_genre = [f"if(array_contains({CODES}, {code}), rating, NULL)" for code in codes]
     counts = ", ".join(f"count({rating})" for rating in in_genre)
@@ -155,5 +157,10 @@ def assemble_features(df: DataFrame, features: list[str], label: str = "rating")
     )
 
 
+def _movie_features(movies: DataFrame, vocabulary: Vocabulary) -> Lookup:
+    parsed = movies.select("item_id", _release_year(), vocabulary.codes("genres"))
+    return Lookup.computed(parsed, "item_id")
+
+
 def _release_year() -> Column:
     return release_year("title").alias("release_year")

@@ -46,7 +46,7 @@ class Lookup:
 
     @classmethod
     def computed(cls, table: DataFrame, *keys: str) -> Lookup:
-        """Wrap an aggregate, writing it down first if its inputs are large."""
+        """Wrap a table that is costly to compute, writing it down first if its inputs are large."""
         return cls.of(sizing.settle(table), *keys)
 
     @property

@@ -1,5 +1,7 @@
 """Fitting the candidate models, ranking them on a test set, and validating the chosen one."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,6 +18,7 @@ from halfstar.models.boosting import (
 from halfstar.models.effects import FULL_KEYS, METHODS, EffectsModel, fit_effects
 from halfstar.models.evaluation import RMSE_TARGET, leaderboard, method_errors, rmse
 from halfstar.operators.features import (
+    feature_encoder,
     prepare_features,
     release_years,
     with_rating_year,
@@ -39,7 +42,7 @@ class Candidates:
     boosted: BoostedModel
 
     @classmethod
-    def load(cls, spark: SparkSession, output: str) -> "Candidates":
+    def load(cls, spark: SparkSession, output: str) -> Candidates:
         """Read the models saved in ``<output>/effects`` and ``<output>/boosted``."""
         return cls(
             EffectsModel.load(spark, f"{output}/effects"),
@@ -95,13 +98,13 @@ def compare_all_models(
 ) -> DataFrame:
     """Save both kinds of model in ``effects`` and ``boosted``, and their ranking in ``results``."""
     vocabulary = Vocabulary.of_rated(train, movies)
-    wide = prepare_features(train, vocabulary, movies)
+    widen = feature_encoder(vocabulary, movies)
     models = run_together(
         train.sparkSession,
         partial(train_effects, with_rating_year(train), f"{output}/effects", release_years(movies)),
-        partial(train_trees, wide, vocabulary, f"{output}/boosted", settings),
+        partial(train_trees, widen(train), vocabulary, f"{output}/boosted", settings),
     )
-    results = Candidates(*models).rank(prepare_features(test, vocabulary, movies))
+    results = Candidates(*models).rank(widen(test))
     return write_stored(results, f"{output}/results")
 
 

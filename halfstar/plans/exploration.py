@@ -4,11 +4,8 @@ Every table here derives from a few counts per key, such as per item or per year
 joined to those counts and never to the log, so a hit movie is just one row of the join.
 """
 
-from __future__ import annotations
-
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,43 +26,51 @@ from halfstar.sources.tables import ENOUGH_RATINGS, RATING_VALUES
 FAVOURABLE_MEAN = 3
 
 
-@dataclass(frozen=True)
 class RatingProfile:
-    """A rating log and its catalogue, with the counts per key that describe them."""
-
-    ratings: DataFrame
-    movies: DataFrame
-    items: DataFrame
-    users: DataFrame
-    years: DataFrame
-    levels: DataFrame
-    item_levels: DataFrame
-
-    @classmethod
-    def of(cls, ratings: DataFrame, movies: DataFrame) -> RatingProfile:
-        """Describe a log. Nothing is computed until one of the tables is used."""
-        return cls(
-            ratings,
-            movies,
-            items=group_means(ratings, ["item_id"]),
-            users=group_means(ratings, ["user_id"]),
-            years=group_counts(with_rating_year(ratings), ["rating_year"]),
-            levels=group_counts(ratings, ["rating"]),
-            item_levels=group_counts(ratings, ["item_id", "rating"]),
-        )
-
-    def computed(self) -> RatingProfile:
-        """The same profile with its counts written down, for when many tables are wanted."""
+    """The tables that describe a log. Those on titles, releases and genres need ``movies``."""
+
+    def __init__(self, ratings: DataFrame, movies: DataFrame | None = None):
+        self.ratings = ratings
+        self._movies = movies
+
+    @property
+    def movies(self) -> DataFrame:
+        """The catalogue."""
+        if self._movies is None:
+            raise ValueError("this table needs the catalogue")
+        return self._movies
+
+    @cached_property
+    def items(self) -> DataFrame:
+        """Each item's number of rows and mean rating."""
+        return group_means(self.ratings, ["item_id"])
+
+    @cached_property
+    def users(self) -> DataFrame:
+        """Each user's number of rows and mean rating."""
+        return group_means(self.ratings, ["user_id"])
+
+    @cached_property
+    def years(self) -> DataFrame:
+        """Rows per rating year."""
+        return group_counts(with_rating_year(self.ratings), ["rating_year"])
+
+    @cached_property
+    def levels(self) -> DataFrame:
+        """Rows per rating."""
+        return group_counts(self.ratings, ["rating"])
+
+    @cached_property
+    def item_levels(self) -> DataFrame:
+        """Rows per item and rating."""
+        return group_counts(self.ratings, ["item_id", "rating"])
+
+    def precompute(self) -> None:
+        """Write the counts down, in three passes over the log, for when many tables are wanted."""
         writes = [partial(materialize, df) for df in (self.item_levels, self.users, self.years)]
-        item_levels, users, years = run_together(self.ratings.sparkSession, *writes)
-        return replace(
-            self,
-            items=materialize(group_means(item_levels, ["item_id"], weight="n")),
-            users=users,
-            years=years,
-            levels=group_counts(item_levels, ["rating"], weight="n"),
-            item_levels=item_levels,
-        )
+        self.item_levels, self.users, self.years = run_together(self.ratings.sparkSession, *writes)
+        self.items = materialize(group_means(self.item_levels, ["item_id"], weight="n"))
+        self.levels = group_counts(self.item_levels, ["rating"], weight="n")
 
     def first_rows(self, n: int = 6) -> DataFrame:
         """The first rows by ``row_id``, or else by their values, with their titles and genres."""
@@ -301,7 +306,8 @@ HEADLINES = {
 
 def write_report(ratings: DataFrame, movies: DataFrame, output: str) -> DataFrame:
     """Store every report table in ``output``, and return the headline figures read from them."""
-    profile = RatingProfile.of(ratings, movies).computed()
+    profile = RatingProfile(ratings, movies)
+    profile.precompute()
 
     def write(table: Callable[[RatingProfile], DataFrame]) -> tuple[str, DataFrame]:
         return table.__name__, write_stored(table(profile), f"{output}/{table.__name__}")

@@ -16,7 +16,7 @@ def explore_ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first six rows of the log, with their titles and genres."""
-    return _profile(spark, data_dir).first_rows()
+    return _profile_with_movies(spark, data_dir).first_rows()
 
 
 def first_rating_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +26,12 @@ def first_rating_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_shape_and_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the joined log, and each column's type and number of missing values."""
-    return _profile(spark, data_dir).shape_and_missing()
+    return _profile_with_movies(spark, data_dir).shape_and_missing()
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact numbers of users, items, rating levels, genre combinations and single genres."""
-    return _profile(spark, data_dir).distinct_counts()
+    return _profile_with_movies(spark, data_dir).distinct_counts()
 
 
 def rating_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def rating_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's title, number of rows and mean rating."""
-    return _profile(spark, data_dir).item_stats()
+    return _profile_with_movies(spark, data_dir).item_stats()
 
 
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_rated_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six items with the most rows."""
-    return _profile(spark, data_dir).most_rated_items()
+    return _profile_with_movies(spark, data_dir).most_rated_items()
 
 
 def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def mean_rating_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first year, last year and span of rating years and of release years."""
-    return _profile(spark, data_dir).year_ranges()
+    return _profile_with_movies(spark, data_dir).year_ranges()
 
 
 def ratings_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,32 +106,32 @@ def earliest_rating_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_per_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per release year, with each year's place."""
-    return _profile(spark, data_dir).ratings_per_release_year()
+    return _profile_with_movies(spark, data_dir).ratings_per_release_year()
 
 
 def items_per_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated items per release year, with each year's place."""
-    return _profile(spark, data_dir).items_per_release_year()
+    return _profile_with_movies(spark, data_dir).items_per_release_year()
 
 
 def genre_combination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per whole genres text, with each text's place."""
-    return _profile(spark, data_dir).genre_combinations()
+    return _profile_with_movies(spark, data_dir).genre_combinations()
 
 
 def genre_frequency_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per single genre, with the genres numbered by frequency."""
-    return _profile(spark, data_dir).genre_levels()
+    return _profile_with_movies(spark, data_dir).genre_levels()
 
 
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, median, lowest and highest rating of each genre."""
-    return _profile(spark, data_dir).genre_stats()
+    return _profile_with_movies(spark, data_dir).genre_stats()
 
 
 def genre_trends_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's ratings, mean, share and place within each rating year."""
-    return _profile(spark, data_dir).genre_trends()
+    return _profile_with_movies(spark, data_dir).genre_trends()
 
 
 def approx_distinct_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,4 +150,8 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile(spark: SparkSession, data_dir: str) -> RatingProfile:
-    return RatingProfile.of(*read_tables(spark, data_dir, "ratings", "movies"))
+    return RatingProfile(read_table(spark, data_dir, "ratings"))
+
+
+def _profile_with_movies(spark: SparkSession, data_dir: str) -> RatingProfile:
+    return RatingProfile(*read_tables(spark, data_dir, "ratings", "movies"))

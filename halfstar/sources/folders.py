@@ -40,6 +40,13 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
     files.deleteOnExit(location)
 
 
+def release_temporary(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of :func:`make_temporary` early. Any other path is left alone."""
+    files, location = _locate(spark, folder)
+    if files.cancelDeleteOnExit(location):
+        files.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write a new JSON file, which appears whole or not at all."""
     files, target = _locate(spark, path)

@@ -6,6 +6,9 @@ A written table outlives any executor, cuts lineage, is read column by column an
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from halfstar.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach; Spark ML is told to checkpoint there too.
@@ -35,9 +40,23 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts as long as this application."""
     folder = f"{shared_folder(spark)}/halfstar-{uuid.uuid4().hex}"
     folders.make_temporary(spark, folder)
+    _short_lived.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block the scratch folders that this thread has made within it."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folders.release_temporary(spark, folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now into a scratch table, and return that table."""
     path = f"{scratch_folder(df.sparkSession)}/table"

@@ -5,8 +5,6 @@ doubles nothing. Rows are handled by the same operators as in batch jobs, so res
 on arrival order or batch boundaries. See ``start_batches`` for the meaning of ``interval``.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +13,7 @@ from halfstar.functions.dates import SECONDS_PER_DAY, epoch_date
 from halfstar.models.boosting import BoostedModel
 from halfstar.models.effects import EffectsModel
 from halfstar.models.evaluation import RMSE_TARGET, squared_error
-from halfstar.operators.features import movie_features, release_years, with_rating_year
+from halfstar.operators.features import feature_encoder, release_years, with_rating_year
 from halfstar.operators.lookups import Lookup
 from halfstar.operators.tags import Vocabulary, explode_listed_genres
 from halfstar.session import run_together
@@ -53,7 +51,8 @@ def start_features(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each message to the table ``rows``, laid out like the wide training table."""
-    return start_appending(feed, output, _widening(vocabulary, movies), interval)
+    widen = feature_encoder(vocabulary, movies)
+    return start_appending(feed, output, lambda batch: widen(batch.drop("arrived_ts")), interval)
 
 
 def start_effect_scoring(
@@ -81,7 +80,7 @@ def start_boosted_scoring(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each message's means and its prediction by the trees to the table ``rows``."""
-    widen = _widening(model.vocabulary, movies)
+    widen = feature_encoder(model.vocabulary, movies)
 
     def score(batch: DataFrame) -> DataFrame:
         scored = model.predict(widen(batch))
@@ -179,16 +178,6 @@ def read_daily_error(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _widening(vocabulary: Vocabulary, movies: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """What turns a batch into wide rows. A large catalogue is parsed once for all batches."""
-    parsed = movie_features(movies, vocabulary)
-
-    def widen(batch: DataFrame) -> DataFrame:
-        return vocabulary.spread(parsed.attach(with_rating_year(batch).drop("arrived_ts")))
-
-    return widen
-
-
 def _item_sums(spark: SparkSession, output: str) -> RunningSums:
     return RunningSums(spark, f"{output}/items", ["item_id"])
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.session import cached, session_settings
 from halfstar.sources.outputs import StoredTable
+from halfstar.sources.scratch import short_lived_scratch
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,16 +35,16 @@ def start_batches(
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it works off
     what has arrived and ends.
     """
+    spark = stream.sparkSession
 
     def run_batch(batch: DataFrame, number: int) -> None:
-        with cached(batch):
+        with cached(batch), short_lived_scratch(spark):
             # The state advances only if the whole batch is read, even when it is not written again.
             batch.count()
             write(batch, f"batch-{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
-    spark = stream.sparkSession
     unless_set = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
     with session_settings(spark, unless_set):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()

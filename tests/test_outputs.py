@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from halfstar.session import run_together, session_settings
+from halfstar.sources.folders import exists, release_temporary
 from halfstar.sources.outputs import (
     StoredTable,
     load_document,
@@ -10,7 +11,7 @@ from halfstar.sources.outputs import (
     save_document,
     write_stored,
 )
-from halfstar.sources.scratch import materialize, shared_folder
+from halfstar.sources.scratch import materialize, scratch_folder, shared_folder, short_lived_scratch
 from tests.support import assert_rows
 
 
@@ -71,6 +72,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_only_scratch_made_within_the_block_is_removed(spark, tmp_path):
+    earlier = scratch_folder(spark)
+    with short_lived_scratch(spark):
+        within = scratch_folder(spark)
+    release_temporary(spark, str(tmp_path))
+    assert [exists(spark, path) for path in (earlier, within, str(tmp_path))] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

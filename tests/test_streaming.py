@@ -5,13 +5,15 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from halfstar.models.effects import FULL_KEYS, fit_effects
+from halfstar.models.effects import FULL_KEYS, EffectsModel, fit_effects
 from halfstar.operators.features import release_years, with_rating_year
+from halfstar.operators.lookups import Lookup
 from halfstar.operators.tags import Vocabulary
 from halfstar.queries import streams_sql
 from halfstar.session import session_settings
 from halfstar.sources import folders
 from halfstar.sources.outputs import read_stored
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import read_table, read_tables
 from halfstar.streaming import jobs, sinks
 from halfstar.streaming.sources import read_feed, read_landed_lines
@@ -91,6 +93,23 @@ def test_daily_error(spark, odd_dir, feed, run_with_stops, tmp_path):
     assert_matches_sql(stored, streams_sql.STREAM_DAILY_ERROR, odd_dir)
 
 
+def test_a_batch_only_scans_a_model_too_large_to_broadcast(
+    spark, odd_dir, feed, tmp_path, monkeypatch
+):
+    fitted = fit_effects(read_table(spark, odd_dir, "ratings"))
+    unused_keys = spark.range(10_000, 60_000).selectExpr("id", "1L", "id / 7")
+    released = []
+    monkeypatch.setattr(folders, "release_temporary", lambda spark, folder: released.append(folder))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        padded = [materialize(fitted.table(key).union(unused_keys)) for key in fitted.keys]
+        model = EffectsModel(fitted.mean, tuple(map(Lookup.of, padded, fitted.keys)))
+        jobs.start_daily_error(feed, model, str(tmp_path)).awaitTermination()
+    stored = jobs.read_daily_error(spark, str(tmp_path))
+    assert_matches_sql(stored, streams_sql.STREAM_DAILY_ERROR, odd_dir)
+    # Each of the three batches cut both lookups down to its own keys, and dropped those again.
+    assert len(released) == 6
+
+
 def test_files_are_loaded_once_as_they_land(spark, run_with_stops, tmp_path):
     landing, output = tmp_path / "landing", f"{tmp_path}/out"
     landing.mkdir()
