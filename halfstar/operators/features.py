@@ -20,7 +20,7 @@ from halfstar.operators.lookups import Lookup, attach_lookups
 from halfstar.operators.ranking import preview
 from halfstar.operators.sizing import settle
 from halfstar.operators.summaries import global_mean
-from halfstar.operators.tags import CODES, Vocabulary, multi_hot
+from halfstar.operators.tags import Vocabulary, multi_hot
 from halfstar.session import run_together
 from halfstar.sources.outputs import Output, read_stored, write_all
 
@@ -64,9 +64,9 @@ def feature_encoder(vocabulary: Vocabulary, movies: DataFrame) -> Callable[[Data
 
 
 def rows_with_genres(ratings: DataFrame, vocabulary: Vocabulary, movies: DataFrame) -> DataFrame:
-    """The rows that have a known genre, with their years and codes, ready to be spread."""
+    """The rows that have a known genre, with their years and masks, ready to be spread."""
     coded = _movie_features(movies, vocabulary).attach(with_rating_year(ratings))
-    return coded.where(F.size(CODES) > 0)
+    return coded.where(vocabulary.has_any_genre())
 
 
 def first_wide_rows(
@@ -85,10 +85,9 @@ def first_wide_rows(
 
 def user_genre_profiles(ratings: DataFrame, movies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each user's number of ratings and mean rating per genre, as lists in vocabulary order."""
-    parsed = Lookup.computed(movies.select("item_id", vocabulary.codes("genres")), "item_id")
+    parsed = Lookup.computed(movies.select("item_id", *vocabulary.masks("genres")), "item_id")
     coded = parsed.attach(ratings)
-    codes = range(1, len(vocabulary.genres) + 1)
-    in_genre = [f"if(array_contains({CODES}, {code}), rating, NULL)" for code in codes]
+    in_genre = [f"if({has_genre}, rating, NULL)" for has_genre in vocabulary.genre_tests()]
     counts = ", ".join(f"count({rating})" for rating in in_genre)
     means = ", ".join(f"try_divide(sum({rating}), count({rating}))" for rating in in_genre)
     return coded.groupBy("user_id").agg(
@@ -158,7 +157,7 @@ def assemble_features(df: DataFrame, features: list[str], label: str = "rating")
 
 
 def _movie_features(movies: DataFrame, vocabulary: Vocabulary) -> Lookup:
-    parsed = movies.select("item_id", _release_year(), vocabulary.codes("genres"))
+    parsed = movies.select("item_id", _release_year(), *vocabulary.masks("genres"))
     return Lookup.computed(parsed, "item_id")
 
 

@@ -15,7 +15,7 @@ from halfstar.sources.outputs import load_document, save_document
 
 # Each genre becomes a column. More names than this mean a broken catalogue, and are an error.
 MAX_VOCABULARY = 10_000
-CODES = "genre_codes"
+GENRES_PER_MASK = 63
 
 
 def explode_tags(
@@ -36,7 +36,7 @@ def explode_listed_genres(df: DataFrame) -> DataFrame:
 class Vocabulary:
     """The genres known from training, in the order of their indicators.
 
-    Rows travel with the short list of their genres' codes, and get indicators only at the end.
+    Rows travel with their genres as the bits of a mask, and get indicators only at the end.
     """
 
     genres: tuple[str, ...]
@@ -61,19 +61,34 @@ class Vocabulary:
         plain = (re.sub(r"\W+", "_", genre, flags=re.ASCII).lower() for genre in self.genres)
         return [f"genre_{code}_{name.strip('_')}" for code, name in enumerate(plain, 1)]
 
-    def codes(self, genres: ColumnOrName) -> Column:
-        """The positions, from 1, of the known genres in a genres text."""
-        known = F.lit(list(self.genres)).cast("array<string>")
-        positions = F.transform(listed_genres(genres), lambda name: F.array_position(known, name))
-        return F.array_remove(positions, 0).cast("array<int>").alias(CODES)
+    @property
+    def mask_columns(self) -> list[str]:
+        """The masks' names. There is just one unless the vocabulary is large."""
+        return [f"genre_mask_{at}" for at in range(len(self.genres) // GENRES_PER_MASK + 1)]
+
+    def masks(self, genres: ColumnOrName) -> list[Column]:
+        """The masks of a genres text, with one bit set for each known genre in it."""
+        starts = range(0, len(self.genres) + 1, GENRES_PER_MASK)
+        return [
+            _mask(genres, self.genres[start : start + GENRES_PER_MASK]).alias(name)
+            for start, name in zip(starts, self.mask_columns)
+        ]
+
+    def genre_tests(self) -> list[str]:
+        """For each genre, SQL that is true for the rows whose masks have it."""
+        masks = self.mask_columns
+        bits = (divmod(at, GENRES_PER_MASK) for at in range(len(self.genres)))
+        return [f"({masks[mask]} & {1 << bit}L) <> 0" for mask, bit in bits]
+
+    def has_any_genre(self) -> Column:
+        """True for the rows whose masks have a genre."""
+        return F.expr(f"({' | '.join(self.mask_columns)}) <> 0")
 
     def spread(self, df: DataFrame) -> DataFrame:
-        """Replace each row's codes by one 0/1 column per genre."""
-        flags = [
-            f"if(array_contains({CODES}, {code}), 1, 0) AS {name}"
-            for code, name in enumerate(self.columns, 1)
-        ]
-        return df.selectExpr("*", *flags).drop(CODES)
+        """Replace each row's masks by one 0/1 column per genre."""
+        tests = zip(self.genre_tests(), self.columns)
+        flags = [f"if({has_genre}, 1, 0) AS {name}" for has_genre, name in tests]
+        return df.selectExpr("*", *flags).drop(*self.mask_columns)
 
     def pack(self, wide: DataFrame) -> DataFrame:
         """Replace the 0/1 columns by the single list ``genre_flags``."""
@@ -92,4 +107,13 @@ class Vocabulary:
 
 def multi_hot(df: DataFrame, vocabulary: Vocabulary, column: str = "genres") -> DataFrame:
     """Replace a genres text by one 0/1 column per known genre. Unknown genres are ignored."""
-    return vocabulary.spread(df.select("*", vocabulary.codes(column)).drop(column))
+    return vocabulary.spread(df.select("*", *vocabulary.masks(column)).drop(column))
+
+
+def _mask(genres: ColumnOrName, known: tuple[str, ...]) -> Column:
+    names = F.lit(list(known)).cast("array<string>")
+    powers = F.lit([1 << at for at in range(len(known))]).cast("array<bigint>")
+    bits, none = F.map_from_arrays(names, powers), F.lit(0).cast("bigint")
+    return F.aggregate(
+        listed_genres(genres), none, lambda mask, name: mask.bitwiseOR(F.coalesce(bits[name], none))
+    )
