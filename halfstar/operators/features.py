@@ -87,7 +87,7 @@ def user_genre_profiles(ratings: DataFrame, movies: DataFrame, vocabulary: Vocab
     """Each user's number of ratings and mean rating per genre, as lists in vocabulary order."""
     parsed = Lookup.computed(movies.select("item_id", *vocabulary.masks("genres")), "item_id")
     coded = parsed.attach(ratings)
-    in_genre = [f"if({has_genre}, rating, NULL)" for has_genre in vocabulary.genre_tests()]
+    in_genre = [f"if({flag} = 1, rating, NULL)" for flag in vocabulary.indicators()]
     counts = ", ".join(f"count({rating})" for rating in in_genre)
     means = ", ".join(f"try_divide(sum({rating}), count({rating}))" for rating in in_genre)
     return coded.groupBy("user_id").agg(

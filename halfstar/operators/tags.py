@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from halfstar.sources.outputs import load_document, save_document
 
 # Each genre becomes a column. More names than this mean a broken catalogue, and are an error.
 MAX_VOCABULARY = 10_000
-GENRES_PER_MASK = 63
+GENRES_PER_MASK = 31
 
 
 def explode_tags(
@@ -68,28 +69,36 @@ class Vocabulary:
 
     def masks(self, genres: ColumnOrName) -> list[Column]:
         """The masks of a genres text, with one bit set for each known genre in it."""
-        starts = range(0, len(self.genres) + 1, GENRES_PER_MASK)
+        return [_mask(genres, known).alias(mask) for mask, known in self._by_mask(self.genres)]
+
+    def indicators(self) -> list[str]:
+        """For each genre, SQL that reads its 0 or 1 from the masks.
+
+        It has no branches, which keeps the generated code short enough for the JVM to compile.
+        """
         return [
-            _mask(genres, self.genres[start : start + GENRES_PER_MASK]).alias(name)
-            for start, name in zip(starts, self.mask_columns)
+            f"(shiftright(coalesce({mask}, 0), {bit}) & 1)"
+            for mask, known in self._by_mask(self.genres)
+            for bit in range(len(known))
         ]
 
-    def genre_tests(self) -> list[str]:
-        """For each genre, SQL that is true for the rows whose masks have it."""
-        masks = self.mask_columns
-        bits = (divmod(at, GENRES_PER_MASK) for at in range(len(self.genres)))
-        return [f"({masks[mask]} & {1 << bit}L) <> 0" for mask, bit in bits]
-
     def has_any_genre(self) -> Column:
         """True for the rows whose masks have a genre."""
         return F.expr(f"({' | '.join(self.mask_columns)}) <> 0")
 
     def spread(self, df: DataFrame) -> DataFrame:
         """Replace each row's masks by one 0/1 column per genre."""
-        tests = zip(self.genre_tests(), self.columns)
-        flags = [f"if({has_genre}, 1, 0) AS {name}" for has_genre, name in tests]
+        flags = [f"{flag} AS {name}" for flag, name in zip(self.indicators(), self.columns)]
         return df.selectExpr("*", *flags).drop(*self.mask_columns)
 
+    def gather(self, wide: DataFrame) -> DataFrame:
+        """Undo :meth:`spread`."""
+        masks = []
+        for mask, flags in self._by_mask(self.columns):
+            bits = [f"shiftleft({flag}, {bit})" for bit, flag in enumerate(flags)]
+            masks.append(f"{' | '.join(bits) or 0} AS {mask}")
+        return wide.selectExpr("*", *masks).drop(*self.columns)
+
     def pack(self, wide: DataFrame) -> DataFrame:
         """Replace the 0/1 columns by the single list ``genre_flags``."""
         flags = f"CAST(array({', '.join(self.columns)}) AS array<int>) AS genre_flags"
@@ -104,6 +113,10 @@ class Vocabulary:
         """Read a saved vocabulary."""
         return cls(tuple(load_document(spark, folder)["genres"]))
 
+    def _by_mask(self, per_genre: Sequence[str]) -> Iterator[tuple[str, Sequence[str]]]:
+        for at, mask in enumerate(self.mask_columns):
+            yield mask, per_genre[at * GENRES_PER_MASK : (at + 1) * GENRES_PER_MASK]
+
 
 def multi_hot(df: DataFrame, vocabulary: Vocabulary, column: str = "genres") -> DataFrame:
     """Replace a genres text by one 0/1 column per known genre. Unknown genres are ignored."""
@@ -112,8 +125,9 @@ def multi_hot(df: DataFrame, vocabulary: Vocabulary, column: str = "genres") ->
 
 def _mask(genres: ColumnOrName, known: tuple[str, ...]) -> Column:
     names = F.lit(list(known)).cast("array<string>")
-    powers = F.lit([1 << at for at in range(len(known))]).cast("array<bigint>")
-    bits, none = F.map_from_arrays(names, powers), F.lit(0).cast("bigint")
-    return F.aggregate(
-        listed_genres(genres), none, lambda mask, name: mask.bitwiseOR(F.coalesce(bits[name], none))
-    )
+    bits = F.map_from_arrays(names, F.lit([1 << at for at in range(len(known))]).cast("array<int>"))
+
+    def with_bit(mask: Column, name: Column) -> Column:
+        return mask.bitwiseOR(F.coalesce(bits[name], F.lit(0)))
+
+    return F.aggregate(listed_genres(genres), F.lit(0), with_bit)

@@ -26,12 +26,14 @@ def test_only_whole_known_genres_are_flagged(spark):
     assert_rows(wide, [(0, 0, 1, 1), (1, 1, 0, 0), (2, 0, 0, 0), (3, 0, 0, 0), (4, 0, 0, 0)])
 
 
-@pytest.mark.parametrize("size", [62, 63, 64, 130])
+@pytest.mark.parametrize("size", [30, 31, 32, 62, 63, 64, 130])
 def test_a_vocabulary_may_outgrow_one_mask(spark, size):
     vocabulary = Vocabulary(tuple(f"g{at}" for at in range(size)))
     rows = texts(spark, *vocabulary.genres, "|".join(vocabulary.genres))
     flags = [[int(row in (at, size)) for at in range(size)] for row in range(size + 1)]
-    assert_rows(vocabulary.pack(multi_hot(rows, vocabulary)), enumerate(flags))
+    wide = multi_hot(rows, vocabulary)
+    assert_rows(vocabulary.pack(wide), enumerate(flags))
+    assert_rows(vocabulary.spread(vocabulary.gather(wide)), wide.collect())
 
 
 def test_a_vocabulary_is_in_code_point_order_and_survives_saving(spark, tmp_path):
