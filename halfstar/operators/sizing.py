@@ -33,11 +33,13 @@ def is_small(df: DataFrame) -> bool:
 
 
 def join_hint(df: DataFrame) -> str:
-    """How to join ``df`` to a larger table. It is measured unless its inputs are small.
+    """How to join ``df`` to a larger table.
 
-    Hashing it partition by partition spares the larger table a sort, but cannot spill.
+    Numbers from small inputs need no measuring. Texts and lists always do, because a tiny file may
+    hold one long value many times. Hashing a table partition by partition spares the larger one a
+    sort, but cannot spill.
     """
-    if is_small(df):
+    if is_small(df) and not _varies_in_length(df.schema):
         return BROADCAST
     size = measure_bytes(df)
     if size <= _byte_limit(df.sparkSession):
@@ -66,6 +68,12 @@ def measure_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(_value_bytes(F.struct("*"), df.schema))).first()[0] or 0
 
 
+def _varies_in_length(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return any(_varies_in_length(field.dataType) for field in data_type)
+    return isinstance(data_type, ArrayType | StringType | BinaryType)
+
+
 def _value_bytes(value: Column, data_type: DataType) -> Column:
     """One word for each value, plus the contents of those that vary in length."""
     word = F.lit(WORD_BYTES).cast("bigint")
