@@ -1,4 +1,4 @@
-"""Listing folders and keeping small JSON files on any file system that Spark can reach."""
+"""Listing folders and keeping small files on any file system that Spark can reach."""
 
 import json
 
@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the file system on which Spark would look for it."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
     files, location = _locate(spark, path)
@@ -47,21 +53,26 @@ def release_temporary(spark: SparkSession, folder: str) -> None:
         files.delete(location, True)
 
 
-def write_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Write a new JSON file, which appears whole or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file, which appears whole or not at all."""
     files, target = _locate(spark, path)
     if files.exists(target):
         raise FileExistsError(path)
     draft = target.suffix(".draft")
     stream = files.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not files.rename(draft, target):
         raise OSError(f"could not write {path}")
 
 
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a new JSON file, which appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a file written by :func:`write_json`."""
     files, location = _locate(spark, path)

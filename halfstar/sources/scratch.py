@@ -6,7 +6,7 @@ A written table outlives any executor, cuts lineage, is read column by column an
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -36,10 +36,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def lasting_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts as long as this application."""
     folder = f"{shared_folder(spark)}/halfstar-{uuid.uuid4().hex}"
     folders.make_temporary(spark, folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that ends with the :func:`short_lived_scratch` around it, if any."""
+    folder = lasting_folder(spark)
     _short_lived.get([]).append(folder)
     return folder
 
@@ -59,6 +65,17 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now into a scratch table, and return that table."""
-    path = f"{scratch_folder(df.sparkSession)}/table"
+    return _written(df, scratch_folder(df.sparkSession))
+
+
+def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``compute``, and remove the scratch that it made on the way."""
+    folder = scratch_folder(spark)
+    with short_lived_scratch(spark):
+        return _written(compute(), folder)
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
