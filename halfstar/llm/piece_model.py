@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 # The marker that stands for a space within pieces.
 METASPACE = "▁"
@@ -77,6 +77,10 @@ class PieceModel:
         """The same model with the same ids. Its decoder leaves the space markers in place."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
         tokenizer.normalizer = normalizers.Sequence(list(self._normalizers()))
+        if self.algorithm == UNIGRAM and self.byte_fallback:
+            # A text that spells a byte piece's name is cut there, lest it be taken for that byte.
+            byte_name = Regex("<0(?=x[0-9A-F]{2}>)")
+            tokenizer.pre_tokenizer = pre_tokenizers.Split(byte_name, "merged_with_previous")
         tokenizer.decoder = decoders.ByteFallback()
         return tokenizer
 
@@ -91,11 +95,11 @@ class PieceModel:
         yield normalizers.Replace(" ", METASPACE)
 
     def _unigram(self) -> models.Unigram:
-        """Reserved pieces score below any way to spell them, so a text cannot name them."""
-        lowest = min(piece.score for piece in self.pieces)
-        longest = max(len(piece.text) for piece in self.pieces if piece.kind != NORMAL)
-        barred = min(lowest, -1.0) * (longest + 1)
-        scores = [(text, score if kind == NORMAL else barred) for text, score, kind in self.pieces]
+        """Control and unknown pieces get a space in their names, so that no text can spell them."""
+        scores = [
+            (text if kind in (NORMAL, BYTE) else f" {text}", score)
+            for text, score, kind in self.pieces
+        ]
         return models.Unigram(scores, self.ids_of(UNKNOWN)[0], self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
