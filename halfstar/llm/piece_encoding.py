@@ -8,6 +8,7 @@ import os
 from functools import cached_property
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 from halfstar.llm.columns import text_or_empty, with_fields
 from halfstar.llm.piece_model import CONTROL, METASPACE, UNKNOWN, PieceModel
-from halfstar.llm.tasks import batch_function
+from halfstar.llm.tasks import arrow_function, batch_function
 
 # The threads with which a task works on a batch. Set spark.task.cpus alike to reserve their cores.
 THREADS = 2
@@ -123,10 +124,11 @@ def decode_pieces(encoded: DataFrame, codec: Broadcast) -> DataFrame:
     U+2581 itself, which comes back as a space.
     """
 
-    def decode_batch(batch: list[list[int | None] | None]) -> list[str]:
-        return codec.value.decode([_valid_ids(ids or []) for ids in batch])
+    def decode_batch(batch: pa.Array) -> list[str]:
+        sequences = batch.fill_null([]).to_numpy(zero_copy_only=False)
+        return codec.value.decode([ids[ids >= 0].astype(int).tolist() for ids in sequences])
 
-    decode = batch_function(encoded.sparkSession, decode_batch, "string")
+    decode = arrow_function(encoded.sparkSession, decode_batch, "string")
     return with_fields(encoded, F.struct(decode(F.col("piece_ids")).alias("decoded")))
 
 
@@ -139,7 +141,3 @@ def check_parity(encoded: DataFrame, codec: Broadcast) -> DataFrame:
     agrees = batch_function(encoded.sparkSession, compare, "boolean")
     same_ids = agrees(F.struct(text_or_empty().alias("text"), "piece_ids"))
     return with_fields(encoded, F.struct(same_ids.alias("same_ids")))
-
-
-def _valid_ids(ids: list[int | None]) -> list[int]:
-    return [piece_id for piece_id in ids if piece_id is not None and piece_id >= 0]

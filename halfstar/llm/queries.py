@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm import host_rules, piece_encoding
+from halfstar.llm import host_rules
 from halfstar.llm.columns import text_or_empty
 from halfstar.llm.decontamination import find_leaks
 from halfstar.llm.html_text import extract_main_text
 from halfstar.llm.minhash import MinHash
 from halfstar.llm.near_duplicates import near_duplicate_groups
+from halfstar.llm.piece_encoding import decode_pieces, encode_pieces, load_codec
 from halfstar.llm.rule_ensemble import THRESHOLD, fit_rule_ensemble
 from halfstar.llm.secret_scan import BASE_RULES, find_secrets
 from halfstar.llm.sharding import assign_shards
@@ -113,17 +114,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's SentencePiece ids, whether they decode to it, and whether both libraries agree."""
-    codec = piece_encoding.load_codec(spark, tokenizer_file(PIECE_MODEL))
-    rows = read_text_table(spark, data_dir, "documents")
-    for step in piece_encoding.encode_pieces, piece_encoding.decode_pieces, piece_encoding.check_parity:
-        rows = step(rows, codec)
-    return rows.select(
+    """Every document's ids under the verified SentencePiece model, and whether they decode to it."""
+    codec = load_codec(spark, tokenizer_file(PIECE_MODEL))
+    encoded = encode_pieces(read_text_table(spark, data_dir, "documents"), codec)
+    return decode_pieces(encoded, codec).select(
         "doc_id",
         "piece_ids",
         F.size("piece_ids").cast("bigint").alias("n_pieces"),
         (F.col("decoded") == text_or_empty()).alias("round_trip"),
-        "same_ids",
     )
 
 

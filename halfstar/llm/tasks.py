@@ -27,6 +27,13 @@ def batch_function(
     spark: SparkSession, function: Callable[[list], Iterable], result_type: str
 ) -> Callable[[Column], Column]:
     """A column function from one that gives a result for each value of a list."""
+    return arrow_function(spark, lambda batch: function(batch.to_pylist()), result_type)
+
+
+def arrow_function(
+    spark: SparkSession, function: Callable[[pa.Array], Iterable], result_type: str
+) -> Callable[[Column], Column]:
+    """A column function from one that gives a result for each value of an Arrow array."""
     ship_library(spark)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
@@ -34,7 +41,7 @@ def batch_function(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in _bounded(batch):
-                yield pa.array(list(function(part.to_pylist())), arrow_type)
+                yield pa.array(list(function(part)), arrow_type)
 
     return F.arrow_udf(run, spark_type)
 
