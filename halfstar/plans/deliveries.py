@@ -1,7 +1,8 @@
 """Keeping stored tables up to date as deliveries of new ratings come in.
 
-A delivery is committed under a label, whole or not at all, and a label is committed only once. A
-job that stopped can therefore simply be run again.
+A delivery is committed whole or not at all, and is known by its content: the same rows under the
+same label are skipped, while a delivery that has grown adds what is new in it. A job can therefore
+simply be run again, after a stop or in the middle of a month.
 """
 
 from collections.abc import Iterator
@@ -53,6 +54,7 @@ class RatingLog:
         Only stored messages within the delivery's range of numbers are compared with it, so the
         cost follows the size of the delivery and not that of the log.
         """
+        label = _with_fingerprint(label, delivery)
         if self._table.has(label):
             return
         first, last = (delivery.agg(bound("row_id")).scalar() for bound in (F.min, F.max))
@@ -87,7 +89,8 @@ class CurrentRatings:
         """Insert the delivery's new pairs, and update those that it supersedes."""
         if not self._table.exists():
             raise FileNotFoundError(f"{self._table.folder} has no initial table to merge into")
-        self._table.append(_latest(_from_source(delivery, FEED)), label)
+        winners = _latest(_from_source(delivery, FEED))
+        self._table.append(winners, _with_fingerprint(label, delivery), reader=type(self).__name__)
 
     def read(self) -> DataFrame:
         """One row per user and item. While the changes are few, only their pairs are shuffled."""
@@ -108,6 +111,13 @@ class CurrentRatings:
             self._table.replace(self.read())
 
 
+def _with_fingerprint(label: str, delivery: DataFrame) -> str:
+    """The label with the delivery's size and the sum of its rows' hashes, which ignores order."""
+    hashes = F.xxhash64("row_id", *RATING_VALUES).cast("decimal(38)")
+    n_rows, total = delivery.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{label}.{n_rows}.{int(total or 0) % 2**64:016x}"
+
+
 def _from_source(ratings: DataFrame, source: str) -> DataFrame:
     return ratings.select(F.lit(source).alias("source"), "row_id", *RATING_VALUES)
 
