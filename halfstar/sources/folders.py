@@ -34,7 +34,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     files, location = _locate(spark, folder)
     if not files.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
+    if not len(paths):
+        return []
+    # The paths come over as one text, "{first,second}", so that there is no call per entry.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
 
 
 def make_temporary(spark: SparkSession, folder: str) -> None:

@@ -3,32 +3,56 @@
 Every write goes to a new numbered folder and counts only once its ``_commit.json`` is there.
 Readers therefore never see half a write, a rerun supersedes the earlier output while that is
 still being read, and nothing is ever deleted. An output has one writer at a time.
+
+Many small additions can be merged, in tiers, into commits that supersede them. Opening an output
+takes one listing, and looks into none of the superseded folders.
 """
 
 import re
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.session import run_together
 from halfstar.sources import folders
 
 MARKER = "_commit.json"
-FULL, ADDED = "full", "added"
-FOLDER_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>{FULL}|{ADDED})(?:-(?P<label>[\w.-]+))?", re.A)
+FULL, ADDED, MERGED = "full", "added", "merged"
+FOLDER_NAME = re.compile(
+    rf"(?P<number>\d+)-(?P<kind>{FULL}|{ADDED}|{MERGED})(?:-(?P<label>[\w.-]+))?", re.ASCII
+)
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write: a full version of the output, or an addition to it."""
+    """One write: a full version of the output, an addition, or a merger of the latest additions.
+
+    A merger's label is its tier and the first number that it supersedes, such as ``2.18``.
+    """
 
     path: str
+    number: int
     kind: str
     label: str | None
 
+    @property
+    def tier(self) -> int:
+        """How often its rows have been merged."""
+        return int(self.label.split(".")[0]) if self.kind == MERGED else 0
+
+    @property
+    def first_number(self) -> int:
+        """The first of the writes that it stands for."""
+        if self.kind == MERGED:
+            return int(self.label.split(".")[1])
+        return 0 if self.kind == FULL else self.number
+
 
 class Output:
     """The commits of one output: those finished when it was opened, and its own since."""
@@ -36,29 +60,34 @@ class Output:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        matches = map(FOLDER_NAME.fullmatch, folders.child_names(spark, folder))
-        attempts = {int(match["number"]): match for match in matches if match}
-        self._last_number = max(attempts, default=0)
-        self._commits = [
-            Commit(f"{folder}/{match.string}", match["kind"], match["label"])
-            for _, match in sorted(attempts.items())
-            if folders.exists(spark, f"{folder}/{match.string}/{MARKER}")
+        names = filter(None, map(FOLDER_NAME.fullmatch, folders.child_names(spark, folder)))
+        attempts = [
+            Commit(f"{folder}/{name.string}", int(name["number"]), name["kind"], name["label"])
+            for name in names
         ]
+        self._last_number = max((attempt.number for attempt in attempts), default=0)
+        self._additions: dict[str | None, list[Commit]] = defaultdict(list)
+        self._current: list[Commit] = []
+        for attempt in sorted(attempts, key=attrgetter("number"), reverse=True):
+            if attempt.kind == ADDED:
+                self._additions[attempt.label].append(attempt)
+            superseded = self._current and attempt.number >= self._current[0].first_number
+            if not superseded and self._is_finished(attempt):
+                self._current.insert(0, attempt)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commits)
+        return bool(self._current)
 
     def has(self, label: str) -> bool:
-        """Whether the write with this label has finished."""
-        return any(commit.label == label for commit in self._commits)
+        """Whether the addition with this label has finished, even if it is superseded by now."""
+        return any(map(self._is_finished, self._additions.get(label, ())))
 
     def current(self) -> list[Commit]:
-        """The last full version, if there is one, and all additions after it."""
-        if not self._commits:
+        """The last full version, if there is one, and what has been added to it."""
+        if not self._current:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        versions = [at for at, commit in enumerate(self._commits) if commit.kind == FULL]
-        return self._commits[max(versions, default=0) :]
+        return self._current
 
     def latest_path(self) -> str:
         """The folder of the last finished write."""
@@ -83,7 +112,13 @@ class Output:
         path = f"{self.folder}/{name}"
         write(path)
         folders.write_json(self.spark, f"{path}/{MARKER}", details or {})
-        self._commits.append(Commit(path, kind, label))
+        done = Commit(path, self._last_number, kind, label)
+        self._current = [*(old for old in self._current if old.number < done.first_number), done]
+        if kind == ADDED:
+            self._additions[label].append(done)
+
+    def _is_finished(self, attempt: Commit) -> bool:
+        return folders.exists(self.spark, f"{attempt.path}/{MARKER}")
 
 
 class StoredTable(Output):
@@ -98,10 +133,27 @@ class StoredTable(Output):
         """Make ``df`` the whole table. It may be computed from the table itself."""
         self.commit(df.write.parquet, {"schema": df.schema.jsonValue()})
 
-    def append(self, df: DataFrame, label: str) -> None:
-        """Add rows, unless the addition with this label has been made before."""
+    def append(self, df: DataFrame, label: str, **notes: object) -> None:
+        """Add rows, unless the addition with this label has been made before.
+
+        Rows that are only changes say so in a note, which :func:`read_stored` heeds: either the
+        keys that they are ``summed_by``, or the ``reader`` that knows how to apply them.
+        """
         if not self.has(label):
-            self.commit(df.write.parquet, {"schema": df.schema.jsonValue()}, ADDED, label)
+            self.commit(df.write.parquet, {"schema": df.schema.jsonValue(), **notes}, ADDED, label)
+
+    def merge_additions(self, at_a_time: int) -> None:
+        """Whenever that many additions of one tier have piled up, make one of the next from them.
+
+        Both the number of commits to read and the rewrites of a row then grow only as a logarithm.
+        """
+        while True:
+            latest = [commit for commit in self.current() if commit.kind != FULL][-at_a_time:]
+            if len(latest) < at_a_time or latest[0].tier > latest[-1].tier:
+                return
+            write = self.read(latest).hint("rebalance").write.parquet
+            label = f"{latest[-1].tier + 1}.{latest[0].first_number}"
+            self.commit(write, self.details(), MERGED, label)
 
     def read(self, commits: list[Commit] | None = None) -> DataFrame:
         """The rows of the table, or only those of some of its commits."""
@@ -117,8 +169,18 @@ def write_stored(df: DataFrame, folder: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the table stored in ``folder``."""
-    return StoredTable(spark, folder).read()
+    """The rows of the table stored in ``folder``. Running sums come with one row per key."""
+    table = StoredTable(spark, folder)
+    notes = table.details()
+    if "reader" in notes:
+        raise ValueError(f"{folder} holds changes that only {notes['reader']} can apply")
+    return summed_by(table.read(), notes["summed_by"]) if "summed_by" in notes else table.read()
+
+
+def summed_by(amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with the sum of every other column."""
+    sums = [F.sum(name).alias(name) for name in amounts.columns if name not in keys]
+    return amounts.groupBy(*keys).agg(*sums)
 
 
 def write_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

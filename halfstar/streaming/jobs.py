@@ -19,7 +19,7 @@ from halfstar.operators.tags import Vocabulary, explode_listed_genres
 from halfstar.session import run_together
 from halfstar.sources.outputs import StoredTable
 from halfstar.sources.raw import parse_rating_lines
-from halfstar.streaming.sinks import RunningSums, start_appending, start_batches
+from halfstar.streaming.sinks import RunningSums, append_batch, start_appending, start_batches
 
 # A rating is late if it arrives more than this many seconds after it was given.
 LATE_AFTER = SECONDS_PER_DAY
@@ -36,8 +36,8 @@ def start_loading(lines: DataFrame, output: str, interval: str | None = None) ->
         loaded = parse_rating_lines(batch)
         run_together(
             spark,
-            lambda: rows.append(loaded.rows, label),
-            lambda: quarantine.append(loaded.rejected, label),
+            lambda: append_batch(rows, loaded.rows, label),
+            lambda: append_batch(quarantine, loaded.rejected, label),
         )
 
     return start_batches(lines, output, write, interval)

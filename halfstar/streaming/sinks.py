@@ -7,11 +7,10 @@ once. The stream's checkpoint lies in the job's output folder, so the two cannot
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.session import cached, session_settings
-from halfstar.sources.outputs import StoredTable
+from halfstar.sources.outputs import StoredTable, summed_by
 from halfstar.sources.scratch import short_lived_scratch
 
 STATE_SETTINGS = {
@@ -20,7 +19,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Running sums are folded into one version once they are spread over more commits than this.
+# Batches are merged, and running sums folded, once they are spread over more commits than this.
 MAX_PENDING_COMMITS = 16
 
 
@@ -44,7 +43,7 @@ def start_batches(
             write(batch, f"batch-{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)
     unless_set = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
     with session_settings(spark, unless_set):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()
@@ -59,10 +58,16 @@ def start_appending(
     """Append each transformed batch to the table ``<output>/rows``."""
     table = StoredTable(stream.sparkSession, f"{output}/rows")
     return start_batches(
-        stream, output, lambda batch, label: table.append(transform(batch), label), interval
+        stream, output, lambda batch, label: append_batch(table, transform(batch), label), interval
     )
 
 
+def append_batch(table: StoredTable, rows: DataFrame, label: str) -> None:
+    """Add a batch's rows once, and keep the table from falling into ever more small commits."""
+    table.append(rows, label)
+    table.merge_additions(MAX_PENDING_COMMITS + 1)
+
+
 class RunningSums:
     """Stored sums per key. A batch writes only its own sums, and reading adds them up."""
 
@@ -72,14 +77,10 @@ class RunningSums:
 
     def add(self, amounts: DataFrame, label: str) -> None:
         """Add every column of ``amounts`` to its key's sum, unless ``label`` has been added."""
-        self._table.append(self._summed(amounts), label)
+        self._table.append(summed_by(amounts, self._keys), label, summed_by=self._keys)
         if len(self._table.current()) > MAX_PENDING_COMMITS:
             self._table.replace(self.read())
 
     def read(self) -> DataFrame:
         """One row per key, with its sums as of the last finished batch."""
-        return self._summed(self._table.read())
-
-    def _summed(self, amounts: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self._keys]
-        return amounts.groupBy(*self._keys).agg(*sums)
+        return summed_by(self._table.read(), self._keys)

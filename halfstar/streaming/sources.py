@@ -1,5 +1,9 @@
 """Streams of arriving files."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +17,8 @@ FILES_PER_BATCH = 1_000
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The messages in a folder of Parquet files, or in one such file, each message once.
 
-    A redelivery may come at any later time, so no watermark is set and the state keeps every
-    message. The sinks hold that state in RocksDB, off the executors' heaps.
+    A redelivery may come at any later time, so no watermark is set. The state keeps the
+    number of every message and nothing else; the sinks hold it in RocksDB, off the heaps.
     """
     if folders.is_file(spark, path):
         # A stream takes a folder or a pattern, so the file is named by a pattern of one.
@@ -42,16 +46,13 @@ def read_landed_lines(
 
 
 def _first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each message in the batch that brings its first copy; to be written in update mode.
+    """Each message in the batch that brings its first copy.
 
-    ``dropDuplicates`` would send all copies of a message to one task. An aggregate merges them
-    before the shuffle, and a message is new as long as all its copies are from the same batch.
+    All copies of a message meet in one task, so those that are read together are merged beforehand.
     """
-    values = [F.first(name).alias(name) for name in feed.columns if name != "row_id"]
-    return (
-        feed.withColumn("batch_time", F.current_timestamp())
-        .groupBy("row_id")
-        .agg(*values, F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["row_id"], return_index=True)[1])
+
+    return feed.mapInArrow(merge_copies, feed.schema).dropDuplicates(["row_id"])

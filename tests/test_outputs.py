@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from halfstar.session import run_together, session_settings
+from halfstar.sources import folders
 from halfstar.sources.folders import exists, release_temporary
 from halfstar.sources.outputs import (
     StoredTable,
@@ -11,7 +12,14 @@ from halfstar.sources.outputs import (
     save_document,
     write_stored,
 )
-from halfstar.sources.scratch import materialize, scratch_folder, shared_folder, short_lived_scratch
+from halfstar.sources.scratch import (
+    distil,
+    materialize,
+    scratch_folder,
+    shared_folder,
+    short_lived_scratch,
+)
+from halfstar.streaming.sinks import RunningSums
 from tests.support import assert_rows
 
 
@@ -46,6 +54,27 @@ def test_an_interrupted_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert_rows(read_stored(spark, str(tmp_path)), [(0,), (1,)])
 
 
+def test_additions_merge_in_tiers_and_opening_skips_the_superseded(spark, tmp_path, monkeypatch):
+    for number in range(13):
+        table = StoredTable(spark, f"{tmp_path}/a,b")
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+        table.merge_additions(3)
+    asked = []
+    monkeypatch.setattr(folders, "exists", lambda *given: asked.append(given) or exists(*given))
+    reopened = StoredTable(spark, table.folder)
+    assert [commit.tier for commit in reopened.current()] == [2, 1, 0]
+    assert len(asked) == 3
+    reopened.append(spark.range(99), "batch-0")
+    assert_rows(reopened.read(), [(number,) for number in range(13)])
+
+
+def test_running_sums_are_never_read_unfolded(spark, tmp_path):
+    sums = RunningSums(spark, str(tmp_path), ["id"])
+    for label in ("first", "second"):
+        sums.add(spark.range(2).selectExpr("id", "id + 1 AS n"), label)
+    assert_rows(read_stored(spark, str(tmp_path)), [(0, 2), (1, 4)])
+
+
 def test_a_table_can_be_read_once_created(spark, tmp_path):
     table = StoredTable(spark, f"{tmp_path}/new")
     with pytest.raises(FileNotFoundError):
@@ -80,6 +109,17 @@ def test_only_scratch_made_within_the_block_is_removed(spark, tmp_path):
     assert [exists(spark, path) for path in (earlier, within, str(tmp_path))] == [True, False, True]
 
 
+def test_distilling_keeps_the_result_and_no_scratch_of_any_thread(spark):
+    made = []
+
+    def compute():
+        made.extend(run_together(spark, lambda: scratch_folder(spark)))
+        return materialize(spark.range(2))
+
+    assert_rows(distil(spark, compute), [(0,), (1,)])
+    assert not exists(spark, *made)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

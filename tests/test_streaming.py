@@ -22,7 +22,10 @@ from tests.support import assert_matches_sql, assert_rows, write_lines, write_ta
 
 @pytest.fixture
 def run_with_stops(spark, monkeypatch):
-    """Run a job that fails just before one batch is committed, and just after another is."""
+    """Run a job that fails just before one batch is committed, and just after another is.
+
+    Its tables are compacted at every chance, so the second stop falls just before a compaction.
+    """
     write_json = folders.write_json
     stop_before, stop_after = ["batch-0"], ["batch-1"]
 
@@ -62,6 +65,10 @@ def test_features(spark, odd_dir, feed, run_with_stops, tmp_path):
     run_with_stops(lambda: jobs.start_features(feed, vocabulary, movies, str(tmp_path)))
     stored = vocabulary.pack(read_stored(spark, f"{tmp_path}/rows"))
     assert_matches_sql(stored, streams_sql.STREAM_PREPARE_FEATURES, odd_dir)
+    assert any((tmp_path / "rows").glob("*-merged-*"))
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint")
+    remembered = state.select("key.*", "value.*").dtypes
+    assert [name for name, kind in remembered if kind != "void"] == ["row_id"]
 
 
 def test_item_effects(spark, odd_dir, feed, run_with_stops, tmp_path):
