@@ -6,11 +6,14 @@ so an archive is unpacked before it is loaded.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.sources.scratch import scratch_folder
 
+BYTE_ORDER_MARK = "\ufeff"
+MARKED_LINES_PER_PART = 10_000
+
 
 class Loaded(NamedTuple):
     """The typed rows of a delivery, and its rejected lines with the ``reason`` for each."""
@@ -26,9 +29,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def unpack_lines(archive: DataFrame) -> str:
     """Write archived lines to a scratch folder of text files, cut anywhere, and return it."""
-    folder = f"{scratch_folder(archive.sparkSession)}/files"
-    archive.select(_line_text()).write.text(folder)
-    return folder
+    return _write_parts(archive.select(_line_text()))
 
 
 def unpack_files(archive: DataFrame) -> str:
@@ -37,9 +38,26 @@ def unpack_files(archive: DataFrame) -> str:
     Each file becomes a folder of parts named ``file_name=<URL-encoded name>``, so that no single
     task has to write a large file.
     """
-    folder = f"{scratch_folder(archive.sparkSession)}/files"
     named = archive.select(_line_text(), F.url_encode("file_name").alias("file_name"))
-    named.write.partitionBy("file_name").text(folder)
+    return _write_parts(named, "file_name")
+
+
+def _write_parts(lines: DataFrame, *by: str) -> str:
+    """Write each ``line`` so that it is read back the same, wherever it stands in its part.
+
+    A reader takes U+FEFF at the start of a file for a byte order mark. Lines that start with it
+    therefore go to parts of their own, behind a real mark.
+    """
+    folder = f"{scratch_folder(lines.sparkSession)}/files"
+    is_marked, seen = F.col("line").startswith(BYTE_ORDER_MARK), Observation()
+    counted = lines.observe(seen, F.count_if(is_marked).alias("n_marked"))
+    counted.where(~is_marked).write.partitionBy(*by).text(folder)
+    if seen.get["n_marked"]:
+        part = F.expr(f"monotonically_increasing_id() div {MARKED_LINES_PER_PART}")
+        content = F.concat(F.lit(BYTE_ORDER_MARK), F.concat_ws("\n", F.collect_list("line")))
+        parts = lines.where(is_marked).withColumn("part", part).groupBy(*by, "part").agg(content)
+        writer = parts.drop("part").write.mode("append").option("maxRecordsPerFile", 1)
+        writer.partitionBy(*by).text(folder)
     return folder
 
 

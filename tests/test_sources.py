@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from halfstar.plans.ingest import load_catalogue, load_ratings, load_validation
 from halfstar.sources.csv_files import profile_text_columns, read_csv, read_text_records, write_csv
+from halfstar.sources.lines import read_lines, unpack_files, unpack_lines
 from halfstar.sources.outputs import read_stored
 from halfstar.sources.raw import read_ratings
 from tests.odd_tables import MOVIE_LINES, TITLES, VALIDATION_LINES
@@ -34,6 +35,14 @@ def test_each_rating_line_is_loaded_or_quarantined_with_its_first_fault(spark, t
         assert_rows(read_stored(spark, f"{tmp_path}/out/quarantine"), bad)
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_unpacking_keeps_a_leading_byte_order_mark_wherever_its_line_stands(spark, step):
+    rows = [("\ufeff1::2::3::4", "a"), ("\ufeff", "b"), ("\ufeff\ufeffx", "a"), ("5::6::1::8", "a")]
+    archive = frame(spark, rows[::step], "line string, file_name string").coalesce(1)
+    assert_rows(read_lines(spark, unpack_lines(archive)), [row[:1] for row in rows])
+    assert_rows(read_lines(spark, unpack_files(archive)), rows)
+
+
 def test_the_separator_can_be_chosen(spark, tmp_path):
     files = write_lines(tmp_path / "ratings.dat", ["1|2|3|4", " 5|6|1.5|7", "1::2::3::4"])
     assert_rows(read_ratings(spark, files, "|").rows, [(1, 2, 3.0, 4), (5, 6, 1.5, 7)])
