@@ -12,15 +12,18 @@ SUMMARY_COLUMNS = ("n_keys", "min_value", "q1", "median_value", "mean_value", "q
 QUARTILE_ACCURACY = 10_000
 # A value's position among the bins is rounded first, so that its last bit cannot move it.
 POSITION_DECIMALS = 9
+# Empty bins are listed too, by one task. A width that needs more bins than this is an error.
+MAX_BINS = 1_000_000
 
 
-def six_number_summary(df: DataFrame, column: str) -> DataFrame:
+def six_number_summary(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
     """Count, minimum, exact interpolated quartiles, mean and maximum, in one row.
 
     Spark's ``percentile`` gathers all distinct values in one task. Here they stay spread out:
     a running count over the sorted values shows which of them stand at a quartile's position.
     """
-    placed = running_total(group_counts(_values(df, column), ["value"]), ["value"], "n")
+    counts = group_counts(_values(df, column, weight), ["value"], "n")
+    placed = running_total(counts, ["value"], "n")
     return placed.agg(
         F.expr("coalesce(sum(n), 0) AS n_keys"),
         F.expr("min(value) AS min_value"),
@@ -87,7 +90,9 @@ def histogram_by_width(
     counts = group_counts(steps, ["step"], "n")
     # Asking for n on both branches lets them share one pass over the input.
     bounds = counts.where("n >= 0").selectExpr("min(step) AS low", "max(step) AS high")
-    every_step = bounds.selectExpr("explode(sequence(low, high)) AS step", "0 AS n")
+    too_many = f"raise_error('a width of {width} needs more than {MAX_BINS} bins')"
+    last = f"if(high - low >= {MAX_BINS}, {too_many}, high)"
+    every_step = bounds.selectExpr(f"explode(sequence(low, {last})) AS step", "0 AS n")
     filled = group_counts(counts.unionByName(every_step), ["step"], "n")
     return filled.select((F.col("step") * float(width)).alias("bin_centre"), "n")
 

@@ -22,7 +22,7 @@ _short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach; Spark ML is told to checkpoint there too.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -30,7 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="halfstar-")
+        folder = f"file:{tempfile.gettempdir()}/halfstar-{uuid.uuid4().hex}"
+        folders.make_temporary(spark, folder)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
