@@ -5,9 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.plans.exploration import write_report
-from halfstar.plans.ingest import load_export
-from halfstar.plans.study import run_study
+from halfstar.plans.exploration import write_dev_report
+from halfstar.plans.study import explore_study, run_study
 from halfstar.queries import all_queries
 from halfstar.session import build_session
 from halfstar.sources.outputs import write_stored
@@ -30,8 +29,11 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _explore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    ratings, movies = load_export(spark, options.ratings, options.movies, options.output)
-    return write_report(ratings, movies, f"{options.output}/report")
+    return explore_study(spark, options.ratings, options.movies, options.output, options.seed)
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return write_dev_report(spark, options.study)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -48,14 +50,18 @@ def _parser() -> argparse.ArgumentParser:
     raw.add_argument("--ratings", required=True, help="files of user_id::item_id::rating::ts")
     raw.add_argument("--movies", required=True, help="files of item_id::title::genres")
     raw.add_argument("--output", required=True, help="the folder for all outputs")
+    raw.add_argument("--seed", type=int, default=1, help="the seed of both draws and the trees")
 
     study = commands.add_parser("study", parents=[raw], help="rank six models, validate the best")
-    study.add_argument("--seed", type=int, default=1, help="the seed of both draws and the trees")
     study.set_defaults(run=_study)
 
-    explore = commands.add_parser("explore", parents=[raw], help="write the exploration report")
+    explore = commands.add_parser("explore", parents=[raw], help="explore all but validation")
     explore.set_defaults(run=_explore)
 
+    report = commands.add_parser("report", help="explore the development set of an earlier study")
+    report.add_argument("--study", required=True, help="that study's output folder")
+    report.set_defaults(run=_report)
+
     query = commands.add_parser("query", help="run one ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="the folder that holds the Parquet tables")

@@ -8,24 +8,28 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from halfstar.operators.relational import first_per_key, union_labelled
 
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row per column with its name, position and type, and the size of the table."""
+    return df.agg(F.count("*").alias("n")).select(*shape_columns(df.schema, F.col("n")))
+
+
+def shape_columns(schema: StructType, n_rows: Column) -> list[Column]:
+    """The columns of :func:`table_shape`, for a one-row table in which the size is known."""
     columns = [
         F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(number).alias("column_no"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
         )
-        for number, field in enumerate(df.schema, 1)
+        for number, field in enumerate(schema, 1)
     ]
-    return df.agg(F.count("*").alias("n_rows")).select(
-        F.inline(F.array(*columns)), "n_rows", F.lit(len(columns)).alias("n_columns")
-    )
+    n_columns = F.lit(len(columns))
+    return [F.inline(F.array(*columns)), n_rows.alias("n_rows"), n_columns.alias("n_columns")]
 
 
 def null_counts(df: DataFrame, weight: str | None = None) -> DataFrame:
@@ -41,9 +45,9 @@ def null_counts(df: DataFrame, weight: str | None = None) -> DataFrame:
     return df.agg(F.inline(F.array(*counts)))
 
 
-def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with the exact number of distinct values in each column; null is a value."""
-    return row_counts({name: df.select(name).distinct() for name in columns})
+def distinct_counts(values: Mapping[str, DataFrame]) -> DataFrame:
+    """One row with the exact number of distinct rows in each named table; null is a value."""
+    return row_counts({name: df.distinct() for name, df in values.items()})
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ joined to those counts and never to the log, so a hit movie is just one row of t
 from collections.abc import Callable
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.titles import release_year
@@ -18,7 +18,7 @@ from halfstar.operators.sizing import settle
 from halfstar.operators.summaries import group_counts, group_means
 from halfstar.operators.tags import explode_listed_genres, explode_tags
 from halfstar.session import run_together
-from halfstar.sources.outputs import write_stored
+from halfstar.sources.outputs import read_stored, write_stored
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import ENOUGH_RATINGS, RATING_VALUES
 
@@ -62,8 +62,12 @@ class RatingProfile:
 
     @cached_property
     def item_levels(self) -> DataFrame:
-        """Rows per item and rating."""
-        return group_counts(self.ratings, ["item_id", "rating"])
+        """Rows per item and rating, and how many of them lack a user or a time."""
+        return self.ratings.groupBy("item_id", "rating").agg(
+            F.expr("count(*) AS n"),
+            F.expr("count_if(user_id IS NULL) AS n_without_user_id"),
+            F.expr("count_if(ts IS NULL) AS n_without_ts"),
+        )
 
     def precompute(self) -> None:
         """Write the counts down, in three passes over the log, for when many tables are wanted."""
@@ -82,27 +86,28 @@ class RatingProfile:
 
     def shape_and_missing(self) -> DataFrame:
         """The size of the joined log, and each column's type and number of missing values."""
-        counts = [
-            self.users.where("user_id IS NULL").select("user_id", "n"),
-            self._with_movies(self.items).drop("mean_rating"),
-            self.levels,
-            self.years.withColumnRenamed("rating_year", "ts"),
-        ]
-        missing = union_all(summaries.null_counts(df, weight="n") for df in counts)
         texts = {name: F.lit(None).cast("string") for name in ("title", "genres")}
-        shape = summaries.table_shape(self.ratings.select(*RATING_VALUES).withColumns(texts))
-        return shape.join(missing, "column_name")
+        schema = self.ratings.select(*RATING_VALUES).withColumns(texts).schema
+        counts = self._with_movies(self.item_levels)
+        missing = [
+            f"if({name} IS NULL, n, 0)" if name in counts.columns else f"n_without_{name}"
+            for name in schema.names
+        ]
+        sums = [f"coalesce(sum({value}), 0)" for value in ("n", *missing)]
+        totals = counts.selectExpr(f"array({', '.join(sums)}) AS totals")
+        shape = totals.select(*summaries.shape_columns(schema, F.col("totals")[0]), "totals")
+        return shape.withColumn("n_missing", F.expr("totals[column_no]")).drop("totals")
 
     def distinct_counts(self) -> DataFrame:
         """How many users, items, rating levels, genres texts and pieces of those there are."""
-        combinations = self._with_movies(self.items).select("genres").distinct()
-        return summaries.row_counts(
+        genres = self._with_movies(self.items).select("genres")
+        return summaries.distinct_counts(
             {
-                "n_users": self.users,
-                "n_items": self.items,
-                "n_levels": self.levels,
-                "n_combinations": combinations,
-                "n_genres": explode_tags(combinations).select("genre").distinct(),
+                "n_users": self.users.select("user_id"),
+                "n_items": self.items.select("item_id"),
+                "n_levels": self.levels.select("rating"),
+                "n_combinations": genres,
+                "n_genres": explode_tags(genres.distinct()).select("genre"),
             }
         )
 
@@ -319,3 +324,10 @@ def write_report(ratings: DataFrame, movies: DataFrame, output: str) -> DataFram
         for figure, (table, row, column) in HEADLINES.items()
     )
     return write_stored(figures, f"{output}/headlines")
+
+
+def write_dev_report(spark: SparkSession, study: str) -> DataFrame:
+    """Explore the table ``dev`` in a study's folder, into ``report``. Validation stays unseen."""
+    dev = read_stored(spark, f"{study}/dev")
+    movies = materialize(dev.select("item_id", "title", "genres").distinct())
+    return write_report(dev.drop("title", "genres"), movies, f"{study}/report")

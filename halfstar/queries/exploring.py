@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators import sketches
 from halfstar.operators.relational import first_per_key
 from halfstar.plans.exploration import RatingProfile, write_report
+from halfstar.plans.study import explore_study
+from halfstar.sources.lines import unpack_lines
 from halfstar.sources.scratch import scratch_folder
 from halfstar.sources.tables import ENTITIES, read_table, read_tables
 
@@ -14,6 +16,12 @@ def explore_ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report(*read_tables(spark, data_dir, "ratings", "movies"), scratch_folder(spark))
 
 
+def explore_development_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same figures for the raw files, after their validation set has been put aside."""
+    files = map(unpack_lines, read_tables(spark, data_dir, "rating_lines", "movie_lines"))
+    return explore_study(spark, *files, scratch_folder(spark))
+
+
 def preview_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first six rows of the log, with their titles and genres."""
     return _profile_with_movies(spark, data_dir).first_rows()

@@ -51,3 +51,10 @@ def test_a_top_list_does_not_sort_all_keys(plan):
 @pytest.mark.parametrize("name", ["mean_rating_histograms", "ratings_per_year"])
 def test_a_histogram_gets_its_bounds_and_its_counts_from_one_shuffle(plan, name):
     assert "ReusedExchange" in plan(name)
+
+
+@pytest.mark.parametrize(
+    ("name", "n_scans"), [("ratings_shape_and_missing", 1), ("item_effects", 0)]
+)
+def test_a_summary_does_not_scan_the_log_again(plan, name, n_scans):
+    assert len(re.findall(r"FileScan.*rating:double", plan(name))) == n_scans

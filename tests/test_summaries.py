@@ -74,7 +74,7 @@ def test_null_and_nan_are_missing_and_null_is_a_distinct_value(spark):
     table = frame(spark, rows, "x double, y string, n int")
     assert_rows(summaries.null_counts(table), [("x", 2), ("y", 1), ("n", 0)])
     assert_rows(summaries.null_counts(table, weight="n"), [("x", 5), ("y", 3)])
-    assert_rows(summaries.distinct_counts(table, ["x", "y"]), [(3, 2)])
+    assert_rows(summaries.distinct_counts({name: table.select(name) for name in "xy"}), [(3, 2)])
 
 
 def test_a_weighted_median_lies_between_the_middle_values(spark):
