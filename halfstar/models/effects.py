@@ -1,7 +1,8 @@
 """The additive model: a mean, plus one effect for each of several keys.
 
 Effects are fitted once, in order. Each is its key's mean of what the mean and the earlier effects
-leave unexplained. Null is a key like any other, an unseen key adds 0, and nothing is clamped.
+leave unexplained. Null is a key like any other, and nothing is clamped. An unseen key adds 0,
+unless a prediction is asked to be ``strict``; then it makes the prediction null.
 """
 
 from __future__ import annotations
@@ -57,17 +58,27 @@ class EffectsModel:
         """The model that has only the first ``depth`` effects."""
         return EffectsModel(self.mean, self.effects[:depth])
 
-    def predict(self, rows: DataFrame, attributes: Lookup | None = None) -> DataFrame:
+    def predict(
+        self, rows: DataFrame, attributes: Lookup | None = None, strict: bool = False
+    ) -> DataFrame:
         """Add the ``prediction``: the mean plus all effects."""
         full = F.col(f"pred_{len(self.effects)}").alias("prediction")
-        return self.predict_depths(rows, attributes).select(*rows.columns, full)
+        return self.predict_depths(rows, attributes, strict).select(*rows.columns, full)
 
-    def predict_depths(self, rows: DataFrame, attributes: Lookup | None = None) -> DataFrame:
-        """Add ``pred_0``, ``pred_1`` and so on: the mean plus that many effects."""
+    def predict_depths(
+        self, rows: DataFrame, attributes: Lookup | None = None, strict: bool = False
+    ) -> DataFrame:
+        """Add ``pred_0``, ``pred_1`` and so on: the mean plus that many effects.
+
+        If ``strict``, also add the names of each row's ``unseen_keys``.
+        """
         predictions = [F.lit(self.mean).cast("double")]
         for key in self.keys:
-            predictions.append(predictions[-1] + _effect(key))
+            predictions.append(predictions[-1] + (_known_effect(key) if strict else _effect(key)))
         named = [column.alias(f"pred_{depth}") for depth, column in enumerate(predictions)]
+        if strict:
+            unseen = [F.when(_known_effect(key).isNull(), key) for key in self.keys]
+            named.append(F.array_compact(F.array(*unseen)).alias("unseen_keys"))
         joined = _attach_effects(Facts(rows), self.effects, self.keys, attributes)
         return joined.select(*rows.columns, *named)
 
@@ -103,9 +114,13 @@ def fit_effects(
 
     ``penalty`` is added to each key's row count, which pulls the effects of rare keys towards 0.
     """
-    mean = global_mean(train).first().mean_rating
+    rows, first_key = Facts(_rated(train)), keys[:1]
+    # The mean follows from the first key's sums, and so costs no pass of its own.
+    sums = materialize(_sum_by(_remove_effects(rows, [], first_key, attributes), first_key))
+    mean = sums.selectExpr("sum(total) / sum(n)").first()[0]
     effect = _effect_of_sums(mean, penalty)
-    return EffectsModel(mean, tuple(_fit_in_order(_rated(train), keys, attributes, effect)))
+    first = [Lookup.of(sums.select(key, "n", effect), key) for key in first_key]
+    return EffectsModel(mean, (*first, *_fit_in_order(rows, first, keys[1:], attributes, effect)))
 
 
 def backfit_effects(train: DataFrame, sweeps: int = 10) -> EffectsModel:
@@ -181,20 +196,23 @@ def _effect_of_sums(mean: float | None, penalty: float = 0) -> Column:
 
 
 def _fit_in_order(
-    rated: DataFrame, keys: Sequence[str], attributes: Lookup | None, effect: Column
+    rows: Facts,
+    earlier: Sequence[Lookup],
+    keys: Sequence[str],
+    attributes: Lookup | None,
+    effect: Column,
 ) -> Iterator[Lookup]:
-    """Fit each key in a pass of its own, until only keys with few values are left.
+    """Fit each further key in a pass of its own, until only keys with few values are left.
 
     Those need just one more pass between them: what is left of the ratings is summed per
     combination of their values, and the remaining effects are fitted on that small table.
     """
-    rows = Facts(rated)
-    fitted: list[Lookup] = []
+    fitted = list(earlier)
     for position, key in enumerate(keys):
         rest = keys[position:]
         if fitted and len(rest) > 1 and set(rest).isdisjoint(ID_KEYS):
             cells = _sum_by(_remove_effects(rows, fitted, rest, attributes), rest)
-            yield from _fit_in_order(materialize(cells), rest, None, effect)
+            yield from _fit_in_order(Facts(materialize(cells)), [], rest, None, effect)
             return
         sums = _sum_by(_remove_effects(rows, fitted, [key], attributes), [key])
         read_by_later_passes = len(rest) > 1 and key in ID_KEYS
@@ -229,3 +247,7 @@ def _attach_effects(
 
 def _effect(key: str) -> Column:
     return F.expr(f"coalesce(_effect_{key}, 0D)")
+
+
+def _known_effect(key: str) -> Column:
+    return F.col(f"_effect_{key}")

@@ -30,14 +30,20 @@ def residuals(df: DataFrame, terms: Sequence[ColumnOrName], actual: str = "ratin
     return df.withColumn("residual", F.col(actual) - sum(map(as_column, terms)))
 
 
+def error_figures(prediction: ColumnOrName = "prediction", actual: str = "rating") -> list[Column]:
+    """The aggregates ``n_scored``, ``n_unscored`` (rated, but not predicted) and ``rmse``."""
+    n_scored = F.count(squared_error(prediction, actual))
+    return [
+        n_scored.alias("n_scored"),
+        (F.count(actual) - n_scored).alias("n_unscored"),
+        rmse(prediction, actual).alias("rmse"),
+    ]
+
+
 def method_errors(scored: DataFrame, predictions: Mapping[str, ColumnOrName]) -> DataFrame:
-    """One row per named prediction with its ``n_scored`` and ``rmse``, all from one pass."""
+    """One row per named prediction with its :func:`error_figures`, all from one pass."""
     errors = [
-        F.struct(
-            F.lit(method).alias("method"),
-            F.count("rating").alias("n_scored"),
-            rmse(prediction).alias("rmse"),
-        )
+        F.struct(F.lit(method).alias("method"), *error_figures(prediction))
         for method, prediction in predictions.items()
     ]
     return scored.agg(F.inline(F.array(*errors)))
@@ -49,7 +55,6 @@ def lowest_error_first(tie_break: ColumnOrName) -> list[ColumnOrName]:
 
 
 def leaderboard(errors: DataFrame, methods: Sequence[str]) -> DataFrame:
-    """Add each method's ``place`` by ascending error. Ties go to the one earlier in ``methods``."""
-    return number_few(
-        errors, lowest_error_first(F.array_position(F.lit(list(methods)), F.col("method")))
-    )
+    """Each method's ``n_scored``, ``rmse`` and ``place``. Ties go to the earlier in ``methods``."""
+    listed_at = F.array_position(F.lit(list(methods)), F.col("method"))
+    return number_few(errors.drop("n_unscored"), lowest_error_first(listed_at))

@@ -8,12 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.dates import epoch_year
 from halfstar.models.boosting import (
     BOOSTED_METHOD,
+    CURVE_SETTINGS,
     FINAL_SETTINGS,
     BoostedModel,
+    BoostingCurve,
     BoostingSettings,
     fit_boosted,
+    tune_rounds,
 )
 from halfstar.models.effects import FULL_KEYS, METHODS, EffectsModel, fit_effects
 from halfstar.models.evaluation import RMSE_TARGET, leaderboard, method_errors, rmse
@@ -25,6 +29,7 @@ from halfstar.operators.features import (
     with_years,
 )
 from halfstar.operators.lookups import Lookup
+from halfstar.operators.relational import union_all
 from halfstar.operators.summaries import null_counts
 from halfstar.operators.tags import Vocabulary
 from halfstar.session import run_together
@@ -79,6 +84,19 @@ def train_trees(
     return BoostedModel.load(wide.sparkSession, folder)
 
 
+def tune_trees(
+    train: DataFrame,
+    test: DataFrame,
+    vocabulary: Vocabulary,
+    folder: str,
+    settings: BoostingSettings = CURVE_SETTINGS,
+) -> tuple[BoostingCurve, BoostedModel]:
+    """Save as many trees as do best on ``test``; return the curve, and them as loaded again."""
+    curve, model = tune_rounds(train, test, vocabulary, settings)
+    model.save(train.sparkSession, folder)
+    return curve, BoostedModel.load(train.sparkSession, folder)
+
+
 def compare_effect_models(
     train: DataFrame, test: DataFrame, movies: DataFrame, output: str
 ) -> DataFrame:
@@ -95,14 +113,24 @@ def compare_all_models(
     movies: DataFrame,
     output: str,
     settings: BoostingSettings = FINAL_SETTINGS,
+    choose_rounds: bool = False,
 ) -> DataFrame:
-    """Save both kinds of model in ``effects`` and ``boosted``, and their ranking in ``results``."""
+    """Save both kinds of model in ``effects`` and ``boosted``, and their ranking in ``results``.
+
+    With ``choose_rounds``, only as many of the trees are kept as give the lowest test error.
+    """
     vocabulary = Vocabulary.of_rated(train, movies)
-    widen = feature_encoder(vocabulary, movies)
+    widen, folder = feature_encoder(vocabulary, movies), f"{output}/boosted"
+
+    def trees() -> BoostedModel:
+        if choose_rounds:
+            return tune_trees(widen(train), widen(test), vocabulary, folder, settings)[1]
+        return train_trees(widen(train), vocabulary, folder, settings)
+
     models = run_together(
         train.sparkSession,
         partial(train_effects, with_rating_year(train), f"{output}/effects", release_years(movies)),
-        partial(train_trees, widen(train), vocabulary, f"{output}/boosted", settings),
+        trees,
     )
     results = Candidates(*models).rank(widen(test))
     return write_stored(results, f"{output}/results")
@@ -126,15 +154,44 @@ def validate_best(
     movies: DataFrame,
     validation_files: str,
     output: str,
-    settings: BoostingSettings = FINAL_SETTINGS,
+    settings: BoostingSettings = CURVE_SETTINGS,
 ) -> DataFrame:
-    """Choose among all six methods by test error, and only then score the validation set."""
+    """Choose the trees' ``rounds`` and the method by test error, then score the validation set."""
     spark = train.sparkSession
-    winner = compare_all_models(train, test, movies, output, settings).where("place = 1").first()
-    candidates = Candidates.load(spark, output)
-    records = read_validation(spark, validation_files).rows
-    scored = candidates.predict(winner.method, records)
-    return _final_errors(scored, winner.rmse).select(F.lit(winner.method).alias("method"), "*")
+    ranking = compare_all_models(train, test, movies, output, settings, choose_rounds=True)
+    winner, candidates = ranking.where("place = 1").first(), Candidates.load(spark, output)
+    scored = candidates.predict(winner.method, read_validation(spark, validation_files).rows)
+    errors = _final_errors(scored, winner.rmse).select(F.lit(winner.method).alias("method"), "*")
+    return errors.withColumn("rounds", F.lit(candidates.boosted.trees.getNumTrees))
+
+
+def audit_unseen_keys(
+    train: DataFrame, test: DataFrame, movies: DataFrame, output: str
+) -> DataFrame:
+    """For each effect in turn: what training never saw of its key, and the error on the rest.
+
+    Stores the ``unscored`` test rows, each with the names of its ``unseen_keys``.
+    """
+    years = release_years(movies)
+    model = fit_effects(with_rating_year(train), FULL_KEYS, years)
+    dated = test.withColumn("rating_year", epoch_year("ts"))
+    rated = years.attach(dated.where("rating IS NOT NULL"))
+    scored = model.predict_depths(rated, strict=True)
+    unscored = scored.where("size(unseen_keys) > 0").select(*rated.columns, "unseen_keys")
+    unscored = write_stored(unscored, f"{output}/unscored")
+
+    depths = {key: depth for depth, key in enumerate(FULL_KEYS, 1)}
+    unseen = union_all(
+        unscored.where(F.array_contains("unseen_keys", key)).selectExpr(
+            f"{depth} AS depth",
+            f"'{key}' AS key_name",
+            f"count(DISTINCT struct({key})) AS n_unseen_keys",
+            "count(*) AS n_unseen_rows",
+        )
+        for key, depth in depths.items()
+    )
+    errors = method_errors(scored, {key: f"pred_{depth}" for key, depth in depths.items()})
+    return unseen.join(errors, F.expr("key_name = method")).drop("method")
 
 
 def validate_trees(model: BoostedModel, records: DataFrame, output: str) -> DataFrame:

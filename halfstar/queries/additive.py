@@ -107,6 +107,12 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.error_by_support(fit_effects(ratings), holdout)
 
 
+def audit_unseen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out ratings whose item, user or year training never saw, and the error on the rest."""
+    tables = read_tables(spark, data_dir, "ratings", "holdout", "movies")
+    return comparison.audit_unseen_keys(*tables, scratch_folder(spark))
+
+
 def encoding_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much item and user means from the hold-out itself would flatter its error."""
     return diagnostics.encoding_leakage(*read_tables(spark, data_dir, "ratings", "holdout"))

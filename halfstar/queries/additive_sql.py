@@ -1,6 +1,6 @@
 """What the queries on additive models return, in DuckDB SQL."""
 
-from halfstar.queries.common_sql import VIEWS
+from halfstar.queries.common_sql import VIEWS, occurs_in
 
 MEAN_BASELINE = f"""{VIEWS}
     SELECT (SELECT count(rating) FROM ratings) AS n_train,
@@ -140,3 +140,20 @@ YEARLY_BACKTEST = f"""{VIEWS},
     LEFT JOIN users u ON u.fold = rating_year AND d.user_id IS NOT DISTINCT FROM u.user_id
     GROUP BY ALL
 """
+
+AUDIT_UNSEEN_KEYS = f"""{VIEWS},
+    audited AS (
+        SELECT rating, [p1, p2, p3, p4] AS predictions,
+            [item_id, user_id, release_year, rating_year] AS key_values,
+            [item_n > 0, user_n > 0, {occurs_in("by_release", "release_year")},
+                {occurs_in("by_year", "rating_year")}] AS seen
+        FROM scored_test own WHERE rating IS NOT NULL)
+    SELECT depth::INT AS depth,
+        ['item_id', 'user_id', 'release_year', 'rating_year'][depth] AS key_name,
+        count(DISTINCT [key_values[depth]]) FILTER (NOT seen[depth]) AS n_unseen_keys,
+        count(*) FILTER (NOT seen[depth]) AS n_unseen_rows,
+        count(*) FILTER (list_bool_and(seen[:depth])) AS n_scored,
+        count(*) FILTER (NOT list_bool_and(seen[:depth])) AS n_unscored,
+        sqrt(avg((rating - predictions[depth]) ** 2) FILTER (list_bool_and(seen[:depth]))) AS rmse
+    FROM range(1, 5) depths(depth) LEFT JOIN audited ON true GROUP BY depths.depth
+"""

@@ -59,10 +59,10 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item-and-user model's hold-out error for each rating that was really given."""
+    """The item-and-user model's hold-out error per rating, and the rows with an unseen key."""
     ratings, holdout = read_tables(spark, data_dir, "ratings", "holdout")
-    scored = fit_effects(ratings).predict(holdout)
-    return scored.groupBy("rating").agg(F.count("*").alias("n"), evaluation.rmse().alias("rmse"))
+    scored = fit_effects(ratings).predict(holdout, strict=True)
+    return scored.groupBy("rating").agg(F.count("*").alias("n"), *evaluation.error_figures())
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

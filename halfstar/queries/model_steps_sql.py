@@ -35,7 +35,10 @@ RESIDUALS = f"""{VIEWS}
 """
 
 RMSE = f"""{VIEWS}
-    SELECT rating, count(*) AS n, sqrt(avg((rating - p2) ** 2)) AS rmse
+    SELECT rating, count(*) AS n,
+        count(rating) FILTER (item_n > 0 AND user_n > 0) AS n_scored,
+        count(rating) FILTER (item_n = 0 OR user_n = 0) AS n_unscored,
+        sqrt(avg((rating - p2) ** 2) FILTER (item_n > 0 AND user_n > 0)) AS rmse
     FROM scored_test GROUP BY rating
 """
 

@@ -13,7 +13,7 @@ from halfstar.models.effects import (
     mean_baseline,
     smooth_date_effect,
 )
-from halfstar.models.evaluation import leaderboard, rmse
+from halfstar.models.evaluation import leaderboard, method_errors, rmse
 from halfstar.operators.splitting import ticket
 from halfstar.queries import additive
 from halfstar.sources.tables import read_table, read_tables
@@ -114,3 +114,8 @@ def test_a_backtest_needs_two_years(spark, times):
     rows = [(1, 1, 3.0, ts) for ts in times]
     ratings = frame(spark, rows, "user_id bigint, item_id bigint, rating double, ts bigint")
     assert experiments.yearly_backtest(ratings).isEmpty()
+
+
+def test_rows_without_a_prediction_are_counted_apart(spark):
+    scored = frame(spark, [(3.0, 2.0), (4.0, None), (None, 1.0)], "rating double, guess double")
+    assert_rows(method_errors(scored, {"guessing": "guess"}), [("guessing", 1, 1, 1.0)])
