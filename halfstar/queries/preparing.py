@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.functions.titles import clean_title, release_year
 from halfstar.operators import features, relational
 from halfstar.operators.tags import Vocabulary, explode_tags
-from halfstar.sources.outputs import save_document, write_stored
+from halfstar.plans import encoding
 from halfstar.sources.scratch import scratch_folder
 from halfstar.sources.tables import read_table, read_tables
 
@@ -45,11 +45,8 @@ def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings that have a genre, with one indicator per genre, read from the wide table."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    output = scratch_folder(spark)
-    vocabulary = Vocabulary.of_rated(ratings, movies)
-    vocabulary.save(spark, f"{output}/vocabulary")
-    wide = vocabulary.spread(features.rows_with_genres(ratings, vocabulary, movies))
-    return vocabulary.pack(write_stored(wide.drop(*features.YEAR_FEATURES), f"{output}/wide"))
+    vocabulary, wide = encoding.write_wide_table(ratings, movies, scratch_folder(spark))
+    return vocabulary.pack(wide)
 
 
 def preview_feature_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +86,4 @@ def mean_encode_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training rating as a label and a list of predictors, whose names are saved."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    vocabulary = Vocabulary.of_rated(ratings, movies)
-    names = features.predictor_names(vocabulary)
-    save_document(spark, {"predictors": names}, f"{scratch_folder(spark)}/predictors")
-    encoded = features.mean_encode(ratings, fit_on=ratings)
-    return features.assemble_features(features.prepare_features(encoded, vocabulary, movies), names)
+    return encoding.assemble_model_input(ratings, movies, scratch_folder(spark))
