@@ -1,8 +1,8 @@
 """Canonical turns from chat and instruction records of many layouts.
 
-A record's fingerprint is a hash of its nested field paths, such as ``messages[].role``. Records with
-one fingerprint have one shape, so the mapping that fits is looked for once per fingerprint. The
-mappings are data: to read another layout, declare it and pass it along.
+A record's fingerprint is a hash of its nested field paths, such as ``messages[].role``. Records
+with one fingerprint have one shape, so the mapping that fits is looked for once per fingerprint.
+The mappings are data: to read another layout, declare it and pass it along.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ SYSTEM = Turn(("system", "system_prompt"), "system", optional=True)
 
 
 def exchange(name: str, asked: tuple[str, ...], answered: str) -> Layout:
-    """The layout of one question and its answer. Only the first of the ``asked`` paths is required."""
+    """The layout of a question and its answer. Only the first path ``asked`` is required."""
     parts = SYSTEM, Turn(asked, "user"), Turn((answered,), "assistant")
     return Layout(name, (asked[0], answered), parts)
 
@@ -136,10 +136,8 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     Null roles and texts become empty, and null is an id like any other. A conversation is a single
     training example, so it must fit in a row, as a document must.
     """
-    numbered = F.struct(
-        F.col("turn").isNull(), "turn", *[text_or_empty(name).alias(name) for name in ("role", "text")]
-    )
-    in_order = F.sort_array(F.collect_list(numbered))
+    said = [text_or_empty(name).alias(name) for name in ("role", "text")]
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *said)))
     turns = F.transform(in_order, lambda t: F.struct(t.role.alias("role"), t.text.alias("text")))
     return rows.groupBy("conv_id").agg(turns.alias("turns"))
 

@@ -46,7 +46,8 @@ def parse_chats(formatted: DataFrame) -> DataFrame:
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Each ``conv_id`` with sizes and SHA-256 digests of what its formatted text really holds.
 
-    Comparing these with digests of the source proves that no turn was lost, forged or masked wrongly.
+    Comparing these with digests of the source proves that no turn was lost, forged or masked
+    wrongly.
     """
     lines = "transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n'))"
     return parse_chats(formatted).selectExpr(

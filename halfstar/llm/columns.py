@@ -14,6 +14,11 @@ def text_or_empty(column: ColumnOrName = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(as_column(column)), F.lit(""))
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even if that holds a dot."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that none of ``df`` has."""
     taken = {column.lower() for column in df.columns}
@@ -29,8 +34,7 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """
     fields = F.inline(F.array(struct))
     added = {name.lower() for name in df.select(fields).columns}
-    kept = [name.replace("`", "``") for name in df.columns if name.lower() not in added]
-    return df.select(*[f"`{name}`" for name in kept], fields)
+    return df.select(*[named(name) for name in df.columns if name.lower() not in added], fields)
 
 
 def folded(key: ColumnOrName) -> Column:

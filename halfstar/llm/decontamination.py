@@ -1,10 +1,10 @@
 """Finding the documents that hold a benchmark's test items, verbatim or lightly edited.
 
-Case, punctuation and spacing are ignored. An item has leaked if some stretch of a document is within
-a budget of edits of it, in proportion to its length. Every such stretch is found.
+Case, punctuation and spacing are ignored. An item has leaked if some stretch of a document is
+within a budget of edits of it, in proportion to its length. Every such stretch is found.
 
-The documents stay where they are, and the items are broadcast to them. A benchmark that is too large
-for that is cut into blocks of a checked size, each of which costs one pass.
+The documents stay where they are, and the items are broadcast to them. A benchmark that is too
+large for that is cut into blocks of a checked size, each of which costs one pass.
 """
 
 import math
@@ -87,12 +87,12 @@ def _by_blocks(
     settings: LeakSettings,
     apply: Callable[[DataFrame, Column], DataFrame],
 ) -> DataFrame:
-    """Apply each block's leaks in turn. Rows are written in between, so no task holds two blocks."""
+    """Apply each block's leaks in turn, writing the rows between so that no task holds two."""
     items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
     size = F.octet_length("text") + F.coalesce(F.octet_length(F.expr("string(item_id)")), F.lit(0))
     n_blocks = math.ceil((items.agg(F.sum(size)).first()[0] or 0) / settings.block_bytes)
     for number in range(n_blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).collect()
+        rows = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}").collect()
         leaks = _leaks_of(_Block(list(map(tuple, rows)), settings), benchmark)
         docs = apply(materialize(docs) if number else docs, leaks)
     return docs

@@ -2,9 +2,9 @@
 
 A pattern with a budget of k edits is cut into k + 1 pieces. An occurrence leaves one of them
 untouched, so exact hits of the pieces show every place worth checking. The same argument applies to
-runs of a few pieces, of which one has fewer edits than pieces (Navarro and Baeza-Yates, 1999). A run
-fits a machine word, so all hits are first checked against their runs at once, and the few that pass
-against their whole patterns. Both checks use Myers' bit-parallel edit distance (JACM 1999).
+runs of a few pieces, of which one has fewer edits than pieces (Navarro and Baeza-Yates, 1999). A
+run fits a machine word, so all hits are first checked against their runs at once, and the few that
+pass against their whole patterns. Both checks use Myers' bit-parallel edit distance (JACM 1999).
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, reduce
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -84,11 +84,11 @@ class EditMatcher:
         for number, (pattern, budget) in enumerate(zip(patterns, self._budgets)):
             cuts = _even_cuts(len(pattern), budget + 1)
             groups = _even_cuts(budget + 1, math.ceil((budget + 1) / PIECES_PER_RUN))
-            for first, after in zip(groups, groups[1:]):
-                start = cuts[first]
-                for at in range(first, after):
-                    holders[pattern[cuts[at] : cuts[at + 1]]].append((len(runs), cuts[at + 1] - start))
-                runs.append(_Run(number, start, min(cuts[after] - start, WORD_BITS), after - first - 1))
+            for first, after in pairwise(groups):
+                start, length = cuts[first], min(cuts[after] - cuts[first], WORD_BITS)
+                for low, high in pairwise(cuts[first : after + 1]):
+                    holders[pattern[low:high]].append((len(runs), high - start))
+                runs.append(_Run(number, start, length, budget=after - first - 1))
 
         self._runs = _Run(*np.array(runs, dtype=np.int64).reshape(-1, len(_Run._fields)).T)
         self._run_places = np.zeros((len(runs), RUN_ALPHABET), dtype=np.uint64)
@@ -122,13 +122,14 @@ class EditMatcher:
         return [_in_original(text, matches) for text, matches in zip(texts, found)]
 
     def _promising_hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For hits whose run matches too: the pattern, where that would start, and the hit's end."""
+        """For hits whose run matches too: the pattern, its likely start, and the hit's end."""
         letters = (_code_points(text) % RUN_ALPHABET).astype(np.uint8)
         hits = chain.from_iterable(self._pieces.iter(text))
         step = math.ceil(HITS_PER_STEP / math.sqrt(self._n_holders.max()))
         while len(pairs := np.fromiter(islice(hits, 2 * step), dtype=np.int64)):
             counts, firsts = self._n_holders[pairs[1::2]], self._first_holder[pairs[1::2]]
-            holders = np.repeat(firsts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+            before = np.cumsum(counts) - counts
+            holders = np.repeat(firsts - before, counts) + np.arange(counts.sum())
             hit_ends = np.repeat(pairs[::2] + 1, counts)
             runs, ends_in_run = self._holders[holders].T
             starts = hit_ends - ends_in_run
@@ -155,7 +156,8 @@ class EditMatcher:
         distance, end = min(_closest(pattern, text[low:high], low) for low, high in windows)
         if distance > budget:
             return None
-        _, length = _closest(pattern[::-1], text[max(end - len(pattern) - budget, 0) : end][::-1], 0)
+        backwards = text[max(end - len(pattern) - budget, 0) : end][::-1]
+        _, length = _closest(pattern[::-1], backwards, 0)
         return Match(number, distance, end - length, end)
 
 
@@ -175,7 +177,10 @@ def _in_original(text: str, matches: list[Match]) -> list[Match]:
     if not matches:
         return matches
     _, origins = normalise(text)
-    return [m._replace(start=int(origins[m.start]), end=int(origins[m.end - 1]) + 1) for m in matches]
+    return [
+        match._replace(start=int(origins[match.start]), end=int(origins[match.end - 1]) + 1)
+        for match in matches
+    ]
 
 
 def _places(pattern: str) -> dict[str, int]:

@@ -32,7 +32,10 @@ MAX_HOST_RATE = 0.5
 # The prior weighs as much as some number of documents in this range, whatever the estimate says.
 MIN_PRIOR_WEIGHT, MAX_PRIOR_WEIGHT = 2.0, 1_000.0
 # An optional scheme and user, usual prefixes, and then the host.
-HOST_PATTERN = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:(?:www\d*|m)\.(?=.*\.))?([^/?#:\s]*)"
+HOST_PATTERN = (
+    r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?"
+    r"(?:(?:www\d*|m)\.(?=[^/?#]*\.))?([^/?#:\s]*)"
+)
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ class BetaPrior:
 
 
 def host_of(origin: ColumnOrName) -> Column:
-    """The lower-case host of a URL or a bare name, without ``www.`` or ``m.``; null if it has none."""
+    """The lower-case host of a URL or a bare name, without ``www.`` or ``m.``, or else null."""
     return F.nullif(F.regexp_extract(F.lower(origin), HOST_PATTERN, 1), F.lit(""))
 
 
@@ -104,7 +107,7 @@ def host_verdicts(checked: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFr
 
 
 def apply_verdicts(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Add ``host_rate``, ``host_blocked``, and ``kept``: no rule failed and the host is not blocked.
+    """Add ``host_rate``, ``host_blocked``, and ``kept`` if both the text and its host pass.
 
     A document whose host is null or has no verdict gets a null rate, and stands on its own. The
     verdicts are broadcast if they are small enough; otherwise large hosts are salted.

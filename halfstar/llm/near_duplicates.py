@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.columns import folded, text_or_empty, unused_name
+from halfstar.llm.columns import folded, named, text_or_empty, unused_name
 from halfstar.llm.components import connected_components
 from halfstar.llm.minhash import MinHash, merge_matching
 from halfstar.llm.tasks import batch_function
@@ -42,8 +42,8 @@ def near_duplicate_groups(
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is named by the least ``doc_id`` that links lead to, and that document is kept. A
-    text without words, null or not, is linked to nothing. Repeated rows each get a row with the same
-    verdict. A document without an id is kept only if none in its component has one.
+    text without words, null or not, is linked to nothing. Repeated rows each get a row with the
+    same verdict. A document without an id is kept only if none in its component has one.
     """
     return _verdicts(docs, minhash, block_bytes).selectExpr(
         "key.doc_id",
@@ -73,7 +73,7 @@ def drop_near_duplicates(
     unique = judged.where(F.col(stays).isNull()).drop(key, stays)
     if contested.where(stays).isEmpty():
         return unique
-    row = F.struct(*[judged[at] for at in range(len(docs.columns))])
+    row = F.struct(*map(named, docs.columns))
     repeated = judged.where(stays).groupBy(key).agg(F.min_by(row, F.to_json(row)).alias("row"))
     return unique.union(repeated.select("row.*"))
 
@@ -169,7 +169,7 @@ def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
             f"ceil(core.weight / {block_bytes}) AS n_core",
         )
     )
-    block = "if(label = core, n_loose + pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_loose))"
+    block = "if(label = core, n_loose, 0) + pmod(xxhash64(node), if(label = core, n_core, n_loose))"
     others = "explode(sequence(0L, n_loose + if(label = core, 0, n_core) - 1))"
     tile = "least(block, other) * (n_loose + n_core) + greatest(block, other)"
     return (

@@ -1,7 +1,7 @@
 """SentencePiece ids from texts and texts from ids, computed by the tokenizers library.
 
-The model is rebuilt from its file, and refused unless it encodes and decodes a set of probes just as
-the sentencepiece library does. :func:`check_parity` makes the same comparison on a whole corpus.
+The model is rebuilt from its file, and refused unless it encodes and decodes a set of probes just
+as the sentencepiece library does. :func:`check_parity` makes the same comparison on a whole corpus.
 """
 
 import os
@@ -28,7 +28,7 @@ ODD_PROBES = (
     "tab\tnew\nline\r\n\n",
     "<s> </s> <unk> <0x41>",
     "3.14159 1,000,000",
-    "\x00   ꙮ \U0001f9ea \U0010ffff",
+    "\x00 \u00a0 ꙮ \U0001f9ea \U0010ffff",
     *(f"a{' ' * width}b" for width in range(1, 40)),
 )
 PIECES_PER_PROBE = 16
@@ -112,13 +112,14 @@ def load_codec(spark: SparkSession, model_path: str, threads: int = THREADS) ->
 
 
 def encode_pieces(docs: DataFrame, codec: Broadcast) -> DataFrame:
-    """Add the ``piece_ids`` of each whole text; none for a null or empty one. Nothing is shuffled."""
-    encode = batch_function(docs.sparkSession, lambda batch: codec.value.encode(batch), "array<int>")
+    """Add the ``piece_ids`` of each whole text, without a shuffle; none for a null or empty one."""
+    spark = docs.sparkSession
+    encode = batch_function(spark, lambda batch: codec.value.encode(batch), "array<int>")
     return with_fields(docs, F.struct(encode(text_or_empty()).alias("piece_ids")))
 
 
 def decode_pieces(encoded: DataFrame, codec: Broadcast) -> DataFrame:
-    """Add the text ``decoded`` from ``piece_ids``. Null lists, and null or negative ids, add nothing.
+    """Add the text ``decoded`` from ``piece_ids``. Nulls and negative ids add nothing to it.
 
     It equals the encoded text unless the model normalises that, or the text holds the space marker
     U+2581 itself, which comes back as a space.
@@ -133,7 +134,7 @@ def decode_pieces(encoded: DataFrame, codec: Broadcast) -> DataFrame:
 
 
 def check_parity(encoded: DataFrame, codec: Broadcast) -> DataFrame:
-    """Add ``same_ids``: whether the sentencepiece library gives ``text`` the row's ``piece_ids``."""
+    """Add ``same_ids``: whether the sentencepiece library gives ``text`` these ``piece_ids``."""
 
     def compare(rows: list[dict]) -> list[bool]:
         return codec.value.agrees([row["text"] for row in rows], [row["piece_ids"] for row in rows])

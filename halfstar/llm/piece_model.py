@@ -15,7 +15,8 @@ METASPACE = "▁"
 # Field numbers and enum values of the model's protobuf format.
 MODEL_PIECES, MODEL_TRAINER, MODEL_NORMALIZER = 1, 2, 3
 PIECE_TEXT, PIECE_SCORE, PIECE_KIND = 1, 2, 3
-TRAINER_ALGORITHM, TRAINER_SPACE_AS_SUFFIX, TRAINER_BYTE_FALLBACK, TRAINER_UNKNOWN_TEXT = 3, 24, 35, 44
+TRAINER_ALGORITHM, TRAINER_SPACE_AS_SUFFIX = 3, 24
+TRAINER_BYTE_FALLBACK, TRAINER_UNKNOWN_TEXT = 35, 44
 NORMALIZER_CHARSMAP, NORMALIZER_DUMMY_PREFIX, NORMALIZER_TRIM, NORMALIZER_ESCAPE = 2, 3, 4, 5
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6

@@ -114,7 +114,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's ids under the verified SentencePiece model, and whether they decode to it."""
+    """Every document's ids under the verified SentencePiece model, and if they decode to it."""
     codec = load_codec(spark, tokenizer_file(PIECE_MODEL))
     encoded = encode_pieces(read_text_table(spark, data_dir, "documents"), codec)
     return decode_pieces(encoded, codec).select(
@@ -127,7 +127,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every document holds benchmark items, and which, where and how closely."""
-    docs, benchmark = (read_text_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_leaks(docs, benchmark).selectExpr(
+    docs = read_text_table(spark, data_dir, "documents")
+    return find_leaks(docs, read_text_table(spark, data_dir, "benchmark")).selectExpr(
         "doc_id", "size(leaks) > 0 AS contaminated", "bigint(size(leaks)) AS n_leaks", "leaks"
     )

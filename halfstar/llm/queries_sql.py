@@ -18,7 +18,8 @@ WITH texts AS MATERIALIZED (
 ), repeated AS (
     SELECT row_no, place FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, passage) > 1
 ), covered AS (
-    SELECT row_no, count(DISTINCT place + step) AS n FROM repeated, range(8) steps(step) GROUP BY ALL
+    SELECT row_no, count(DISTINCT place + step) AS n
+    FROM repeated, range(8) steps(step) GROUP BY ALL
 ), checked AS (
     SELECT doc_id, host,
         len(words) AS n_words,

@@ -1,8 +1,8 @@
 """A quality classifier made of a few weighted rules (RuleFit; Friedman and Popescu, 2008).
 
-Shallow trees are grown on the profiles of labelled texts. The path to each of their nodes is a rule,
-such as ``symbol_share <= 0.1 AND stutter_share <= 0.4``. A lasso logistic regression keeps the few
-that matter, and they are compiled into one column expression that anybody can read.
+Shallow trees are grown on the profiles of labelled texts. The path to each of their nodes is a
+rule, such as ``symbol_share <= 0.1 AND stutter_share <= 0.4``. A lasso logistic regression keeps
+the few that matter, and they are compiled into one column expression that anybody can read.
 """
 
 from __future__ import annotations
@@ -143,11 +143,11 @@ def _grow_rules(examples: DataFrame, settings: EnsembleSettings) -> list[Rule]:
 
 
 def _weigh_rules(examples: DataFrame, rules: list[Rule], penalty: float) -> RuleEnsemble:
-    """Spark merges the examples for which the same rules hold, and only those patterns are fetched."""
+    """Spark merges examples for which the same rules hold, and only those patterns are fetched."""
     digits = ", ".join(f"if({_sql(rule, 'profile')}, '1', '0')" for rule in rules)
     merged = examples.groupBy(F.expr(f"concat({digits})"), "label").count()
     patterns, labels, counts = zip(*sorted(merged.collect()))
-    holding = np.frombuffer("".join(patterns).encode(), np.uint8).reshape(-1, len(rules)) == ord("1")
+    holding = np.array([np.frombuffer(each.encode(), np.uint8) == ord("1") for each in patterns])
     intercept, weights = fit_lasso_logistic(holding, np.array(labels), np.array(counts), penalty)
     return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 

@@ -82,7 +82,9 @@ def find_secrets(
     )
 
     def is_candidate(rule: SecretRule) -> Column:
-        return F.getbit(satisfied, F.lit(indexed.index(rule))) == 1 if rule in indexed else F.lit(True)
+        if rule not in indexed:
+            return F.lit(True)
+        return F.getbit(satisfied, F.lit(indexed.index(rule))) == 1
 
     found = [F.when(is_candidate(rule), _verified(rule, at)) for at, rule in enumerate(rules)]
     in_order = F.sort_array(F.flatten(F.array_compact(F.array(*found))))

@@ -62,7 +62,7 @@ class SlotMap:
         gives the lightest a slot, until they are balanced or no slot is small enough to help.
         """
         _check_counts(n_shards, len(self.shards))
-        shards = [old if old < n_shards else slot % n_shards for slot, old in enumerate(self.shards)]
+        shards = [old if old < n_shards else at % n_shards for at, old in enumerate(self.shards)]
         held: list[list[tuple[int, int]]] = [[] for _ in range(n_shards)]
         for size, slot in sorted((size, slot) for slot, size in enumerate(slot_bytes) if size):
             held[shards[slot]].append((size, slot))

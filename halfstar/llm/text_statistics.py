@@ -28,7 +28,7 @@ class TextCounts(NamedTuple):
 
 
 class TextProfile(NamedTuple):
-    """Sizes and shares that describe a text without regard to its topic. Nothing of nothing is 0."""
+    """Sizes and shares that describe a text but not its topic. All are 0 if it has no words."""
 
     n_words: float
     chars_per_word: float
@@ -55,7 +55,8 @@ def profile_text(text: str) -> TextProfile:
     """The profile of one text."""
     data = text.encode()
     words = data.split()
-    counts, frequencies, lengths = _counts(text, data, words), Counter(words), Counter(map(len, words))
+    counts = _counts(text, data, words)
+    frequencies, lengths = Counter(words), Counter(map(len, words))
     n_words, n_chars, n_lines = (max(n, 1) for n in (len(words), counts.word_chars, counts.n_lines))
     return TextProfile(
         n_words=float(len(words)),

@@ -125,5 +125,5 @@ def _supported_added_tokens(definition: dict) -> list[str]:
         and not any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
     )
     if not is_plain:
-        raise ValueError("tokens can be counted only for a byte-level BPE that leaves texts as they are")
+        raise ValueError("only a byte-level BPE that leaves texts as they are is supported")
     return [token["content"] for token in added]
