@@ -23,7 +23,7 @@ from halfstar.sources.scratch import distil
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a rule ensemble, fitted on the folder's labels, rejects. Null texts score as empty."""
+    """Drop what rules fitted on the folder's labels reject. A null text scores as an empty one."""
     return fit_rule_ensemble(docs, training_labels(spark, sf_dir)).accepted(docs)
 
 
