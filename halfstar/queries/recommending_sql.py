@@ -1,4 +1,4 @@
-"""What the additive top lists hold, in DuckDB SQL, by trying every user with every candidate."""
+"""What the top lists hold, in DuckDB SQL, by trying every pair."""
 
 from halfstar.queries.common_sql import VIEWS
 
@@ -12,3 +12,17 @@ RECOMMEND_TOP_ITEMS = f"""{VIEWS},
         item_id, prediction
     FROM offers ANTI JOIN ratings USING (user_id, item_id) QUALIFY place <= 10
 """
+
+RECOMMEND_BY_CONTENT = f"""{VIEWS},
+    pairs AS (
+        SELECT a.item_id, b.item_id AS neighbour_id,
+            len(list_intersect(a.tags, b.tags)) / len(list_distinct(a.tags || b.tags))
+                AS similarity,
+            abs(a.release_year::BIGINT - b.release_year) AS year_gap
+        FROM catalogue a, catalogue b WHERE a.item_id <> b.item_id AND list_has_any(a.tags, b.tags))
+    SELECT item_id, (row_number() OVER closest)::INT AS place, neighbour_id, similarity, year_gap
+    FROM pairs
+    WINDOW closest AS (
+        PARTITION BY item_id ORDER BY similarity DESC, year_gap NULLS LAST, neighbour_id)
+    QUALIFY place <= 10
+"""
