@@ -75,7 +75,7 @@ def test_without_training_ratings_there_is_no_prediction(spark):
     train, test = frame(spark, TRAIN[-1:], DATED), frame(spark, TEST, DATED)
     assert_rows(mean_baseline(train, test), [(0, None, 3, 0, None)])
     errors = fit_effects(train, FULL_KEYS).errors(test)
-    assert_rows(errors, [(method, 3, None) for method in METHODS])
+    assert_rows(errors, [(method, 0, 3, None) for method in METHODS])
 
 
 def test_backfitting_starts_at_the_plain_model_and_never_gets_worse(spark, odd_dir):

@@ -77,6 +77,15 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, monkeypatch):
         assert "SortMergeJoin" in executed_plan(Lookup.of(wide, "key").attach(narrow))
 
 
+def test_a_tiny_file_of_long_repeated_titles_is_not_broadcast(spark):
+    titles = spark.range(3_000, numPartitions=1).selectExpr("id AS item_id", "space(5000) AS title")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        movies = materialize(titles)
+        assert is_small(movies)
+        joined = relational.enrich_ratings(spark.range(10**6).toDF("item_id"), movies)
+        assert "BroadcastHashJoin" not in executed_plan(joined.agg(F.sum(F.length("title"))))
+
+
 def test_a_large_lookup_is_not_shuffled_for_a_few_rows(spark):
     large = materialize(spark.range(50_000).selectExpr("nullif(id, 1) AS key", "id AS value"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
