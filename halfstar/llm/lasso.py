@@ -16,8 +16,10 @@ def fit_lasso_logistic(
 ) -> tuple[float, list[float]]:
     """The intercept and the weights that minimise the mean log-loss plus the weights' penalty.
 
-    Each row of ``features`` stands for ``counts`` examples with the same label, 0 or 1.
+    Each row of ``features`` stands for ``counts`` examples with the same label, 0 or 1. Features
+    that agree on all examples share their weight evenly, so that on new rows they vote.
     """
+    features, alike, n_alike = np.unique(features, axis=1, return_inverse=True, return_counts=True)
     design = np.column_stack([np.ones(len(labels)), features])
     shares = counts / counts.sum()
     penalties = np.append(0.0, np.full(features.shape[1], penalty))
@@ -38,7 +40,8 @@ def fit_lasso_logistic(
         weights = weights + step
         if before - loss(weights) <= TOLERANCE * before:
             break
-    return float(weights[0]), weights[1:].tolist()
+    weights[np.abs(weights) < TOLERANCE] = 0
+    return float(weights[0]), (weights[1:] / n_alike)[alike].tolist()
 
 
 def _descend(

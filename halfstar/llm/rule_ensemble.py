@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -143,15 +144,37 @@ def _grow_rules(examples: DataFrame, settings: EnsembleSettings) -> list[Rule]:
 
 
 def _weigh_rules(examples: DataFrame, rules: list[Rule], penalty: float) -> RuleEnsemble:
-    """Spark merges examples for which the same rules hold, and only those patterns are fetched."""
-    digits = ", ".join(f"if({_sql(rule, 'profile')}, '1', '0')" for rule in rules)
-    merged = examples.groupBy(F.expr(f"concat({digits})"), "label").count()
-    patterns, labels, counts = zip(*sorted(merged.collect()))
-    holding = np.array([np.frombuffer(each.encode(), np.uint8) == ord("1") for each in patterns])
-    intercept, weights = fit_lasso_logistic(holding, np.array(labels), np.array(counts), penalty)
+    """The examples' profiles are fetched, which ``max_examples`` bounds, and never their texts."""
+    table = examples.select("profile.*", "label").toArrow()
+    columns = {name: table[name].to_numpy() for name in table.column_names}
+    rules = sorted({_centred(rule, columns) for rule in rules})
+    rows = np.column_stack([columns["label"] == 1, *(_holds(rule, columns) for rule in rules)])
+    patterns, counts = np.unique(rows, axis=0, return_counts=True)
+    intercept, weights = fit_lasso_logistic(patterns[:, 1:], patterns[:, 0], counts, penalty)
     return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
 
+def _centred(rule: Rule, columns: dict[str, np.ndarray]) -> Rule:
+    """Move each bound to the middle of its gap among the examples that meet the other conditions.
+
+    The rule holds for the same examples, but no longer fails on a text just beyond those seen.
+    """
+    conditions = list(rule)
+    for at, (name, sign, bound) in enumerate(rule):
+        values = columns[name][_holds(conditions[:at] + conditions[at + 1 :], columns)]
+        below, above = values[values <= bound], values[values > bound]
+        if len(below) and len(above):
+            conditions[at] = name, sign, float(below.max() + above.min()) / 2
+    return tuple(conditions)
+
+
+def _holds(conditions: Sequence[Condition], columns: dict[str, np.ndarray]) -> np.ndarray:
+    holds = np.ones(len(columns["label"]), dtype=bool)
+    for name, sign, bound in conditions:
+        holds &= (columns[name] > bound) == (sign == ">")
+    return holds
+
+
 def _with_profile(docs: DataFrame, name: str) -> DataFrame:
     """The profile comes out of a generator, so that many rules share one computation of it."""
     fields = ", ".join(f"{field} double" for field in TextProfile._fields)

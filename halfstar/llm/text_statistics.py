@@ -14,6 +14,9 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 # Words up to this many bytes stand in for function words, in any language.
 SHORT_WORD_BYTES = 3
+# Shares are taken as if a text had this much plain prose more, or one full stop in a tiny text
+# would look like a flood of punctuation.
+PADDING_WORDS, PADDING_CHARS = 5, 25
 
 
 class TextCounts(NamedTuple):
@@ -28,7 +31,7 @@ class TextCounts(NamedTuple):
 
 
 class TextProfile(NamedTuple):
-    """Sizes and shares that describe a text but not its topic. All are 0 if it has no words."""
+    """Sizes and shares that describe a text, even an empty one, but not its topic."""
 
     n_words: float
     chars_per_word: float
@@ -57,17 +60,18 @@ def profile_text(text: str) -> TextProfile:
     words = data.split()
     counts = _counts(text, data, words)
     frequencies, lengths = Counter(words), Counter(map(len, words))
-    n_words, n_chars, n_lines = (max(n, 1) for n in (len(words), counts.word_chars, counts.n_lines))
+    n_words, n_chars = len(words) + PADDING_WORDS, counts.word_chars + PADDING_CHARS
+    n_lines = max(counts.n_lines, 1)
     return TextProfile(
         n_words=float(len(words)),
-        chars_per_word=counts.word_chars / n_words,
+        chars_per_word=n_chars / n_words,
         words_per_line=len(words) / n_lines,
         symbol_share=counts.n_symbols / n_chars,
         punctuation_share=_occurrences(data, string.punctuation.encode()) / n_chars,
         capital_share=_occurrences(data, string.ascii_uppercase.encode()) / n_chars,
         digit_share=_occurrences(data, string.digits.encode()) / n_chars,
         short_word_share=sum(lengths[n + 1] for n in range(SHORT_WORD_BYTES)) / n_words,
-        distinct_word_share=len(frequencies) / n_words,
+        distinct_word_share=(len(frequencies) + PADDING_WORDS) / n_words,
         top_word_share=max(frequencies.values(), default=0) / n_words,
         stutter_share=sum(map(eq, words, words[1:])) / n_words,
         repeat_share=counts.n_repeat_words / n_words,
