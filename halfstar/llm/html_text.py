@@ -5,7 +5,7 @@ dense and sparse lines. The region that holds most of the dense text is the arti
 with its headings and short paragraphs. Declared furniture and lines of links count as markup.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from functools import partial
 
@@ -23,6 +23,10 @@ SMOOTHING = 1.0
 MIN_OWN_SHARE = 1 / 3
 # Dense text counts this many times inside <article> or <main>, and again right after a headline.
 LANDMARK_WEIGHT = 4
+# A headline that stands apart from its article is at most this many lines of text before it.
+HEADLINE_REACH = 3
+# Classes that start like this mark the parts of an article, as in "entry-header".
+ARTICLE_PREFIXES = ("article", "entry", "post", "story")
 # Blocks that authors write text in, as opposed to those that templates lay pages out with.
 PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre summary td th".split())
 # Blocks that group lines within a text, and so are no region of their own.
@@ -46,7 +50,8 @@ def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING) -> DataFra
 def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     """The article of one page."""
     lines, blocks = read_lines(html)
-    eligible = ~_furniture(lines, blocks) & np.array(list(map(_is_text, lines)), dtype=bool)
+    is_text = np.array(list(map(_is_text, lines)), dtype=bool)
+    eligible = is_text & ~_in_furniture(lines, blocks, is_text)
     if not eligible.any():
         return ""
     ratios = eligible * np.array([max(line.own_chars, 1) / line.n_tags for line in lines])
@@ -81,61 +86,68 @@ def _is_text(line: Line) -> bool:
     return line.block.tag == "p" and line.own_chars > 2 * line.n_tags
 
 
-def _furniture(lines: list[Line], blocks: list[Element]) -> np.ndarray:
-    """The lines inside declared furniture, save the headings of an article's own header.
+def _declared_furniture(
+    lines: list[Line], blocks: list[Element], is_text: np.ndarray
+) -> list[Element]:
+    """The blocks that call themselves furniture, save those that in truth wrap the article.
 
-    An element that wraps the article is no furniture, whatever it calls itself.
+    A wrapper holds most of the text, and with it the headline. Without a headline, it gives itself
+    away by holding an article or other furniture while the page has no text outside furniture.
     """
     own_chars = np.cumsum([0, *(line.own_chars for line in lines)])
-    holds_main, holds_article, holds_headline = (
-        _holding(tag, blocks) for tag in ("main", "article", "h1")
-    )
-
-    def wraps_article(block: Element) -> bool:
+    marked = [block for block in blocks if block.furniture]
+    holds_main = _holding(blocks, lambda block: block.tag == "main")
+    holds_article = _holding(blocks, lambda block: block.tag == "article")
+    holds_start = _holding(blocks, lambda block: block.tag == "h1")
+    if _covered(marked, len(lines))[is_text].all():
+        holds_start |= holds_article | _holding(blocks, lambda block: block.furniture)
+
+    def is_wrapper(block: Element) -> bool:
         holds_most = 2 * (own_chars[block.end] - own_chars[block.start]) > own_chars[-1]
-        holds_start = block in holds_headline or block.tag == "form" and block in holds_article
-        return block in holds_main or holds_most and holds_start
+        is_edge = block.furniture & {"header", "footer"} and block not in holds_article
+        return block in holds_main or holds_most and block in holds_start and not is_edge
+
+    return [block for block in marked if not is_wrapper(block)]
+
 
-    declared = [block for block in blocks if block.furniture and not wraps_article(block)]
+def _in_furniture(lines: list[Line], blocks: list[Element], is_text: np.ndarray) -> np.ndarray:
+    """The lines inside declared furniture, save the headings of an article's own header."""
+    declared = _declared_furniture(lines, blocks, is_text)
     in_header = _covered([b for b in declared if b.furniture == {"header"}], len(lines))
     in_other = _covered([b for b in declared if b.furniture != {"header"}], len(lines))
-    in_article = _covered([b for b in blocks if b.tag in ("article", "main")], len(lines))
+    in_article = _covered(filter(_belongs_to_article, blocks), len(lines))
     is_heading = np.array([line.block.tag in HEADINGS for line in lines], dtype=bool)
     return in_other | in_header & ~(in_article & is_heading)
 
 
+def _belongs_to_article(block: Element) -> bool:
+    return block.tag in ("article", "main") or block.classes.startswith(ARTICLE_PREFIXES)
+
+
 def _article(
     lines: list[Line], blocks: list[Element], eligible: np.ndarray, dense: np.ndarray
 ) -> np.ndarray:
-    """The prose of the best region, the dense lines between, and the headline before it."""
+    """The prose of the article's regions, the dense lines between, and the headline before them."""
     region_of = _nearest(blocks, lambda block: block.tag not in GROUPINGS)
-    landmark_of = _nearest(blocks, lambda block: block.tag in ("article", "main"))
     regions = [region_of[_holder(line)] for line in lines]
     dense_lines = np.flatnonzero(dense)
     headlines = [at for at in np.flatnonzero(eligible) if lines[at].block.tag == "h1"]
-    headed = {regions[at] for top in headlines[:1] for at in dense_lines[dense_lines > top][:1]}
+    landmark_of = _nearest(blocks, lambda block: block.tag in ("article", "main"))
+    following = np.searchsorted(dense_lines, headlines, side="right")
+    headed = {regions[dense_lines[at]] for at in following if at < len(dense_lines)}
 
-    mass: Counter[Element] = Counter()
+    # The dense text of each region, by the kind of block that it stands in.
+    mass: dict[Element, Counter[tuple[str, str]]] = defaultdict(Counter)
     for at in dense_lines:
-        landmarks = (landmark_of[regions[at]] is not None) + (regions[at] in headed)
-        mass[regions[at]] += lines[at].own_chars * LANDMARK_WEIGHT**landmarks
-    best = max(mass, key=mass.get)
-
-    landmark = landmark_of[best]
-    if landmark and landmark.tag == "article":
-        parts = set(regions[landmark.start : landmark.end])
-    elif any(best.start <= at < best.end for at in headlines) and best.tag != "section":
-        parts = {best}
-    else:
-        # A template may cut an article into several like elements, side by side.
-        parts = {each for each in regions if each.parent is best.parent and each.kind == best.kind}
-        if len(parts) > 1 or any(regions[at] is best.parent for at in headlines):
-            parts.add(best.parent)
+        n_signs = (landmark_of[regions[at]] is not None) + (regions[at] in headed)
+        mass[regions[at]][lines[at].block.kind] += lines[at].own_chars * LANDMARK_WEIGHT**n_signs
+    best = max(mass, key=lambda region: mass[region].total())
+    ((usual, _),) = mass[best].most_common(1)
 
-    kinds: Counter[tuple[str, str]] = Counter()
-    for at in dense_lines:
-        kinds[lines[at].block.kind] += len(lines[at].text) * (regions[at] is best)
-    usual = max(kinds, key=kinds.get)
+    if landmark_of[best] and landmark_of[best].tag == "article":
+        parts = {region for region in regions if landmark_of[region] is landmark_of[best]}
+    else:
+        parts = _parts_beside(best, set(regions), {regions[at] for at in headlines})
     chosen = eligible & [
         region in parts and (line.block.tag in PROSE or line.block.kind in (usual, region.kind))
         for line, region in zip(lines, regions)
@@ -144,10 +156,26 @@ def _article(
     is_prose = np.array([line.block.tag in PROSE for line in lines])
     chosen[first:last] |= (dense | eligible & is_prose)[first:last]
     if not chosen[headlines].any():
-        chosen[[at for at in headlines if at < first][-1:]] = True
+        before = np.flatnonzero(eligible[:first])[-HEADLINE_REACH:]
+        chosen[[at for at in before if lines[at].block.tag in ("h1", "h2")][-1:]] = True
+    # A heading at the very end heads something that was left out, such as the comments.
+    if first < last < regions[last].end - 1 and lines[last].block.tag in HEADINGS:
+        chosen[last] = False
     return chosen
 
 
+def _parts_beside(best: Element, regions: set[Element], headed: set[Element]) -> set[Element]:
+    """A template may cut an article into regions that are alike, or that share one headline."""
+    siblings = {region for region in regions if region.parent is best.parent}
+    if best.parent in headed and best.parent.tag not in ("html", "body"):
+        return {best.parent, *siblings}
+    # Elements without a class all look alike, so one that has the headline is taken to be whole.
+    if best in headed and not best.classes and best.tag != "section":
+        return {best}
+    alike = {region for region in siblings if region.kind == best.kind}
+    return {best.parent, *alike} if len(alike) > 1 or best.parent in headed else alike
+
+
 def _holder(line: Line) -> Element:
     """The block in which a line stands beside others: its own only if that is a container."""
     block = line.block
@@ -167,11 +195,11 @@ def _nearest(
     return nearest
 
 
-def _holding(tag: str, blocks: list[Element]) -> set[Element | None]:
-    """The blocks that have an element with this tag somewhere within them."""
+def _holding(blocks: list[Element], wanted: Callable[[Element], object]) -> set[Element | None]:
+    """The blocks that have a wanted one somewhere within them."""
     holders: set[Element | None] = set()
     for block in reversed(blocks):
-        if block.tag == tag or block in holders:
+        if wanted(block) or block in holders:
             holders.add(block.parent)
     return holders
 

@@ -19,6 +19,7 @@ PARAGRAPHS = [" ".join(prose(n, seed=n).split()) for n in (70, 2, 45, 90, 1)]
 ARTICLE = "\n".join([TITLE, *PARAGRAPHS])
 HEADLINE = f"<h1>{TITLE}</h1>"
 BODY = "".join(f"<p>{paragraph}</p>\n" for paragraph in PARAGRAPHS)
+LEAD, REST = BODY.split("\n", 1)
 LINKS = "<ul>" + "".join(f'<li><a href="/{at}">Topic {at}</a>' for at in range(8)) + "</ul>"
 BLURB = prose(30, seed=7)
 REMARKS = "".join(
@@ -44,6 +45,13 @@ LAYOUTS = {
     "one element per paragraph": f"<div>{LINKS}</div><div>{HEADLINE}"
     + "".join(f'<div class="part"><p>{paragraph}</p></div>' for paragraph in PARAGRAPHS),
     "wrapped": f'<form><div class="page sidebar-left"><nav>{LINKS}</nav>{HEADLINE}{BODY}</form>',
+    "wrapped without h1": f'<div id="sidebarLayout"><nav>{LINKS}</nav><h2>{TITLE}</h2><div>{BODY}',
+    "site name as h1": f"<div><h1>Site</h1><p>{BLURB * 2}</div><div>{HEADLINE}{BODY}</div>",
+    "cut by an advert": f'<div class="a">{HEADLINE}{LEAD}</div><div id="ad">{BLURB}</div>'
+    f'<div class="a">{REST}</div><div class="z"><p>{BLURB}',
+    "unlike parts": f'<div>{HEADLINE}<div class="a">{LEAD}</div><div class="b">{REST}</div></div>',
+    "own header": f'<div><div class="entry-header">{HEADLINE}</div><div class="text">{BODY}',
+    "answers within": f"<article>{HEADLINE}{BODY}<h2>Answers</h2><article><p>{BLURB}</article>",
     "hidden": f"""<script>let end = "</p>{BLURB}"</script><style>p {{}}</style><!-- {BLURB} -->
         <article>{HEADLINE}<p hidden>{BLURB}<p style="display: none">{BLURB}{BODY}</article>""",
 }
@@ -58,6 +66,11 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_a_page_of_furniture_has_no_article():
+    assert main_text(f'<nav>{LINKS}</nav><div class="notice">{BODY}</div><footer>{BLURB}') == ""
+    assert main_text(f"<header>{HEADLINE}<nav>{LINKS}</nav>{BLURB}</header>") == ""
+
+
 def test_lists_tables_and_quotes_belong_to_the_article():
     inner = "<h2>Part</h2><ul><li>a<li>b</ul><table><tr><td>1<td>2</table>"
     page = f"<div>{LINKS}</div><div>{HEADLINE}{BODY}{inner}<blockquote><p>c</blockquote></div>"
