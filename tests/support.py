@@ -45,9 +45,8 @@ def write_lines(path: Path, lines: Iterable[str]) -> str:
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        if Path(table_path(data_dir, name)).exists():
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
