@@ -5,9 +5,12 @@ as the sentencepiece library does. :func:`check_parity` makes the same compariso
 """
 
 import os
+from collections.abc import Iterable, Sequence
 from functools import cached_property
+from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,9 @@ from halfstar.llm.tasks import arrow_function, batch_function
 
 # The threads with which a task works on a batch. Set spark.task.cpus alike to reserve their cores.
 THREADS = 2
+# A worker forgets the words that it has encoded once their ids are this many, about 70 MB.
+MAX_REMEMBERED_IDS = 2_000_000
+WORDS_PER_LINE = 64
 # Texts on which rebuilt models tend to go wrong: odd spacing, reserved names and rare characters.
 ODD_PROBES = (
     "",
@@ -43,14 +49,24 @@ class PieceCodec:
         self._model = PieceModel.parse(content)
         self._control_ids = frozenset(self._model.ids_of(CONTROL))
         (self._unknown_id,) = self._model.ids_of(UNKNOWN)
+        self._by_words = self._model.encodes_words_apart()
+        self._starts_word = np.array([text[0] == METASPACE for text, _, _ in self._model.pieces])
+        self._word_ids: dict[str, bytes] = {}
+        self._n_remembered_ids = 0
 
     def __reduce__(self):
         return PieceCodec, (self._content, self._threads)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text, without begin or end marks."""
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, without begin or end marks.
+
+        Where that gives the same ids, only the words that have not been seen lately are encoded.
+        """
+        split = list(map(self._words, texts))
+        self._remember(chain.from_iterable(split))
+        whole = iter(self._encode_whole([text for text, words in zip(texts, split) if not words]))
+        packed = (b"".join(map(self._word_ids.__getitem__, words)) for words in split)
+        return [np.frombuffer(ids, np.int32) if ids else next(whole) for ids in packed]
 
     def decode(self, sequences: list[list[int]]) -> list[str]:
         """The text of each list of ids. Control ids, and ids beyond the vocabulary, add nothing."""
@@ -59,17 +75,17 @@ class PieceCodec:
         texts = (self._model.unknown_text.join([next(marked) for _ in each]) for each in runs)
         return [self._without_prefix(text).replace(METASPACE, " ") for text in texts]
 
-    def agrees(self, texts: list[str], sequences: list[list[int]]) -> list[bool]:
+    def agrees(self, texts: list[str], sequences: list[Sequence[int]]) -> list[bool]:
         """Whether the sentencepiece library gives each text these ids."""
         expected = self._original.encode(texts, num_threads=self._threads)
-        return [ours == theirs for ours, theirs in zip(sequences, expected)]
+        return list(map(np.array_equal, sequences, expected))
 
     def verify(self) -> None:
         """Raise unless both libraries agree on the odd probes and on texts made of every piece."""
         words = [piece.text.replace(METASPACE, " ") for piece in self._model.pieces]
         starts = range(0, len(words), PIECES_PER_PROBE)
         probes = [*ODD_PROBES, *("".join(words[at : at + PIECES_PER_PROBE]) for at in starts)]
-        sequences = self.encode(probes)
+        sequences = [ids.tolist() for ids in self.encode(probes)]
         decoded = zip(self.decode(sequences), map(self._original.decode, sequences))
         for probe, same_ids, (ours, theirs) in zip(probes, self.agrees(probes, sequences), decoded):
             if not same_ids or ours != theirs:
@@ -86,6 +102,27 @@ class PieceCodec:
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content)
 
+    def _encode_whole(self, texts: list[str]) -> list[np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, np.int32) for encoding in encodings]
+
+    def _words(self, text: str) -> list[str]:
+        """The words of a text if they can be encoded apart; none if it must be encoded whole."""
+        words = text.split(" ") if self._by_words and METASPACE not in text else []
+        return words if all(words) else []
+
+    def _remember(self, words: Iterable[str]) -> None:
+        """Encode the new words many to a text, and cut the ids where a piece starts a word."""
+        if self._n_remembered_ids > MAX_REMEMBERED_IDS:
+            self._word_ids, self._n_remembered_ids = {}, 0
+        new = list(set(filterfalse(self._word_ids.__contains__, words)))
+        lines = [new[at : at + WORDS_PER_LINE] for at in range(0, len(new), WORDS_PER_LINE)]
+        for line, ids in zip(lines, self._encode_whole(list(map(" ".join, lines)))):
+            packed, starts = ids.tobytes(), ids.itemsize * np.flatnonzero(self._starts_word[ids])
+            cuts = pairwise([*starts.tolist(), len(packed)])
+            self._word_ids.update(zip(line, [packed[a:b] for a, b in cuts], strict=True))
+            self._n_remembered_ids += len(ids)
+
     def _known_runs(self, ids: list[int]) -> list[list[int]]:
         """The ids between the unknown ones, without the control ids."""
         if self._control_ids.isdisjoint(ids) and self._unknown_id not in ids:

@@ -74,6 +74,13 @@ class PieceModel:
         """The ids of all pieces of one kind."""
         return [at for at, piece in enumerate(self.pieces) if piece.kind == kind]
 
+    def encodes_words_apart(self) -> bool:
+        """Whether a word between single spaces gets the same ids as it does alone."""
+        texts = [piece.text for piece in self.pieces]
+        spans_words = any(METASPACE in text.lstrip(METASPACE) for text in texts)
+        is_plain = self.algorithm == BPE and self.adds_prefix and not self.charsmap
+        return is_plain and METASPACE in texts and not spans_words
+
     def tokenizer(self) -> Tokenizer:
         """The same model with the same ids. Its decoder leaves the space markers in place."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from halfstar.llm import piece_encoding
 from halfstar.llm import piece_model as proto
 from halfstar.llm.piece_encoding import (
     PieceCodec,
@@ -84,11 +85,18 @@ def test_the_file_is_read_as_the_library_reads_it(content, original):
 @settings(max_examples=500, deadline=None)
 @given(TEXTS)
 def test_ids_and_decoded_texts_equal_the_librarys(codec, original, text):
-    (ids,) = codec.value.encode([text])
+    ids = codec.value.encode([text])[0].tolist()
     assert ids == original.encode(text)
     assert codec.value.decode([[1, *ids, 0, 2]]) == [original.decode([1, *ids, 0, 2])]
 
 
+def test_forgetting_words_changes_no_ids(codec, original, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "MAX_REMEMBERED_IDS", 1_000)
+    for seed in range(5):
+        texts = [prose(300, seed), f"two  spaces {prose(50, seed)}", prose(20, seed + 1)]
+        assert [ids.tolist() for ids in codec.value.encode(texts)] == original.encode(texts)
+
+
 @pytest.mark.parametrize(("byte_fallback", "trims_spaces"), [(True, False), (False, True)])
 def test_a_unigram_model_is_rebuilt_from_its_scores(byte_fallback, trims_spaces):
     codec = PieceCodec(unigram_model(byte_fallback, trims_spaces))
