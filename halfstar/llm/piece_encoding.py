@@ -8,6 +8,7 @@ import os
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 from itertools import chain, filterfalse, pairwise
+from operator import eq
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +25,8 @@ from halfstar.llm.tasks import arrow_function, batch_function
 
 # The threads with which a task works on a batch. Set spark.task.cpus alike to reserve their cores.
 THREADS = 2
-# A worker forgets the words that it has encoded once their ids are this many, about 70 MB.
-MAX_REMEMBERED_IDS = 2_000_000
+# A worker forgets the words that it has encoded once their ids are this many, about 60 MB.
+MAX_REMEMBERED_IDS = 800_000
 WORDS_PER_LINE = 64
 # Texts on which rebuilt models tend to go wrong: odd spacing, reserved names and rare characters.
 ODD_PROBES = (
@@ -170,6 +171,19 @@ def decode_pieces(encoded: DataFrame, codec: Broadcast) -> DataFrame:
     return with_fields(encoded, F.struct(decode(F.col("piece_ids")).alias("decoded")))
 
 
+def encode_and_check(docs: DataFrame, codec: Broadcast) -> DataFrame:
+    """Add ``piece_ids`` and, in the same step, ``round_trip``: whether they decode to the text."""
+
+    def there_and_back(texts: list[str]) -> Iterable[tuple]:
+        sequences = codec.value.encode(texts)
+        decoded = codec.value.decode([ids.tolist() for ids in sequences])
+        return zip(sequences, map(eq, decoded, texts))
+
+    fields = "piece_ids array<int>, round_trip boolean"
+    encode = batch_function(docs.sparkSession, there_and_back, fields)
+    return with_fields(docs, encode(text_or_empty()))
+
+
 def check_parity(encoded: DataFrame, codec: Broadcast) -> DataFrame:
     """Add ``same_ids``: whether the sentencepiece library gives ``text`` these ``piece_ids``."""
 

@@ -9,7 +9,7 @@ from halfstar.llm.decontamination import find_leaks
 from halfstar.llm.html_text import extract_main_text
 from halfstar.llm.minhash import MinHash
 from halfstar.llm.near_duplicates import near_duplicate_groups
-from halfstar.llm.piece_encoding import decode_pieces, encode_pieces, load_codec
+from halfstar.llm.piece_encoding import encode_and_check, load_codec
 from halfstar.llm.rule_ensemble import THRESHOLD, fit_rule_ensemble
 from halfstar.llm.secret_scan import BASE_RULES, find_secrets
 from halfstar.llm.sharding import assign_shards
@@ -116,13 +116,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's ids under the verified SentencePiece model, and if they decode to it."""
     codec = load_codec(spark, tokenizer_file(PIECE_MODEL))
-    encoded = encode_pieces(read_text_table(spark, data_dir, "documents"), codec)
-    return decode_pieces(encoded, codec).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("bigint").alias("n_pieces"),
-        (F.col("decoded") == text_or_empty()).alias("round_trip"),
-    )
+    encoded = encode_and_check(read_text_table(spark, data_dir, "documents"), codec)
+    n_pieces = F.size("piece_ids").cast("bigint").alias("n_pieces")
+    return encoded.select("doc_id", "piece_ids", n_pieces, "round_trip")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from halfstar.llm.piece_encoding import (
     PieceCodec,
     check_parity,
     decode_pieces,
+    encode_and_check,
     encode_pieces,
     load_codec,
 )
@@ -123,6 +124,11 @@ def test_odd_rows_and_clashing_columns(spark, codec, original):
     assert encode_pieces(docs.limit(0), codec).isEmpty()
 
 
+def test_only_the_space_marker_itself_fails_the_round_trip(spark, codec):
+    checked = encode_and_check(documents(spark, [None, " a  b ", "a▁b"]), codec)
+    assert by_id(checked, "round_trip") == [True, True, False]
+
+
 def test_broken_ids_add_nothing_and_fail_the_parity_check(spark, codec, original):
     ids = original.encode("a")
     rows = [(0, "a", ids), (1, "a", [None, -1, 10**6, *ids]), (2, "a", None)]
