@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.columns import text_or_empty, with_fields
 from halfstar.llm.tasks import batch_function
+from halfstar.operators.lookups import Lookup
+from halfstar.sources.scratch import materialize
 
 TURNS_TYPE = "array<struct<role: string, text: string>>"
 # Several values that make up one turn, such as an instruction and its input, are joined by this.
 PART_SEPARATOR = "\n\n"
+# No row is made of more turns than this.
+MAX_ROW_TURNS = 256
 
 
 @dataclass(frozen=True)
@@ -129,17 +133,26 @@ def layout_census(converted: DataFrame) -> DataFrame:
     return converted.groupBy("fingerprint", "layout").agg(F.count("*").alias("n_records"))
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
+def gather_turns(rows: DataFrame, max_turns: int = MAX_ROW_TURNS) -> DataFrame:
     """Each ``conv_id`` with its ``turns``, from rows with a ``turn`` number, ``role`` and ``text``.
 
+    A conversation of up to ``max_turns`` is one row, whose ``part`` is null. A longer one is sorted
+    by many tasks and cut into rows of at most that many turns, with ascending numbers as ``part``.
+
     Every row counts, repeated ones too. Unnumbered turns come last, and ties go by role and text.
-    Null roles and texts become empty, and null is an id like any other. A conversation is a single
-    training example, so it must fit in a row, as a document must.
+    Null roles and texts become empty, and null is an id like any other.
     """
-    said = [text_or_empty(name).alias(name) for name in ("role", "text")]
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *said)))
-    turns = F.transform(in_order, lambda t: F.struct(t.role.alias("role"), t.text.alias("text")))
-    return rows.groupBy("conv_id").agg(turns.alias("turns"))
+    said = F.struct(*(text_or_empty(name).alias(name) for name in ("role", "text"))).alias("said")
+    entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", said).alias("entry")
+    entries = rows.select("conv_id", entry)
+    too_long = rows.groupBy("conv_id").count().where(F.col("count") > max_turns)
+    long_ones = Lookup.of(materialize(too_long.select("conv_id")), "conv_id")
+    whole = long_ones.missing(entries).withColumn("part", F.lit(None).cast("bigint"))
+    # The ranges of a sort are sampled anew in each job, so the numbers are written down.
+    part = F.expr(f"monotonically_increasing_id() DIV {max_turns}")
+    cut = materialize(long_ones.matching(entries).sort("conv_id", "entry").withColumn("part", part))
+    in_order = F.sort_array(F.collect_list("entry"))
+    return whole.union(cut).groupBy("conv_id", "part").agg(in_order["said"].alias("turns"))
 
 
 def field_paths(value: Any, prefix: str = "") -> set[str]:

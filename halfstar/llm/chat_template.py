@@ -2,15 +2,22 @@ r"""Turns as one training text with a loss mask, and back.
 
 A turn is written as ``<|im_start|>role\ntext<|im_end|>\n``. So that no text can pose as a marker,
 each ``<|`` in it becomes ``<\|``, each ``<\|`` becomes ``<\\|``, and so on. That can be undone, and
-it leaves all other backslashes alone. Roles are percent-encoded.
+it leaves all other backslashes alone. Roles are percent-encoded. Nothing stands before or between
+the turns, so the text of a conversation is that of its parts, one after the other.
 """
 
+import hashlib
 import re
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from halfstar.llm.chat_layouts import TURNS_TYPE
 from halfstar.llm.columns import with_fields
@@ -47,17 +54,35 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     """Each ``conv_id`` with sizes and SHA-256 digests of what its formatted text really holds.
 
     Comparing these with digests of the source proves that no turn was lost, forged or masked
-    wrongly.
+    wrongly. Rows with a ``part`` number are read apart and then hashed as one stream in that order,
+    so a conversation of any length takes constant memory.
     """
+    if "part" not in formatted.columns:
+        formatted = formatted.withColumn("part", F.lit(None).cast("bigint"))
     lines = "transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n'))"
-    return parse_chats(formatted).selectExpr(
+    read = parse_chats(formatted).selectExpr(
         "conv_id",
+        "part",
         "bigint(array_size(turns)) AS n_turns",
-        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
+        f"array_join({lines}, '') AS turns_text",
+        "loss_text",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
+    whole = read.where("part IS NULL").selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(turns_text, 256) AS turns_sha256",
         "bigint(length(loss_text)) AS loss_chars",
         "sha2(loss_text, 256) AS loss_sha256",
-        "bigint(length(formatted)) AS formatted_chars",
+        "formatted_chars",
     )
+    cut = (
+        read.where("part IS NOT NULL AND n_turns IS NOT NULL")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "part")
+        .mapInArrow(partial(_digest_runs, to_arrow_schema(whole.schema)), whole.schema)
+    )
+    return whole.union(cut)
 
 
 def escape(text: str) -> str:
@@ -89,3 +114,19 @@ def _parse(row: dict) -> tuple:
     turns = [(unquote(role), unescape(body)) for role, body in _TURN.findall(text)]
     masked = (text[span["start"] : span["end"]] for span in row["loss_spans"] or ())
     return turns, "".join(map(unescape, masked))
+
+
+def _digest_runs(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of digests for each run of parts with the same ``conv_id``."""
+    parts = (part for batch in batches for part in batch.to_pylist())
+    for conv_id, run in groupby(parts, itemgetter("conv_id")):
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for part in run:
+            turns.update(part["turns_text"].encode())
+            loss.update(part["loss_text"].encode())
+            n_turns += part["n_turns"]
+            loss_chars += len(part["loss_text"])
+            formatted_chars += part["formatted_chars"]
+        row = conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+        yield pa.record_batch([[value] for value in row], schema=schema)
