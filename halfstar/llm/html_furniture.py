@@ -1,0 +1,124 @@
+"""Which lines of a page only surround its article: by name, or by having the shape of comments."""
+
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import takewhile
+
+import numpy as np
+
+from halfstar.llm.html_lines import COMMENT_WORDS, HEADINGS, PROSE, Element, Line, holding, nearest
+
+# Classes that start like this mark the parts of an article, as in "entry-header".
+ARTICLE_PREFIXES = ("article", "entry", "post", "story")
+# The name and date on a comment, or the heading over all, take at most this many characters.
+LABEL_CHARS = 60
+
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?(reader |user )?(comments?|responses|replies)\W*\d*\W*|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
+
+def in_furniture(lines: list[Line], blocks: list[Element], is_text: np.ndarray) -> np.ndarray:
+    """The lines of declared furniture and of comments, save the headings in an article's header."""
+    declared = _declared(lines, blocks)
+    in_header = _covered([b for b in declared if b.furniture == {"header"}], len(lines))
+    in_other = _covered([b for b in declared if b.furniture != {"header"}], len(lines))
+    in_article = _covered(filter(_belongs_to_article, blocks), len(lines))
+    is_heading = np.array([line.block.tag in HEADINGS for line in lines], dtype=bool)
+    named = in_other | in_header & ~(in_article & is_heading)
+
+    # Comments come after an article has begun, with a heading and some text.
+    is_title, is_body = is_text & ~named & is_heading, is_text & ~named & ~is_heading
+    begun = np.flatnonzero(is_body & np.logical_or.accumulate(is_title))
+    if not len(begun):
+        return named
+    later = [block for block in blocks if begun[0] < block.start < block.end]
+    signed = _covered(_signed_remarks(lines, later, ~is_text & ~named, is_title), len(lines))
+    return named | signed | _under_comments_heading(lines, begun[0])
+
+
+def _declared(lines: list[Line], blocks: list[Element]) -> list[Element]:
+    """The blocks that call themselves furniture, save those that in truth wrap the article.
+
+    A wrapper holds the headline, and more text of its own than lies outside all furniture. If no
+    headline lies outside, holding an article or other furniture gives it away too.
+    """
+    owner_of = nearest(blocks, lambda block: block.furniture)
+    own_chars: Counter[Element | None] = Counter()
+    for line in lines:
+        own_chars[owner_of[line.block]] += line.own_chars
+    holds_main = holding(blocks, lambda block: block.tag == "main")
+    holds_article = holding(blocks, lambda block: block.tag == "article")
+    holds_headline = holding(blocks, lambda block: block.tag == "h1")
+    holds_parts = holds_article | holding(blocks, lambda block: block.furniture)
+    starts_outside = any(b.tag in ("h1", "article", "main") and not owner_of[b] for b in blocks)
+    rival_chars = own_chars.total() / 2 if starts_outside else own_chars[None]
+    most_chars = max(own_chars.values(), default=0)
+
+    def is_wrapper(block: Element) -> bool:
+        if block.furniture & {"header", "footer"} and block not in holds_article:
+            return False
+        if block in holds_headline:
+            return own_chars[block] > rival_chars
+        may_wrap = block in holds_parts and not (starts_outside or block.furniture & COMMENT_WORDS)
+        return may_wrap and own_chars[block] >= most_chars
+
+    declared = []
+    for block in reversed([block for block in blocks if block.furniture]):
+        if block in holds_main or is_wrapper(block):
+            own_chars[owner_of[block.parent]] += own_chars[block]
+        else:
+            declared.append(block)
+    return declared
+
+
+def _signed_remarks(
+    lines: list[Line], blocks: list[Element], is_link: np.ndarray, is_title: np.ndarray
+) -> Iterator[Element]:
+    """Like blocks at the end of their parent, each an untitled text with a name or a link on it."""
+    n_titles = np.cumsum([0, *is_title])
+
+    def is_label(at: int, block: Element) -> bool:
+        is_bare = lines[at].block is block and block.tag not in PROSE
+        return is_link[at] or is_bare and len(lines[at].text) <= LABEL_CHARS
+
+    def is_remark(block: Element) -> bool:
+        if block.end - block.start < 2 or n_titles[block.end] > n_titles[block.start]:
+            return False
+        return is_label(block.start, block) or is_label(block.end - 1, block)
+
+    alike = defaultdict(list)
+    for block in blocks:
+        if block.tag in ("article", "div", "li", "section"):
+            alike[block.parent, block.kind].append(block)
+    last_paragraph = {block.parent: block.start for block in blocks if block.tag == "p"}
+    for (parent, _), siblings in alike.items():
+        remarks = list(takewhile(is_remark, reversed(siblings)))
+        if len(remarks) > 1 and last_paragraph.get(parent, 0) < remarks[-1].start:
+            yield from remarks
+
+
+def _under_comments_heading(lines: list[Line], start: int) -> np.ndarray:
+    """The lines from a heading such as "3 comments" to the next of its rank or its parent's end."""
+    covered, heading = np.zeros(len(lines), dtype=bool), None
+    for at, line in enumerate(lines[start:], start):
+        if heading and (at >= heading.parent.end or line.block.tag == heading.tag):
+            heading = None
+        is_short_heading = line.block.tag in HEADINGS and len(line.text) <= LABEL_CHARS
+        if is_short_heading and line.block.tag != "h1" and _COMMENTS_HEADING.fullmatch(line.text):
+            heading = line.block
+        covered[at] = heading is not None
+    return covered
+
+
+def _belongs_to_article(block: Element) -> bool:
+    return block.tag in ("article", "main") or block.classes.startswith(ARTICLE_PREFIXES)
+
+
+def _covered(blocks: Iterable[Element], n_lines: int) -> np.ndarray:
+    covered = np.zeros(n_lines, dtype=bool)
+    for block in blocks:
+        covered[block.start : block.end] = True
+    return covered

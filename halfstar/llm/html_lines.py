@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -14,6 +15,8 @@ BLOCKS = HEADINGS | frozenset(
     "figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
+# Blocks that authors write text in, as opposed to those that templates lay pages out with.
+PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre summary td th".split())
 # Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is code, a control or a fallback, and so never prose.
@@ -30,15 +33,19 @@ IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
 }
-# Furniture is all that surrounds an article. These tags declare it, as do these words in a
-# class, an id or a role.
+# Furniture is all that surrounds an article. These tags declare it, as do these words in the
+# names that a page gives an element.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer disqus foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply share sharing "
-    "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising".split())
+COMMENT_WORDS = frozenset(
+    "comment commentlist comments discussion disqus feedback replies reply respond "
+    "responses".split()
+)
+FURNITURE_WORDS = ADVERT_WORDS | COMMENT_WORDS | frozenset(
+    "alert aside banner bio breadcrumb breadcrumbs byline complementary consent contentinfo cookie "
+    "cookies copyright dialog disclaimer foot footer gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo related share sharing side sidebar "
+    "signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
 )
 # Classes with these prefixes tell a state or a topic, as in "has-sidebar" or "tag-cookies".
 QUALIFIERS = ("has-", "no-", "with-", "tag-", "category-")
@@ -89,6 +96,25 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     return reader.lines, reader.blocks
 
 
+def nearest(
+    blocks: list[Element], wanted: Callable[[Element], object]
+) -> dict[Element, Element | None]:
+    """For each block, the innermost wanted one among itself and those around it."""
+    found: dict[Element, Element | None] = {}
+    for block in blocks:
+        found[block] = block if wanted(block) else found.get(block.parent)
+    return found
+
+
+def holding(blocks: list[Element], wanted: Callable[[Element], object]) -> set[Element | None]:
+    """The blocks that have a wanted one somewhere within them."""
+    holders: set[Element | None] = set()
+    for block in reversed(blocks):
+        if wanted(block) or block in holders:
+            holders.add(block.parent)
+    return holders
+
+
 class _LineReader(HTMLParser):
     """Keeps a stack of open elements, and mends missing and stray end tags as it goes."""
 
@@ -113,13 +139,15 @@ class _LineReader(HTMLParser):
             return
         outer, values = self._open[-1], {name: value or "" for name, value in attrs}
         furniture = _furniture_marks(tag, values)
+        inline_marks = frozenset() if tag in BLOCKS else furniture
+        is_silent = tag in SILENT or _is_hidden(values) or bool(inline_marks & ADVERT_WORDS)
         element = Element(
             tag,
             values.get("class", ""),
             outer.block,
             furniture,
-            silent=outer.silent or tag in SILENT or _is_hidden(values),
-            linked=outer.linked or "href" in values or bool(furniture) and tag not in BLOCKS,
+            silent=outer.silent or is_silent,
+            linked=outer.linked or _leads_away(values, outer.block) or bool(inline_marks),
             start=len(self.lines),
         )
         self._open.append(element)
@@ -180,15 +208,22 @@ class _LineReader(HTMLParser):
 def _furniture_marks(tag: str, values: dict[str, str]) -> frozenset[str]:
     """The tag and the words by which an element declares itself furniture."""
     marks = FURNITURE_TAGS & {tag}
-    if not values or tag in ("html", "body", "main"):
+    if not values and "-" not in tag or tag in ("html", "body", "main"):
         return marks
-    # The id of a heading is usually made from its own words.
-    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    # The id of a heading is usually made from its own words, as is a label of several words.
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop")
     names = [name for key in keys for name in values.get(key, "").split()]
+    names += [name for name in (tag, values.get("aria-label", "")) if " " not in name]
     words = _NAME_PART.findall(" ".join(name for name in names if not name.startswith(QUALIFIERS)))
     return marks | FURNITURE_WORDS.intersection(map(str.lower, words))
 
 
+def _leads_away(values: dict[str, str], block: Element) -> bool:
+    """Whether an element is a link, other than one from a heading to its own place on the page."""
+    target = values.get("href")
+    return target is not None and not (block.tag in HEADINGS and re.match("#.", target))
+
+
 def _is_hidden(values: dict[str, str]) -> bool:
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     return hidden or "style" in values and bool(_HIDING_STYLE.search(values["style"]))

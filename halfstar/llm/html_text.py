@@ -2,11 +2,10 @@
 
 Each line gets its ratio of text to tags. The ratios are smoothed with a Gaussian and clustered into
 dense and sparse lines. The region that holds most of the dense text is the article, and it is kept
-with its headings and short paragraphs. Declared furniture and lines of links count as markup.
+with its headings and short paragraphs. Furniture and lines of links count as markup.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable
 from functools import partial
 
 import numpy as np
@@ -14,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.columns import text_or_empty, with_fields
-from halfstar.llm.html_lines import HEADINGS, Element, Line, read_lines
+from halfstar.llm.html_furniture import in_furniture
+from halfstar.llm.html_lines import HEADINGS, PROSE, Element, Line, holding, nearest, read_lines
 from halfstar.llm.tasks import batch_function
 
 # The standard deviation of the Gaussian, in lines.
@@ -25,10 +25,8 @@ MIN_OWN_SHARE = 1 / 3
 LANDMARK_WEIGHT = 4
 # A headline that stands apart from its article is at most this many lines of text before it.
 HEADLINE_REACH = 3
-# Classes that start like this mark the parts of an article, as in "entry-header".
-ARTICLE_PREFIXES = ("article", "entry", "post", "story")
-# Blocks that authors write text in, as opposed to those that templates lay pages out with.
-PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre summary td th".split())
+# Blocks that hold the whole page, and so say nothing about what belongs together.
+PAGE = ("html", "body")
 # Blocks that group lines within a text, and so are no region of their own.
 GROUPINGS = frozenset(
     "blockquote dd details dl figure header hgroup li ol table tbody tfoot thead tr ul".split()
@@ -51,7 +49,7 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     """The article of one page."""
     lines, blocks = read_lines(html)
     is_text = np.array(list(map(_is_text, lines)), dtype=bool)
-    eligible = is_text & ~_in_furniture(lines, blocks, is_text)
+    eligible = is_text & ~in_furniture(lines, blocks, is_text)
     if not eligible.any():
         return ""
     ratios = eligible * np.array([max(line.own_chars, 1) / line.n_tags for line in lines])
@@ -86,53 +84,15 @@ def _is_text(line: Line) -> bool:
     return line.block.tag == "p" and line.own_chars > 2 * line.n_tags
 
 
-def _declared_furniture(
-    lines: list[Line], blocks: list[Element], is_text: np.ndarray
-) -> list[Element]:
-    """The blocks that call themselves furniture, save those that in truth wrap the article.
-
-    A wrapper holds most of the text, and with it the headline. Without a headline, it gives itself
-    away by holding an article or other furniture while the page has no text outside furniture.
-    """
-    own_chars = np.cumsum([0, *(line.own_chars for line in lines)])
-    marked = [block for block in blocks if block.furniture]
-    holds_main = _holding(blocks, lambda block: block.tag == "main")
-    holds_article = _holding(blocks, lambda block: block.tag == "article")
-    holds_start = _holding(blocks, lambda block: block.tag == "h1")
-    if _covered(marked, len(lines))[is_text].all():
-        holds_start |= holds_article | _holding(blocks, lambda block: block.furniture)
-
-    def is_wrapper(block: Element) -> bool:
-        holds_most = 2 * (own_chars[block.end] - own_chars[block.start]) > own_chars[-1]
-        is_edge = block.furniture & {"header", "footer"} and block not in holds_article
-        return block in holds_main or holds_most and block in holds_start and not is_edge
-
-    return [block for block in marked if not is_wrapper(block)]
-
-
-def _in_furniture(lines: list[Line], blocks: list[Element], is_text: np.ndarray) -> np.ndarray:
-    """The lines inside declared furniture, save the headings of an article's own header."""
-    declared = _declared_furniture(lines, blocks, is_text)
-    in_header = _covered([b for b in declared if b.furniture == {"header"}], len(lines))
-    in_other = _covered([b for b in declared if b.furniture != {"header"}], len(lines))
-    in_article = _covered(filter(_belongs_to_article, blocks), len(lines))
-    is_heading = np.array([line.block.tag in HEADINGS for line in lines], dtype=bool)
-    return in_other | in_header & ~(in_article & is_heading)
-
-
-def _belongs_to_article(block: Element) -> bool:
-    return block.tag in ("article", "main") or block.classes.startswith(ARTICLE_PREFIXES)
-
-
 def _article(
     lines: list[Line], blocks: list[Element], eligible: np.ndarray, dense: np.ndarray
 ) -> np.ndarray:
     """The prose of the article's regions, the dense lines between, and the headline before them."""
-    region_of = _nearest(blocks, lambda block: block.tag not in GROUPINGS)
+    region_of = nearest(blocks, lambda block: block.tag not in GROUPINGS)
     regions = [region_of[_holder(line)] for line in lines]
     dense_lines = np.flatnonzero(dense)
     headlines = [at for at in np.flatnonzero(eligible) if lines[at].block.tag == "h1"]
-    landmark_of = _nearest(blocks, lambda block: block.tag in ("article", "main"))
+    landmark_of = nearest(blocks, lambda block: block.tag in ("article", "main"))
     following = np.searchsorted(dense_lines, headlines, side="right")
     headed = {regions[dense_lines[at]] for at in following if at < len(dense_lines)}
 
@@ -147,9 +107,13 @@ def _article(
     if landmark_of[best] and landmark_of[best].tag == "article":
         parts = {region for region in regions if landmark_of[region] is landmark_of[best]}
     else:
-        parts = _parts_beside(best, set(regions), {regions[at] for at in headlines})
+        # Over a region with its own title, a headline that a menu follows is the name of the site.
+        if lines[best.start].block.tag == "h2" and not landmark_of[best]:
+            headlines = [at for at in headlines if eligible[at + 1 : at + 1 + HEADLINE_REACH].any()]
+        titled = {regions[at] for at in headlines}
+        parts = _parts_with(best, titled, lines, blocks, dense)
     chosen = eligible & [
-        region in parts and (line.block.tag in PROSE or line.block.kind in (usual, region.kind))
+        region in parts and _is_written_in(line.block, region, usual)
         for line, region in zip(lines, regions)
     ]
     first, last = np.flatnonzero(chosen)[[0, -1]]
@@ -157,55 +121,60 @@ def _article(
     chosen[first:last] |= (dense | eligible & is_prose)[first:last]
     if not chosen[headlines].any():
         before = np.flatnonzero(eligible[:first])[-HEADLINE_REACH:]
-        chosen[[at for at in before if lines[at].block.tag in ("h1", "h2")][-1:]] = True
+        untitled = lines[first].block.tag != "h2"
+        headlines += [at for at in before if untitled and lines[at].block.tag == "h2"]
+        chosen[[at for at in before if at in headlines][-1:]] = True
     # A heading at the very end heads something that was left out, such as the comments.
     if first < last < regions[last].end - 1 and lines[last].block.tag in HEADINGS:
         chosen[last] = False
     return chosen
 
 
-def _parts_beside(best: Element, regions: set[Element], headed: set[Element]) -> set[Element]:
+def _parts_with(
+    best: Element, titled: set[Element], lines: list[Line], blocks: list[Element], dense: np.ndarray
+) -> set[Element | None]:
     """A template may cut an article into regions that are alike, or that share one headline."""
-    siblings = {region for region in regions if region.parent is best.parent}
-    if best.parent in headed and best.parent.tag not in ("html", "body"):
-        return {best.parent, *siblings}
-    # Elements without a class all look alike, so one that has the headline is taken to be whole.
-    if best in headed and not best.classes and best.tag != "section":
+    if best.parent is None:
         return {best}
-    alike = {region for region in siblings if region.kind == best.kind}
-    return {best.parent, *alike} if len(alike) > 1 or best.parent in headed else alike
+    around = holding(blocks, titled.__contains__)
+    frame_of = nearest(blocks, lambda b: b in titled or b in around and b.tag not in PAGE)
+    is_framed = frame_of[best] not in (None, best)
+    frame = frame_of[best] if is_framed else best.parent
+    alike = _made_like(best, frame, blocks)
+    # Elements without a class all look alike, so their text must be alike too.
+    if not (best.classes or best.tag == "section" or is_framed and frame.tag not in PAGE):
+        opening = lines[best.start].block.tag
+        alike = {b for b in alike if lines[b.start].block.tag == opening and best not in titled}
+        alike = {best, *(block for block in alike if dense[block.start : block.end].any())}
+    if len(alike) == 1 and frame not in titled:
+        return alike
+    within = nearest(blocks, lambda block: block is frame)
+    parts = alike | {block for block in holding(blocks, alike.__contains__) if within.get(block)}
+    if best.parent in titled and best.parent.tag not in PAGE:
+        beside = (block for block in blocks if block.parent is best.parent)
+        parts.update(b for b in beside if all(map(_is_text, lines[b.start : b.end])))
+    return parts
+
+
+def _made_like(model: Element, frame: Element, blocks: list[Element]) -> set[Element]:
+    """The blocks with text to which the same kinds of element lead from ``frame``."""
+    numbers: dict[tuple, int] = {}
+    path_of = {frame: -1}
+    for block in blocks:
+        if block.parent in path_of and block.start < block.end:
+            path_of[block] = numbers.setdefault((path_of[block.parent], block.kind), len(numbers))
+    return {block for block, path in path_of.items() if path == path_of[model]}
+
+
+def _is_written_in(block: Element, region: Element, usual: tuple[str, str]) -> bool:
+    is_bare = block.kind == region.kind and region.tag not in PAGE
+    return block.tag in PROSE or block.kind == usual or is_bare
 
 
 def _holder(line: Line) -> Element:
     """The block in which a line stands beside others: its own only if that is a container."""
     block = line.block
-    is_container = block.tag in ("html", "body", "main", "article") or (
+    is_container = block.tag in (*PAGE, "main", "article") or (
         block.end - block.start > 1 and (block.tag == "td" or block.tag not in PROSE)
     )
     return block if is_container else block.parent
-
-
-def _nearest(
-    blocks: list[Element], wanted: Callable[[Element], bool]
-) -> dict[Element, Element | None]:
-    """For each block, the innermost wanted one among itself and those around it."""
-    nearest: dict[Element, Element | None] = {}
-    for block in blocks:
-        nearest[block] = block if wanted(block) else nearest.get(block.parent)
-    return nearest
-
-
-def _holding(blocks: list[Element], wanted: Callable[[Element], object]) -> set[Element | None]:
-    """The blocks that have a wanted one somewhere within them."""
-    holders: set[Element | None] = set()
-    for block in reversed(blocks):
-        if wanted(block) or block in holders:
-            holders.add(block.parent)
-    return holders
-
-
-def _covered(blocks: Iterable[Element], n_lines: int) -> np.ndarray:
-    covered = np.zeros(n_lines, dtype=bool)
-    for block in blocks:
-        covered[block.start : block.end] = True
-    return covered

@@ -52,13 +52,34 @@ LAYOUTS = {
     "unlike parts": f'<div>{HEADLINE}<div class="a">{LEAD}</div><div class="b">{REST}</div></div>',
     "own header": f'<div><div class="entry-header">{HEADLINE}</div><div class="text">{BODY}',
     "answers within": f"<article>{HEADLINE}{BODY}<h2>Answers</h2><article><p>{BLURB}</article>",
+    "wrapped twice per paragraph": f'<div class="a">{HEADLINE}'
+    + "".join(f'<div class="row"><div class="col"><p>{text}</div></div>' for text in PARAGRAPHS)
+    + f'</div><div class="row"><div class="col"><p>{BLURB}',
+    "wrapped beside a motto": f'<div><p>Our motto</div><div class="content-sidebar-wrap">'
+    f'<div class="a"><h2>{TITLE}</h2>{BODY}</div><div class="sidebar">{LINKS}',
+    "state in a class": f'<article class="comments-open">{HEADLINE}{BODY}</article>'
+    f'<div id="comments">{REMARKS}',
+    "unnamed comments within": f"<article>{HEADLINE}{BODY}<section><h3>Voices</h3>{REMARKS}",
+    "unnamed comments beside": f'<div class="a">{HEADLINE}<div class="b">{BODY}</div>{REMARKS}',
+    "comments as a list": f"<div>{HEADLINE}{BODY}<ol>" + f'<li><a href="/">Kim</a><p>{BLURB}' * 3,
+    "comments under a heading": f"<article>{HEADLINE}{BODY}<h3>2 Comments</h3><p>{BLURB}<p>Same",
+    "labelled": f'<article>{HEADLINE}<p class="byline">By somebody</p>{LEAD}'
+    f'<div aria-label="Advertisement"><p>{BLURB}</div>{REST}<div itemprop="comment"><p>{BLURB}',
+    "custom elements": f"<site-header>{BLURB}</site-header>{HEADLINE}{BODY}<site-footer><p>{BLURB}",
+    "small print": f"<center>{LINKS}</center>{HEADLINE}{BODY}<hr><small>{BLURB}",
+    "headline over columns": f'<div>{HEADLINE}<div class="l">{BODY}</div>'
+    f'<div class="r"><h3>About</h3><p>{BLURB}</p>{LINKS}',
+    "site name over a menu": f'<div><h1>Site</h1>{LINKS}<div class="n"><p>{BLURB}</div>'
+    f'<div class="l"><h2>{TITLE}</h2>{BODY}</div><div class="f"><p>{BLURB}',
+    "bare with a lesser title": f"<div><p>{BLURB}</div><div>{LINKS}</div>"
+    f"<div><h2>{TITLE}</h2>{BODY}</div><div><p>{BLURB}",
     "hidden": f"""<script>let end = "</p>{BLURB}"</script><style>p {{}}</style><!-- {BLURB} -->
         <article>{HEADLINE}<p hidden>{BLURB}<p style="display: none">{BLURB}{BODY}</article>""",
 }
 FRAGMENTS = (
     "<p> </p> <div> </div> <article> <h1> <li> <ul> <td> <tr> <table> </table> <br> <b> </a> <nav> "
     "<main> <form> <section> <script> <!-- --> <![x <? &#x110000; &amp < > word <html> </html>"
-).split() + ['<a href="">', "several plain words "]
+).split() + ['<a href="">', "several plain words ", "<h2>", "<h3>Comments</h3>", '<div class="ad">']
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -77,6 +98,22 @@ def test_lists_tables_and_quotes_belong_to_the_article():
     assert main_text(page) == f"{ARTICLE}\nPart\na\nb\n1\n2\nc"
 
 
+def test_a_short_article_outweighs_long_unnamed_comments():
+    page = f'<div class="a">{HEADLINE}<p>Just this.</div><div class="b">{REMARKS}</div>'
+    assert main_text(page) == f"{TITLE}\nJust this."
+
+
+def test_nested_sections_keep_their_headings_even_if_those_link_to_themselves():
+    sections = (f'<section><h2><a href="#s">Part</a></h2><div><p>{text}' for text in PARAGRAPHS)
+    page = f"<div>{LINKS}</div><main>{HEADLINE}{'</section>'.join(sections)}</main>"
+    assert main_text(page) == "\nPart\n".join([TITLE, *PARAGRAPHS])
+
+
+def test_an_advert_within_a_line_goes_but_a_comment_in_code_stays():
+    page = '<p>Plain <span class="ad">Buy now</span> text<pre>x = 1 <i class="comment"># one</i>'
+    assert main_text(page) == "Plain text\nx = 1 # one"
+
+
 def test_inline_markup_spacing_and_character_references():
     page = '<p>  un<b>bro</b>ken\n\t&lt;p&gt; &amp;amp; caf&eacute;&nbsp;'
     page += '<a href="/">&#x263A;</a> </p>'
