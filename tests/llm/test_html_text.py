@@ -55,7 +55,7 @@ LAYOUTS = {
     "wrapped twice per paragraph": f'<div class="a">{HEADLINE}'
     + "".join(f'<div class="row"><div class="col"><p>{text}</div></div>' for text in PARAGRAPHS)
     + f'</div><div class="row"><div class="col"><p>{BLURB}',
-    "wrapped beside a motto": f'<div><p>Our motto</div><div class="content-sidebar-wrap">'
+    "wrapped beside a motto": '<div><p>Our motto</div><div class="content-sidebar-wrap">'
     f'<div class="a"><h2>{TITLE}</h2>{BODY}</div><div class="sidebar">{LINKS}',
     "state in a class": f'<article class="comments-open">{HEADLINE}{BODY}</article>'
     f'<div id="comments">{REMARKS}',
