@@ -2,23 +2,27 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 import halfstar
+from halfstar.llm.arrays import run_starts
 from halfstar.sources import folders
 from halfstar.sources.scratch import lasting_folder
 
 # A function sees at most this much input at a time, or else one single value.
 BATCH_BYTES = 1024 * 1024
+# Rows go back to Spark in batches of at most this many.
+ROWS_PER_BATCH = 65_536
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -41,11 +45,53 @@ def arrow_function(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in _bounded(batch):
-                yield pa.array(list(function(part)), arrow_type)
+                results = function(part)
+                is_arrow = isinstance(results, pa.Array)
+                yield results.cast(arrow_type) if is_arrow else pa.array(list(results), arrow_type)
 
     return F.arrow_udf(run, spark_type)
 
 
+def map_batches(
+    df: DataFrame,
+    function: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Turn the batches of each partition into any number of others."""
+    ship_library(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
+def map_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Apply ``function`` to many small groups at a time: their rows, and each row's group number.
+
+    A group is never divided, so its size must be bounded. Its keys are integers, and not null.
+    """
+
+    def numbers(rows: pa.Table) -> np.ndarray:
+        return np.cumsum(np.any([run_starts(rows[key].to_numpy()) for key in keys], axis=0))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished: list[pa.RecordBatch] = []
+        for part in (part for batch in batches if len(batch) for part in _bounded(batch)):
+            rows = pa.Table.from_batches([*unfinished, part])
+            groups = numbers(rows)
+            n_whole = int(np.searchsorted(groups, groups[-1]))
+            unfinished = rows[n_whole:].to_batches()
+            if n_whole:
+                yield from function(rows[:n_whole], groups[:n_whole]).to_batches()
+        if unfinished:
+            rows = pa.Table.from_batches(unfinished)
+            yield from function(rows, numbers(rows)).to_batches()
+
+    return map_batches(df.repartition(*keys).sortWithinPartitions(*keys), run, schema)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors once, so that it need not be installed there."""
     package = Path(halfstar.__file__).parent
@@ -63,7 +109,7 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def _bounded(batch: pa.Array) -> Iterator[pa.Array]:
+def _bounded(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
     if len(batch) <= 1 or batch.nbytes <= BATCH_BYTES:
         yield batch
     else:
