@@ -1,14 +1,19 @@
 """Each text operator applied to its whole table in a data folder, as a compact report."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import host_rules
+from halfstar.llm.collocations import mine_collocations
 from halfstar.llm.columns import text_or_empty
 from halfstar.llm.decontamination import find_leaks
 from halfstar.llm.html_text import extract_main_text
 from halfstar.llm.minhash import MinHash
 from halfstar.llm.near_duplicates import near_duplicate_groups
+from halfstar.llm.personal_data import find_personal_data, fit_personal_tagger
+from halfstar.llm.personal_patterns import PATTERN_KINDS
 from halfstar.llm.piece_encoding import encode_and_check, load_codec
 from halfstar.llm.rule_ensemble import THRESHOLD, fit_rule_ensemble
 from halfstar.llm.secret_scan import BASE_RULES, find_secrets
@@ -96,21 +101,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds secrets, with counts and a digest for the three base kinds."""
+    found = find_secrets(read_text_table(spark, data_dir, "documents"))
     kinds = [rule.kind for rule in BASE_RULES]
-
-    def of_kinds(*wanted: str) -> Column:
-        return F.filter("secrets", lambda secret: secret.kind.isin(*wanted))
-
-    def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
-        return F.array_join(spans, ",")
-
-    return find_secrets(read_text_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
-        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
-    )
+    return _span_report(found, "secrets", kinds, lambda span: span.kind.isin(kinds))
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +120,45 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(docs, read_text_table(spark, data_dir, "benchmark")).selectExpr(
         "doc_id", "size(leaks) > 0 AS contaminated", "bigint(size(leaks)) AS n_leaks", "leaks"
     )
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, with counts and a digest of what is certain."""
+    docs = read_text_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, fit_personal_tagger(docs))
+    return _span_report(found, "personal", PATTERN_KINDS, lambda span: span.certain)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases: ``a`` counts one, ``l`` and ``r`` its two parts."""
+    return mine_collocations(read_text_table(spark, data_dir, "documents")).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "total AS n",
+        "score",
+    )
+
+
+def _span_report(
+    found: DataFrame, spans: str, kinds: Sequence[str], is_base: Callable[[Column], Column]
+) -> DataFrame:
+    """The base spans counted by kind and as a digest, and all spans as ``kind:start:end``."""
+    base = F.filter(spans, is_base)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")
+
+    def listed(some: Column) -> Column:
+        spelled = F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col(spans)).alias("spans"),
+    )
