@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from halfstar.operators.relational import first_per_key, union_labelled
+from halfstar.operators.running import group_quantiles
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -85,12 +86,21 @@ def global_mean(df: DataFrame, value: str = "rating", weight: str | None = None)
 
 
 def group_stats(
-    df: DataFrame, keys: Sequence[str], value: str = "rating", weight: str | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str = "rating",
+    weight: str | None = None,
+    few_levels: bool = False,
 ) -> DataFrame:
-    """Count, mean, exact median, minimum and maximum per group of a value with few levels.
+    """Count, mean, exact median, minimum and maximum per group, however many values it has.
 
-    The median keeps one counter per group and level, however many rows the group has.
+    A value known to have ``few_levels``, as stars do, needs only one shuffle: its median keeps one
+    counter per group and level.
     """
+    if not few_levels:
+        figures = group_quantiles(df, keys, value, {"median": 0.5}, weight)
+        named = (F.col(name).alias(f"{name}_{value}") for name in ("mean", "median", "min", "max"))
+        return figures.select(*keys, "n", *named)
     return (
         df.where(F.isnotnull(value))
         .groupBy(*keys)

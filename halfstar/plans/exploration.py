@@ -224,7 +224,7 @@ class RatingProfile:
         """The mean, median, lowest and highest rating of each genre."""
         genres = explode_listed_genres(self._with_movies(self.item_levels))
         counts = group_counts(genres, ["genre", "rating"], weight="n")
-        return summaries.group_stats(counts, ["genre"], weight="n")
+        return summaries.group_stats(counts, ["genre"], weight="n", few_levels=True)
 
     def genre_trends(self) -> DataFrame:
         """Each genre's ratings, mean, share and place within each rating year."""
