@@ -8,7 +8,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from halfstar.sources.scratch import materialize
 
@@ -71,7 +71,7 @@ def measure_bytes(df: DataFrame) -> int:
 def _varies_in_length(data_type: DataType) -> bool:
     if isinstance(data_type, StructType):
         return any(_varies_in_length(field.dataType) for field in data_type)
-    return isinstance(data_type, ArrayType | StringType | BinaryType)
+    return isinstance(data_type, ArrayType | MapType | StringType | BinaryType)
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
@@ -83,6 +83,9 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
         element = data_type.elementType
         filled = F.aggregate(value, word, lambda size, item: size + _value_bytes(item, element))
         return F.coalesce(filled, word)
+    if isinstance(data_type, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(data_type.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(data_type.valueType))
     if isinstance(data_type, StringType | BinaryType):
         return F.coalesce(word + F.octet_length(value), word)
     return word

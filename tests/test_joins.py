@@ -86,6 +86,15 @@ def test_a_tiny_file_of_long_repeated_titles_is_not_broadcast(spark):
         assert "BroadcastHashJoin" not in executed_plan(joined.agg(F.sum(F.length("title"))))
 
 
+def test_a_tiny_file_of_large_maps_is_not_broadcast(spark):
+    notes = spark.range(3_000, numPartitions=1).selectExpr("id", "map('a', space(5000)) AS notes")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        table = materialize(notes)
+        assert is_small(table)
+        assert not Lookup.of(table, "id").fits_broadcast
+    assert measure_bytes(table.selectExpr("if(id > 0, NULL, notes) AS notes")) > 5_000
+
+
 def test_a_large_lookup_is_not_shuffled_for_a_few_rows(spark):
     large = materialize(spark.range(50_000).selectExpr("nullif(id, 1) AS key", "id AS value"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
