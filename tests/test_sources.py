@@ -1,10 +1,13 @@
 """Reading raw and CSV files. All broken lines here are made up for the tests."""
 
 import csv
+import itertools
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from halfstar.plans.ingest import load_catalogue, load_ratings, load_validation
 from halfstar.sources.csv_files import profile_text_columns, read_csv, read_text_records, write_csv
@@ -81,6 +84,30 @@ def test_csv_keeps_every_text(spark, tmp_path_factory, pairs):
     assert_rows(read_text_records(spark, files, ["a", "b"]).rows, rows)
 
 
+def test_multi_line_csv_keeps_every_break_in_files_of_bounded_size(spark, tmp_path):
+    parts = ["\n", "\r", "\r\n", '"', ",", " ", "\\", "é", "#"]
+    texts = ["".join(each) for n in range(4) for each in itertools.product(parts, repeat=n)]
+    texts += [None, "a,b", "x\n" * 2_000]
+    rows = [*zip(texts, texts), *zip(texts, reversed(texts)), ("a", "b")]
+    write_csv(frame(spark, rows, "a string, b string"), f"{tmp_path}/out", True, file_bytes=10_000)
+    assert_rows(read_csv(spark, f"{tmp_path}/out", "a string, b string", multi_line=True), rows)
+
+    files, records = list(tmp_path.glob("out/*.csv")), []
+    assert len(files) > 4
+    for file in files:
+        with file.open(newline="", encoding="utf-8") as lines:
+            header, *found = csv.reader(lines, strict=True)
+        assert header == ["a", "b"]
+        records += found
+    assert sorted(records) == sorted([a or "", b or ""] for a, b in rows)
+
+
+@pytest.mark.parametrize("text", ["two\nlines", "ends\r"])
+def test_the_single_line_writer_refuses_a_line_break(spark, tmp_path, text):
+    with pytest.raises((PySparkException, Py4JJavaError), match="title holds a line break"):
+        write_csv(frame(spark, [(text,)], "title string"), f"{tmp_path}/out")
+
+
 def test_checked_records_agree_with_pythons_csv_reader(spark, tmp_path):
     lines = [""]
     for _ in range(7):
