@@ -83,6 +83,14 @@ def mean_encode_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.mean_encode(holdout.drop("ts"), fit_on=ratings)
 
 
+def build_point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training and hold-out row with the counts and means that were known at its time."""
+    ratings, holdout = read_tables(spark, data_dir, "ratings", "holdout")
+    tables = encoding.write_point_in_time_tables(ratings, holdout, scratch_folder(spark))
+    both = relational.union_labelled(dict(zip(("ratings", "holdout"), tables)), "source")
+    return both.drop("user_id", "item_id", "ts")
+
+
 def assemble_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training rating as a label and a list of predictors, whose names are saved."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")

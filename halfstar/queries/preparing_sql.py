@@ -59,3 +59,20 @@ ASSEMBLE_MODEL_INPUT = f"""{VIEWS}
         [rating_year, release_year]::DOUBLE[] || {GENRE_FLAGS} || [item_avg, user_avg] AS features
     FROM scored_log, vocabulary WHERE rating IS NOT NULL
 """
+
+BUILD_POINT_IN_TIME_FEATURES = """
+    WITH every_row AS (
+        SELECT 'ratings' AS source, *, if(ts IS NULL, NULL, rating) AS known FROM ratings
+        UNION ALL SELECT 'holdout', *, NULL FROM holdout)
+    SELECT source, row_id, rating, avg(known) OVER earlier AS overall_avg,
+        count(known) OVER of_item AS item_n,
+        coalesce(avg(known) OVER of_item, overall_avg) AS item_avg,
+        count(known) OVER of_user AS user_n,
+        coalesce(avg(known) OVER of_user, overall_avg) AS user_avg
+    FROM (SELECT *, coalesce(ts, -10000000000) AS moment FROM every_row)
+    WINDOW earlier AS (ORDER BY moment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+        of_item AS (
+            PARTITION BY item_id ORDER BY moment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+        of_user AS (
+            PARTITION BY user_id ORDER BY moment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
