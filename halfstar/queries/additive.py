@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models import diagnostics, effects, experiments
 from halfstar.models.effects import FULL_KEYS, ID_KEYS, fit_effects
 from halfstar.models.evaluation import residuals
+from halfstar.models.indicators import IndicatorModel, fit_indicators
 from halfstar.operators.features import release_years, with_rating_year
 from halfstar.operators.lookups import Lookup
 from halfstar.operators.relational import union_labelled
-from halfstar.plans import comparison
+from halfstar.plans import comparison, outliers
 from halfstar.sources.lines import unpack_lines
 from halfstar.sources.scratch import scratch_folder
 from halfstar.sources.tables import ENTITIES, read_table, read_tables
@@ -66,6 +67,13 @@ def backfit_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(tables, "entity")
 
 
+def fit_indicator_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved weights of every item, user, year and genre, all fitted together by ridge."""
+    folder = scratch_folder(spark)
+    fit_indicators(*read_tables(spark, data_dir, "ratings", "movies")).save(spark, folder)
+    return IndicatorModel.load(spark, folder).terms()
+
+
 def predict_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hold-out row's predictions by the saved additive model at its four depths."""
     ratings, holdout, movies = read_tables(spark, data_dir, "ratings", "holdout", "movies")
@@ -113,6 +121,14 @@ def audit_unseen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.audit_unseen_keys(*tables, scratch_folder(spark))
 
 
+def audit_rating_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's quartiles of the full model's residuals, and how many lie far beyond them."""
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    dated, years = with_rating_year(ratings), release_years(movies)
+    scored = fit_effects(dated, FULL_KEYS, years).predict(dated, years)
+    return outliers.audit_outliers(scored, scratch_folder(spark))
+
+
 def encoding_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much item and user means from the hold-out itself would flatter its error."""
     return diagnostics.encoding_leakage(*read_tables(spark, data_dir, "ratings", "holdout"))

@@ -157,3 +157,17 @@ AUDIT_UNSEEN_KEYS = f"""{VIEWS},
         sqrt(avg((rating - predictions[depth]) ** 2) FILTER (list_bool_and(seen[:depth]))) AS rmse
     FROM range(1, 5) depths(depth) LEFT JOIN audited ON true GROUP BY depths.depth
 """
+
+AUDIT_RATING_OUTLIERS = f"""{VIEWS},
+    fenced AS (
+        SELECT user_id, rating - p4 AS residual,
+            quantile_cont(residual, [0.25, 0.5, 0.75]) OVER (PARTITION BY user_id) AS q,
+            1.5 * (q[3] - q[1]) + 0.000001 AS margin
+        FROM scored_log WHERE rating IS NOT NULL)
+    SELECT user_id, count(*) AS n, min(residual) AS min_residual,
+        min(q[1]) AS q1, min(q[2]) AS median_residual, min(q[3]) AS q3,
+        max(residual) AS max_residual,
+        count(*) FILTER (residual < q[1] - margin) AS n_low,
+        count(*) FILTER (residual > q[3] + margin) AS n_high
+    FROM fenced GROUP BY user_id
+"""
