@@ -8,6 +8,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from halfstar.llm.html_names import ADVERT_WORDS, FURNITURE_WORDS, name_marks
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that start and end a line.
 BLOCKS = HEADINGS | frozenset(
@@ -33,24 +35,9 @@ IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
 }
-# Furniture is all that surrounds an article. These tags declare it, as do these words in the
-# names that a page gives an element.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising".split())
-COMMENT_WORDS = frozenset(
-    "comment commentlist comments discussion disqus feedback replies reply respond "
-    "responses".split()
-)
-FURNITURE_WORDS = ADVERT_WORDS | COMMENT_WORDS | frozenset(
-    "alert aside banner bio breadcrumb breadcrumbs byline complementary consent contentinfo cookie "
-    "cookies copyright dialog disclaimer foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related share sharing side sidebar "
-    "signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
-)
-# Classes with these prefixes tell a state or a topic, as in "has-sidebar" or "tag-cookies".
-QUALIFIERS = ("has-", "no-", "with-", "tag-", "category-")
+# A tag within a line counts this much, as prose has many links and emphases too.
+INLINE_TAG = 0.25
 
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -60,8 +47,9 @@ class Element:
 
     tag: str
     classes: str = ""
+    anchor: str = ""
     parent: Element | None = None
-    furniture: frozenset[str] = frozenset()
+    marks: frozenset[str] = frozenset()
     silent: bool = False
     linked: bool = False
     start: int = 0
@@ -70,7 +58,12 @@ class Element:
     @property
     def kind(self) -> tuple[str, str]:
         """What elements made from the same piece of a page template share."""
-        return self.tag, self.classes
+        return self.tag, self.classes.partition(" ")[0]
+
+    @property
+    def lines(self) -> slice:
+        """The numbers of its lines."""
+        return slice(self.start, self.end)
 
     @property
     def block(self) -> Element:
@@ -84,9 +77,14 @@ class Line:
 
     text: str
     own_chars: int
-    n_tags: int
+    n_tags: float
     block: Element
 
+    @property
+    def is_link(self) -> bool:
+        """Whether most of the text leads elsewhere."""
+        return 2 * self.own_chars < len(self.text)
+
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The lines of a page, and its block elements in the order of their start tags."""
@@ -134,18 +132,21 @@ class _LineReader(HTMLParser):
             self._end_implied(tag)
         elif tag == "a":
             self._end_element("a")
-        self._n_tags += 1
+        self._n_tags += 1 if tag in BLOCKS else INLINE_TAG
         if tag in VOID:
             return
         outer, values = self._open[-1], {name: value or "" for name, value in attrs}
-        furniture = _furniture_marks(tag, values)
-        inline_marks = frozenset() if tag in BLOCKS else furniture
-        is_silent = tag in SILENT or _is_hidden(values) or bool(inline_marks & ADVERT_WORDS)
+        marks = name_marks(tag, values)
+        is_inline = tag not in BLOCKS and outer.block.tag != "pre"
+        inline_marks = marks & FURNITURE_WORDS if is_inline else frozenset()
+        is_inserted = inline_marks if "-" in tag else inline_marks & ADVERT_WORDS
+        is_silent = tag in SILENT or _is_hidden(values) or bool(is_inserted)
         element = Element(
             tag,
-            values.get("class", ""),
+            values.get("class", "").strip(),
+            values.get("id", ""),
             outer.block,
-            furniture,
+            marks,
             silent=outer.silent or is_silent,
             linked=outer.linked or _leads_away(values, outer.block) or bool(inline_marks),
             start=len(self.lines),
@@ -205,23 +206,9 @@ class _LineReader(HTMLParser):
         self._parts, self._own_chars = [], 0
 
 
-def _furniture_marks(tag: str, values: dict[str, str]) -> frozenset[str]:
-    """The tag and the words by which an element declares itself furniture."""
-    marks = FURNITURE_TAGS & {tag}
-    if not values and "-" not in tag or tag in ("html", "body", "main"):
-        return marks
-    # The id of a heading is usually made from its own words, as is a label of several words.
-    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop")
-    names = [name for key in keys for name in values.get(key, "").split()]
-    names += [name for name in (tag, values.get("aria-label", "")) if " " not in name]
-    words = _NAME_PART.findall(" ".join(name for name in names if not name.startswith(QUALIFIERS)))
-    return marks | FURNITURE_WORDS.intersection(map(str.lower, words))
-
-
 def _leads_away(values: dict[str, str], block: Element) -> bool:
-    """Whether an element is a link, other than one from a heading to its own place on the page."""
-    target = values.get("href")
-    return target is not None and not (block.tag in HEADINGS and re.match("#.", target))
+    """Whether an element is a link. A main heading is text even so, as it often links to itself."""
+    return "href" in values and block.tag not in ("h1", "h2")
 
 
 def _is_hidden(values: dict[str, str]) -> bool:

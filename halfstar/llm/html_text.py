@@ -1,11 +1,15 @@
-"""The main text of web pages, found by tag ratios (Weninger, Hsu and Han, WWW 2010).
+"""The main text of web pages, found by the density of their lines.
 
-Each line gets its ratio of text to tags. The ratios are smoothed with a Gaussian and clustered into
-dense and sparse lines. The region that holds most of the dense text is the article, and it is kept
-with its headings and short paragraphs. Furniture and lines of links count as markup.
+1. Each line gets its ratio of weighted text to tags, and clustering tells the dense lines.
+2. Runs of dense lines are the page's regions. The one with the most text is the article.
+3. Smoothing blurs a region's edges, so they are moved to those of the element that holds the bulk
+   of it, and then out to its headline and over the dense parts that go on with it.
+4. Every line between the edges is kept, however short or linked, unless it has no weight at all.
 """
 
-from collections import Counter, defaultdict
+from __future__ import annotations
+
+from collections import defaultdict
 from functools import partial
 
 import numpy as np
@@ -13,32 +17,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.columns import text_or_empty, with_fields
-from halfstar.llm.html_furniture import in_furniture
-from halfstar.llm.html_lines import HEADINGS, PROSE, Element, Line, holding, nearest, read_lines
+from halfstar.llm.html_density import SMOOTHING, dense_lines, runs_of
+from halfstar.llm.html_lines import HEADINGS, PROSE, Element, Line, nearest, read_lines
+from halfstar.llm.html_weights import line_weights
 from halfstar.llm.tasks import batch_function
 
-# The standard deviation of the Gaussian, in lines.
-SMOOTHING = 1.0
-# A line is one of links if less than this share of its text lies outside them.
-MIN_OWN_SHARE = 1 / 3
-# Dense text counts this many times inside <article> or <main>, and again right after a headline.
-LANDMARK_WEIGHT = 4
-# A headline that stands apart from its article is at most this many lines of text before it.
-HEADLINE_REACH = 3
 # Blocks that hold the whole page, and so say nothing about what belongs together.
 PAGE = ("html", "body")
-# Blocks that group lines within a text, and so are no region of their own.
-GROUPINGS = frozenset(
-    "blockquote dd details dl figure header hgroup li ol table tbody tfoot thead tr ul".split()
+# Blocks that a text is made of, as opposed to those that may hold a whole one.
+TEXT_BLOCKS = PROSE | frozenset(
+    "details dl figure header hgroup ol table tbody tfoot thead tr ul".split()
 )
+# Like-made blocks go on with an article if they have this share of its text. A grid's last row,
+# which holds the footer, has less.
+CUT_SHARE = 1 / 16
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
-    """Add the ``text`` of each page's article, taken from its ``html``. Nothing is shuffled.
+    """Add the ``text`` of each page's article, taken from its whole ``html``. Nothing is shuffled.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line breaks. A null or empty page, or one without an article, gets the empty text.
-    Broken markup is mended. Every row is treated on its own, repeated ones too.
+    Broken markup is mended. Every row is treated on its own, repeated ones too, and an empty table
+    stays empty. An earlier column ``text`` is replaced. Of two equal regions the first is taken.
     """
     each_page = partial(map, partial(main_text, smoothing=smoothing))
     extract = batch_function(pages.sparkSession, each_page, "string")
@@ -48,133 +49,146 @@ def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING) -> DataFra
 def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     """The article of one page."""
     lines, blocks = read_lines(html)
-    is_text = np.array(list(map(_is_text, lines)), dtype=bool)
-    eligible = is_text & ~in_furniture(lines, blocks, is_text)
-    if not eligible.any():
+    weights = line_weights(lines, blocks)
+    chars = weights * [line.own_chars for line in lines]
+    if not chars.any():
         return ""
-    ratios = eligible * np.array([max(line.own_chars, 1) / line.n_tags for line in lines])
-    smoothed = smooth(ratios, smoothing)
-    dense = eligible & (smoothed >= dense_threshold(smoothed[eligible]))
-    chosen = _article(lines, blocks, eligible, dense)
-    return "\n".join(lines[at].text for at in np.flatnonzero(chosen))
-
-
-def smooth(values: np.ndarray, deviation: float) -> np.ndarray:
-    """The convolution with a Gaussian, with zeros beyond both ends."""
-    radius = int(np.ceil(3 * deviation))
-    kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / deviation) ** 2)
-    return np.convolve(values, kernel / kernel.sum())[radius : radius + len(values)]
-
-
-def dense_threshold(ratios: np.ndarray) -> float:
-    """The border between two k-means clusters, of which the sparse one is pinned at zero.
-
-    Square roots are clustered, so that one huge paragraph does not make all others look sparse.
-    """
-    roots, border = np.sqrt(ratios), 0.0
-    while (halfway := roots[roots >= border].mean() / 2) > border:
-        border = halfway
-    return border**2
-
-
-def _is_text(line: Line) -> bool:
-    if line.block.tag == "h1" or line.own_chars >= MIN_OWN_SHARE * len(line.text):
-        return True
-    # A sentence around long links, as opposed to links with separators between them.
-    return line.block.tag == "p" and line.own_chars > 2 * line.n_tags
-
-
-def _article(
-    lines: list[Line], blocks: list[Element], eligible: np.ndarray, dense: np.ndarray
-) -> np.ndarray:
-    """The prose of the article's regions, the dense lines between, and the headline before them."""
-    region_of = nearest(blocks, lambda block: block.tag not in GROUPINGS)
-    regions = [region_of[_holder(line)] for line in lines]
-    dense_lines = np.flatnonzero(dense)
-    headlines = [at for at in np.flatnonzero(eligible) if lines[at].block.tag == "h1"]
-    landmark_of = nearest(blocks, lambda block: block.tag in ("article", "main"))
-    following = np.searchsorted(dense_lines, headlines, side="right")
-    headed = {regions[dense_lines[at]] for at in following if at < len(dense_lines)}
-
-    # The dense text of each region, by the kind of block that it stands in.
-    mass: dict[Element, Counter[tuple[str, str]]] = defaultdict(Counter)
-    for at in dense_lines:
-        n_signs = (landmark_of[regions[at]] is not None) + (regions[at] in headed)
-        mass[regions[at]][lines[at].block.kind] += lines[at].own_chars * LANDMARK_WEIGHT**n_signs
-    best = max(mass, key=lambda region: mass[region].total())
-    ((usual, _),) = mass[best].most_common(1)
-
-    if landmark_of[best] and landmark_of[best].tag == "article":
-        parts = {region for region in regions if landmark_of[region] is landmark_of[best]}
-    else:
-        # Over a region with its own title, a headline that a menu follows is the name of the site.
-        if lines[best.start].block.tag == "h2" and not landmark_of[best]:
-            headlines = [at for at in headlines if eligible[at + 1 : at + 1 + HEADLINE_REACH].any()]
-        titled = {regions[at] for at in headlines}
-        parts = _parts_with(best, titled, lines, blocks, dense)
-    chosen = eligible & [
-        region in parts and _is_written_in(line.block, region, usual)
-        for line, region in zip(lines, regions)
-    ]
-    first, last = np.flatnonzero(chosen)[[0, -1]]
-    is_prose = np.array([line.block.tag in PROSE for line in lines])
-    chosen[first:last] |= (dense | eligible & is_prose)[first:last]
-    if not chosen[headlines].any():
-        before = np.flatnonzero(eligible[:first])[-HEADLINE_REACH:]
-        untitled = lines[first].block.tag != "h2"
-        headlines += [at for at in before if untitled and lines[at].block.tag == "h2"]
-        chosen[[at for at in before if at in headlines][-1:]] = True
-    # A heading at the very end heads something that was left out, such as the comments.
-    if first < last < regions[last].end - 1 and lines[last].block.tag in HEADINGS:
-        chosen[last] = False
-    return chosen
-
-
-def _parts_with(
-    best: Element, titled: set[Element], lines: list[Line], blocks: list[Element], dense: np.ndarray
-) -> set[Element | None]:
-    """A template may cut an article into regions that are alike, or that share one headline."""
-    if best.parent is None:
-        return {best}
-    around = holding(blocks, titled.__contains__)
-    frame_of = nearest(blocks, lambda b: b in titled or b in around and b.tag not in PAGE)
-    is_framed = frame_of[best] not in (None, best)
-    frame = frame_of[best] if is_framed else best.parent
-    alike = _made_like(best, frame, blocks)
-    # Elements without a class all look alike, so their text must be alike too.
-    if not (best.classes or best.tag == "section" or is_framed and frame.tag not in PAGE):
-        opening = lines[best.start].block.tag
-        alike = {b for b in alike if lines[b.start].block.tag == opening and best not in titled}
-        alike = {best, *(block for block in alike if dense[block.start : block.end].any())}
-    if len(alike) == 1 and frame not in titled:
-        return alike
-    within = nearest(blocks, lambda block: block is frame)
-    parts = alike | {block for block in holding(blocks, alike.__contains__) if within.get(block)}
-    if best.parent in titled and best.parent.tag not in PAGE:
-        beside = (block for block in blocks if block.parent is best.parent)
-        parts.update(b for b in beside if all(map(_is_text, lines[b.start : b.end])))
-    return parts
-
-
-def _made_like(model: Element, frame: Element, blocks: list[Element]) -> set[Element]:
-    """The blocks with text to which the same kinds of element lead from ``frame``."""
-    numbers: dict[tuple, int] = {}
-    path_of = {frame: -1}
-    for block in blocks:
-        if block.parent in path_of and block.start < block.end:
-            path_of[block] = numbers.setdefault((path_of[block.parent], block.kind), len(numbers))
-    return {block for block, path in path_of.items() if path == path_of[model]}
-
-
-def _is_written_in(block: Element, region: Element, usual: tuple[str, str]) -> bool:
-    is_bare = block.kind == region.kind and region.tag not in PAGE
-    return block.tag in PROSE or block.kind == usual or is_bare
-
-
-def _holder(line: Line) -> Element:
-    """The block in which a line stands beside others: its own only if that is a container."""
-    block = line.block
-    is_container = block.tag in (*PAGE, "main", "article") or (
-        block.end - block.start > 1 and (block.tag == "td" or block.tag not in PROSE)
-    )
-    return block if is_container else block.parent
+    # Weights say which text counts more than other text, so the heaviest counts as it is.
+    ratios = chars / weights.max() / [line.n_tags for line in lines]
+    dense = dense_lines(ratios, smoothing)
+    page = _Page(lines, blocks, weights > 0, dense, chars * dense)
+    region = max(runs_of(dense), key=page.mass)
+    return "\n".join(lines[at].text for at in page.article_around(region))
+
+
+class _Page:
+    """A page's lines and blocks, with the lines that count at all and those that are dense."""
+
+    def __init__(
+        self,
+        lines: list[Line],
+        blocks: list[Element],
+        counts: np.ndarray,
+        dense: np.ndarray,
+        dense_chars: np.ndarray,
+    ):
+        self._lines, self._counts, self._dense = lines, counts, dense
+        self._blocks = [block for block in blocks if block.start < block.end]
+        self._is_link = np.array([line.is_link for line in lines])
+        self._running = [0, *np.cumsum(dense_chars).tolist()]
+        self._children: dict[Element | None, list[Element]] = defaultdict(list)
+        for block in self._blocks:
+            self._children[block.parent].append(block)
+
+    def mass(self, lines: slice) -> float:
+        """The weighted text of the dense ones among these lines."""
+        return self._running[lines.stop] - self._running[lines.start]
+
+    def article_around(self, region: slice) -> list[int]:
+        """The lines of the article of which this region is the largest."""
+        core = self._holder_of(region)
+        frame = nearest(self._blocks, lambda block: block.tag == "article")[core]
+        if frame:
+            start, end, title = frame.start, frame.end, self._headline(frame, region)
+        else:
+            title = self._headline(core, region)
+            frame = self._frame(core, title)
+            start, end = self._edges(frame, core, region, title)
+        kept = (start + np.flatnonzero(self._counts[start:end])).tolist()
+        # A heading at the very end heads something that was left out, such as the comments.
+        if len(kept) > 1 and kept[-1] + 1 < frame.end and self._tag(kept[-1]) in HEADINGS:
+            kept.pop()
+        return kept if title is None or title >= start else [title, *kept]
+
+    def _holder_of(self, region: slice) -> Element:
+        """The innermost container with over half of the region's text."""
+
+        def holds_bulk(block: Element) -> bool:
+            is_container = block.tag in (*PAGE, "main", "article") or (
+                block.end - block.start > 1 and (block.tag == "td" or block.tag not in TEXT_BLOCKS)
+            )
+            return is_container and 2 * self.mass(_overlap(block, region)) > self.mass(region)
+
+        return next(filter(holds_bulk, reversed(self._blocks)), self._blocks[0])
+
+    def _headline(self, core: Element, region: slice) -> int | None:
+        """The line that heads the core's text. The name of the site may be an ``<h1>`` too."""
+        titles = [at for at in range(core.end) if self._counts[at] and self._tag(at) == "h1"]
+        if inner := [at for at in titles if core.start <= at < region.stop]:
+            return inner[0]
+        headings = [self._tag(at) for at in range(core.start, core.end)]
+        is_untitled = headings[0] != "h2" or headings.count("h2") > 1
+        for title in [at for at in titles if at < core.start][-1:]:
+            is_over = self._lines[title].block.parent.end >= core.end
+            if is_untitled + is_over + (not self._has_menu(slice(title, core.start))) >= 2:
+                return title
+        before = core.start - 1
+        has_lesser = before >= 0 and self._counts[before] and self._tag(before) == "h2"
+        return before if is_untitled and has_lesser else None
+
+    def _frame(self, core: Element, title: int | None) -> Element:
+        """The block that holds the core, the others that a template cut like it, and the title."""
+        frame = block = core
+        while block.parent:
+            alike = filter(partial(self._goes_on, block), self._children[block.parent])
+            rest = sum(self.mass(other.lines) for other in alike)
+            if rest > CUT_SHARE * self.mass(block.lines) or title in range(block.start):
+                frame = block.parent
+            block = block.parent
+        return frame
+
+    def _edges(
+        self, frame: Element, core: Element, region: slice, title: int | None
+    ) -> tuple[int, int]:
+        """From the first to the last of the frame's parts that belong to the article.
+
+        A frame that opens with the article was made for it, and only sparse boxes and links at its
+        edges go. In a frame that holds a whole page, a part must be dense and like the others.
+        """
+        parts = self._parts(frame)
+        spine = max(parts, key=lambda part: self.mass(_overlap(part, region)))
+        opening = slice(frame.start, max(region.start, core.start) if title is None else title)
+        is_own = frame.tag not in PAGE and not self._has_menu(opening)
+
+        def belongs(part: Element) -> bool:
+            counts = self._counts[part.lines]
+            dense, links = self._dense[part.lines][counts], self._is_link[part.lines][counts]
+            if not counts.any() or title is not None and part.end <= title:
+                return False
+            if part.tag in TEXT_BLOCKS or not part.tag and frame.tag not in PAGE:
+                return (is_own or dense.any()) and not (links.all() and len(links) > is_own)
+            if is_own:
+                return 2 * (dense & ~links).sum() >= len(dense) or self._goes_on(spine, part)
+            return self._goes_on(spine, part) or title is not None and part.start <= title
+
+        members = [part for part in parts if part is spine or belongs(part)]
+        # Only the title is taken from beyond a menu.
+        if len(members) > 1 and self._has_menu(slice(members[0].start, members[1].start)):
+            members = members[members[0] is not spine and members[0].start == title :]
+        return members[0].start, members[-1].end
+
+    def _parts(self, frame: Element) -> list[Element]:
+        """The frame's children, and a part without a tag for each line that stands in it bare."""
+        bare = (at for at in range(frame.start, frame.end) if self._lines[at].block is frame)
+        parts = [*self._children[frame], *(Element("", start=at, end=at + 1) for at in bare)]
+        return sorted(parts, key=lambda part: part.start)
+
+    def _goes_on(self, model: Element, other: Element) -> bool:
+        """Whether a sibling is a dense part of the same make. Nameless ones show it by text."""
+        if other is model or other.kind != model.kind or not self.mass(other.lines):
+            return False
+        if model.classes or model.tag in ("section", "") or model.end - model.start == 1:
+            return True
+        opens_alike = self._tag(other.start) == self._tag(model.start)
+        return opens_alike and 4 * self.mass(other.lines) >= self.mass(model.lines)
+
+    def _has_menu(self, lines: slice) -> bool:
+        return bool((self._is_link[lines] & self._counts[lines] & ~self._dense[lines]).sum() > 1)
+
+    def _tag(self, at: int) -> str:
+        return self._lines[at].block.tag
+
+
+def _overlap(block: Element, region: slice) -> slice:
+    start = max(block.start, region.start)
+    return slice(start, max(min(block.end, region.stop), start))

@@ -8,7 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm.html_text import dense_threshold, extract_main_text, main_text, smooth
+from halfstar.llm import html_density
+from halfstar.llm.html_density import in_dense_cluster, smooth
+from halfstar.llm.html_text import extract_main_text, main_text
 from halfstar.llm.queries import page_texts
 from halfstar.llm.tables import read_text_table
 from tests.llm.texts import prose
@@ -76,17 +78,92 @@ LAYOUTS = {
     "hidden": f"""<script>let end = "</p>{BLURB}"</script><style>p {{}}</style><!-- {BLURB} -->
         <article>{HEADLINE}<p hidden>{BLURB}<p style="display: none">{BLURB}{BODY}</article>""",
 }
+MORE = " ".join(prose(35, seed=8).split())
+# What an article may hold although it has the name or the shape of furniture.
+INNER_PARTS = {
+    "section named like a side": f'<section id="side-effects"><h2>Risks</h2><p>{MORE}</section>',
+    "section named like links": f'<section id="related-work"><h2>Before</h2><p>{MORE}</section>',
+    "section named like comments": '<section id="discussion"><h2>Meaning</h2><p>None.</section>',
+    "section about cookies": f'<section id="cookies"><h2>Cookies</h2><p>{MORE}</section>',
+    "header row": '<table><tr class="header"><th>Year<th>Sum<tr><td>1999<td>12</table>',
+    "questions": "".join(f"<div><b>Question {at}?</b><p>{MORE}</p></div>" for at in range(3)),
+    "steps": "<ol>" + "".join(f'<li><a href="/">Tool {at}</a><p>{MORE}' for at in "123") + "</ol>",
+    "heading like that of comments": f"<h2>Responses</h2><p>{MORE}</p>",
+    "linked heading": f'<h2><a href="/more">Elsewhere</a></h2><p>{MORE}</p>',
+    "linked paragraph": '<p><a href="/report">The whole report</a></p>',
+    "linked cell": '<table><tr><td><a href="/a">Apples</a><td>3</table>',
+    "linked item": '<ul><li>2 <a href="/onion">large brown onions</a><li>salt</ul>',
+    "paragraph in a box": f'<div class="note">{MORE}</div>',
+    "page builder": f'<div class="my-widget"><div class="widget-container"><p>{MORE}</div></div>',
+}
+ROWS = "".join(f"<p>Team {at} won {at % 7}</p>" for at in range(200))
+SMALL_PRINT = "".join(f"<p>Shop {at}</p>" for at in range(6))
+VERSES = f"<p>{MORE[:40]}</p>" * 7
+SHORT_AND_LONG = "".join(f"<p>Step {at}</p><p>{MORE}</p>" for at in range(4))
+# Pages without names or telling tags, each with its article: only density can find that.
+NEEDING_CLUSTERS = {
+    "more text in a list of results": (f"<div>{ROWS}</div>{LINKS}<div>{BODY}</div>", BODY),
+    "flat between small print": (f"{SMALL_PRINT}{LINKS}{BODY}{LINKS}{SMALL_PRINT}", BODY),
+    "sparse box in the frame": (f"<div>{BODY}<div>{SMALL_PRINT}</div></div>", BODY),
+    "cells": (f"<table><tr><td>{ROWS}{LINKS}<td>{BODY}<td>{LINKS}{ROWS}</table>", BODY),
+}
+NEEDING_SMOOTHING = {
+    "flat and ending in verses": (f"{LINKS}{BODY}{VERSES}{LINKS}", BODY + VERSES),
+    "one long notice among links": (
+        f"<div>{LINKS}<p>{prose(80, 9)}</p>{LINKS}</div><div>{SHORT_AND_LONG}</div>",
+        SHORT_AND_LONG,
+    ),
+    "flat with a far footer": (f"{LINKS}{BODY}{LINKS}<p>{BLURB}</p>{LINKS}", BODY),
+}
 FRAGMENTS = (
     "<p> </p> <div> </div> <article> <h1> <li> <ul> <td> <tr> <table> </table> <br> <b> </a> <nav> "
     "<main> <form> <section> <script> <!-- --> <![x <? &#x110000; &amp < > word <html> </html>"
 ).split() + ['<a href="">', "several plain words ", "<h2>", "<h3>Comments</h3>", '<div class="ad">']
 
 
+def all_blocks(markup):
+    parts = re.split("<[^>]*>", re.sub(r"</?[ab]\b[^>]*>", "", markup))
+    return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("part", INNER_PARTS)
+@pytest.mark.parametrize("frame_tag", ["article", "div"])
+@pytest.mark.parametrize("order", ["{part}{0}{1}", "{0}{part}{1}", "{1}{0}{part}"])
+def test_nothing_within_the_article_is_lost(part, frame_tag, order):
+    inner = HEADLINE + order.format(LEAD, REST, part=INNER_PARTS[part])
+    page = f"<div>{LINKS}</div><{frame_tag}>{inner}</{frame_tag}><div><p>{BLURB}</div>"
+    assert main_text(page) == all_blocks(inner)
+
+
+def test_an_article_wholly_in_widgets_is_found():
+    boxes = (f'<div class="elementor-widget-container"><p>{text}</div>' for text in PARAGRAPHS)
+    assert main_text(f"<article>{HEADLINE}{''.join(boxes)}</article><p>{BLURB}") == ARTICLE
+
+
+def test_a_page_without_classes_or_headline_loses_its_footer():
+    assert main_text(f"<div>{LINKS}</div><div>{BODY}</div><div><p>{BLURB}") == all_blocks(BODY)
+
+
+@pytest.mark.parametrize("name", NEEDING_CLUSTERS)
+def test_clustering_finds_the_article_on_pages_without_names(name, monkeypatch):
+    page, article = NEEDING_CLUSTERS[name]
+    assert main_text(page) == all_blocks(article)
+    monkeypatch.setattr(html_density, "in_dense_cluster", lambda points: points[:, 0] >= 0)
+    assert main_text(page) != all_blocks(article)
+
+
+@pytest.mark.parametrize("name", NEEDING_SMOOTHING)
+def test_smoothing_finds_the_article_on_pages_without_names(name):
+    page, article = NEEDING_SMOOTHING[name]
+    assert main_text(page) == all_blocks(article)
+    assert main_text(page, smoothing=0) != all_blocks(article)
+
+
 def test_a_page_of_furniture_has_no_article():
     assert main_text(f'<nav>{LINKS}</nav><div class="notice">{BODY}</div><footer>{BLURB}') == ""
     assert main_text(f"<header>{HEADLINE}<nav>{LINKS}</nav>{BLURB}</header>") == ""
@@ -122,7 +199,8 @@ def test_inline_markup_spacing_and_character_references():
 
 def test_smoothing_keeps_mass_and_clustering_parts_dense_from_sparse():
     assert smooth(np.eye(9)[4], 1.0).sum() == pytest.approx(1)
-    assert 4 < dense_threshold(np.array([1, 2, 4, 300, 400, 900])) < 300
+    points = np.array([[0.01, 0], [0.04, 0.1], [0.2, 0.9], [0.75, 0.3], [0.8, 0.5], [0.9, 0]])
+    assert in_dense_cluster(points).tolist() == [False] * 2 + [True] * 4
 
 
 @settings(max_examples=500, deadline=None)
@@ -146,9 +224,7 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_every_supplied_page_gives_the_blocks_of_its_article(spark, data_dir):
     def expected(page):
-        inner = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1].replace("<b>", "")
-        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", inner))
-        text = "\n".join(filter(None, blocks))
+        text = all_blocks(re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
         return page.page_id, page.url, text, len(text)
 
     result = page_texts(spark, data_dir)
