@@ -2,23 +2,41 @@
 
 Whole minima make the band keys. Only their lowest bits are kept in the signature, so two unrelated
 minima agree there by chance, and the estimate of similarity corrects for that.
+
+An estimate must give near misses the benefit of the doubt. Most of those are then ruled out for
+certain by a bitmap of the set's parities (Sandes, Teodoro and Melo, 2020): each bit in which two
+bitmaps differ proves a shingle that only one of the sets has.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
 
+from halfstar.llm.arrays import mix, run_starts
+
 # Shingles are hashed under all permutations this many at a time, which fits a CPU cache.
 SHINGLES_PER_STEP = 1_024
 # A pair is set aside only if its estimate lies this many standard errors below the threshold.
 ERROR_MARGIN = 5
 
-# Given one member and some others, which of the others go with it.
-Matcher = Callable[[int, np.ndarray], np.ndarray]
+# Given the two sides of some pairs of members, which of the pairs go together.
+Matcher = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+class Sketch(NamedTuple):
+    """The size of a set, its 128-bit digest, its signature, its band keys and its parities."""
+
+    n_shingles: int
+    digest: bytes | None = None
+    signature: bytes | None = None
+    bands: np.ndarray | None = None
+    parities: bytes | None = None
 
 
 @dataclass(frozen=True)
@@ -36,18 +54,22 @@ class MinHash:
     bits: int = 2
     seed: int = 1
 
-    def sketch(self, text: str) -> tuple[int, bytes | None, bytes | None, np.ndarray | None]:
-        """The size of the text's set, a 128-bit digest of it, the signature and the band keys."""
-        shingles = self._shingle_hashes(text)
+    def sketch(self, text: str) -> Sketch:
+        """The sketch of the text's set."""
+        shingles = self.shingle_hashes(text)
         if not len(shingles):
-            return 0, None, None, None
-        minima = _mix(self._minima(shingles.astype(np.uint32)) + self._salts)
+            return Sketch(0)
+        minima = mix(self._minima(shingles.astype(np.uint32)) + self._salts)
         # One plane per bit, each packed to whole 64-bit words.
         planes = np.zeros((self.bits, 64 * math.ceil(len(minima) / 64)), dtype=np.uint8)
         planes[:, : len(minima)] = minima >> np.arange(self.bits, dtype=np.uint64)[:, None] & 1
         bands = minima.reshape(self.n_bands, self.band_rows).sum(axis=1).view(np.int64)
         digest = xxhash.xxh3_128_digest(shingles.tobytes())
-        return len(shingles), digest, np.packbits(planes).tobytes(), bands
+        # Two to four bits a shingle. A power of two lets a wide bitmap fold onto a narrow one.
+        width = max(2 << len(shingles).bit_length(), 64)
+        parities = np.bincount(shingles.view(np.int64) & width - 1, minlength=width) & 1
+        signature, parities = (np.packbits(bits).tobytes() for bits in (planes, parities))
+        return Sketch(len(shingles), digest, signature, bands, parities)
 
     def unpack(self, signatures: Sequence[bytes]) -> np.ndarray:
         """Signatures as an array by member, bit plane and word."""
@@ -55,7 +77,7 @@ class MinHash:
         return words.reshape(len(signatures), self.bits, -1)
 
     def estimate(self, one: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """The similarity of one unpacked signature to each of the others, from counts of bits."""
+        """The similarity of unpacked signatures, pair by pair, from counts of bits."""
         differing = np.bitwise_count(np.bitwise_or.reduce(others ^ one, axis=1)).sum(axis=1)
         return (1 - differing / len(self._salts) - self._chance) / (1 - self._chance)
 
@@ -66,29 +88,59 @@ class MinHash:
         least, unpacked = self.percent / 100 - ERROR_MARGIN * error, self.unpack(signatures)
         return lambda one, others: self.estimate(unpacked[one], unpacked[others]) >= least
 
+    def possible(self, sizes: np.ndarray, parities: Sequence[bytes]) -> Matcher:
+        """Matches members unless their sizes or their parities prove them too far apart."""
+
+        def differing(one: int, other: int) -> int:
+            ours, theirs = parities[one], parities[other]
+            bits = int.from_bytes(ours, "little") ^ int.from_bytes(theirs, "little")
+            width = 8 * min(len(ours), len(theirs))
+            while beyond := bits >> width:
+                bits ^= beyond << width ^ beyond
+            return bits.bit_count()
+
+        def match(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+            allowed = (100 - self.percent) * (sizes[ones] + sizes[others]) // (100 + self.percent)
+            fits = np.abs(sizes[ones] - sizes[others]) <= allowed
+            proven = map(differing, ones[fits].tolist(), others[fits].tolist())
+            fits[fits] = np.fromiter(proven, np.int64) <= allowed[fits]
+            return fits
+
+        return match
+
     def confirmed(self, texts: Sequence[str]) -> Matcher:
         """Matches members that are near duplicates by their full sets, compared without hashing."""
         numbers: dict[tuple, int] = {}
-        sets = [
-            np.array([numbers.setdefault(each, len(numbers)) for each in self.shingles(text)])
-            for text in texts
-        ]
-        sizes, held = np.array(list(map(len, sets))), np.zeros(len(numbers), dtype=np.int32)
-
-        def match(one: int, others: np.ndarray) -> np.ndarray:
-            held[sets[one]] = 1
-            found = held[np.concatenate([sets[other] for other in others])]
-            held[sets[one]] = 0
-            shared = np.add.reduceat(found, np.cumsum(sizes[others]) - sizes[others])
-            return 100 * shared >= self.percent * (sizes[one] + sizes[others] - shared)
+        fresh = count()
 
-        return match
+        @cache
+        def set_of(text: str) -> np.ndarray:
+            return np.fromiter(map(numbers.setdefault, self.shingles(text), fresh), np.int32)
+
+        def is_near(one: int, other: int) -> bool:
+            ours, theirs = set_of(texts[one]), set_of(texts[other])
+            shared = len(np.intersect1d(ours, theirs, assume_unique=True))
+            return 100 * shared >= self.percent * (len(ours) + len(theirs) - shared)
+
+        return lambda ones, others: np.fromiter(map(is_near, ones, others), bool)
 
     def shingles(self, text: str) -> set[tuple[bytes, ...]]:
         """The text's distinct runs of words. A text shorter than a run is one shingle itself."""
         words = _words(text)
         return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
 
+    def shingle_hashes(self, text: str) -> np.ndarray:
+        """The sorted, distinct 64-bit hashes of :meth:`shingles`."""
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, _words(text)), dtype=np.uint64)
+        if not len(words):
+            return words
+        width = min(self.shingle_words, len(words))
+        hashes = words[: len(words) - width + 1]
+        for skip in range(1, width):
+            hashes = mix(hashes) + words[skip : skip + len(hashes)]
+        hashes.sort()
+        return hashes[run_starts(hashes)]
+
     @property
     def _chance(self) -> float:
         return 0.5**self.bits
@@ -97,24 +149,12 @@ class MinHash:
     def _salts(self) -> np.ndarray:
         """One random word per permutation. Its halves are that permutation's factor and offset."""
         numbers = np.arange(1, self.n_bands * self.band_rows + 1, dtype=np.uint64)
-        return _mix(_mix(numbers) + np.uint64(self.seed))
+        return mix(mix(numbers) + np.uint64(self.seed))
 
     @cached_property
     def _permutations(self) -> tuple[np.ndarray, np.ndarray]:
         return (self._salts >> 32 | 1).astype(np.uint32), self._salts.astype(np.uint32)
 
-    def _shingle_hashes(self, text: str) -> np.ndarray:
-        """The sorted, distinct 64-bit hashes of :meth:`shingles`."""
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, _words(text)), dtype=np.uint64)
-        if not len(words):
-            return words
-        width = min(self.shingle_words, len(words))
-        hashes = words[: len(words) - width + 1]
-        for skip in range(1, width):
-            hashes = _mix(hashes) + words[skip : skip + len(hashes)]
-        hashes.sort()
-        return hashes[np.append(True, hashes[1:] != hashes[:-1])]
-
     def _minima(self, shingles: np.ndarray) -> np.ndarray:
         factors, offsets = self._permutations
         minima = np.full(len(factors), np.iinfo(np.uint32).max, dtype=np.uint32)
@@ -125,31 +165,37 @@ class MinHash:
         return minima
 
 
-def merge_matching(labels: np.ndarray, *matchers: Matcher) -> np.ndarray:
-    """Give members that all matchers accept the same label: the least of those connected.
+def merge_matching(
+    labels: np.ndarray, *matchers: Matcher, tiles: np.ndarray | None = None
+) -> np.ndarray:
+    """Give members of a tile that all matchers accept the same label: the least of those connected.
 
-    Members that share a label are not compared, so a crowd of near copies costs about one
-    comparison per member. Each matcher sees only what the one before it accepted.
+    ``tiles`` numbers the members' tiles in ascending order. All tiles are worked on at once: each
+    member meets the next, then the one after that, and so on. Members that share a label are not
+    compared, so a crowd of near copies costs about one comparison per member. Each matcher sees
+    only what the one before it accepted.
     """
-    labels = labels.copy()
-    for one in range(len(labels) - 1):
-        others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
+    tiles = np.zeros_like(labels) if tiles is None else tiles
+    names, local = np.unique(labels, return_inverse=True)
+    classes, roots = np.unique(tiles * len(names) + local, return_inverse=True)
+    ones, distance = np.arange(len(labels)), 1
+    ends = np.searchsorted(tiles, tiles, side="right")
+    while len(ones := ones[ones + distance < ends[ones]]):
+        matched = ones[roots[ones] != roots[ones + distance]]
         for matcher in matchers:
-            if len(others):
-                others = others[matcher(one, others)]
-        if len(others):
-            joined = np.append(labels[others], labels[one])
-            labels[np.isin(labels, joined)] = joined.min()
-    return labels
+            if len(matched):
+                matched = matched[matcher(matched, matched + distance)]
+        while len(matched := matched[roots[matched] != roots[matched + distance]]):
+            lower, higher = np.sort([roots[matched], roots[matched + distance]], axis=0)
+            parents = np.arange(len(classes))
+            np.minimum.at(parents, higher, lower)
+            while (parents != parents[parents]).any():
+                parents = parents[parents]
+            roots = parents[roots]
+        distance += 1
+    return names[classes[roots] % len(names)]
 
 
 def _words(text: str) -> list[bytes]:
     """Runs of anything but ASCII white space, with A to Z in lower case."""
     return text.encode().lower().split()
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a one-to-one map that spreads every bit over the whole word."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31

@@ -8,8 +8,9 @@
 4. Confirmed links are kept as stars, never as pairs, and joined into connected components.
 
 A crowded group is first dealt out twice into random tiles, which connects a crowd of near copies at
-linear cost. Nodes that this leaves outside the group's largest component then meet all the others,
-block by block. So no candidate is skipped unless it is connected already, and no bucket is capped.
+linear cost. If several components remain, as among the pages of one template, its nodes meet only
+where the exact filter of :mod:`halfstar.llm.prefix_filter` cannot tell them apart. So no candidate
+is skipped unless it is connected already or proven to be no link, and no bucket is capped.
 """
 
 from functools import partial
@@ -21,19 +22,22 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.columns import folded, named, text_or_empty, unused_name
 from halfstar.llm.components import connected_components
-from halfstar.llm.minhash import MinHash, merge_matching
-from halfstar.llm.tasks import batch_function
+from halfstar.llm.minhash import Matcher, MinHash, merge_matching
+from halfstar.llm.prefix_filter import rare_shingle_groups
+from halfstar.llm.tasks import batch_function, map_groups
 from halfstar.operators.lookups import Lookup
 from halfstar.sources.scratch import distil, materialize
 
 DEFAULT_MINHASH = MinHash()
 # A block holds about this many bytes of text, and a tile at most two blocks. Every node counts
-# some bytes more than its text has, which bounds the number of nodes in a block too.
-BLOCK_BYTES = 4 * 1024 * 1024
-NODE_BYTES = 2_048
+# some bytes more than its text has, which bounds a block's nodes and so a tile's comparisons too.
+BLOCK_BYTES = 2 * 1024 * 1024
+NODE_BYTES = 24 * 1024
 
 # Names a row's text even where ids are null or repeated. Rows with an id sort first.
 _ROW_KEY = "struct(doc_id IS NULL AS no_id, doc_id, xxhash64(text) AS text_hash)"
+# What a tile needs to know about each of its nodes.
+_SKETCHED = ("key", "n_shingles", "signature", "parities")
 
 
 def near_duplicate_groups(
@@ -43,7 +47,8 @@ def near_duplicate_groups(
 
     The component is named by the least ``doc_id`` that links lead to, and that document is kept. A
     text without words, null or not, is linked to nothing. Repeated rows each get a row with the
-    same verdict. A document without an id is kept only if none in its component has one.
+    same verdict. A document without an id is kept only if none in its component has one. Texts of
+    any length are read whole, other columns are not read, and an empty table gives no rows.
     """
     return _verdicts(docs, minhash, block_bytes).selectExpr(
         "key.doc_id",
@@ -58,7 +63,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component, with the least ``doc_id``, and every row without words.
 
-    Of rows with the same id and text, the one whose columns come first as JSON stays.
+    Of rows with the same id and text, the one whose columns come first as JSON stays. All columns
+    pass through, whatever their names, and an empty table stays empty.
     """
     key, stays = unused_name(docs, "key"), unused_name(docs, "stays")
     contested = materialize(
@@ -85,7 +91,7 @@ def _verdicts(docs: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
     def compute() -> DataFrame:
         sketches = materialize(_sketches(texts, minhash))
         nodes = materialize(_nodes(sketches))
-        roots = _link(materialize(_group_members(nodes)), texts, minhash, block_bytes)
+        roots = _link(nodes, texts, minhash, block_bytes)
         survivors = Lookup.of(materialize(_survivors(nodes, roots)), "digest")
         judged = survivors.attach(sketches.select("key", "n_shingles", "digest"))
         return judged.selectExpr("key", "n_shingles", "coalesce(survivor, key) AS survivor")
@@ -94,7 +100,7 @@ def _verdicts(docs: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    fields = "n_shingles bigint, digest binary, signature binary, bands array<bigint>"
+    fields = "n_shingles long, digest binary, signature binary, bands array<long>, parities binary"
     sketch = batch_function(texts.sparkSession, partial(map, minhash.sketch), fields)
     weight = (F.octet_length("text").cast("bigint") + NODE_BYTES).alias("weight")
     return texts.select("key", weight, F.inline(F.array(sketch("text"))))
@@ -105,7 +111,7 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
     The numbers are arbitrary, and hold only once the table is written.
     """
-    first = F.min(F.struct("key", "weight", "signature", "bands")).alias("first")
+    first = F.min(F.struct(*_SKETCHED, "weight", "bands")).alias("first")
     return (
         sketches.where("n_shingles > 0")
         .groupBy("digest")
@@ -124,12 +130,13 @@ def _group_members(nodes: DataFrame) -> DataFrame:
         .drop("n")
     )
     # Both sides are plain shuffles of tables, so adaptive execution splits the hot buckets.
-    members = entries.join(shared, "bucket").select("group", "node").distinct()
-    return members.join(nodes.select("node", "key", "weight", "signature"), "node")
+    return entries.join(shared, "bucket").select("group", "node").distinct()
 
 
-def _link(members: DataFrame, texts: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
+def _link(nodes: DataFrame, texts: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
     """The ``root`` of every ``node`` that is linked to a lesser one."""
+    sketched = nodes.select("node", "weight", *_SKETCHED)
+    members = materialize(_group_members(nodes).join(sketched, "node"))
     n_blocks = F.ceil(F.sum("weight") / block_bytes).alias("n")
     crowded = materialize(members.groupBy("group").agg(n_blocks).where("n > 1"))
     sizes = Lookup.of(crowded, "group")
@@ -137,12 +144,16 @@ def _link(members: DataFrame, texts: DataFrame, minhash: MinHash, block_bytes: i
     roots = connected_components(_confirmed_links(dealt, texts, minhash))
     if crowded.isEmpty():
         return roots
-    labelled = materialize(
-        sizes.matching(members)
-        .join(roots, "node", "left")
-        .withColumn("label", F.coalesce("root", "node"))
-    )
-    further = materialize(_confirmed_links(_remaining_tiles(labelled, block_bytes), texts, minhash))
+
+    labelled = sizes.matching(members).join(roots, "node", "left")
+    labelled = materialize(labelled.selectExpr("group", "node", "key", "nvl(root, node) AS label"))
+    mixed = labelled.groupBy("group").agg(F.expr("min(label) < max(label) AS mixed")).where("mixed")
+    unsettled = materialize(labelled.join(mixed, "group", "left_semi").drop("group").distinct())
+    if unsettled.isEmpty():
+        return roots
+    suspects = rare_shingle_groups(_with_texts(unsettled, texts), minhash).join(sketched, "node")
+    tiles = _remaining_tiles(materialize(suspects), block_bytes)
+    further = materialize(_confirmed_links(tiles, texts, minhash))
     return roots if further.isEmpty() else connected_components(roots.union(further))
 
 
@@ -153,65 +164,78 @@ def _random_tiles(members: DataFrame) -> DataFrame:
 
 
 def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """A tile for each block of loose nodes with each other block, loose or of the core.
+    """Tiles in which each node that ``leads`` meets every node of its group with another label.
 
-    The core is the group's largest component. Loose blocks are numbered first.
+    A small group is one tile. In a large one, the largest component is the core, and the nodes are
+    of four sorts: loose leaders, other loose nodes, leaders of the core, and the rest of the core.
+    Blocks of the first sort meet all blocks, and those of the second meet those of the third.
     """
-    components = members.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
+    weights = [F.expr("sum(weight) AS weight"), F.expr("sum(if(leads, weight, 0)) AS leaders")]
+    sorts = (
+        "leaders - core.leaders",
+        "weight - leaders - core.weight + core.leaders",
+        "core.leaders",
+        "core.weight - core.leaders",
+    )
+    n_blocks = [f"ceil(({weight}) / {block_bytes})" for weight in sorts]
+    firsts = ", ".join(" + ".join(["0L", *n_blocks[:sort]]) for sort in range(len(sorts) + 1))
     plans = (
-        components.groupBy("group")
-        .agg(F.max(F.struct("weight", "label")).alias("core"), F.sum("weight").alias("weight"))
-        .where("weight > core.weight")
-        .selectExpr(
-            "group",
-            "core.label AS core",
-            f"ceil((weight - core.weight) / {block_bytes}) AS n_loose",
-            f"ceil(core.weight / {block_bytes}) AS n_core",
+        members.groupBy("group", "label")
+        .agg(*weights)
+        .groupBy("group")
+        .agg(
+            F.max(F.struct("weight", "label", "leaders")).alias("core"),
+            *[F.sum(name).alias(name) for name in ("weight", "leaders")],
         )
+        .where(f"weight > {2 * block_bytes}")
+        .selectExpr("group", "core.label AS core", f"array({firsts}) AS firsts")
     )
-    block = "if(label = core, n_loose, 0) + pmod(xxhash64(node), if(label = core, n_core, n_loose))"
-    others = "explode(sequence(0L, n_loose + if(label = core, 0, n_core) - 1))"
-    tile = "least(block, other) * (n_loose + n_core) + greatest(block, other)"
+    partners = "firsts[array(0, 2, 1, 0)[sort]]", "firsts[array(4, 3, 2, 0)[sort]]"
+    blocks = "slice(sequence({0}, {1}), 1, int({1} - {0}))".format
+    others = f"array_union({blocks('0L', 'firsts[1]')}, {blocks(*partners)})"
+    tile = "least(block, other) * firsts[4] + greatest(block, other)"
     return (
         Lookup.of(materialize(plans), "group")
         .attach(members)
-        .withColumn("block", F.expr(block))
-        .withColumn("other", F.expr(others))
-        .where("block <> other")
-        .withColumn("tile", F.expr(tile))
+        .withColumn("sort", F.expr("2 * int(label = core) + int(NOT leads)"))
+        .withColumn("n", F.expr("firsts[sort + 1] - firsts[sort]"))
+        .withColumn("block", F.expr("firsts[sort] + pmod(xxhash64(node), n)"))
+        .withColumn("tiles", F.expr(f"transform({others}, other -> {tile})"))
+        .withColumn("tile", F.expr("explode(if(firsts IS NULL, array(0L), tiles))"))
     )
 
 
 def _confirmed_links(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Links between the labels of near duplicates that share a tile."""
 
-    def screen(tile: pa.Table) -> pa.Table:
-        labels = tile["label"].to_numpy()
-        merged = merge_matching(labels, minhash.plausible(tile["signature"].to_pylist()))
-        in_family = np.isin(merged, merged[merged != labels])
-        return tile.append_column("family", pa.array(merged)).filter(in_family)
-
-    def confirm(family: pa.Table) -> pa.Table:
-        labels = family["label"].to_numpy()
-        merged = merge_matching(
-            labels,
-            minhash.plausible(family["signature"].to_pylist()),
-            minhash.confirmed(family["text"].to_pylist()),
-        )
-        distinct, first = np.unique(labels, return_index=True)
-        return pa.table({"node": distinct, "root": merged[first]}).filter(distinct != merged[first])
+    def screens(rows: pa.Table) -> tuple[Matcher, Matcher]:
+        sizes, parities = rows["n_shingles"].to_numpy(), rows["parities"].to_pylist()
+        return minhash.plausible(rows["signature"].to_pylist()), minhash.possible(sizes, parities)
+
+    def screen(rows: pa.Table, numbers: np.ndarray) -> pa.Table:
+        labels = rows["label"].to_numpy()
+        merged = merge_matching(labels, *screens(rows), tiles=numbers)
+        families = numbers * len(rows) + np.unique(merged, return_inverse=True)[1]
+        in_family = np.isin(families, families[merged != labels])
+        return rows.append_column("family", pa.array(merged)).filter(in_family)
 
-    narrow = tiles.select("group", "tile", "label", "key", "signature")
+    def confirm(rows: pa.Table, numbers: np.ndarray) -> pa.Table:
+        labels, by_text = rows["label"].to_numpy(), minhash.confirmed(rows["text"].to_pylist())
+        merged = merge_matching(labels, *screens(rows), by_text, tiles=numbers)
+        return pa.table({"node": labels, "root": merged}).filter(labels != merged)
+
+    narrow = tiles.select("group", "tile", "label", *_SKETCHED)
     schema = narrow.withColumn("family", F.col("label")).schema.toNullable()
-    families = materialize(narrow.groupBy("group", "tile").applyInArrow(screen, schema))
-    # Most texts that are not wanted stay where they are, behind a filter of bounded size.
-    cells = F.broadcast(families.select(folded("key").alias("cell")).distinct())
+    families = materialize(map_groups(narrow, ["group", "tile"], screen, schema))
+    keys = ["group", "tile", "family"]
+    return map_groups(_with_texts(families, texts), keys, confirm, "node bigint, root bigint")
+
+
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Most texts that are not wanted stay where they are, behind a filter of bounded size."""
+    cells = F.broadcast(rows.select(folded("key").alias("cell")).distinct())
     wanted = texts.join(cells, folded("key") == F.col("cell"), "left_semi").dropDuplicates(["key"])
-    return (
-        families.join(wanted, "key")
-        .groupBy("group", "tile", "family")
-        .applyInArrow(confirm, "node bigint, root bigint")
-    )
+    return rows.join(wanted, "key")
 
 
 def _survivors(nodes: DataFrame, roots: DataFrame) -> DataFrame:

@@ -1,31 +1,22 @@
 """Running Python inside Spark tasks, on Arrow batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-import halfstar
 from halfstar.llm.arrays import run_starts
-from halfstar.sources import folders
-from halfstar.sources.scratch import lasting_folder
+from halfstar.sources.shipping import ship_library
 
 # A function sees at most this much input at a time, or else one single value.
 BATCH_BYTES = 1024 * 1024
 # Rows go back to Spark in batches of at most this many.
 ROWS_PER_BATCH = 65_536
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
 
 def batch_function(
     spark: SparkSession, function: Callable[[list], Iterable], result_type: str
@@ -44,7 +35,7 @@ def arrow_function(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in _bounded(batch):
+            for part in bounded(batch):
                 results = function(part)
                 is_arrow = isinstance(results, pa.Array)
                 yield results.cast(arrow_type) if is_arrow else pa.array(list(results), arrow_type)
@@ -78,7 +69,7 @@ def map_groups(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished: list[pa.RecordBatch] = []
-        for part in (part for batch in batches if len(batch) for part in _bounded(batch)):
+        for part in (part for batch in batches if len(batch) for part in bounded(batch)):
             rows = pa.Table.from_batches([*unfinished, part])
             groups = numbers(rows)
             n_whole = int(np.searchsorted(groups, groups[-1]))
@@ -92,26 +83,10 @@ def map_groups(
     return map_batches(df.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors once, so that it need not be installed there."""
-    package = Path(halfstar.__file__).parent
-    # A package that is not a folder came as an archive, which spark-submit has sent already.
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = lasting_folder(spark)
-    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    folders.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(folders.qualified(spark, path))
-    _supplied.add(spark.sparkContext)
-
-
-def _bounded(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
+def bounded(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
+    """The batch in slices of at most ``BATCH_BYTES``, or of one row."""
     if len(batch) <= 1 or batch.nbytes <= BATCH_BYTES:
         yield batch
     else:
-        yield from _bounded(batch[: len(batch) // 2])
-        yield from _bounded(batch[len(batch) // 2 :])
+        yield from bounded(batch[: len(batch) // 2])
+        yield from bounded(batch[len(batch) // 2 :])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.llm import components, near_duplicates
 from halfstar.llm.minhash import MinHash, merge_matching
 from halfstar.llm.near_duplicates import NODE_BYTES, drop_near_duplicates, near_duplicate_groups
+from halfstar.llm.prefix_filter import rare_shingle_groups
 from halfstar.llm.queries import WORD_PAIRS
 from halfstar.llm.queries import near_duplicates as near_duplicates_query
 from halfstar.llm.tables import read_text_table
@@ -17,6 +18,7 @@ from tests.llm.texts import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, rewor
 from tests.support import assert_rows, frame
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+LABELLED = "node bigint, label bigint, text string"
 
 
 def shingle_set(text, width):
@@ -44,6 +46,11 @@ def numbered_words(start, stop):
     return " ".join(f"w{at}" for at in range(start, stop))
 
 
+def templated(n_pages):
+    """Pages that share 200 words and have 40 of their own, which is too many for a link."""
+    return [f"{prose(200, 1)} {numbered_words(40 * at, 40 * at + 40)}" for at in range(n_pages)]
+
+
 @pytest.mark.parametrize("bits", [1, 2, 8])
 @pytest.mark.parametrize(("n_shared", "similarity"), [(0, 0), (60, 0.5), (80, 0.8)])
 def test_the_estimate_is_corrected_for_chance_agreement(bits, n_shared, similarity):
@@ -106,15 +113,68 @@ def test_no_link_is_lost_when_groups_are_cut_into_tiny_tiles(spark, as_if_large)
     assert_rows(result, every_pair_tried(texts))
 
 
-def test_the_remaining_tiles_pair_each_loose_node_with_every_other(spark):
+def test_the_remaining_tiles_pair_each_leader_with_every_other_label(spark):
     labels = [0] * 30 + [30, 30, 30, *range(33, 45)]
-    rows = [(group, at, labels[at] * group, 1) for at in range(45) for group in (0, 1)]
-    members = frame(spark, rows, "group bigint, node bigint, label bigint, weight bigint")
+    rows = [(g, at, labels[at] * (g > 0), 1, at % g == 0) for at in range(45) for g in (-1, 1, 4)]
+    members = frame(spark, rows, "group long, node long, label long, weight long, leads boolean")
     tiles = near_duplicates._remaining_tiles(members, 4).groupBy("group", "tile")
     found = tiles.agg(F.sort_array(F.collect_list("node"))).collect()
-    met = {pair for _, _, nodes in found for pair in combinations(nodes, 2)}
-    assert met >= {(a, b) for a, b in combinations(range(45), 2) if labels[a] != labels[b]}
-    assert {group for group, _, _ in found} == {1}
+    apart = [(a, b) for a, b in combinations(range(45), 2) if labels[a] != labels[b]]
+    for step in (1, 4):
+        met = {pair for g, _, nodes in found if g == step for pair in combinations(nodes, 2)}
+        assert met >= {(a, b) for a, b in apart if a % step == 0 or b % step == 0}
+    assert {group for group, _, _ in found} == {1, 4}
+
+
+def test_parities_never_refuse_a_link_and_refuse_most_near_misses():
+    minhash = MinHash(shingle_words=1)
+
+    def is_possible(start, n_words, n_lost, n_added):
+        other = numbered_words(start + n_lost, start + n_words + n_added)
+        two = [minhash.sketch(text) for text in (numbered_words(start, start + n_words), other)]
+        match = minhash.possible(np.array([s.n_shingles for s in two]), [s.parities for s in two])
+        return match(np.array([0]), np.array([1]))[0]
+
+    for n in range(1, 600):
+        assert is_possible(n, n, n // 9, n // 9) and is_possible(n, n, 0, n // 4)
+    assert sum(is_possible(start, 240, 40, 40) for start in range(0, 90_000, 300)) <= 3
+
+
+def test_pages_of_one_template_meet_only_their_near_copies(spark, any_size):
+    texts = templated(3_000)
+    texts += [reworded(text, 2, at) for at, text in enumerate(texts[:5])]
+    nodes = frame(spark, [(at, at, text) for at, text in enumerate(texts)], LABELLED)
+    groups = rare_shingle_groups(nodes, WORD_PAIRS).groupBy("group")
+    found = groups.agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(nodes for _, nodes in found) == [[at, 3_000 + at] for at in range(5)]
+
+
+def test_the_prefix_filter_loses_no_pair_at_any_size_or_overlap(spark):
+    spans = [(start, start + size) for size in range(1, 46) for start in range(6)]
+    rows = [(at, at, numbered_words(*span)) for at, span in enumerate(spans)]
+    groups = rare_shingle_groups(frame(spark, rows, LABELLED), MinHash(shingle_words=1))
+    found = groups.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("node", "leads"))))
+    pairs = (pair for _, members in found.collect() for pair in combinations(members, 2))
+    met = {(a.node, b.node) for a, b in pairs if a.leads or b.leads}
+    sets = combinations(enumerate(set(range(*span)) for span in spans), 2)
+    assert met >= {(i, j) for (i, a), (j, b) in sets if 100 * len(a & b) >= 80 * len(a | b)}
+
+
+@pytest.mark.parametrize("width", [2, 5])
+def test_every_link_is_found_in_a_templated_crowd_and_near_the_threshold(spark, width):
+    texts = templated(500) + [prose(200, seed) for seed in range(2, 152)]
+    changes = 22 // width
+    texts += [reworded(text, changes + at % 3 - 1, at) for at, text in enumerate(texts[400:])]
+    expected = every_pair_tried(texts, width)
+    assert 100 < sum(not row[-1] for row in expected) < 250
+    assert_rows(near_duplicate_groups(documents(spark, texts), MinHash(width)), expected)
+
+
+def test_empty_tables_and_clashing_columns(spark):
+    clashing = {name: F.lit(0) for name in ("key", "kept", "digest", "n_shingles", "label")}
+    docs = documents(spark, ["a b", "A b"]).withColumns(clashing)
+    assert_rows(near_duplicate_groups(docs), [(0, 1, 0, True), (1, 1, 0, False)])
+    assert near_duplicate_groups(docs.limit(0)).isEmpty()
 
 
 def test_one_row_stays_despite_null_and_repeated_ids_and_clashing_columns(spark):
