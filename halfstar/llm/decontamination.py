@@ -1,110 +1,119 @@
 """Finding the documents that hold a benchmark's test items, verbatim or lightly edited.
 
 Case, punctuation and spacing are ignored. An item has leaked if some stretch of a document is
-within a budget of edits of it, in proportion to its length. Every such stretch is found.
+within a budget of edits of it, in proportion to its length. Every such stretch is found, however
+short the item.
 
-The documents stay where they are, and the items are broadcast to them. A benchmark that is too
-large for that is cut into blocks of a checked size, each of which costs one pass.
+A benchmark of a checked size is broadcast to the documents, which takes one pass and no shuffle.
+Any larger one is joined to them by :mod:`halfstar.llm.leak_join`, in two passes more.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.columns import text_or_empty
+from halfstar.llm.columns import named, text_or_empty, unused_name, with_fields
 from halfstar.llm.edit_matching import EditMatcher, normalise
+from halfstar.llm.key_filter import MAX_FILTER_BYTES
+from halfstar.llm.leak_join import joined_leaks, text_digest
 from halfstar.llm.tasks import batch_function
+from halfstar.operators.lookups import Lookup
+from halfstar.operators.sizing import measure_bytes
 from halfstar.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """What counts as a leak, and how much of the benchmark a task holds at a time."""
+    """What counts as a leak. The two sizes bound what is broadcast, and change no result."""
 
     error_percent: int = 10
-    # An item with fewer letters, digits and spaces, such as "yes", would be found everywhere.
-    min_chars: int = 20
-    block_bytes: int = 2 * 1024 * 1024
+    broadcast_bytes: int = 2 * 1024 * 1024
+    filter_bytes: int = MAX_FILTER_BYTES
 
     def __post_init__(self):
-        if not 0 <= self.error_percent < 50 or self.min_chars < 1:
-            raise ValueError("an item must have some length, and keep over half of it")
+        if not 0 <= self.error_percent < 50:
+            raise ValueError("an item must keep over half of its length")
 
 
 DEFAULT_SETTINGS = LeakSettings()
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = DEFAULT_SETTINGS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    settings: LeakSettings = DEFAULT_SETTINGS,
+    name: str = "leaks",
 ) -> DataFrame:
-    """Add each text's ``leaks``: an ``item_id``, its edit ``distance``, a ``start`` and an ``end``.
+    """Add each text's leaks: ``item_id``, edit ``distance``, ``start``, ``end`` and ``n_chars``.
 
-    An item is listed once per document, with its closest occurrence, and the first of equals. Null
-    and empty texts have no leaks, and null or short items leak nowhere. Repeated rows of the
-    benchmark count once; items with one text but several ids, null included, are all listed.
-    """
-    no_leaks = F.array().cast(_leaks_type(benchmark))
+    An item is listed once per document, with its closest occurrence, and the first of equals.
+    ``n_chars`` counts its letters, digits and spaces, and so tells how much a leak proves.
 
-    def add_leaks(rows: DataFrame, leaks: Column) -> DataFrame:
-        return rows.withColumn("leaks", F.explode(F.array(F.sort_array(F.concat("leaks", leaks)))))
+    Null and empty texts have no leaks, and an item without a letter or digit leaks nowhere.
+    Repeated rows of the benchmark count once; items with one text but several ids, null included,
+    are all listed. Each document gets the leaks of its own whole text, repeated ones too. Either
+    table may be empty, and an earlier column ``name`` is replaced.
+    """
+    spark, items = docs.sparkSession, materialize(_items(benchmark, settings.error_percent))
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    leaks_type = f"array<struct<item_id {id_type}, distance int, start int, end int, n_chars int>>"
+    if measure_bytes(items) <= settings.broadcast_bytes:
+        rows = list(map(tuple, items.select("item_id", "pattern").collect()))
+        shared = spark.sparkContext.broadcast(_Benchmark(rows, settings.error_percent))
+        search = batch_function(spark, lambda texts: shared.value.search(texts), leaks_type)
+        return with_fields(docs, F.struct(F.sort_array(search(text_or_empty())).alias(name)))
 
-    return _by_blocks(docs.withColumn("leaks", no_leaks), benchmark, settings, add_leaks)
+    docs, digest = docs.drop(name), unused_name(docs, "digest")
+    found = joined_leaks(docs, items, settings.filter_bytes).toDF(digest, name)
+    joined = Lookup.of(found, digest).attach(docs.withColumn(digest, text_digest()))
+    return joined.withColumn(name, F.coalesce(named(name), F.array().cast(leaks_type))).drop(digest)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = DEFAULT_SETTINGS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    settings: LeakSettings = DEFAULT_SETTINGS,
+    min_chars: int = 1,
 ) -> DataFrame:
-    """The rows in which :func:`find_leaks` finds nothing."""
-    return _by_blocks(docs, benchmark, settings, lambda rows, leaks: rows.where(F.size(leaks) == 0))
+    """The rows without a leak, with all their columns.
+
+    An item such as "yes" is found nearly everywhere; ``min_chars`` can excuse the shorter ones.
+    """
+    leaks = unused_name(docs, "leaks")
+    has_leak = F.exists(leaks, lambda leak: leak.n_chars >= min_chars)
+    return find_leaks(docs, benchmark, settings, leaks).where(~has_leak).drop(leaks)
 
 
 @dataclass
-class _Block:
-    """Some items as ids and texts. Each worker indexes them when it first needs them."""
+class _Benchmark:
+    """All items as ids and patterns. Each worker indexes them when it first needs them."""
 
     items: list[tuple[object, str]]
-    settings: LeakSettings
+    error_percent: int
 
     def search(self, texts: list[str]) -> Iterator[list[tuple]]:
-        ids, matcher = self._indexed
-        return ([(ids[at], *rest) for at, *rest in matches] for matches in matcher.search(texts))
+        for matches in self._matcher.search(texts):
+            yield [(self.items[at][0], *place, len(self.items[at][1])) for at, *place in matches]
 
     @cached_property
-    def _indexed(self) -> tuple[list, EditMatcher]:
-        plain = [(item_id, normalise(text)[0]) for item_id, text in self.items]
-        telling = [item for item in plain if len(item[1]) >= self.settings.min_chars]
-        matcher = EditMatcher([text for _, text in telling], self.settings.error_percent)
-        return [item_id for item_id, _ in telling], matcher
+    def _matcher(self) -> EditMatcher:
+        return EditMatcher([pattern for _, pattern in self.items], self.error_percent)
 
 
-def _by_blocks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    settings: LeakSettings,
-    apply: Callable[[DataFrame, Column], DataFrame],
-) -> DataFrame:
-    """Apply each block's leaks in turn, writing the rows between so that no task holds two."""
-    items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
-    size = F.octet_length("text") + F.coalesce(F.octet_length(F.expr("string(item_id)")), F.lit(0))
-    n_blocks = math.ceil((items.agg(F.sum(size)).first()[0] or 0) / settings.block_bytes)
-    for number in range(n_blocks):
-        rows = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}").collect()
-        leaks = _leaks_of(_Block(list(map(tuple, rows)), settings), benchmark)
-        docs = apply(materialize(docs) if number else docs, leaks)
-    return docs
+def _items(benchmark: DataFrame, error_percent: int) -> DataFrame:
+    """The distinct items, normalised. Their numbers hold only once the table is written."""
+    plain = batch_function(benchmark.sparkSession, _patterns, "string")
+    budget = f"bigint(length(pattern)) * {error_percent} DIV 100 AS budget"
+    return (
+        benchmark.select("item_id", F.explode(F.array(plain(text_or_empty()))).alias("pattern"))
+        .where("pattern <> ''")
+        .distinct()
+        .selectExpr("monotonically_increasing_id() AS item", "item_id", "pattern", budget)
+    )
 
 
-def _leaks_of(block: _Block, benchmark: DataFrame) -> Column:
-    spark = benchmark.sparkSession
-    shared = spark.sparkContext.broadcast(block)
-    search = batch_function(spark, lambda texts: shared.value.search(texts), _leaks_type(benchmark))
-    return search(text_or_empty())
-
-
-def _leaks_type(benchmark: DataFrame) -> str:
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
-    return f"array<struct<item_id: {id_type}, distance: int, start: int, end: int>>"
+def _patterns(texts: list[str]) -> list[str]:
+    return [normalise(text)[0] for text in texts]

@@ -48,7 +48,7 @@ class _Run(NamedTuple):
 
 def normalise(text: str) -> tuple[str, np.ndarray]:
     """The words in lower case with one space between them, and where each character came from."""
-    codes = _folding_table()[_code_points(text)]
+    codes = _folding_table()[code_points(text)]
     is_word = codes != ord(" ")
     positions = np.flatnonzero(is_word | np.append(False, is_word[:-1])[: len(codes)])
     return codes[positions].tobytes().decode("utf-32-le").removesuffix(" "), positions
@@ -117,13 +117,14 @@ class EditMatcher:
             for number, pattern, start in zip(numbers.tolist(), patterns.tolist(), starts.tolist()):
                 places[number, pattern].add(start)
         for (number, pattern), starts in sorted(places.items()):
-            if match := self._verify(pattern, plain[number], sorted(starts)):
-                found[number].append(match)
-        return [_in_original(text, matches) for text, matches in zip(texts, found)]
+            sought = self._patterns[pattern], self._budgets[pattern]
+            if best := best_occurrence(*sought, plain[number], sorted(starts)):
+                found[number].append(Match(pattern, *best))
+        return [in_original(text, matches) for text, matches in zip(texts, found)]
 
     def _promising_hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For hits whose run matches too: the pattern, its likely start, and the hit's end."""
-        letters = (_code_points(text) % RUN_ALPHABET).astype(np.uint8)
+        letters = (code_points(text) % RUN_ALPHABET).astype(np.uint8)
         hits = chain.from_iterable(self._pieces.iter(text))
         step = math.ceil(HITS_PER_STEP / math.sqrt(self._n_holders.max()))
         while len(pairs := np.fromiter(islice(hits, 2 * step), dtype=np.int64)):
@@ -146,19 +147,31 @@ class EditMatcher:
         )
         return reduce(np.minimum, myers_distances(matches, lengths.astype(np.uint64))) <= budgets
 
-    def _verify(self, number: int, text: str, starts: list[int]) -> Match | None:
-        pattern, budget = self._patterns[number], self._budgets[number]
-        windows: list[list[int]] = []
-        for start in starts:
-            if not windows or start - budget > windows[-1][1]:
-                windows.append([max(start - budget, 0), 0])
-            windows[-1][1] = start + len(pattern) + budget
-        distance, end = min(_closest(pattern, text[low:high], low) for low, high in windows)
-        if distance > budget:
-            return None
-        backwards = text[max(end - len(pattern) - budget, 0) : end][::-1]
-        _, length = _closest(pattern[::-1], backwards, 0)
-        return Match(number, distance, end - length, end)
+
+def best_occurrence(
+    pattern: str, budget: int, text: str, starts: Iterable[int]
+) -> tuple[int, int, int] | None:
+    """The distance, start and end of the closest occurrence near the ascending ``starts``."""
+    windows: list[list[int]] = []
+    for start in starts:
+        if not windows or start - budget > windows[-1][1]:
+            windows.append([max(start - budget, 0), 0])
+        windows[-1][1] = start + len(pattern) + budget
+    stretches = ((text[low:high], low) for low, high in windows)
+    found = (_closest(pattern, *each) for each in stretches if _has_most(pattern, budget, each[0]))
+    distance, end = min(found, default=(budget + 1, 0))
+    if distance > budget:
+        return None
+    backwards = text[max(end - len(pattern) - budget, 0) : end][::-1]
+    _, length = _closest(pattern[::-1], backwards, 0)
+    return distance, end - length, end
+
+
+def _has_most(pattern: str, budget: int, text: str) -> bool:
+    """Of many short parts of the pattern an edit spoils only one, so few can be missing."""
+    size = math.ceil(len(pattern) / (3 * budget + 1))
+    missing = (at for at in range(0, len(pattern), size) if pattern[at : at + size] not in text)
+    return next(islice(missing, budget, None), None) is None
 
 
 def _closest(pattern: str, text: str, offset: int) -> tuple[int, int]:
@@ -173,7 +186,7 @@ def _closest(pattern: str, text: str, offset: int) -> tuple[int, int]:
     return best
 
 
-def _in_original(text: str, matches: list[Match]) -> list[Match]:
+def in_original(text: str, matches: list[Match]) -> list[Match]:
     if not matches:
         return matches
     _, origins = normalise(text)
@@ -194,7 +207,7 @@ def _even_cuts(length: int, n_parts: int) -> list[int]:
     return [length * part // n_parts for part in range(n_parts + 1)]
 
 
-def _code_points(text: str) -> np.ndarray:
+def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
 
 
@@ -202,4 +215,4 @@ def _code_points(text: str) -> np.ndarray:
 def _folding_table() -> np.ndarray:
     """For each code point: itself in lower case if it is a letter or a digit, or else a space."""
     chars = map(chr, range(sys.maxunicode + 1))
-    return _code_points("".join(char.lower()[0] if char.isalnum() else " " for char in chars))
+    return code_points("".join(char.lower()[0] if char.isalnum() else " " for char in chars))

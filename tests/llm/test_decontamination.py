@@ -1,22 +1,28 @@
 """Test items here are made up, and their copies are corrupted on purpose."""
 
 import random
+import re
+from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from halfstar.llm import edit_matching
+from halfstar.llm import edit_matching, piece_seeds
 from halfstar.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
 from halfstar.llm.edit_matching import EditMatcher, myers_distances, normalise
+from halfstar.llm.piece_seeds import pattern_seeds, piece_length, text_seeds
 from halfstar.llm.queries import benchmark_leaks
 from halfstar.llm.tables import read_text_table
-from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
-from tests.support import assert_rows, executed_plan, frame
+from halfstar.sources.tables import table_path
+from tests.llm.texts import DOCUMENTS, ODD_TEXTS, by_id, documents, prose
+from tests.support import arrow_table, assert_rows, executed_plan, frame
 
 ITEMS = "item_id bigint, text string"
+JOINED = LeakSettings(broadcast_bytes=0)
 QUESTION = "Which of the seven lamps was lit first, and by whom"
 
 
@@ -82,23 +88,82 @@ def test_leaks_come_with_their_place_in_the_original_text(spark):
     leaks = find_leaks(documents(spark, texts), frame(spark, [(7, QUESTION)], ITEMS))
     last = [(len(text) - len(QUESTION), len(text)) for text in texts]
     expected = [[(7, 0, 2, 2 + len(shouted))], [(7, 0, *last[1])], [], [(7, 1, *last[3])]]
-    assert by_id(leaks, "leaks") == expected
+    assert by_id(leaks, "leaks") == [[(*leak, 50) for leak in each] for each in expected]
     assert "Exchange" not in executed_plan(leaks)
 
 
-@pytest.mark.parametrize("block_bytes", [150, 10**6])
-def test_odd_rows_blocks_and_clashing_columns(spark, block_bytes):
+@pytest.mark.parametrize("settings", [LeakSettings(), JOINED], ids=["broadcast", "joined"])
+def test_odd_rows_short_items_and_clashing_columns(spark, as_if_large, settings):
     other = prose(30, 5)
-    items = [(1, QUESTION), (1, QUESTION), (None, QUESTION), (2, other)]
-    items += [(3, None), (4, ""), (5, "one")]
-    benchmark, settings = frame(spark, items, ITEMS), LeakSettings(block_bytes=block_bytes)
-    texts = [*ODD_TEXTS, f"{other} {QUESTION}", other, other]
-    docs = documents(spark, texts).withColumn("leaks", F.lit("old"))
+    items = [(1, QUESTION), (1, QUESTION), (None, QUESTION), (2, other), (3, None), (4, "")]
+    items += [(5, "one"), (6, "Who lit the lamp?"), (7, "第一盏灯是谁在什么时候点亮的呢？"), (8, "ж")]
+    benchmark = frame(spark, items, ITEMS)
+    texts = [*ODD_TEXTS, f"{other} {QUESTION}", other, other, "So, who lit the lump?", "ЖЖ"]
+    texts.append(f"问：{items[8][1]}答：")
+    clashing = dict.fromkeys(["leaks", "digest", "item"], F.lit("old"))
+    docs = documents(spark, texts).withColumns(clashing)
     found = by_id(find_leaks(docs, benchmark, settings), "leaks")
-    expected = [[]] * len(ODD_TEXTS) + [[None, 1, 2], [2], [2]]
+    expected = [[5] * (text == "one") for text in ODD_TEXTS]
+    expected += [[None, 1, 2], [2], [2], [6], [8], [7]]
     assert [[leak.item_id for leak in leaks] for leaks in found] == expected
-    clean = [(at, text, "old") for at, text in enumerate(ODD_TEXTS)]
-    assert_rows(drop_contaminated(docs, benchmark, settings), clean)
+    assert [leaks[0].n_chars for leaks in found[-3:]] == [16, 1, 15]
+    clean = [(at, texts[at], *["old"] * 3) for at, ids in enumerate(expected) if ids in ([], [8])]
+    assert_rows(drop_contaminated(docs, benchmark, settings, min_chars=2), clean)
+    assert find_leaks(docs.limit(0), benchmark, settings).isEmpty()
+
+
+@pytest.mark.parametrize("error_percent", [0, 3, 10, 25, 49])
+def test_a_seed_survives_any_edits_within_the_budget(error_percent, monkeypatch):
+    monkeypatch.setattr(piece_seeds, "PLACES_PER_STEP", 64)
+    chance = random.Random(error_percent)
+    for n_chars in [*range(1, 100)] * 5:
+        pattern = "".join(map(chr, range(0x4E00, 0x4E00 + n_chars)))
+        budget = n_chars * error_percent // 100
+        seeds, pieces, offsets = pattern_seeds(pattern, budget)
+        text, lengths = "x" * 9 + edited(pattern, budget, chance), [piece_length(n_chars, budget)]
+        hits = text_seeds(text, lengths, partial(np.isin, test_elements=[seeds, pieces]))
+        starts = [at - offsets[seeds == seed][0] for each in hits for seed, at in zip(*each)]
+        assert any(abs(start - 9) <= budget for start in starts)
+
+
+def test_the_query_and_the_join_equal_the_edit_table(spark, tmp_path):
+    chance = random.Random(1)
+    items = [(at, prose(2 + 2 * at, at)) for at in range(8)]
+    copies = [edited(item, n * len(item) // 25, chance) for _, item in items for n in range(7)]
+    texts = [f"{prose(at % 4, at)} {copy} {prose(at % 3, -at)}" for at, copy in enumerate(copies)]
+    for name, key, rows in [("documents", "doc", enumerate(texts)), ("benchmark", "item", items)]:
+        table = arrow_table(rows, f"{key}_id bigint, text string")
+        pq.write_table(table, table_path(str(tmp_path), name))
+
+    def plain_leaks(text):
+        for item_id, item in items:
+            pattern, words = (" ".join(re.findall(r"\w+", each.lower())) for each in (item, text))
+            if 10 * (distance := min(table_distances(pattern, words))) <= len(pattern):
+                yield item_id, distance
+
+    found = by_id(benchmark_leaks(spark, str(tmp_path)), "leaks")
+    assert [[leak[:2] for leak in leaks] for leaks in found] == [[*plain_leaks(t)] for t in texts]
+    assert 20 < sum(map(bool, found)) < 50
+    joined = find_leaks(documents(spark, texts), frame(spark, items, ITEMS), JOINED)
+    assert by_id(joined, "leaks") == found
+
+
+@pytest.mark.parametrize("n_items", [20, 1_000])
+def test_the_corpus_is_read_three_times_however_large_the_benchmark(spark, n_items):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    items = [(at, prose(30, at)) for at in range(n_items)]
+    texts = [f"{prose(200, -at - 5_000)} {items[at][1] * (at % 2)}" for at in range(20)]
+    docs = documents(spark, texts).mapInArrow(counted, DOCUMENTS)
+    settings = LeakSettings(broadcast_bytes=2_000, filter_bytes=8_000)
+    clean = drop_contaminated(docs, frame(spark, items, ITEMS), settings)
+    assert by_id(clean, "text") == texts[::2]
+    assert n_read.value == 3 * len(texts)
 
 
 @pytest.mark.parametrize("items", [[], [(1, "?")]])
