@@ -1,17 +1,21 @@
 """Canonical turns from chat and instruction records of many layouts.
 
 A record's fingerprint is a hash of its nested field paths, such as ``messages[].role``. Records
-with one fingerprint have one shape, so the mapping that fits is looked for once per fingerprint.
+with one fingerprint have one shape, so the mappings that fit are looked for once per fingerprint.
 The mappings are data: to read another layout, declare it and pass it along.
+
+Mappings compose, so a record with a history and a current exchange gives the turns of both. Each
+reads its values through a cursor that ticks them off, and whatever is left is reported by its path.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
-from typing import Any
+from functools import cache, partial
+from typing import Any, NamedTuple
 
 import xxhash
 from pyspark.sql import DataFrame
@@ -27,25 +31,76 @@ TURNS_TYPE = "array<struct<role: string, text: string>>"
 PART_SEPARATOR = "\n\n"
 # No row is made of more turns than this.
 MAX_ROW_TURNS = 256
+# Values that say nothing.
+EMPTY = (None, "", [], {})
+
+
+class Cursor(NamedTuple):
+    """A value at its ``place`` in a record, and the places in that record that have been read."""
+
+    value: Any
+    place: tuple[str | int, ...]
+    read: set[tuple]
+
+    def find(self, path: str) -> list[Cursor]:
+        """The values at a path, in which ``[]`` is every item of a list and ``[0]`` the first."""
+        found = [self]
+        for step in _steps(path):
+            found = [inner for cursor in found for inner in cursor._within(step)]
+        return found
+
+    def texts(self, path: str, as_json: bool = False) -> Iterator[str]:
+        """Read the texts and numbers at a path, or objects too. Half surrogates become "?"."""
+        for value, place, _ in self.find(path):
+            if value not in EMPTY and (as_json or not isinstance(value, dict | list)):
+                self.read.add(place)
+                text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+                yield text.encode(errors="replace").decode()
+
+    def unread_paths(self) -> set[str]:
+        """The paths of the values within this one that are not empty and have not been read."""
+        unread, waiting = set(), [(self.value, self.place)]
+        while waiting:
+            value, place = waiting.pop()
+            if place in self.read or value in EMPTY:
+                continue
+            if isinstance(value, dict | list):
+                items = value.items() if isinstance(value, dict) else enumerate(value)
+                waiting += [(item, (*place, key)) for key, item in items]
+            else:
+                path = "".join("[]" if isinstance(key, int) else f".{key}" for key in place)
+                unread.add(path.removeprefix(".").encode(errors="replace").decode())
+        return unread
+
+    def _within(self, step: str | slice) -> list[Cursor]:
+        if isinstance(step, slice):
+            keys = range(len(self.value))[step] if isinstance(self.value, list) else ()
+        else:
+            keys = [step] if isinstance(self.value, dict) and step in self.value else ()
+        return [Cursor(self.value[key], (*self.place, key), self.read) for key in keys]
 
 
 @dataclass(frozen=True)
 class Turn:
     """One turn, whose text is found at ``texts``. Its role is fixed, or found at ``role_path``.
 
-    An ``optional`` turn is left out if it has no text.
+    What lies at ``objects``, such as calls of tools, follows the text as JSON. An ``optional`` turn
+    is left out if it has no text.
     """
 
     texts: tuple[str, ...]
     role: str = ""
     role_path: str | None = None
     optional: bool = False
+    objects: tuple[str, ...] = ()
 
-    def read(self, record: Any) -> Iterator[tuple[str, str]]:
+    def read(self, record: Cursor) -> Iterator[tuple[str, str]]:
         """The role and the text, unless the turn is left out."""
-        text = PART_SEPARATOR.join(part for path in self.texts for part in _texts(record, path))
-        if text or not self.optional:
-            yield "".join(_texts(record, self.role_path)) if self.role_path else self.role, text
+        parts = [part for path in self.texts for part in record.texts(path)]
+        parts += [part for path in self.objects for part in record.texts(path, as_json=True)]
+        if parts or not self.optional:
+            role = "".join(record.texts(self.role_path)) if self.role_path else self.role
+            yield role, PART_SEPARATOR.join(parts)
 
 
 @dataclass(frozen=True)
@@ -55,29 +110,48 @@ class Each:
     path: str
     turns: tuple[Turn, ...]
 
-    def read(self, record: Any) -> Iterator[tuple[str, str]]:
+    def read(self, record: Cursor) -> Iterator[tuple[str, str]]:
         """The roles and texts in the order of the values."""
-        for item in _values(record, self.path):
+        for item in record.find(self.path):
             for turn in self.turns:
                 yield from turn.read(item)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How to read the records that have all the ``required`` paths. ``roles`` renames roles."""
+    """How to read the records that have all the ``required`` paths.
+
+    ``roles`` gives canonical roles by their names in lower case; other names stay as they are.
+    """
 
     name: str
     required: tuple[str, ...]
     parts: tuple[Turn | Each, ...]
     roles: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, record: Any) -> list[tuple[str, str]]:
-        """The record's canonical turns."""
-        turns = (turn for part in self.parts for turn in part.read(record))
-        return [(self.roles.get(role, role), text) for role, text in turns]
-
 
 SYSTEM = Turn(("system", "system_prompt"), "system", optional=True)
+# The canonical roles, and their other names in common use.
+ROLE_NAMES = {
+    "system": ("system", "developer"),
+    "user": ("user", "human", "prompter"),
+    "assistant": ("assistant", "gpt", "chatgpt", "bot", "model", "ai"),
+    "tool": ("tool", "function", "observation"),
+}
+ROLES = {name: role for role, names in ROLE_NAMES.items() for name in names}
+
+
+def dialogue(name: str, path: str, role: str, text: str, roles: Mapping = ROLES) -> Layout:
+    """The layout of a list of turns, whose texts may come in parts and with calls of tools."""
+    texts = text, f"{text}[]", f"{text}[].text"
+    turn = Turn(texts, role_path=role, objects=("tool_calls[]", "function_call"))
+    return Layout(name, (f"{path}.{role}", f"{path}.{text}"), (SYSTEM, Each(path, (turn,))), roles)
+
+
+def history(name: str, required: str, asked: str, answered: str) -> Layout:
+    """The layout of a list of earlier exchanges."""
+    turns = Turn((asked,), "user"), Turn((answered,), "assistant")
+    return Layout(name, (required,), (SYSTEM, Each("history[]", turns)))
 
 
 def exchange(name: str, asked: tuple[str, ...], answered: str) -> Layout:
@@ -86,44 +160,33 @@ def exchange(name: str, asked: tuple[str, ...], answered: str) -> Layout:
     return Layout(name, (asked[0], answered), parts)
 
 
-# Layouts in common use. The first that fits a fingerprint is taken.
+# Layouts in common use, in the order in which their turns are said. "turns" is canonical already.
 LAYOUTS = (
-    Layout(
-        "messages",
-        ("messages[].role", "messages[].content"),
-        (SYSTEM, Each("messages[]", (Turn(("content", "content[].text"), role_path="role"),))),
-    ),
-    Layout(
-        "turns",
-        ("turns[].role", "turns[].text"),
-        (SYSTEM, Each("turns[]", (Turn(("text",), role_path="role"),))),
-    ),
-    Layout(
-        "speakers",
-        ("conversations[].from", "conversations[].value"),
-        (SYSTEM, Each("conversations[]", (Turn(("value",), role_path="from"),))),
-        {"human": "user", "gpt": "assistant", "bot": "assistant"},
-    ),
-    Layout(
-        "history",
-        ("history[].prompt", "history[].response"),
-        (SYSTEM, Each("history[]", (Turn(("prompt",), "user"), Turn(("response",), "assistant")))),
-    ),
-    exchange("instruction_output", ("instruction", "input"), "output"),
-    exchange("instruction_response", ("instruction", "context"), "response"),
+    history("history", "history[].response", "prompt", "response"),
+    history("history_pairs", "history[][]", "[0]", "[1]"),
+    dialogue("history_messages", "history[]", "role", "content"),
+    dialogue("messages", "messages[]", "role", "content"),
+    dialogue("turns", "turns[]", "role", "text", roles={}),
+    dialogue("speakers", "conversations[]", "from", "value"),
+    exchange("instruction_output", ("instruction", "input", "context"), "output"),
+    exchange("instruction_response", ("instruction", "input", "context"), "response"),
     exchange("prompt_completion", ("prompt",), "completion"),
     exchange("prompt_response", ("prompt",), "response"),
-    exchange("question_answer", ("question",), "answer"),
+    exchange("question_answer", ("question", "context"), "answer"),
 )
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Add the ``fingerprint``, the ``layout`` and the ``turns`` of each JSON ``record``.
+    """Add the ``fingerprint``, ``layout``, ``turns`` and ``unread`` paths of each JSON ``record``.
 
-    Null roles and texts become empty ones. No row is dropped: a record that no layout fits keeps
-    only its fingerprint, and one that is null or not JSON gets three nulls. Nothing is shuffled.
+    All the layouts that fit are read in order, and ``layout`` joins their names by ``+``. A part
+    that several of them have is read once. Every value is thus in a turn, or listed as unread.
+
+    Null roles and texts become empty ones. No row is dropped: a record that no layout fits has null
+    turns, and one that is null or not JSON gets four nulls. Repeated rows are each converted, an
+    empty table stays empty, and columns with the four names are replaced. Nothing is shuffled.
     """
-    result_type = f"fingerprint string, layout string, turns {TURNS_TYPE}"
+    result_type = f"fingerprint string, layout string, turns {TURNS_TYPE}, unread array<string>"
     convert = batch_function(records.sparkSession, partial(_convert, layouts), result_type)
     return with_fields(records, convert(text_or_empty("record")))
 
@@ -133,6 +196,12 @@ def layout_census(converted: DataFrame) -> DataFrame:
     return converted.groupBy("fingerprint", "layout").agg(F.count("*").alias("n_records"))
 
 
+def unread_census(converted: DataFrame) -> DataFrame:
+    """For each ``layout`` and ``path``, the number of records with a value there that is unread."""
+    paths = converted.select("layout", F.explode("unread").alias("path"))
+    return paths.groupBy("layout", "path").agg(F.count("*").alias("n_records"))
+
+
 def gather_turns(rows: DataFrame, max_turns: int = MAX_ROW_TURNS) -> DataFrame:
     """Each ``conv_id`` with its ``turns``, from rows with a ``turn`` number, ``role`` and ``text``.
 
@@ -158,7 +227,8 @@ def gather_turns(rows: DataFrame, max_turns: int = MAX_ROW_TURNS) -> DataFrame:
 def field_paths(value: Any, prefix: str = "") -> set[str]:
     """The path of every field at any depth, with ``[]`` for the step into a list."""
     if isinstance(value, list):
-        return set().union(*(field_paths(item, f"{prefix}[]") for item in value))
+        inner_list = {f"{prefix}[]"} if prefix.endswith("[]") else set()
+        return inner_list.union(*(field_paths(item, f"{prefix}[]") for item in value))
     if not isinstance(value, dict):
         return set()
     paths = {f"{prefix}.{key}" if prefix else key: item for key, item in value.items()}
@@ -166,37 +236,41 @@ def field_paths(value: Any, prefix: str = "") -> set[str]:
 
 
 def _convert(layouts: Sequence[Layout], records: list[str]) -> Iterator[tuple]:
-    chosen: dict[str, Layout | None] = {}
+    plans: dict[str, tuple[str, dict]] = {}
     for text in records:
         try:
-            record = json.loads(text)
-            paths = field_paths(record)
+            record = Cursor(json.loads(text), (), set())
+            paths = field_paths(record.value)
         except (ValueError, RecursionError):
-            yield None, None, None
+            yield None, None, None, None
             continue
         fingerprint = xxhash.xxh3_64_hexdigest(json.dumps(sorted(paths)).encode())
-        if fingerprint not in chosen:
-            fitting = (layout for layout in layouts if paths.issuperset(layout.required))
-            chosen[fingerprint] = next(fitting, None)
-        if layout := chosen[fingerprint]:
-            yield fingerprint, layout.name, layout.read(record)
-        else:
-            yield fingerprint, None, None
-
-
-def _values(record: Any, path: str) -> list:
-    values = [record]
-    for step in path.split("."):
-        values = [value.get(step.removesuffix("[]")) for value in values if isinstance(value, dict)]
-        if step.endswith("[]"):
-            values = [item for value in values if isinstance(value, list) for item in value]
-    return values
-
-
-def _texts(record: Any, path: str) -> Iterator[str]:
-    """The texts and numbers at a path. JSON can spell half a surrogate pair, which becomes "?"."""
-    for value in _values(record, path):
-        if isinstance(value, int | float):
-            yield json.dumps(value)
-        elif value and isinstance(value, str):
-            yield value.encode(errors="replace").decode()
+        if fingerprint not in plans:
+            plans[fingerprint] = _composed([each for each in layouts if paths >= {*each.required}])
+        name, parts = plans[fingerprint]
+        turns = [
+            (roles.get(role.strip().lower(), role), said)
+            for part, roles in parts.items()
+            for role, said in part.read(record)
+        ]
+        yield fingerprint, name or None, turns if name else None, sorted(record.unread_paths())
+
+
+def _composed(fitting: Sequence[Layout]) -> tuple[str, dict[Turn | Each, Mapping[str, str]]]:
+    """The layouts' joint name, and their parts in an order that agrees with each of them."""
+    parts: list[Turn | Each] = []
+    for layout in fitting:
+        at = len(parts)
+        for part in reversed(layout.parts):
+            if part in parts:
+                at = parts.index(part)
+            else:
+                parts.insert(at, part)
+    roles = {part: layout.roles for layout in fitting for part in layout.parts}
+    return "+".join(layout.name for layout in fitting), {part: roles[part] for part in parts}
+
+
+@cache
+def _steps(path: str) -> list[str | slice]:
+    steps = re.findall(r"([^.\[]+)|\[(\d*)\]", path)
+    return [key or (slice(int(at), int(at) + 1) if at else slice(None)) for key, at in steps]

@@ -36,7 +36,8 @@ def format_chats(chats: DataFrame) -> DataFrame:
     """Add the ``formatted`` text of each row's ``turns``, and its ``loss_spans``.
 
     A span covers one assistant text, in code points with the end exclusive. Null turns give nulls,
-    no turns give the empty text, and a null role or text counts as empty. Nothing is shuffled.
+    no turns give the empty text, and a null role or text counts as empty. An empty table stays
+    empty, and columns with the two names are replaced. Nothing is shuffled.
     """
     result_type = "formatted string, loss_spans array<struct<start: bigint, end: bigint>>"
     render = batch_function(chats.sparkSession, partial(map, _render), result_type)
