@@ -7,16 +7,16 @@ shrunk towards that of all hosts, under a beta prior estimated from the corpus i
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import ColumnOrName
 from halfstar.llm.columns import text_or_empty, with_fields
-from halfstar.llm.tasks import batch_function
-from halfstar.llm.text_statistics import TextCounts, count_text
+from halfstar.llm.tasks import arrow_function
+from halfstar.llm.text_statistics import TextCounts, count_texts
 from halfstar.operators.lookups import Lookup
 from halfstar.sources.scratch import materialize
 
@@ -29,8 +29,6 @@ RULES = {
 }
 # A host is blocked if its shrunken failure rate is above this.
 MAX_HOST_RATE = 0.5
-# The prior weighs as much as some number of documents in this range, whatever the estimate says.
-MIN_PRIOR_WEIGHT, MAX_PRIOR_WEIGHT = 2.0, 1_000.0
 # An optional scheme and user, usual prefixes, and then the host.
 HOST_PATTERN = (
     r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?"
@@ -50,6 +48,8 @@ class BetaPrior:
         """Estimate by moments from each host's ``n_docs`` and ``n_failed`` (Kleinman, 1973).
 
         What the rates vary beyond binomial noise is put down to real differences between hosts.
+        Without any such variation, or any way to see it, the weight is infinite and every host gets
+        the mean. If hosts vary as much as they can, it is 0 and each keeps its own rate.
         """
         n_hosts, n_docs, n_failed, sizes_squared, rates_squared = hosts.selectExpr(
             "count(*)",
@@ -59,18 +59,18 @@ class BetaPrior:
             "sum(pow(n_failed, 2) / n_docs)",
         ).first()
         if not n_hosts:
-            return cls(0.0, MAX_PRIOR_WEIGHT)
+            return cls(0.0, math.inf)
         mean = n_failed / n_docs
         noise = mean * (1 - mean)
         excess = rates_squared - n_docs * mean**2 - noise * (n_hosts - 1)
         greatest_excess = noise * (n_docs - sizes_squared / n_docs - (n_hosts - 1))
         if n_hosts == 1 or excess <= 0 or greatest_excess <= 0:
-            return cls(mean, MAX_PRIOR_WEIGHT)
-        return cls(mean, min(max(greatest_excess / excess - 1, MIN_PRIOR_WEIGHT), MAX_PRIOR_WEIGHT))
+            return cls(mean, math.inf)
+        return cls(mean, max(greatest_excess / excess - 1, 0.0))
 
     def shrink(self, n_failed: Column, n_docs: Column) -> Column:
         """The posterior mean of a host's failure rate."""
-        return (n_failed + self.mean * self.weight) / (n_docs + self.weight)
+        return (n_failed - n_docs * self.mean) / (n_docs + self.weight) + self.mean
 
 
 def host_of(origin: ColumnOrName) -> Column:
@@ -83,10 +83,12 @@ def check_rules(
 ) -> DataFrame:
     """Add each text's :class:`TextCounts`, its ``host``, and the names of its ``failed_rules``.
 
-    A null or empty text has counts of zero, and so is too short.
+    A null or empty text has counts of zero, and so is too short. Texts of any length are counted
+    whole, repeated rows each on their own, and an empty table stays empty. Columns that have the
+    name of a result are replaced.
     """
     fields = ", ".join(f"{name} bigint" for name in TextCounts._fields)
-    count = batch_function(docs.sparkSession, partial(map, count_text), fields)
+    count = arrow_function(docs.sparkSession, count_texts, fields)
     failed = F.array_compact(F.array(*[F.when(F.expr(sql), name) for name, sql in rules.items()]))
     counted = with_fields(docs.withColumn("host", host_of(origin)), count(text_or_empty()))
     return counted.withColumn("failed_rules", failed)

@@ -44,11 +44,11 @@ WITH texts AS MATERIALIZED (
     SELECT mean,
         rates - n * mean ** 2 - mean * (1 - mean) * (k - 1) AS excess,
         mean * (1 - mean) * (n - sizes / n - (k - 1)) AS most,
-        if(k = 1 OR excess <= 0 OR most <= 0, 1000, least(greatest(most / excess - 1, 2), 1000))
-            AS weight
+        if(k = 1 OR excess <= 0 OR most <= 0, 'inf', greatest(most / excess - 1, 0)) AS weight
     FROM totals
 ), verdicts AS (
-    SELECT host, (n_failed + mean * weight) / (n_docs + weight) AS host_rate FROM hosts, prior
+    SELECT host, mean + (n_failed - n_docs * mean) / (n_docs + weight) AS host_rate
+    FROM hosts, prior
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,

@@ -11,7 +11,6 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
@@ -21,8 +20,8 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.columns import text_or_empty, unused_name
 from halfstar.llm.lasso import fit_lasso_logistic
-from halfstar.llm.tasks import batch_function
-from halfstar.llm.text_statistics import TextProfile, profile_text
+from halfstar.llm.tasks import arrow_function
+from halfstar.llm.text_statistics import TextProfile, profile_texts
 from halfstar.session import cached
 from halfstar.sources.outputs import load_document, save_document
 
@@ -64,7 +63,10 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-F.expr(" + ".join([f"{self.intercept!r}D", *terms]))))
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
-        """Add the score, which depends on the text alone. A null text scores as an empty one."""
+        """Add the score, which depends on the whole text alone. A null text scores as an empty one.
+
+        Repeated rows score alike, an empty table stays empty, and a column ``name`` is replaced.
+        """
         profile = unused_name(docs, "profile")
         return _with_profile(docs, profile).withColumn(name, self.compile(profile)).drop(profile)
 
@@ -178,7 +180,7 @@ def _holds(conditions: Sequence[Condition], columns: dict[str, np.ndarray]) -> n
 def _with_profile(docs: DataFrame, name: str) -> DataFrame:
     """The profile comes out of a generator, so that many rules share one computation of it."""
     fields = ", ".join(f"{field} double" for field in TextProfile._fields)
-    profile = batch_function(docs.sparkSession, partial(map, profile_text), fields)
+    profile = arrow_function(docs.sparkSession, profile_texts, fields)
     return docs.withColumn(name, F.explode(F.array(profile(text_or_empty()))))
 
 

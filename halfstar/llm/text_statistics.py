@@ -1,16 +1,24 @@
-"""Counts of words, lines and repetition in a text, on which the quality filters are built.
+"""Counts of words, lines and repetition in texts, on which the quality filters are built.
 
-A word is a run of anything but ASCII white space. A line counts only if it has a word.
+A word is a run of anything but ASCII white space. A line counts only if it has a word. Words, lines
+and windows of words are compared as integers, so a text needs some ten times its size in memory.
 """
 
 import string
-from collections import Counter
-from operator import eq
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from halfstar.llm.arrays import covered, run_starts
+from halfstar.llm.suffixes import SuffixOrder
+from halfstar.llm.words import Words
+
 # Characters that are frequent in markup and spam, and rare in prose.
 SYMBOLS = b"#*$%&|<>"
-# A passage counts as repeated from this many words on.
+# A passage counts as repeated from this many words on, which is a power of two.
 REPEAT_WINDOW = 8
 # Words up to this many bytes stand in for function words, in any language.
 SHORT_WORD_BYTES = 3
@@ -48,62 +56,80 @@ class TextProfile(NamedTuple):
     dup_line_share: float
 
 
-def count_text(text: str) -> TextCounts:
-    """The counts of one text."""
-    data = text.encode()
-    return _counts(text, data, data.split())
+def count_texts(texts: pa.Array) -> Iterator[TextCounts]:
+    """The counts of each text."""
+    return map(TextCounts, *(column.tolist() for column in _counts(texts, Words.of(texts))))
 
 
-def profile_text(text: str) -> TextProfile:
-    """The profile of one text."""
-    data = text.encode()
-    words = data.split()
-    counts = _counts(text, data, words)
-    frequencies, lengths = Counter(words), Counter(map(len, words))
-    n_words, n_chars = len(words) + PADDING_WORDS, counts.word_chars + PADDING_CHARS
-    n_lines = max(counts.n_lines, 1)
-    return TextProfile(
-        n_words=float(len(words)),
+def profile_texts(texts: pa.Array) -> Iterator[TextProfile]:
+    """The profile of each text."""
+    words = Words.of(texts)
+    counts = _counts(texts, words)
+    n_distinct, n_most_frequent = _frequencies(words)
+    is_short = pc.binary_length(words.vocabulary).to_numpy() <= SHORT_WORD_BYTES
+    n_words, n_chars = counts.n_words + PADDING_WORDS, counts.word_chars + PADDING_CHARS
+    n_lines = np.maximum(counts.n_lines, 1)
+    profiles = TextProfile(
+        n_words=counts.n_words.astype(float),
         chars_per_word=n_chars / n_words,
-        words_per_line=len(words) / n_lines,
+        words_per_line=counts.n_words / n_lines,
         symbol_share=counts.n_symbols / n_chars,
-        punctuation_share=_occurrences(data, string.punctuation.encode()) / n_chars,
-        capital_share=_occurrences(data, string.ascii_uppercase.encode()) / n_chars,
-        digit_share=_occurrences(data, string.digits.encode()) / n_chars,
-        short_word_share=sum(lengths[n + 1] for n in range(SHORT_WORD_BYTES)) / n_words,
-        distinct_word_share=(len(frequencies) + PADDING_WORDS) / n_words,
-        top_word_share=max(frequencies.values(), default=0) / n_words,
-        stutter_share=sum(map(eq, words, words[1:])) / n_words,
+        punctuation_share=_occurrences(texts, string.punctuation.encode()) / n_chars,
+        capital_share=_occurrences(texts, string.ascii_uppercase.encode()) / n_chars,
+        digit_share=_occurrences(texts, string.digits.encode()) / n_chars,
+        short_word_share=_per_text(words, is_short[words.ids]) / n_words,
+        distinct_word_share=(n_distinct + PADDING_WORDS) / n_words,
+        top_word_share=n_most_frequent / n_words,
+        stutter_share=_per_text(words, ~run_starts(words.private_ids())) / n_words,
         repeat_share=counts.n_repeat_words / n_words,
         dup_line_share=counts.n_dup_lines / n_lines,
     )
+    return map(TextProfile, *(column.tolist() for column in profiles))
 
 
-def _counts(text: str, data: bytes, words: list[bytes]) -> TextCounts:
-    lines = [line for line in data.split(b"\n") if line.strip()]
+def _counts(texts: pa.Array, words: Words) -> TextCounts:
+    """The counts of all texts, as one array for each."""
+    n_lines, n_distinct_lines = _line_counts(texts)
+    n_spaces = _occurrences(texts, string.whitespace.encode())
     return TextCounts(
-        n_words=len(words),
-        word_chars=len(text) - _occurrences(data, string.whitespace.encode()),
-        n_symbols=_occurrences(data, SYMBOLS),
-        n_lines=len(lines),
-        n_dup_lines=len(lines) - len(set(lines)),
+        n_words=words.sizes,
+        word_chars=pc.utf8_length(texts).to_numpy() - n_spaces,
+        n_symbols=_occurrences(texts, SYMBOLS),
+        n_lines=n_lines,
+        n_dup_lines=n_lines - n_distinct_lines,
         n_repeat_words=_repeated_words(words),
     )
 
 
-def _occurrences(data: bytes, characters: bytes) -> int:
-    return len(data) - len(data.translate(None, characters))
+def _occurrences(texts: pa.Array, characters: bytes) -> np.ndarray:
+    encoded = texts.cast(pa.binary()).to_pylist()
+    return np.array([len(data) - len(data.translate(None, characters)) for data in encoded], int)
+
+
+def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many lines each text has, and how many different ones."""
+    lines = Words.numbered(pc.split_pattern(texts, "\n"))
+    has_word = pc.binary_length(pc.ascii_trim_whitespace(lines.vocabulary)).to_numpy() > 0
+    sizes = _per_text(lines, has_word[lines.ids])
+    filled = Words(lines.ids[has_word[lines.ids]], np.append(0, sizes.cumsum()), lines.vocabulary)
+    return sizes, _frequencies(filled)[0]
 
 
-def _repeated_words(words: list[bytes]) -> int:
+def _frequencies(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """How many different words each text has, and how often its most frequent one occurs."""
+    ids = words.private_ids()
+    ids.sort()
+    firsts, most = np.flatnonzero(run_starts(ids)), np.zeros_like(words.sizes)
+    np.maximum.at(most, words.owners(firsts), np.diff(firsts, append=len(ids)))
+    return np.diff(np.searchsorted(firsts, words.bounds)), most
+
+
+def _repeated_words(words: Words) -> np.ndarray:
     """How many words lie in a window that occurs more than once, its first occurrence included."""
-    windows = list(zip(*(words[skip:] for skip in range(REPEAT_WINDOW))))
-    occurrences = Counter(windows)
-    if len(occurrences) == len(windows):
-        return 0
-    covered = end = 0
-    for start, window in enumerate(windows):
-        if occurrences[window] > 1:
-            covered += start + REPEAT_WINDOW - max(start, end)
-            end = start + REPEAT_WINDOW
-    return covered
+    suffixes = SuffixOrder(words.private_ids()).deepened(REPEAT_WINDOW)
+    starts = suffixes.order[suffixes.tied]
+    return _per_text(words, covered(starts, starts + REPEAT_WINDOW, len(words.ids)))
+
+
+def _per_text(words: Words, flags: np.ndarray) -> np.ndarray:
+    return np.diff(np.cumulative_sum(flags, dtype=np.int32, include_initial=True)[words.bounds])

@@ -1,9 +1,12 @@
 """Hosts and texts here are made up for the tests."""
 
+import math
 import re
+from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,7 +15,8 @@ from pyspark.sql import functions as F
 from halfstar.llm.host_rules import BetaPrior, apply_verdicts, check_rules, host_of, host_verdicts
 from halfstar.llm.queries import rule_verdicts
 from halfstar.llm.queries_sql import RULE_VERDICTS
-from halfstar.llm.text_statistics import count_text
+from halfstar.llm.tables import read_text_table
+from halfstar.llm.text_statistics import count_texts
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import table_path
 from tests.llm.texts import ODD_TEXTS, prose
@@ -23,8 +27,9 @@ WORD = re.compile(r"[^\x20\x09-\x0d]+")
 
 def plain_counts(text):
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
-    windows = [words[at : at + 8] for at in range(len(words) - 7)]
-    starts = [at for at, window in enumerate(windows) if windows.count(window) > 1]
+    windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+    occurrences = Counter(windows)
+    starts = [at for at, window in enumerate(windows) if occurrences[window] > 1]
     repeated = {start + step for start in starts for step in range(8)}
     n_dup_lines = sum(line in lines[:at] for at, line in enumerate(lines))
     n_symbols = sum(char in "#*$%&|<>" for char in text)
@@ -38,7 +43,8 @@ def judged(docs):
 
 @given(st.lists(st.sampled_from(["a ", "a a a a a ", "é# ", "\n", "\r\n", "\t", "\u00a0", "\x1c"])))
 def test_counts_equal_those_made_the_plain_way(parts):
-    assert count_text("".join(parts)) == plain_counts("".join(parts))
+    texts = ["".join(parts), "", "".join(parts[2:]), "".join(parts)]
+    assert list(count_texts(pa.array(texts))) == list(map(plain_counts, texts))
 
 
 def test_hosts_are_taken_from_urls_and_names(spark):
@@ -63,6 +69,23 @@ def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     assert (prior.mean, prior.weight) == pytest.approx((0.2, 10), rel=0.1)
 
 
+@pytest.mark.parametrize(
+    ("hosts", "weight", "rates"),
+    [
+        ([(10, 1), (10, 2), (20, 3)], math.inf, [0.15] * 3),
+        ([(1, 0), (1, 1)], math.inf, [0.5] * 2),
+        ([(10, 0), (10, 10)], 0, [0, 1]),
+        ([(10**6, 499_000), (10**6, 501_000)], 142_856, [0.499125, 0.500875]),
+    ],
+)
+def test_the_priors_weight_is_its_estimate_however_extreme(spark, hosts, weight, rates):
+    table = frame(spark, hosts, "n_docs bigint, n_failed bigint")
+    prior = BetaPrior.fit(table)
+    assert prior.weight == pytest.approx(weight)
+    shrunk = table.select(prior.shrink(F.col("n_failed"), F.col("n_docs"))).collect()
+    assert [rate for (rate,) in shrunk] == pytest.approx(rates)
+
+
 def test_a_bad_host_is_blocked_but_a_small_one_gets_the_benefit_of_the_doubt(spark, any_size):
     good, bad = prose(50, 1), "too short"
     shares = {f"fine{at}.example": (19, 1) for at in range(20)}
@@ -87,3 +110,15 @@ def test_the_supplied_documents_match_sql(spark, data_dir):
     expected, result = database.sql(RULE_VERDICTS), rule_verdicts(spark, data_dir)
     assert result.columns == expected.columns
     assert_rows(result, expected.fetchall())
+
+
+def test_the_supplied_documents_match_plain_counts(spark, data_dir):
+    def expected(doc):
+        n_words, n_chars, n_symbols, n_lines, n_dup_lines, n_repeated = plain_counts(doc.text)
+        failed = n_words < 20 or 100 * n_repeated > 30 * n_words
+        kept = not failed and 10 * n_symbols <= n_chars and 2 * n_dup_lines <= n_lines
+        return doc.doc_id, n_words, n_chars, n_symbols, n_dup_lines, n_repeated, failed, kept
+
+    result = rule_verdicts(spark, data_dir)
+    docs = read_text_table(spark, data_dir, "documents").collect()
+    assert_rows(result.select(result.columns[:8]), map(expected, docs))

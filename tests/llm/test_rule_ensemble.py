@@ -1,15 +1,20 @@
 import math
+import string
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm.lasso import fit_lasso_logistic
 from halfstar.llm.queries import quality_scores
 from halfstar.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble, tree_rules
-from halfstar.llm.tables import read_text_table
-from halfstar.llm.text_statistics import profile_text
+from halfstar.llm.tables import read_text_table, training_labels
+from halfstar.llm.text_statistics import profile_texts
+from tests.llm.test_host_rules import WORD, plain_counts
 from tests.llm.texts import ODD_TEXTS, by_id, documents, junk, prose
 from tests.support import assert_rows, frame
 
@@ -28,14 +33,41 @@ def model(spark, labels):
     return fit_rule_ensemble(documents(spark, TEXTS), labels)
 
 
+def plain_profile(text):
+    words = WORD.findall(text)
+    _, word_chars, n_symbols, n_lines, n_dup_lines, n_repeated = plain_counts(text)
+    n_words, n_chars = len(words) + 5, word_chars + 25
+    return {
+        "n_words": len(words),
+        "chars_per_word": n_chars / n_words,
+        "words_per_line": len(words) / (n_lines or 1),
+        "symbol_share": n_symbols / n_chars,
+        "punctuation_share": sum(char in string.punctuation for char in text) / n_chars,
+        "capital_share": sum("A" <= char <= "Z" for char in text) / n_chars,
+        "digit_share": sum("0" <= char <= "9" for char in text) / n_chars,
+        "short_word_share": sum(len(word.encode()) <= 3 for word in words) / n_words,
+        "distinct_word_share": (len(set(words)) + 5) / n_words,
+        "top_word_share": max(Counter(words).values(), default=0) / n_words,
+        "stutter_share": sum(one == other for one, other in pairwise(words)) / n_words,
+        "repeat_share": n_repeated / n_words,
+        "dup_line_share": n_dup_lines / (n_lines or 1),
+    }
+
+
 def plain_score(model, text):
-    profile = profile_text(text or "")._asdict()
+    profile = plain_profile(text or "")
     odds = model.intercept
     for rule, weight in model.weights.items():
         odds += weight * all((profile[name] > bound) == (sign == ">") for name, sign, bound in rule)
     return 1 / (1 + math.exp(-odds))
 
 
+def test_profiles_equal_those_made_the_plain_way():
+    texts = [*TEXTS, *ODD_TEXTS[1:], "a a", "a a\n\na a\n"]
+    found = [profile._asdict() for profile in profile_texts(pa.array(texts))]
+    assert found == list(map(plain_profile, texts))
+
+
 def test_the_lasso_meets_the_conditions_of_an_optimum():
     chance = np.random.default_rng(1)
     features, counts = chance.random((400, 30)) < 0.4, chance.integers(1, 5, 400)
@@ -106,3 +138,7 @@ def test_held_out_accuracy_on_the_supplied_documents(spark, data_dir):
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     tested = [row for row in rows if row.held_out and row.doc_id in truth]
     assert np.mean([row.predicted == truth[row.doc_id] for row in tested]) >= 0.9
+    docs = read_text_table(spark, data_dir, "documents")
+    model = fit_rule_ensemble(docs, training_labels(spark, data_dir))
+    expected = {doc.doc_id: plain_score(model, doc.text) for doc in docs.collect()}
+    assert {row.doc_id: row.score for row in rows} == pytest.approx(expected)
