@@ -2,11 +2,14 @@
 
 The model is rebuilt from its file, and refused unless it encodes and decodes a set of probes just
 as the sentencepiece library does. :func:`check_parity` makes the same comparison on a whole corpus.
+
+The library takes some eighty times a text's size in memory, so long texts are encoded in chunks,
+which are cut only where no piece can reach across. Long lists of ids are decoded likewise.
 """
 
 import os
-from collections.abc import Iterable, Sequence
-from functools import cached_property
+from collections.abc import Iterable, Iterator, Sequence, Sized
+from functools import cached_property, partial
 from itertools import chain, filterfalse, pairwise
 from operator import eq
 from pathlib import Path
@@ -20,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from halfstar.llm.columns import text_or_empty, with_fields
-from halfstar.llm.piece_model import CONTROL, METASPACE, UNKNOWN, PieceModel
+from halfstar.llm.piece_model import BYTE, CONTROL, METASPACE, UNKNOWN, PieceModel
 from halfstar.llm.tasks import arrow_function, batch_function
 
 # The threads with which a task works on a batch. Set spark.task.cpus alike to reserve their cores.
@@ -28,6 +31,8 @@ THREADS = 2
 # A worker forgets the words that it has encoded once their ids are this many, about 60 MB.
 MAX_REMEMBERED_IDS = 800_000
 WORDS_PER_LINE = 64
+# A chunk ends at the first safe place after this many characters or ids. A step takes a few.
+CHUNK, CHUNKS_PER_STEP = 32_768, 4
 # Texts on which rebuilt models tend to go wrong: odd spacing, reserved names and rare characters.
 ODD_PROBES = (
     "",
@@ -48,8 +53,8 @@ class PieceCodec:
         self._content = content
         self._threads = threads
         self._model = PieceModel.parse(content)
-        self._control_ids = frozenset(self._model.ids_of(CONTROL))
-        (self._unknown_id,) = self._model.ids_of(UNKNOWN)
+        # Ids beyond the vocabulary count as its last entry here.
+        self._kinds = np.array([*(piece.kind for piece in self._model.pieces), CONTROL], np.uint8)
         self._by_words = self._model.encodes_words_apart()
         self._starts_word = np.array([text[0] == METASPACE for text, _, _ in self._model.pieces])
         self._word_ids: dict[str, bytes] = {}
@@ -59,21 +64,24 @@ class PieceCodec:
         return PieceCodec, (self._content, self._threads)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, without begin or end marks.
+        """The ids of each text, without begin or end marks."""
+        cuts = list(map(self._text_cuts, texts))
+        # A later chunk starts one character early, so that it gets no space marker of its own.
+        chunks = (text[max(a - 1, 0) : b] for text, at in zip(texts, cuts) for a, b in pairwise(at))
+        encoded = chain.from_iterable(map(self._encode_chunks, _steps(chunks)))
 
-        Where that gives the same ids, only the words that have not been seen lately are encoded.
-        """
-        split = list(map(self._words, texts))
-        self._remember(chain.from_iterable(split))
-        whole = iter(self._encode_whole([text for text, words in zip(texts, split) if not words]))
-        packed = (b"".join(map(self._word_ids.__getitem__, words)) for words in split)
-        return [np.frombuffer(ids, np.int32) if ids else next(whole) for ids in packed]
+        def own_ids(text: str, start: int) -> np.ndarray:
+            return next(encoded)[len(self._encode_whole([text[start - 1]])[0]) if start else 0 :]
+
+        joined = ([own_ids(text, start) for start in at[:-1]] for text, at in zip(texts, cuts))
+        return list(map(np.concatenate, joined))
 
-    def decode(self, sequences: list[list[int]]) -> list[str]:
+    def decode(self, sequences: Sequence[Sequence[int]]) -> list[str]:
         """The text of each list of ids. Control ids, and ids beyond the vocabulary, add nothing."""
-        runs = [self._known_runs(ids) for ids in sequences]
-        marked = iter(self._tokenizer.decode_batch([run for each in runs for run in each], False))
-        texts = (self._model.unknown_text.join([next(marked) for _ in each]) for each in runs)
+        runs = [list(self._known_runs(np.asarray(ids, dtype=np.int32))) for ids in sequences]
+        steps = _steps(run.tolist() for each in runs for run, _ in each)
+        marked = chain.from_iterable(self._tokenizer.decode_batch(step, False) for step in steps)
+        texts = ("".join([next(marked) + after for _, after in each]) for each in runs)
         return [self._without_prefix(text).replace(METASPACE, " ") for text in texts]
 
     def agrees(self, texts: list[str], sequences: list[Sequence[int]]) -> list[bool]:
@@ -103,6 +111,21 @@ class PieceCodec:
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content)
 
+    def _text_cuts(self, text: str) -> list[int]:
+        cuts = [0]
+        while len(cuts) == 1 or cuts[-1] < len(text):
+            places = range(cuts[-1] + CHUNK, len(text))
+            cuts.append(next((at for at in places if self._model.is_boundary(text, at)), len(text)))
+        return cuts
+
+    def _encode_chunks(self, texts: list[str]) -> list[np.ndarray]:
+        """Where that gives the same ids, only words that have not been seen lately are encoded."""
+        split = list(map(self._words, texts))
+        self._remember(chain.from_iterable(split))
+        whole = iter(self._encode_whole([text for text, words in zip(texts, split) if not words]))
+        packed = (b"".join(map(self._word_ids.__getitem__, words)) for words in split)
+        return [np.frombuffer(ids, np.int32) if ids else next(whole) for ids in packed]
+
     def _encode_whole(self, texts: list[str]) -> list[np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, np.int32) for encoding in encodings]
@@ -124,17 +147,20 @@ class PieceCodec:
             self._word_ids.update(zip(line, [packed[a:b] for a, b in cuts], strict=True))
             self._n_remembered_ids += len(ids)
 
-    def _known_runs(self, ids: list[int]) -> list[list[int]]:
-        """The ids between the unknown ones, without the control ids."""
-        if self._control_ids.isdisjoint(ids) and self._unknown_id not in ids:
-            return [ids]
-        runs: list[list[int]] = [[]]
-        for piece_id in ids:
-            if piece_id == self._unknown_id:
-                runs.append([])
-            elif piece_id not in self._control_ids:
-                runs[-1].append(piece_id)
-        return runs
+    def _known_runs(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, str]]:
+        """Chunks of known ids, each with the text of the unknown id that ends it, if one does."""
+        ids = ids[self._kinds.take(ids, mode="clip") != CONTROL]
+        start, is_safe = 0, partial(self._starts_char, ids)
+        for end in [*np.flatnonzero(self._kinds[ids] == UNKNOWN).tolist(), len(ids)]:
+            while cut := next(filter(is_safe, range(start + CHUNK, end)), 0):
+                yield ids[start:cut], ""
+                start = cut
+            yield ids[start:end], self._model.unknown_text if end < len(ids) else ""
+            start = end + 1
+
+    def _starts_char(self, ids: np.ndarray, at: int) -> bool:
+        text, _, kind = self._model.pieces[ids[at]]
+        return kind != BYTE or not "<0x80>" <= text <= "<0xBF>"
 
     def _without_prefix(self, marked: str) -> str:
         if self._model.trims_spaces:
@@ -150,7 +176,12 @@ def load_codec(spark: SparkSession, model_path: str, threads: int = THREADS) ->
 
 
 def encode_pieces(docs: DataFrame, codec: Broadcast) -> DataFrame:
-    """Add the ``piece_ids`` of each whole text, without a shuffle; none for a null or empty one."""
+    """Add the ``piece_ids`` of each whole text, without a shuffle; none for a null or empty one.
+
+    Every row is treated on its own, an empty table stays empty, and earlier ``piece_ids`` are
+    replaced. A text needs some ten times its size in memory, unless it has long stretches that no
+    cut is safe in, such as one letter repeated a million times.
+    """
     spark = docs.sparkSession
     encode = batch_function(spark, lambda batch: codec.value.encode(batch), "array<int>")
     return with_fields(docs, F.struct(encode(text_or_empty()).alias("piece_ids")))
@@ -165,7 +196,7 @@ def decode_pieces(encoded: DataFrame, codec: Broadcast) -> DataFrame:
 
     def decode_batch(batch: pa.Array) -> list[str]:
         sequences = batch.fill_null([]).to_numpy(zero_copy_only=False)
-        return codec.value.decode([ids[ids >= 0].astype(int).tolist() for ids in sequences])
+        return codec.value.decode([ids[ids >= 0] for ids in sequences])
 
     decode = arrow_function(encoded.sparkSession, decode_batch, "string")
     return with_fields(encoded, F.struct(decode(F.col("piece_ids")).alias("decoded")))
@@ -176,8 +207,7 @@ def encode_and_check(docs: DataFrame, codec: Broadcast) -> DataFrame:
 
     def there_and_back(texts: list[str]) -> Iterable[tuple]:
         sequences = codec.value.encode(texts)
-        decoded = codec.value.decode([ids.tolist() for ids in sequences])
-        return zip(sequences, map(eq, decoded, texts))
+        return zip(sequences, map(eq, codec.value.decode(sequences), texts))
 
     fields = "piece_ids array<int>, round_trip boolean"
     encode = batch_function(docs.sparkSession, there_and_back, fields)
@@ -193,3 +223,14 @@ def check_parity(encoded: DataFrame, codec: Broadcast) -> DataFrame:
     agrees = batch_function(encoded.sparkSession, compare, "boolean")
     same_ids = agrees(F.struct(text_or_empty().alias("text"), "piece_ids"))
     return with_fields(encoded, F.struct(same_ids.alias("same_ids")))
+
+
+def _steps(chunks: Iterable[Sized]) -> Iterator[list]:
+    step, size = [], 0
+    for chunk in chunks:
+        step.append(chunk)
+        size += len(chunk)
+        if size >= CHUNK * CHUNKS_PER_STEP:
+            yield step
+            step, size = [], 0
+    yield step

@@ -5,12 +5,15 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 # The marker that stands for a space within pieces.
 METASPACE = "▁"
+# No rule of a normaliser reads more characters than this.
+NORMALISED_REACH = 8
 
 # Field numbers and enum values of the model's protobuf format.
 MODEL_PIECES, MODEL_TRAINER, MODEL_NORMALIZER = 1, 2, 3
@@ -81,6 +84,19 @@ class PieceModel:
         is_plain = self.algorithm == BPE and self.adds_prefix and not self.charsmap
         return is_plain and METASPACE in texts and not spans_words
 
+    def is_boundary(self, text: str, at: int) -> bool:
+        """Whether all that comes before ``text[at]`` gets its ids regardless of what follows.
+
+        That is so if no piece holds the two characters, and neither the normaliser nor a run of
+        unknown characters ties them together.
+        """
+        before, after = pair = text[at - 1 : at + 1].replace(" ", METASPACE)
+        if before == METASPACE or pair in self._adjacent:
+            return False
+        around = text[max(at - NORMALISED_REACH, 0) : at + NORMALISED_REACH]
+        is_settled = not self.charsmap or self._charsmap.normalize_str(around) == around
+        return is_settled and (self.byte_fallback or not self._adjacent.isdisjoint([before, after]))
+
     def tokenizer(self) -> Tokenizer:
         """The same model with the same ids. Its decoder leaves the space markers in place."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
@@ -92,9 +108,19 @@ class PieceModel:
         tokenizer.decoder = decoders.ByteFallback()
         return tokenizer
 
+    @cached_property
+    def _adjacent(self) -> frozenset[str]:
+        """Every two characters that follow each other in a piece, and the pieces of just one."""
+        texts = (piece.text for piece in self.pieces)
+        return frozenset(text[at : at + 2] for text in texts for at in range(len(text) - 1 or 1))
+
+    @cached_property
+    def _charsmap(self) -> normalizers.Normalizer:
+        return normalizers.Precompiled(self.charsmap)
+
     def _normalizers(self) -> Iterator[normalizers.Normalizer]:
         if self.charsmap:
-            yield normalizers.Precompiled(self.charsmap)
+            yield self._charsmap
         if self.trims_spaces:
             yield normalizers.Replace(Regex(" {2,}"), " ")
             yield normalizers.Replace(Regex(r"\A | \z"), "")

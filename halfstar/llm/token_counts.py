@@ -36,7 +36,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens``, as the tokenizers library counts them with this JSON file.
 
     No special token is added, but one that is spelled out in a text counts as one token. Nothing
-    is truncated, padded or shuffled. A null or empty text has no tokens.
+    is truncated, padded or shuffled. A null or empty text has no tokens. Every row is counted on
+    its own, an empty table stays empty, and an earlier ``n_tokens`` is replaced.
     """
     spark = docs.sparkSession
     counter = spark.sparkContext.broadcast(TokenCounter(Path(tokenizer_path).read_text("utf-8")))

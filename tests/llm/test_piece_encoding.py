@@ -83,6 +83,19 @@ def test_the_file_is_read_as_the_library_reads_it(content, original):
     assert (model.algorithm, model.byte_fallback) == (proto.BPE, True)
 
 
+@pytest.mark.parametrize("flags", [None, *product([0, 1], repeat=2)], ids=str)
+def test_cutting_texts_into_tiny_chunks_changes_no_id(content, flags, monkeypatch):
+    codec, chance = PieceCodec(unigram_model(*flags) if flags else content), random.Random(1)
+    parts = [*"abc ▁\n字\U0001f9ea", "  ", "the", "<s>", "<0x41>", "aaaa"]
+    texts = [prose(300, 1), *("".join(chance.choices(parts, k=n)) for n in range(150))]
+    whole = [ids.tolist() for ids in codec.encode(texts)]
+    decoded = codec.decode(whole)
+    monkeypatch.setattr(piece_encoding, "CHUNK", 3)
+    assert len(codec._text_cuts(texts[0])) > 200
+    assert [ids.tolist() for ids in codec.encode(texts)] == whole
+    assert codec.decode(whole) == decoded
+
+
 @settings(max_examples=500, deadline=None)
 @given(TEXTS)
 def test_ids_and_decoded_texts_equal_the_librarys(codec, original, text):
