@@ -42,12 +42,18 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
+# A key runs to the next line of dashes if that is its END line. A key that was cut off runs on over
+# its header lines, long runs of base64, and lines of nothing else, whose breaks may be escaped. No
+# part of this looks beyond the next key or goes back, so the time is linear.
+_KEY_NAME = "[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = rf"(?>(?s:.*?)(?:-----|\Z))END {_KEY_NAME}"
+_CUT_KEY = (
+    r"(?:(?:[\s>]|\\[rn])*+(?:(?:Proc-Type|DEK-Info|Version|Comment): *+[^\s\\]++(?: [^\r\n\\]++)?"
+    r"|[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?! +[A-Za-z])))*+"
+)
 # Published formats of keys and tokens.
 FORMAT_RULES = (
-    SecretRule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    SecretRule("private_key", f"-----BEGIN {_KEY_NAME}(?:{_WHOLE_KEY}|{_CUT_KEY})"),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
@@ -68,6 +74,7 @@ def find_secrets(
 
     Matches of one rule are leftmost and do not overlap; those of different rules may. A null or
     empty text has none. Null and repeated ids are fine: each row gets the spans of its own text.
+    An empty table stays empty, and an earlier column ``name`` is replaced.
     ``index`` may be a stored index of these very documents; otherwise one is built for the rules.
     """
     queries = {rule: trigram_query(rule.pattern) for rule in rules}

@@ -119,6 +119,17 @@ def test_known_formats_are_found(spark):
     assert found == [*expected, [("url_password", 8, 14)]]
 
 
+def test_no_body_is_left_of_encrypted_or_cut_off_keys(spark):
+    begin, end = (f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END"))
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    cut_off = f"{begin}\n{headers}" + ("MadeUp+/" * 8 + "\n") * 3 + "MadeUp=="
+    keys = [f"{cut_off}\n{end}", cut_off, begin, f"{begin}\n" + "MadeUp\n" * 50_000 + "Ma"]
+    keys += [key.replace("\n", gap) for key in keys[:2] for gap in ("\r\n", "\\n", "\n> ", " ")]
+    texts = [f"é {key}\nPlain words - stay." for key in keys] + [f"{begin}, " * 20_000]
+    expected = ["é [SECRET]\nPlain words - stay."] * len(keys) + ["[SECRET], " * 20_000]
+    assert by_id(redact_secrets(documents(spark, texts)), "text") == expected
+
+
 def test_redaction_with_null_and_repeated_ids_and_clashing_columns(spark, texts):
     rows = [(at % 7 or None, text) for at, text in enumerate(texts)]
     clashing = {name: F.lit(name) for name in ("secrets", "cell", "satisfied", "trigram")}
