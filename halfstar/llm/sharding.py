@@ -2,6 +2,7 @@
 
 A record's slot is a hash of its id and its text, and never changes. A small, versioned map gives
 each slot to a shard. Rebalancing edits that map, so only the records of the edited slots move.
+With ``by_text``, the slot is a hash of the text alone, which keeps equal texts in one shard.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.columns import text_or_empty, unused_name
+from halfstar.operators.running import running_sums
 from halfstar.sources.outputs import Output, load_document, save_document
 
 N_SLOTS = 4_096
@@ -32,9 +34,9 @@ class SlotTotals:
     n_bytes: tuple[int, ...]
 
     @classmethod
-    def of(cls, docs: DataFrame, n_slots: int = N_SLOTS) -> SlotTotals:
+    def of(cls, slotted: DataFrame, n_slots: int) -> SlotTotals:
         """Add up all records in one pass, which shuffles only partial sums."""
-        totals = with_slots(docs, n_slots).groupBy("virtual_slot").agg(F.count("*"), F.sum("size"))
+        totals = slotted.groupBy("virtual_slot").agg(F.count("*"), F.sum("size"))
         filled = {slot: sums for slot, *sums in totals.collect()}
         return cls(*zip(*[filled.get(slot, (0, 0)) for slot in range(n_slots)]))
 
@@ -103,6 +105,7 @@ def assign_shards(
     map_folder: str,
     n_slots: int = N_SLOTS,
     tolerance: float = TOLERANCE,
+    by_text: bool = False,
 ) -> DataFrame:
     """Rebalance the map in ``map_folder`` for these records, and place them by it.
 
@@ -110,12 +113,15 @@ def assign_shards(
     from 0, and the ``map_version``. ``n_slots`` applies only if there is no map yet.
 
     Copies of a text spread by their ids, and records without an id by their texts. Rows that are
-    equal in both share a slot and get neighbouring positions. An empty table gives no rows.
+    equal in both share a slot and get neighbouring positions. An empty table gives no rows, and
+    columns with the added names are replaced. ``by_text`` keeps all copies of a text together, even
+    if that makes their shard the largest; many tasks then share the numbering of a slot.
     """
     spark = docs.sparkSession
     stored = SlotMap.load(spark, map_folder)
     start = stored or SlotMap.initial(n_shards, n_slots)
-    totals = SlotTotals.of(docs, len(start.shards))
+    slotted = with_slots(docs, len(start.shards), by_text)
+    totals = SlotTotals.of(slotted, len(start.shards))
     slot_map = start.rebalanced(totals.n_bytes, n_shards, tolerance)
     if slot_map != stored:
         slot_map.save(spark, map_folder)
@@ -124,28 +130,34 @@ def assign_shards(
     places = spark.createDataFrame(_places(slot_map, totals)).select(
         "virtual_slot", F.struct("shard", "first_position").alias(place)
     )
-    in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "checksum"))
-    placed = with_slots(docs, len(slot_map.shards)).join(F.broadcast(places), "virtual_slot")
+    placed, order = slotted.join(F.broadcast(places), "virtual_slot"), ["doc_id", "checksum"]
+    in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*order)) - 1
+    counters = [unused_name(docs, "_row") + part for part in ("", "_before", "_total")] * by_text
+    if by_text:
+        counted = placed.withColumn(counters[0], F.lit(1))
+        placed = running_sums(counted, ["virtual_slot"], order, counters[:1])
+        in_slot = F.col(counters[1])
     return placed.withColumns(
         {
             "shard": F.col(place).shard.cast("int"),
-            "position": F.col(place).first_position + in_slot - 1,
+            "position": F.col(place).first_position + in_slot,
             "map_version": F.lit(slot_map.version),
         }
-    ).drop(place)
+    ).drop(place, *counters)
 
 
-def with_slots(docs: DataFrame, n_slots: int = N_SLOTS) -> DataFrame:
+def with_slots(docs: DataFrame, n_slots: int = N_SLOTS, by_text: bool = False) -> DataFrame:
     """Add each record's ``size``, the ``checksum`` of its text and its ``virtual_slot``.
 
     The size is that of the text in UTF-8, plus one for a separator; the checksum is its CRC-32.
     """
     checksum = F.crc32(text_or_empty().cast("binary"))
+    hashed = F.xxhash64(checksum) if by_text else F.xxhash64("doc_id", checksum)
     return docs.withColumns(
         {
             "size": F.octet_length(text_or_empty()).cast("bigint") + 1,
             "checksum": checksum,
-            "virtual_slot": F.pmod(F.xxhash64("doc_id", checksum), F.lit(n_slots)),
+            "virtual_slot": F.pmod(hashed, F.lit(n_slots)),
         }
     )
 

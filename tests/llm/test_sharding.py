@@ -3,6 +3,7 @@ import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from halfstar.llm.queries import document_shards
@@ -79,6 +80,32 @@ def test_odd_rows_and_clashing_columns(spark, tmp_path):
     assert assign_shards(docs.limit(0), 2, f"{tmp_path}/empty").isEmpty()
 
 
+def test_copies_can_be_kept_together_however_many_they_are(spark, tmp_path, any_size):
+    docs = documents(spark, ["the same text"] * 900 + ["x" * (at % 200) for at in range(600)])
+    placed = assign_shards(docs, 4, str(tmp_path), by_text=True).collect()
+    assert len({(row.text, row.shard) for row in placed}) == 201
+    assert (len(placed), len({row.shard for row in placed})) == (1_500, 4)
+    assert_gapless([(row.shard, row.position) for row in placed])
+
+
+def test_every_supplied_document_lies_where_its_hash_and_the_map_put_it(spark, data_dir):
+    def slot_of(doc):
+        hashed = 42
+        for number in (doc.doc_id, zlib.crc32(doc.text.encode())):
+            hashed = xxhash.xxh64_intdigest(number.to_bytes(8, "little"), hashed)
+        return hashed % 4_096
+
+    docs = read_text_table(spark, data_dir, "documents").collect()
+    slot_bytes, filled, expected = [0] * 4_096, Counter(), []
+    for doc in docs:
+        slot_bytes[slot_of(doc)] += len(doc.text.encode()) + 1
+    shards = SlotMap.initial(8).rebalanced(slot_bytes, 8).shards
+    for slot, doc_id in sorted((slot_of(doc), doc.doc_id) for doc in docs):
+        expected.append((doc_id, shards[slot], filled[shards[slot]]))
+        filled[shards[slot]] += 1
+    assert_rows(document_shards(spark, data_dir).select("doc_id", "shard", "slot"), expected)
+
+
 def test_the_supplied_documents_fill_eight_even_shards(spark, data_dir):
     rows = document_shards(spark, data_dir).collect()
     docs = read_text_table(spark, data_dir, "documents").collect()
