@@ -41,8 +41,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and count ``n_chars`` anew. No row goes, and a null text stays null."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask every secret and count any ``n_chars`` anew. No row goes, and a null text stays null."""
+    masked, n_chars = redact_secrets(docs), F.length("text").cast("bigint")
+    return masked.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else masked
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
