@@ -45,6 +45,19 @@ def test_each_stages_decision_takes_effect(spark, tmp_path):
     assert_rows(result, encoded([*clean, (203, careless + "[SECRET]")]))
 
 
+def test_odd_texts_meet_a_trained_classifier_and_no_column_is_added(spark, tmp_path):
+    labelled = [(at, junk(at) if at % 3 == 0 else prose(80 + at, at)) for at in range(120)]
+    labels = [(at, int(at % 3 > 0)) for at in range(120)]
+    key = "-----BEGIN PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\nMadeUpBody\n"
+    texts = [*labelled, (120, f"{prose(900, 1)} {key}"), *((None, text) for text in ODD_TEXTS * 2)]
+    result = run_on(spark, tmp_path, texts, labels)
+    kept = result.select("doc_id", "text")
+    assert {at for at, good in labels if good} | {120} == {at for at, _ in kept.collect()} - {None}
+    assert kept.where(F.col("text").contains("MadeUpBody")).isEmpty()
+    assert_rows(result, encoded(kept.collect()))
+    assert corpus_pipeline.mask_secrets(spark, kept, str(tmp_path)).columns == kept.columns
+
+
 @pytest.mark.parametrize("texts", [[], [(None, text) for text in ODD_TEXTS]], ids=["empty", "odd"])
 def test_odd_and_empty_tables_pass_through_when_nothing_is_labelled(spark, tmp_path, texts):
     assert_rows(run_on(spark, tmp_path, texts, []), encoded(texts))
