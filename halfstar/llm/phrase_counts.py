@@ -1,18 +1,21 @@
 """Exact counts of all frequent phrases, from an FM-index of each shard of the corpus.
 
-Each task indexes its own texts, one language to a shard, and the indexes are stored. Phrases then
-grow by one word per pass over them. A pass sums hashed phrases across the shards, and the next one
-extends only what may be frequent in the whole corpus, as told by a filter of bounded size. The last
-pass spells the survivors out and sums them as text, so neither hashes nor filters change a count.
+Each task indexes its own texts, one language to a shard, and the indexes are stored. A first pass
+over them sums the hashes of all words and pairs across the shards. Each further pass adds a word to
+what may be frequent in the whole corpus, as told by a filter of bounded size. The last one spells
+the survivors out and sums them as text, so neither hashes nor filters change a count.
+
+A shard's counts travel as one row of lists per hash bin, and a task adds up one bin at a time.
 
 A to Z count as lower case. Phrases lie within *pieces*, which end at punctuation and line breaks.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,20 +24,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import mix
+from halfstar.llm.arrays import mix, run_starts, stable_order
 from halfstar.llm.columns import text_or_empty
 from halfstar.llm.fm_index import BOUNDARY, FmIndex, Intervals
 from halfstar.llm.key_filter import MAX_FILTER_BYTES, KeyFilter
-from halfstar.llm.tasks import ROWS_PER_BATCH, map_batches
+from halfstar.llm.tasks import map_batches
 from halfstar.llm.words import Words
 from halfstar.sources.scratch import distil, materialize, scratch_folder
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 UNKNOWN_LANGUAGE = "und"
-SHARD_SCHEMA = "lang string, words binary, word_keys binary, forward binary, backward binary"
+# There is a bin for this many words of the corpus, each of which starts one phrase of a length.
+BIN_WORDS, MIN_BINS = 500_000, 512
+SHARD = "lang string, size bigint, words binary, word_keys binary, forward binary, backward binary"
+HASHED = "key array<bigint>, count array<int>"
+SPELLED = "phrase array<string>, count array<int>, before array<bigint>, after array<bigint>"
 # A shard is one large row. Parquet is told to look at each, so that a row group holds only a few.
 SHARD_FILES = {
     "parquet.block.size": 8 * 1024 * 1024,
@@ -80,20 +87,22 @@ def frequent_phrases(docs: DataFrame, settings: PhraseSettings = DEFAULT_SETTING
 
     def count() -> DataFrame:
         shards = _stored_shards(docs, settings)
-        for _ in range(1, settings.max_words):
-            frequent = materialize(_frequent_keys(shards, tuple(filters), settings.min_count))
-            bits = KeyFilter.of(frequent, settings.filter_bytes)
+        n_bins = max(math.ceil((shards.agg(F.sum("size")).first()[0] or 0) / BIN_WORDS), MIN_BINS)
+
+        def bins(read: DataFrame, counts_of: Callable, lists: str) -> GroupedData:
+            deal = partial(_dealt_to_bins, partial(counts_of, tuple(filters)), n_bins)
+            return map_batches(read, deal, f"lang string, bin bigint, {lists}").groupBy("bin")
+
+        for _ in range(2, settings.max_words):
+            hashed = bins(shards.select("lang", "word_keys", "forward"), _hashed_counts, HASHED)
+            frequent = hashed.applyInArrow(lambda rows: _sum_keys(rows, settings), "key bigint")
+            bits = KeyFilter.of(materialize(frequent), settings.filter_bytes)
             filters.append(spark.sparkContext.broadcast(bits))
-        schema = "lang string, phrase string, n_words int, count bigint, left bigint, right bigint"
-        is_sole = "min(`{0}`) = max(`{0}`) AND min(`{0}`) <> 0".format
+        schema = "lang string, phrase string, count bigint, absorbed boolean"
         return (
-            map_batches(shards, partial(_spelled_counts, tuple(filters)), schema)
-            .groupBy("lang", "phrase", "n_words")
-            .agg(
-                F.sum("count").alias("count"),
-                F.expr(f"{is_sole('left')} OR {is_sole('right')} AS absorbed"),
-            )
-            .where(f"count >= {settings.min_count} OR n_words = 0")
+            bins(shards, _spelled_counts, SPELLED)
+            .applyInArrow(lambda rows: _sum_phrases(rows, settings), schema)
+            .withColumn("n_words", F.regexp_count("phrase", F.lit("[^ ]+")))
         )
 
     try:
@@ -108,16 +117,9 @@ def _stored_shards(docs: DataFrame, settings: PhraseSettings) -> DataFrame:
     lang = F.coalesce(F.make_valid_utf8("lang"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.alias("lang"), text_or_empty().cast("binary").alias("text"))
     path = f"{scratch_folder(spark)}/shards"
-    shards = map_batches(texts, partial(_index_shards, settings), SHARD_SCHEMA)
+    shards = map_batches(texts, partial(_index_shards, settings), SHARD)
     shards.write.options(**SHARD_FILES).parquet(path)
-    return spark.read.schema(SHARD_SCHEMA).parquet(path)
-
-
-def _frequent_keys(shards: DataFrame, filters: Sequence[Broadcast], min_count: int) -> DataFrame:
-    """The hashes of the frequent phrases that have one word more than there are filters."""
-    narrow = shards.select("word_keys", "forward")
-    counts = map_batches(narrow, partial(_hashed_counts, filters), "key bigint, count bigint")
-    return counts.groupBy("key").agg(F.sum("count").alias("n")).where(F.col("n") >= min_count)
+    return spark.read.schema(SHARD).parquet(path)
 
 
 def _index_shards(
@@ -156,74 +158,94 @@ def _indexed(lang: str, texts: list[bytes], max_words: int) -> pa.RecordBatch:
     keys = np.array([0, *(xxhash.xxh3_64_intdigest(word, seed) for word in words)], np.uint64)
     arrays = {"word_keys": keys, "forward": index.forward, "backward": index.backward}
     stored = {name: [values.tobytes()] for name, values in arrays.items()}
-    return pa.record_batch({"lang": [lang], "words": [b" ".join([b"", *words])], **stored})
+    spelled = b" ".join([b"", *words])
+    return pa.record_batch({"lang": [lang], "size": [len(pieces.ids)], "words": [spelled]} | stored)
 
 
 def _levels(
     index: FmIndex, word_keys: np.ndarray, filters: Sequence[Broadcast]
 ) -> Iterator[tuple[Intervals, np.ndarray]]:
-    """For each length, the phrases that may be frequent and their hashes; then one length more.
+    """The phrases that may be frequent and their hashes, by length, up to one not yet filtered.
 
-    A phrase can be frequent only if it is so without its first word, and without its last.
+    A phrase can be frequent only if it is so without its first word, and without its last. The
+    first filter holds both words and pairs.
     """
+    tests = [shared.value.passes for shared in (*filters[:1], *filters)]
     phrases = index.single_words()
     keys, without_last = word_keys[phrases.word], np.zeros(len(phrases.word), dtype=np.uint64)
-    for frequent in (shared.value for shared in filters):
-        kept = frequent.passes(keys)
+    for may_be_frequent in tests or [partial(np.ones_like, dtype=bool)]:
+        kept = may_be_frequent(keys)
         phrases, keys, without_last = phrases.only(kept), keys[kept], without_last[kept]
         yield phrases, keys
         phrases = index.extend_left(phrases)
         without_last = mix(without_last)[phrases.parent] + word_keys[phrases.word]
-        kept = frequent.passes(without_last)
+        kept = may_be_frequent(without_last)
         phrases, without_last = phrases.only(kept), without_last[kept]
         keys = mix(keys)[phrases.parent] + word_keys[phrases.word]
     yield phrases, keys
 
 
-def _hashed_counts(
-    filters: Sequence[Broadcast], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for shard in _shards(batches):
-        index = FmIndex(_numbers(shard["forward"], np.int32))
-        *_, (phrases, keys) = _levels(index, _numbers(shard["word_keys"], np.uint64), filters)
-        counts = pa.table({"key": keys.view(np.int64), "count": phrases.count})
-        yield from counts.to_batches(ROWS_PER_BATCH)
+def _hashed_counts(filters: Sequence[Broadcast], shard: pa.StructScalar) -> Iterator[dict]:
+    """The hash and the count of each phrase whose length has no filter yet."""
+    index = FmIndex(_numbers(shard["forward"], np.int32))
+    levels = list(_levels(index, _numbers(shard["word_keys"], np.uint64), filters))
+    for phrases, keys in levels[-1:] if filters else levels:
+        yield {"hash": keys, "key": keys.view(np.int64), "count": phrases.count.astype(np.int32)}
+
+
+def _spelled_counts(filters: Sequence[Broadcast], shard: pa.StructScalar) -> Iterator[dict]:
+    """The text and count of each phrase, and the hash of its sole neighbour on each side, or 0."""
+    index = FmIndex(*(_numbers(shard[name], np.int32) for name in ("forward", "backward")))
+    word_keys = _numbers(shard["word_keys"], np.uint64)
+    words, spelled = pc.split_pattern(shard["words"], " ").values.cast(pa.string()), pa.array([""])
+
+    def columns(keys: np.ndarray, counts: np.ndarray, sides: Sequence[np.ndarray] = ()) -> dict:
+        before, after = word_keys.view(np.int64)[np.stack(sides or [np.zeros_like(counts)] * 2)]
+        counts = counts.astype(np.int32)
+        return {"hash": keys, "phrase": spelled, "count": counts, "before": before, "after": after}
+
+    yield columns(word_keys[:1], np.array([shard["size"].as_py()]))
+    for n_words, (phrases, keys) in enumerate(_levels(index, word_keys, filters), 1):
+        parts = words.take(phrases.word), spelled.take(phrases.parent)
+        spelled = pc.binary_join_element_wise(*parts, " " if n_words > 1 else "")
+        is_longest = n_words == len(filters) + 2
+        yield columns(keys, phrases.count, () if is_longest else index.sole_neighbours(phrases))
 
 
-def _spelled_counts(
-    filters: Sequence[Broadcast], batches: Iterable[pa.RecordBatch]
+def _dealt_to_bins(
+    counts_of: Callable, n_bins: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each shard's phrases as text, with the hash of their sole neighbour on each side, or 0."""
-    for shard in _shards(batches):
-        index = FmIndex(*(_numbers(shard[name], np.int32) for name in ("forward", "backward")))
-        word_keys = _numbers(shard["word_keys"], np.uint64)
-        words = pc.split_pattern(shard["words"], " ").values.cast(pa.string())
-        spelled, rows = pa.array([""]), partial(_count_rows, shard["lang"])
-        yield from rows(spelled, 0, np.array([np.count_nonzero(index.forward)]))
-        for n_words, (phrases, _) in enumerate(_levels(index, word_keys, filters), 1):
-            parts = words.take(phrases.word), spelled.take(phrases.parent)
-            spelled = pc.binary_join_element_wise(*parts, " " if n_words > 1 else "")
-            sides = index.sole_neighbours(phrases) if n_words <= len(filters) else ()
-            yield from rows(spelled, n_words, phrases.count, *(word_keys[side] for side in sides))
-
-
-def _count_rows(
-    lang: pa.Scalar, phrases: pa.Array, n_words: int, counts: np.ndarray, *sides: np.ndarray
-) -> list[pa.RecordBatch]:
-    left, right = sides or np.zeros((2, len(counts)), dtype=np.uint64)
-    columns = {
-        "lang": pa.repeat(lang, len(counts)),
-        "phrase": phrases,
-        "n_words": np.full(len(counts), n_words, dtype=np.int32),
-        "count": counts,
-        "left": left.view(np.int64),
-        "right": right.view(np.int64),
-    }
-    return pa.table(columns).to_batches(ROWS_PER_BATCH)
-
-
-def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
-    return (shard for batch in batches for shard in batch.to_struct_array())
+    for shard in (shard for batch in batches for shard in batch.to_struct_array()):
+        counts = pa.concat_batches([pa.record_batch(columns) for columns in counts_of(shard)])
+        bins = (counts["hash"].to_numpy() % n_bins).view(np.int64)
+        order = stable_order(bins)
+        counts, bins = counts.drop_columns("hash").take(order), bins[order]
+        starts = np.flatnonzero(run_starts(bins))
+        as_lists = partial(pa.ListArray.from_arrays, np.append(starts, len(bins)))
+        columns = [pa.repeat(shard["lang"], len(starts)), bins[starts], *map(as_lists, counts)]
+        yield pa.record_batch(columns, names=["lang", "bin", *counts.column_names])
+
+
+def _sum_keys(rows: pa.Table, settings: PhraseSettings) -> pa.Table:
+    entries = pa.table({name: pc.list_flatten(rows[name]) for name in ("key", "count")})
+    sums = entries.group_by("key", use_threads=False).aggregate([("count", "sum")])
+    return sums.select(["key"]).filter(pc.greater_equal(sums["count_sum"], settings.min_count))
+
+
+def _sum_phrases(rows: pa.Table, settings: PhraseSettings) -> pa.Table:
+    entries = {name: pc.list_flatten(rows[name]) for name in ("phrase", "count", "before", "after")}
+    entries["lang"] = rows["lang"].take(pc.list_parent_indices(rows["count"].combine_chunks()))
+    measures = [(side, bound) for side in ("before", "after") for bound in ("min", "max")]
+    groups = pa.table(entries).group_by(["lang", "phrase"], use_threads=False)
+    sums = groups.aggregate([("count", "sum"), *measures]).rename_columns({"count_sum": "count"})
+
+    def is_sole(side: str) -> np.ndarray:
+        least, most = sums[f"{side}_min"].to_numpy(), sums[f"{side}_max"].to_numpy()
+        return (least == most) & (least != 0)
+
+    absorbed = pa.array(is_sole("before") | is_sole("after"))
+    kept = pc.or_(pc.greater_equal(sums["count"], settings.min_count), pc.equal(sums["phrase"], ""))
+    return sums.select(["lang", "phrase", "count"]).append_column("absorbed", absorbed).filter(kept)
 
 
 def _numbers(stored: pa.BinaryScalar, dtype: type) -> np.ndarray:
