@@ -78,6 +78,7 @@ class Line:
     text: str
     own_chars: int
     n_tags: float
+    n_links: int
     block: Element
 
     @property
@@ -123,7 +124,7 @@ class _LineReader(HTMLParser):
         self._open = self.blocks.copy()
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._own_chars = 0
+        self._own_chars = self._n_links = 0
         self._n_tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -132,6 +133,7 @@ class _LineReader(HTMLParser):
             self._end_implied(tag)
         elif tag == "a":
             self._end_element("a")
+            self._n_links += 1
         self._n_tags += 1 if tag in BLOCKS else INLINE_TAG
         if tag in VOID:
             return
@@ -201,9 +203,10 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             own_chars = min(self._own_chars, len(text))
-            self.lines.append(Line(text, own_chars, max(self._n_tags, 1), self._open[-1].block))
+            counts = own_chars, max(self._n_tags, 1), self._n_links
+            self.lines.append(Line(text, *counts, self._open[-1].block))
             self._n_tags = 0
-        self._parts, self._own_chars = [], 0
+        self._parts, self._own_chars, self._n_links = [], 0, 0
 
 
 def _leads_away(values: dict[str, str], block: Element) -> bool:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import partial
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -31,6 +32,8 @@ TEXT_BLOCKS = PROSE | frozenset(
 # Like-made blocks go on with an article if they have this share of its text. A grid's last row,
 # which holds the footer, has less.
 CUT_SHARE = 1 / 16
+# So many links on lines of little else make a menu, which parts a site's head from its article.
+MENU_LINKS = 4
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
@@ -155,7 +158,7 @@ class _Page:
             dense, links = self._dense[part.lines][counts], self._is_link[part.lines][counts]
             if not counts.any() or title is not None and part.end <= title:
                 return False
-            if part.tag in TEXT_BLOCKS or not part.tag and frame.tag not in PAGE:
+            if self._is_text_block(part) or not part.tag and frame.tag not in PAGE:
                 return (is_own or dense.any()) and not (links.all() and len(links) > is_own)
             if is_own:
                 return 2 * (dense & ~links).sum() >= len(dense) or self._goes_on(spine, part)
@@ -173,6 +176,13 @@ class _Page:
         parts = [*self._children[frame], *(Element("", start=at, end=at + 1) for at in bare)]
         return sorted(parts, key=lambda part: part.start)
 
+    def _is_text_block(self, part: Element) -> bool:
+        """Whether it is one, or a box around just a table, list or code. Notices box a ``<p>``."""
+        inner = part
+        while inner.tag not in TEXT_BLOCKS and len(self._children[inner]) == 1:
+            (inner,) = self._children[inner]
+        return inner.tag in TEXT_BLOCKS and (inner is part or inner.tag != "p")
+
     def _goes_on(self, model: Element, other: Element) -> bool:
         """Whether a sibling is a dense part of the same make. Nameless ones show it by text."""
         if other is model or other.kind != model.kind or not self.mass(other.lines):
@@ -183,7 +193,8 @@ class _Page:
         return opens_alike and 4 * self.mass(other.lines) >= self.mass(model.lines)
 
     def _has_menu(self, lines: slice) -> bool:
-        return bool((self._is_link[lines] & self._counts[lines] & ~self._dense[lines]).sum() > 1)
+        listed = compress(self._lines[lines], self._is_link[lines] & self._counts[lines])
+        return sum(line.n_links for line in listed) >= MENU_LINKS
 
     def _tag(self, at: int) -> str:
         return self._lines[at].block.tag

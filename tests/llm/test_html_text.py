@@ -75,6 +75,7 @@ LAYOUTS = {
     f'<div class="l"><h2>{TITLE}</h2>{BODY}</div><div class="f"><p>{BLURB}',
     "bare with a lesser title": f"<div><p>{BLURB}</div><div>{LINKS}</div>"
     f"<div><h2>{TITLE}</h2>{BODY}</div><div><p>{BLURB}",
+    "one frame for all": f"<div><p>{'<a href=/>Topic</a> | ' * 7}</p>{HEADLINE}{BODY}<div>{BLURB}",
     "hidden": f"""<script>let end = "</p>{BLURB}"</script><style>p {{}}</style><!-- {BLURB} -->
         <article>{HEADLINE}<p hidden>{BLURB}<p style="display: none">{BLURB}{BODY}</article>""",
 }
@@ -94,6 +95,7 @@ INNER_PARTS = {
     "linked cell": '<table><tr><td><a href="/a">Apples</a><td>3</table>',
     "linked item": '<ul><li>2 <a href="/onion">large brown onions</a><li>salt</ul>',
     "paragraph in a box": f'<div class="note">{MORE}</div>',
+    "table in a box": f"<div><table>{'<tr><td>1<td>two' * 30}</table></div>",
     "page builder": f'<div class="my-widget"><div class="widget-container"><p>{MORE}</div></div>',
 }
 ROWS = "".join(f"<p>Team {at} won {at % 7}</p>" for at in range(200))
