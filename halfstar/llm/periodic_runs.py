@@ -10,6 +10,7 @@ per word before it, so pairs from different lists are maximal. Only neighbouring
 a smallest period apart, so a suffix meets at most two of any list, and never all of them.
 """
 
+from array import array
 from bisect import bisect, insort
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -64,7 +65,7 @@ def find_runs(docs: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) -> Data
 
     A null or empty text has no runs and collapses to the empty text. Every row is treated on its
     own, repeated ones too, and an empty table stays empty. Columns with the two new names are
-    replaced. A text of any length is read whole, in some 200 bytes a word at the worst.
+    replaced. A text of any length is read whole, in some 100 bytes a word.
     """
     run_type = ", ".join(f"{name}: bigint" for name in RUN_FIELDS)
     fields = f"runs array<struct<{run_type}>>, collapsed string"
@@ -97,20 +98,27 @@ def _close_maximal_pairs(ids: np.ndarray, settings: RunSettings) -> list[tuple[i
     padded = np.append(ids, -1)
     starts, opens = _left_diverse_subtrees(padded, settings.min_shared)
     words, pairs = memoryview(padded), []
-    # Left siblings that wait for their next one, each with the depth of the node where they meet.
-    waiting: list[tuple[int, int, ClassLists]] = []
-    for start, depth in zip(memoryview(starts), memoryview(_shared_words(words, starts, opens))):
-        size, lists = 1, {words[start - 1]: [start]}
-        while waiting and waiting[-1][0] >= depth:
-            n_shared, other_size, fewer = waiting.pop()
+    starts, depths = memoryview(starts), memoryview(_shared_words(words, starts, opens))
+    # A subtree goes by the place of its last suffix, and waits there for its right sibling. Leaves
+    # wait as bare numbers, because a long loop stacks up all of its suffixes.
+    waiting, inner_nodes = array("i"), {}
+
+    def subtree(place: int) -> tuple[int, ClassLists]:
+        return inner_nodes.pop(place, None) or (1, {words[starts[place] - 1]: [starts[place]]})
+
+    for place, depth in enumerate(depths):
+        while waiting and (n_shared := depths[waiting[-1]]) >= depth:
+            (size, lists), (other_size, fewer) = subtree(place), subtree(waiting.pop())
             if other_size > size:
                 lists, fewer = fewer, lists
             if len(lists) > 1 or lists.keys() != fewer.keys():
                 pairs.extend(_pairs_between(fewer, lists, n_shared, words, settings))
-            size += other_size
             _pour(fewer, lists)
+            inner_nodes[place] = size + other_size, lists
         if depth:
-            waiting.append((depth, size, lists))
+            waiting.append(place)
+        else:
+            inner_nodes.clear()
     return pairs
 
 
