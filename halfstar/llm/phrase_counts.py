@@ -18,6 +18,8 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +43,10 @@ UNKNOWN_LANGUAGE = "und"
 BIN_WORDS, MIN_BINS = 500_000, 512
 SHARD = "lang string, size bigint, words binary, word_keys binary, forward binary, backward binary"
 HASHED = "key array<bigint>, count array<int>"
-SPELLED = "phrase array<string>, count array<int>, before array<bigint>, after array<bigint>"
+SPELLED = "phrase string, count array<int>, before array<bigint>, after array<bigint>"
 # A shard is one large row. Parquet is told to look at each, so that a row group holds only a few.
 SHARD_FILES = {
+    "compression": "zstd",
     "parquet.block.size": 8 * 1024 * 1024,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
@@ -74,6 +77,14 @@ class PhraseSettings:
 DEFAULT_SETTINGS = PhraseSettings()
 
 
+class _Level(NamedTuple):
+    """A shard's phrases of one length, with their hashes and those of all but their last word."""
+
+    phrases: Intervals
+    keys: np.ndarray
+    without_last: np.ndarray
+
+
 def frequent_phrases(docs: DataFrame, settings: PhraseSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each ``lang``'s frequent words and phrases: the ``phrase``, its ``n_words`` and ``count``.
 
@@ -164,8 +175,8 @@ def _indexed(lang: str, texts: list[bytes], max_words: int) -> pa.RecordBatch:
 
 def _levels(
     index: FmIndex, word_keys: np.ndarray, filters: Sequence[Broadcast]
-) -> Iterator[tuple[Intervals, np.ndarray]]:
-    """The phrases that may be frequent and their hashes, by length, up to one not yet filtered.
+) -> Iterator[_Level]:
+    """The phrases that may be frequent, by length, up to the first length that has no filter.
 
     A phrase can be frequent only if it is so without its first word, and without its last. The
     first filter holds both words and pairs.
@@ -176,20 +187,20 @@ def _levels(
     for may_be_frequent in tests or [partial(np.ones_like, dtype=bool)]:
         kept = may_be_frequent(keys)
         phrases, keys, without_last = phrases.only(kept), keys[kept], without_last[kept]
-        yield phrases, keys
+        yield _Level(phrases, keys, without_last)
         phrases = index.extend_left(phrases)
         without_last = mix(without_last)[phrases.parent] + word_keys[phrases.word]
         kept = may_be_frequent(without_last)
         phrases, without_last = phrases.only(kept), without_last[kept]
         keys = mix(keys)[phrases.parent] + word_keys[phrases.word]
-    yield phrases, keys
+    yield _Level(phrases, keys, without_last)
 
 
 def _hashed_counts(filters: Sequence[Broadcast], shard: pa.StructScalar) -> Iterator[dict]:
     """The hash and the count of each phrase whose length has no filter yet."""
     index = FmIndex(_numbers(shard["forward"], np.int32))
     levels = list(_levels(index, _numbers(shard["word_keys"], np.uint64), filters))
-    for phrases, keys in levels[-1:] if filters else levels:
+    for phrases, keys, _ in levels[-1:] if filters else levels:
         yield {"hash": keys, "key": keys.view(np.int64), "count": phrases.count.astype(np.int32)}
 
 
@@ -205,11 +216,16 @@ def _spelled_counts(filters: Sequence[Broadcast], shard: pa.StructScalar) -> Ite
         return {"hash": keys, "phrase": spelled, "count": counts, "before": before, "after": after}
 
     yield columns(word_keys[:1], np.array([shard["size"].as_py()]))
-    for n_words, (phrases, keys) in enumerate(_levels(index, word_keys, filters), 1):
+    levels = list(_levels(index, word_keys, filters))
+    for n_words, ((phrases, keys, _), longer) in enumerate(zip_longest(levels, levels[1:]), 1):
         parts = words.take(phrases.word), spelled.take(phrases.parent)
         spelled = pc.binary_join_element_wise(*parts, " " if n_words > 1 else "")
-        is_longest = n_words == len(filters) + 2
-        yield columns(keys, phrases.count, () if is_longest else index.sole_neighbours(phrases))
+        sides = index.sole_neighbours(phrases) if longer else ()
+        if longer:
+            # Only a frequent phrase can absorb another, so most neighbours need not travel.
+            sides[0][~np.isin(np.arange(len(keys)), longer.phrases.parent)] = BOUNDARY
+            sides[1][~np.isin(keys, longer.without_last)] = BOUNDARY
+        yield columns(keys, phrases.count, sides)
 
 
 def _dealt_to_bins(
@@ -221,11 +237,17 @@ def _dealt_to_bins(
         order = stable_order(bins)
         counts, bins = counts.drop_columns("hash").take(order), bins[order]
         starts = np.flatnonzero(run_starts(bins))
-        as_lists = partial(pa.ListArray.from_arrays, np.append(starts, len(bins)))
-        columns = [pa.repeat(shard["lang"], len(starts)), bins[starts], *map(as_lists, counts)]
+        packed = (_packed(values, np.append(starts, len(bins))) for values in counts)
+        columns = [pa.repeat(shard["lang"], len(starts)), bins[starts], *packed]
         yield pa.record_batch(columns, names=["lang", "bin", *counts.column_names])
 
 
+def _packed(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Lists of numbers, or lines of text, which take half the room of a list of short texts."""
+    lists = pa.ListArray.from_arrays(bounds, values)
+    return pc.binary_join(lists, "\n") if pa.types.is_string(values.type) else lists
+
+
 def _sum_keys(rows: pa.Table, settings: PhraseSettings) -> pa.Table:
     entries = pa.table({name: pc.list_flatten(rows[name]) for name in ("key", "count")})
     sums = entries.group_by("key", use_threads=False).aggregate([("count", "sum")])
@@ -233,7 +255,8 @@ def _sum_keys(rows: pa.Table, settings: PhraseSettings) -> pa.Table:
 
 
 def _sum_phrases(rows: pa.Table, settings: PhraseSettings) -> pa.Table:
-    entries = {name: pc.list_flatten(rows[name]) for name in ("phrase", "count", "before", "after")}
+    entries = {name: pc.list_flatten(rows[name]) for name in ("count", "before", "after")}
+    entries["phrase"] = pc.list_flatten(pc.split_pattern(rows["phrase"], "\n"))
     entries["lang"] = rows["lang"].take(pc.list_parent_indices(rows["count"].combine_chunks()))
     measures = [(side, bound) for side in ("before", "after") for bound in ("min", "max")]
     groups = pa.table(entries).group_by(["lang", "phrase"], use_threads=False)
