@@ -63,9 +63,34 @@ class LstmCrf:
         allowed[begins, insides] = allowed[insides, insides] = True
         return np.where(allowed, self.transitions, FORBIDDEN)
 
-    def tag_scores(self, letters: np.ndarray) -> np.ndarray:
-        """The score of each tag for each letter, by time, tag and window."""
-        return self._emitted(self._sweep(letters))
+    def tag_scores(self, letters: np.ndarray, trace: list[tuple] | None = None) -> np.ndarray:
+        """How far each tag outscores the outside one. ``trace`` gathers what a gradient needs."""
+        width, n_cells = len(self.embedding), self.emission.shape[2]
+        cells = self.cells.copy()
+        cells[:, :-n_cells] *= GATE_SLOPE
+        cells[:, :-n_cells, width] += 0.5
+        # Both directions step together, in buffers small enough to stay in the cache.
+        inputs = np.zeros((2, width + 1 + n_cells, letters.shape[1]), cells.dtype)
+        inputs[:, width] = 1
+        output, memory = inputs[:, -n_cells:], np.zeros_like(inputs[:, -n_cells:])
+        emission = np.concatenate([[self.bias / 2] * 2, self.emission], axis=2)
+        emission = emission - emission[:, :1]
+        scores = np.zeros((len(letters), len(self.bias), letters.shape[1]), cells.dtype)
+        for time, pair in enumerate(np.stack([letters, letters[::-1]], axis=1).copy()):
+            inputs[:, :width] = self.embedding.take(pair, axis=1, mode="clip").swapaxes(0, 1)
+            sums = (cells @ inputs).reshape(2, 4, n_cells, -1)
+            gates, fresh = sums[:, :3].clip(0, 1, out=sums[:, :3]), _softsign(sums[:, 3])
+            earlier = () if trace is None else (inputs.copy(), memory.copy())
+            memory *= gates[:, 0]
+            memory += gates[:, 1] * fresh
+            squashed = _softsign(memory)
+            np.multiply(gates[:, 2], squashed, out=output)
+            ahead, back = emission @ inputs[:, width:]
+            scores[time] += ahead
+            scores[-1 - time] += back
+            if earlier:
+                trace.append((*earlier, gates, fresh, squashed))
+        return scores
 
     def decode(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The windows whose best path has a span, those paths, and their running scores (Viterbi).
@@ -73,7 +98,6 @@ class LstmCrf:
         Scores are log-odds against the path without any span.
         """
         best, steps = self.tag_scores(letters), self.step_scores
-        best -= best[:, :1].copy()
         steps = steps - steps[OUTSIDE, OUTSIDE]
         begins, insides = slice(1, len(steps) // 2 + 1), slice(len(steps) // 2 + 1, None)
         enter, leave = steps[OUTSIDE, begins, None], steps[insides, OUTSIDE, None]
@@ -93,15 +117,14 @@ class LstmCrf:
     def loss(self, letters: np.ndarray, tags: np.ndarray) -> tuple[float, list[np.ndarray]]:
         """The negative log-likelihood of all the windows' tags, and its gradient."""
         trace: list[tuple] = []
-        states = self._sweep(letters, trace)
-        loss, d_scores, d_steps = _crf_loss(self._emitted(states), self.step_scores, tags)
-        d_scores = np.stack([d_scores, d_scores[::-1]], axis=1).astype(states.dtype)
-        width, n_cells = len(self.embedding), self.emission.shape[2]
-        d_emission = (d_scores @ states[1:, :, -n_cells:].mT).sum(axis=0)
-        d_sums = self._sweep_back(trace, self.emission.mT @ d_scores)
-        d_cells = (d_sums @ states[:-1].mT).sum(axis=0)
-        d_embedded = self.cells[:, :, :width].mT @ d_sums
-        is_letter = np.eye(self.embedding.shape[1], dtype=states.dtype)[letters]
+        loss, d_scores, d_steps = _crf_loss(self.tag_scores(letters, trace), self.step_scores, tags)
+        inputs, before, gates, fresh, squashed = map(np.stack, zip(*trace))
+        d_scores = np.stack([d_scores, d_scores[::-1]], axis=1).astype(inputs.dtype)
+        d_emission = (d_scores @ (gates[:, :, 2] * squashed).mT).sum(axis=0)
+        d_sums = self._through_time(self.emission.mT @ d_scores, before, gates, fresh, squashed)
+        d_cells = (d_sums @ inputs.mT).sum(axis=0)
+        d_embedded = self.cells[:, :, : len(self.embedding)].mT @ d_sums
+        is_letter = np.eye(self.embedding.shape[1], dtype=inputs.dtype)[letters]
         d_embedding = ((d_embedded[:, 0] + d_embedded[::-1, 1]) @ is_letter).sum(axis=0)
         d_bias = d_scores[:, 0].sum(axis=(0, 2))[:, None]
         return loss, [d_embedding, d_cells, d_emission, d_bias, d_steps]
@@ -120,40 +143,16 @@ class LstmCrf:
                 variance += (1 - VARIANCE_DECAY) * (np.square(scale * gradient) - variance)
                 values -= size * mean / (np.sqrt(variance) + 1e-8)
 
-    def _sweep(self, letters: np.ndarray, trace: list[tuple] | None = None) -> np.ndarray:
-        """What the cells read at each step and after the last. The second direction runs back."""
-        width, n_cells = len(self.embedding), self.emission.shape[2]
-        shape = len(letters) + 1, 2, width + 1 + n_cells, letters.shape[1]
-        states = np.empty(shape, self.cells.dtype)
-        embedded = self.embedding.take(letters, axis=1).swapaxes(0, 1)
-        states[0] = states[-1] = 0
-        states[:-1, 0, :width], states[:-1, 1, :width] = embedded, embedded[::-1]
-        states[:, :, width] = 1
-        cells = self.cells.copy()
-        cells[:, :-n_cells] *= GATE_SLOPE
-        cells[:, :-n_cells, width] += 0.5
-
-        memory = np.zeros_like(states[0, :, -n_cells:])
-        for now, after in zip(states, states[1:]):
-            sums = (cells @ now).reshape(2, 4, n_cells, -1)
-            gates, fresh = sums[:, :3].clip(0, 1, out=sums[:, :3]), _softsign(sums[:, 3])
-            before, memory = memory, gates[:, 0] * memory + gates[:, 1] * fresh
-            squashed = _softsign(memory)
-            np.multiply(gates[:, 2], squashed, out=after[:, -n_cells:])
-            if trace is not None:
-                trace.append((gates, fresh, before, squashed))
-        return states
-
-    def _sweep_back(self, trace: list[tuple], d_outputs: np.ndarray) -> np.ndarray:
+    def _through_time(self, d_outputs: np.ndarray, *traced: np.ndarray) -> np.ndarray:
         """Backpropagation through time: the gradient at each step's weighted sums."""
-        gates, fresh, before, squashed = map(np.stack, zip(*trace))
+        before, gates, fresh, squashed = traced
         gated = np.stack([before, fresh, squashed], axis=2) * ((gates > 0) & (gates < 1))
         by_fresh = gates[:, :, 1] * np.square(1 - np.abs(fresh))
         by_memory = gates[:, :, 2] * np.square(1 - np.abs(squashed))
         d_sums = np.concatenate([GATE_SLOPE * gated, by_fresh[:, :, None]], axis=2)
-        flat = d_sums.reshape(len(trace), 2, -1, d_sums.shape[-1])
+        flat = d_sums.reshape(len(gates), 2, -1, d_sums.shape[-1])
         recurrent, d_later, d_memory = self.cells[:, :, -fresh.shape[2] :].mT.copy(), 0, 0
-        for time in reversed(range(len(trace))):
+        for time in reversed(range(len(gates))):
             d_output = d_outputs[time] + d_later
             d_memory = d_memory + d_output * by_memory[time]
             d_sums[time, :, :2] *= d_memory[:, None]
@@ -162,13 +161,6 @@ class LstmCrf:
             d_later, d_memory = recurrent @ flat[time], d_memory * gates[time, :, 0]
         return flat
 
-    def _emitted(self, states: np.ndarray) -> np.ndarray:
-        outputs = states[1:, :, -self.emission.shape[2] :]
-        scores = self.emission[0] @ outputs[:, 0]
-        scores += self.emission[1] @ outputs[::-1, 1]
-        scores += self.bias
-        return scores
-
 
 def _softsign(values: np.ndarray) -> np.ndarray:
     divisor = np.abs(values)

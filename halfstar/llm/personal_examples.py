@@ -75,9 +75,10 @@ def labelled_passages(docs: DataFrame, n_passages: int = N_PASSAGES) -> DataFram
     telling = f"nullif(regexp_instr(text, '[0-9@]'), 0) - {PASSAGE_CHARS // 2}"
     start = f"coalesce(if(draw % 2 = 0, {telling}, NULL), int(pmod(draw, length(text))))"
     passage = f"substr(text, greatest({start}, 1), {PASSAGE_CHARS})"
+    one_in = max(docs.count() // (2 * n_passages), 1)
     # A generator makes Spark cut the passages before it gathers the least draws, not after.
     passages = materialize(
-        drawn.where("text <> ''")
+        drawn.where(f"xxhash64(draw) % {one_in} = 0 AND text <> ''")
         .selectExpr("draw", f"explode(array({passage})) AS passage")
         .orderBy("draw")
         .limit(n_passages)
@@ -157,7 +158,8 @@ def _filled(field: str | None, chance: random.Random) -> str:
         case "code":
             return some(chance.choice([string.ascii_uppercase, "ABCDEF"]) + string.digits, 12, 40)
         case "unspaced":
-            return some(chance.choice([string.ascii_lowercase, string.ascii_letters, "字"]), 20, 300)
+            script = chance.choice([string.ascii_lowercase, string.ascii_letters, "字"])
+            return some(script, 20, 300)
         case "signs":
             return chance.choice("!#$%&*;>?\"'|]}§") * chance.randint(1, 3)
     return chance.choice(string.digits)
