@@ -53,7 +53,7 @@ def test_odd_texts_meet_a_trained_classifier_and_no_column_is_added(spark, tmp_p
     result = run_on(spark, tmp_path, texts, labels)
     kept = result.select("doc_id", "text")
     assert {at for at, good in labels if good} | {120} == {at for at, _ in kept.collect()} - {None}
-    assert kept.where(F.col("text").contains("MadeUpBody")).isEmpty()
+    assert kept.where(kept.text.contains("MadeUpBody")).isEmpty()
     assert_rows(result, encoded(kept.collect()))
     assert corpus_pipeline.mask_secrets(spark, kept, str(tmp_path)).columns == kept.columns
 
