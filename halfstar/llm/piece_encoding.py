@@ -37,6 +37,7 @@ CHUNK, CHUNKS_PER_STEP = 32_768, 4
 ODD_PROBES = (
     "",
     " leading and trailing ",
+    "closing marker▁",
     "tab\tnew\nline\r\n\n",
     "<s> </s> <unk> <0x41>",
     "3.14159 1,000,000",
@@ -65,16 +66,8 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without begin or end marks."""
-        cuts = list(map(self._text_cuts, texts))
-        # A later chunk starts one character early, so that it gets no space marker of its own.
-        chunks = (text[max(a - 1, 0) : b] for text, at in zip(texts, cuts) for a, b in pairwise(at))
-        encoded = chain.from_iterable(map(self._encode_chunks, _steps(chunks)))
-
-        def own_ids(text: str, start: int) -> np.ndarray:
-            return next(encoded)[len(self._encode_whole([text[start - 1]])[0]) if start else 0 :]
-
-        joined = ([own_ids(text, start) for start in at[:-1]] for text, at in zip(texts, cuts))
-        return list(map(np.concatenate, joined))
+        encoded = self._encode_mapped(list(map(self._model.character_map.apply, texts)))
+        return [ids if len(ids) or not text else self._emptied for text, ids in zip(texts, encoded)]
 
     def decode(self, sequences: Sequence[Sequence[int]]) -> list[str]:
         """The text of each list of ids. Control ids, and ids beyond the vocabulary, add nothing."""
@@ -90,8 +83,9 @@ class PieceCodec:
         return list(map(np.array_equal, sequences, expected))
 
     def verify(self) -> None:
-        """Raise unless both libraries agree on the odd probes and on texts made of every piece."""
+        """Raise unless both libraries agree on the odd probes, every piece and every mapping."""
         words = [piece.text.replace(METASPACE, " ") for piece in self._model.pieces]
+        words += self._model.character_map.rules
         starts = range(0, len(words), PIECES_PER_PROBE)
         probes = [*ODD_PROBES, *("".join(words[at : at + PIECES_PER_PROBE]) for at in starts)]
         sequences = [ids.tolist() for ids in self.encode(probes)]
@@ -111,6 +105,24 @@ class PieceCodec:
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content)
 
+    @cached_property
+    def _emptied(self) -> np.ndarray:
+        """The ids of a text of which the normaliser leaves nothing but its prefix, if that."""
+        prefix = METASPACE if self._model.adds_prefix and not self._model.trims_spaces else ""
+        return np.array([token.id for token in self._tokenizer.model.tokenize(prefix)], np.int32)
+
+    def _encode_mapped(self, texts: list[str]) -> list[np.ndarray]:
+        cuts = list(map(self._text_cuts, texts))
+        # A later chunk starts one character early, so that it gets no space marker of its own.
+        chunks = (text[max(a - 1, 0) : b] for text, at in zip(texts, cuts) for a, b in pairwise(at))
+        encoded = chain.from_iterable(map(self._encode_chunks, _steps(chunks)))
+
+        def own_ids(text: str, start: int) -> np.ndarray:
+            return next(encoded)[len(self._encode_whole([text[start - 1]])[0]) if start else 0 :]
+
+        joined = ([own_ids(text, start) for start in at[:-1]] for text, at in zip(texts, cuts))
+        return list(map(np.concatenate, joined))
+
     def _text_cuts(self, text: str) -> list[int]:
         cuts = [0]
         while len(cuts) == 1 or cuts[-1] < len(text):

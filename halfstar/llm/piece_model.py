@@ -10,10 +10,10 @@ from typing import NamedTuple
 
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from halfstar.llm.character_map import CharacterMap
+
 # The marker that stands for a space within pieces.
 METASPACE = "▁"
-# No rule of a normaliser reads more characters than this.
-NORMALISED_REACH = 8
 
 # Field numbers and enum values of the model's protobuf format.
 MODEL_PIECES, MODEL_TRAINER, MODEL_NORMALIZER = 1, 2, 3
@@ -73,6 +73,11 @@ class PieceModel:
             raise ValueError("models with user-defined or unused pieces are not supported")
         return model
 
+    @cached_property
+    def character_map(self) -> CharacterMap:
+        """What must be applied to a text before any other method here sees it."""
+        return CharacterMap(self.charsmap)
+
     def ids_of(self, kind: int) -> list[int]:
         """The ids of all pieces of one kind."""
         return [at for at, piece in enumerate(self.pieces) if piece.kind == kind]
@@ -81,24 +86,22 @@ class PieceModel:
         """Whether a word between single spaces gets the same ids as it does alone."""
         texts = [piece.text for piece in self.pieces]
         spans_words = any(METASPACE in text.lstrip(METASPACE) for text in texts)
-        is_plain = self.algorithm == BPE and self.adds_prefix and not self.charsmap
+        is_plain = self.algorithm == BPE and self.adds_prefix
         return is_plain and METASPACE in texts and not spans_words
 
     def is_boundary(self, text: str, at: int) -> bool:
         """Whether all that comes before ``text[at]`` gets its ids regardless of what follows.
 
-        That is so if no piece holds the two characters, and neither the normaliser nor a run of
-        unknown characters ties them together.
+        That is so if no piece holds the two characters, and no run of spaces or of unknown
+        characters ties them together.
         """
         before, after = pair = text[at - 1 : at + 1].replace(" ", METASPACE)
         if before == METASPACE or pair in self._adjacent:
             return False
-        around = text[max(at - NORMALISED_REACH, 0) : at + NORMALISED_REACH]
-        is_settled = not self.charsmap or self._charsmap.normalize_str(around) == around
-        return is_settled and (self.byte_fallback or not self._adjacent.isdisjoint([before, after]))
+        return self.byte_fallback or not self._adjacent.isdisjoint([before, after])
 
     def tokenizer(self) -> Tokenizer:
-        """The same model with the same ids. Its decoder leaves the space markers in place."""
+        """The same model for mapped texts. Its decoder leaves the space markers in place."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
         tokenizer.normalizer = normalizers.Sequence(list(self._normalizers()))
         if self.algorithm == UNIGRAM and self.byte_fallback:
@@ -114,16 +117,12 @@ class PieceModel:
         texts = (piece.text for piece in self.pieces)
         return frozenset(text[at : at + 2] for text in texts for at in range(len(text) - 1 or 1))
 
-    @cached_property
-    def _charsmap(self) -> normalizers.Normalizer:
-        return normalizers.Precompiled(self.charsmap)
-
     def _normalizers(self) -> Iterator[normalizers.Normalizer]:
-        if self.charsmap:
-            yield self._charsmap
         if self.trims_spaces:
             yield normalizers.Replace(Regex(" {2,}"), " ")
-            yield normalizers.Replace(Regex(r"\A | \z"), "")
+            # At the end of a text, markers go just as spaces do.
+            blank = f"[ {METASPACE}]"
+            yield normalizers.Replace(Regex(rf"(?<!{blank}){blank}++\z|\A "), "")
         if self.adds_prefix:
             yield normalizers.Prepend(METASPACE)
         yield normalizers.Replace(" ", METASPACE)

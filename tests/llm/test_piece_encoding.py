@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from halfstar.llm import piece_encoding
 from halfstar.llm import piece_model as proto
@@ -119,6 +119,31 @@ def test_a_unigram_model_is_rebuilt_from_its_scores(byte_fallback, trims_spaces)
     assert all(codec.agrees(texts, codec.encode(texts)))
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_every_rule_of_a_character_map_is_read_and_applied(rules):
+    normaliser = SentencePieceNormalizer(rule_name=rules)
+    model = proto.PieceModel.parse(unigram_model(1, 1) + normaliser.serialized_model_proto())
+    expected = dict(normaliser.decompile())
+    assert model.character_map.rules == expected
+    assert list(map(model.character_map.apply, expected)) == list(expected.values())
+
+
+@pytest.mark.parametrize("flags", [None, (0, 1), (1, 0), (1, 1)], ids=str)
+def test_a_model_with_a_character_map_gives_the_librarys_ids(content, flags, monkeypatch):
+    mapping = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    mapped = (unigram_model(*flags) if flags else content) + mapping
+    codec, chance = PieceCodec(mapped), random.Random(1)
+    codec.verify()
+    # Accents, Hangul letters and kana marks that combine, and what is spelled out or deleted.
+    parts = [*"\u0301\u0302\u0323\u1100\u1161\u11a8\uff76\uff9eªﬁ¨\u3000\x01"]
+    parts += [*"ab ▁\r\n", "  ", " c"]
+    texts = ["\x01", *("".join(chance.choices(parts, k=n % 40)) for n in range(2_000))]
+    expected = SentencePieceProcessor(model_proto=mapped).encode(texts)
+    assert [ids.tolist() for ids in codec.encode(texts)] == expected
+    monkeypatch.setattr(piece_encoding, "CHUNK", 3)
+    assert [ids.tolist() for ids in codec.encode(texts)] == expected
+
+
 def test_a_model_that_cannot_be_rebuilt_is_refused(content, monkeypatch):
     with pytest.raises(ValueError, match="user-defined"):
         PieceCodec(unigram_model(True, True, proto.USER_DEFINED))
