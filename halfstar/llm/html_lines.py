@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -19,6 +19,8 @@ BLOCKS = HEADINGS | frozenset(
 )
 # Blocks that authors write text in, as opposed to those that templates lay pages out with.
 PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre summary td th".split())
+# Elements that quote something. Names within them are about that, and not about the page.
+QUOTING = frozenset("blockquote code pre".split())
 # Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is code, a control or a fallback, and so never prose.
@@ -52,6 +54,7 @@ class Element:
     marks: frozenset[str] = frozenset()
     silent: bool = False
     linked: bool = False
+    quoting: bool = False
     start: int = 0
     end: int = 0
 
@@ -122,7 +125,8 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self.blocks = [Element("html")]
         self._open = self.blocks.copy()
-        self._open_tags: Counter[str] = Counter()
+        # Where in the stack each tag is open, so that no search takes longer on a deep page.
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._own_chars = self._n_links = 0
         self._n_tags = 0
@@ -138,9 +142,8 @@ class _LineReader(HTMLParser):
         if tag in VOID:
             return
         outer, values = self._open[-1], {name: value or "" for name, value in attrs}
-        marks = name_marks(tag, values)
-        is_inline = tag not in BLOCKS and outer.block.tag != "pre"
-        inline_marks = marks & FURNITURE_WORDS if is_inline else frozenset()
+        marks = frozenset() if outer.quoting else name_marks(tag, values)
+        inline_marks = frozenset() if tag in BLOCKS else marks & FURNITURE_WORDS
         is_inserted = inline_marks if "-" in tag else inline_marks & ADVERT_WORDS
         is_silent = tag in SILENT or _is_hidden(values) or bool(is_inserted)
         element = Element(
@@ -151,10 +154,11 @@ class _LineReader(HTMLParser):
             marks,
             silent=outer.silent or is_silent,
             linked=outer.linked or _leads_away(values, outer.block) or bool(inline_marks),
+            quoting=outer.quoting or tag in QUOTING,
             start=len(self.lines),
         )
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
-        self._open_tags[tag] += 1
         if tag in BLOCKS:
             self.blocks.append(element)
 
@@ -184,21 +188,24 @@ class _LineReader(HTMLParser):
         block = self._open[-1].block
         if tag != "br" and (block.tag == "p" or block.tag in HEADINGS):
             self._end_element(block.tag)
-        ended, limits = IMPLIED_ENDS.get(tag, ((), ()))
-        if any(self._open_tags[name] for name in ended):
-            nearest = next(e for e in reversed(self._open) if e.tag in ended or e.tag in limits)
-            if nearest.tag in ended:
-                self._end_element(nearest.tag)
+        if tag in IMPLIED_ENDS:
+            ended, limit = map(self._innermost, IMPLIED_ENDS[tag])
+            if ended > limit:
+                self._end_element(self._open[ended].tag)
+
+    def _innermost(self, tags: set[str]) -> int:
+        """The depth of the innermost open element with one of these tags; 0 if there is none."""
+        return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
 
     def _end_element(self, tag: str) -> None:
         """End the innermost open element of this name, if any, and all that are open within it."""
-        n_open = self._open_tags[tag]
-        while n_open and self._open_tags[tag] == n_open:
+        n_open = len(self._depths[tag])
+        while n_open and len(self._depths[tag]) == n_open:
             if self._open[-1].tag in BLOCKS:
                 self._end_line()
             element = self._open.pop()
             element.end = len(self.lines)
-            self._open_tags[element.tag] -= 1
+            self._depths[element.tag].pop()
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):

@@ -23,6 +23,8 @@ FORM_WORDS = frozenset(
 )
 # Classes with these prefixes tell a state or a topic, as in "has-sidebar" or "tag-cookies".
 QUALIFIERS = ("has-", "no-", "with-", "tag-", "category-")
+# The names of these elements tell a state of the page or a part of a table, and never furniture.
+UNNAMED_TAGS = frozenset("body html main tfoot th thead tr".split())
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -30,7 +32,7 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 def name_marks(tag: str, values: dict[str, str]) -> frozenset[str]:
     """The furniture words and doubtful words that an element's names are about."""
     marks = FURNITURE_TAGS & {tag}
-    if not values and "-" not in tag or tag in ("html", "body", "main", "thead", "tr", "th"):
+    if not values and "-" not in tag or tag in UNNAMED_TAGS:
         return marks
     # The id of a heading is usually made from its own words, as is a label of several words.
     keys = ("role",) if re.fullmatch(r"h\d", tag) else ("class", "id", "role", "itemprop")

@@ -95,7 +95,7 @@ class _Page:
             start, end, title = frame.start, frame.end, self._headline(frame, region)
         else:
             title = self._headline(core, region)
-            frame = self._frame(core, title)
+            frame = self._frame(core, region, title)
             start, end = self._edges(frame, core, region, title)
         kept = (start + np.flatnonzero(self._counts[start:end])).tolist()
         # A heading at the very end heads something that was left out, such as the comments.
@@ -129,17 +129,28 @@ class _Page:
         has_lesser = before >= 0 and self._counts[before] and self._tag(before) == "h2"
         return before if is_untitled and has_lesser else None
 
-    def _frame(self, core: Element, title: int | None) -> Element:
-        """The block that holds the core, the others that a template cut like it, and the title."""
+    def _frame(self, core: Element, region: slice, title: int | None) -> Element:
+        """The block that holds the core, the others that a template cut like it, and the start."""
         frame = block = core
+        first = self._lead(core, region) if title is None else title
         while block.parent:
             alike = filter(partial(self._goes_on, block), self._children[block.parent])
             rest = sum(self.mass(other.lines) for other in alike)
-            if rest > CUT_SHARE * self.mass(block.lines) or title in range(block.start):
+            if rest > CUT_SHARE * self.mass(block.lines) or first < block.start:
                 frame = block.parent
             block = block.parent
         return frame
 
+    def _lead(self, core: Element, region: slice) -> int:
+        """Where a text without a title starts: at the dense paragraphs that run into its core."""
+        first = core.start
+        while first > region.start and self._tag(first) not in HEADINGS:
+            before = self._lines[first - 1].block
+            if before.tag != "p" or before.parent.tag in PAGE or before.parent.end < core.end:
+                break
+            first -= 1
+        return first
+
     def _edges(
         self, frame: Element, core: Element, region: slice, title: int | None
     ) -> tuple[int, int]:

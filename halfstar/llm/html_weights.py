@@ -7,6 +7,7 @@ of declared furniture and of reader comments counts for nothing, like markup.
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -49,16 +50,51 @@ def line_weights(lines: list[Line], blocks: list[Element]) -> np.ndarray:
     declared = _declared(lines, blocks)
     weights[within(b for b in declared if b.marks & FURNITURE_WORDS != {"header"})] = 0
     # An article's own header holds its headline and its lead, beside names and dates.
-    is_own = in_landmark | within(b for b in filled if b.classes.startswith(ARTICLE_PREFIXES))
+    is_own = within(filter(_is_of_article, filled))
     is_telling = [line.block.tag in HEADINGS or line.text[-1] in ".!?" for line in lines]
     headers = [b for b in declared if b.tag == "header" or not in_article[b.lines].all()]
-    weights[within(headers) & ~(is_own & np.array(is_telling, dtype=bool))] = 0
+    is_mute = within(headers) & ~(is_own & np.array(is_telling, dtype=bool))
+    text = _running_text(lines, (weights > 0) & ~is_mute)
+    weights[is_mute & ~within(filter(text.has_part_under, headers))] = 0
 
-    for comments in _unnamed_comments(lines, filled, weights > 0, in_article):
+    for comments in _unnamed_comments(lines, filled, text, in_article):
         weights[comments] = 0
     return weights
 
 
+class _Text(NamedTuple):
+    """The lines of a text's title, its beginning, its last paragraph but one, and its end."""
+
+    title: int
+    begin: int
+    close: int
+    end: int
+
+    def has_part_under(self, header: Element) -> bool:
+        """Whether the header opens a section of this text, and not a page or an article."""
+        part = header.parent
+        is_within = self.title < header.start == part.start and part.end <= self.end
+        return is_within and not any(map(_is_of_article, (header, part)))
+
+
+def _running_text(lines: list[Line], counts: np.ndarray) -> _Text:
+    """The first text under a heading. It ends with the block that holds them both."""
+    is_heading = np.array([line.block.tag in HEADINGS for line in lines], dtype=bool)
+    begun = np.flatnonzero(counts & ~is_heading & np.logical_or.accumulate(counts & is_heading))
+    if not len(begun):
+        return _Text(*[len(lines)] * len(_Text._fields))
+    title, frame = (counts & is_heading).argmax(), lines[begun[0]].block
+    beside = (at for at in begun.tolist() if lines[at].block.parent is frame.parent)
+    paragraphs = [at for at in beside if lines[at].block.tag == "p" and not lines[at].is_link]
+    while frame.start > title:
+        frame = frame.parent
+    return _Text(title, begun[0], max([begun[0], *paragraphs[:-1]]), frame.end)
+
+
+def _is_of_article(block: Element) -> bool:
+    return block.tag in ("article", "main") or block.classes.startswith(ARTICLE_PREFIXES)
+
+
 def _declared(lines: list[Line], blocks: list[Element]) -> list[Element]:
     """The blocks that call themselves furniture, save those that in truth wrap the article.
 
@@ -103,22 +139,21 @@ def _is_topic(block: Element, lines: list[Line]) -> bool:
 
 
 def _unnamed_comments(
-    lines: list[Line], blocks: list[Element], counts: np.ndarray, in_article: np.ndarray
+    lines: list[Line], blocks: list[Element], text: _Text, in_article: np.ndarray
 ) -> Iterator[slice]:
     """What follows a text as signed records, as articles within it, or under a comments heading."""
-    is_heading = np.array([line.block.tag in HEADINGS for line in lines], dtype=bool)
-    begun = np.flatnonzero(counts & ~is_heading & np.logical_or.accumulate(counts & is_heading))
-    later = [block for block in blocks if len(begun) and block.start > begun[0]]
+    is_heading = [line.block.tag in HEADINGS for line in lines]
     alike = defaultdict(list)
-    for block in later:
-        alike[block.parent, block.kind].append(block)
+    for block in blocks:
+        if block.start > text.begin:
+            alike[block.parent, block.kind].append(block)
 
     for (parent, (tag, _)), records in alike.items():
         if tag in HEADINGS and _COMMENTS_HEADING.fullmatch(lines[records[-1].start].text):
             yield slice(records[-1].start, parent.end)
         elif tag == "article" and parent.start < records[0].start and in_article[parent.start]:
             yield from (record.lines for record in records if not is_heading[record.start])
-        elif tag in ("div", "li", "section") and len(records) > 1:
+        elif tag in ("div", "li", "section") and len(records) > 1 and records[0].start > text.close:
             edges = [(lines[record.start], lines[record.end - 1]) for record in records]
             # The same link on every record, such as "Reply", marks them as much as a name does.
             links = set.intersection(*({end.text for end in two if end.is_link} for two in edges))

@@ -96,6 +96,11 @@ INNER_PARTS = {
     "linked item": '<ul><li>2 <a href="/onion">large brown onions</a><li>salt</ul>',
     "paragraph in a box": f'<div class="note">{MORE}</div>',
     "table in a box": f"<div><table>{'<tr><td>1<td>two' * 30}</table></div>",
+    "source of a quote": f"<blockquote><p>{MORE}</p><footer>A wise person</footer></blockquote>",
+    "lines of code": '<pre><div class="comment"># a remark</div><div>x = 1</div></pre>',
+    "row of totals": '<table><tr><td>Apples<td>3<tfoot class="footer"><tr><td>Total<td>3</table>',
+    "header of a section": f"<section><header><h2>Part</h2><p>in brief</header><p>{MORE}</section>",
+    "header of a card": f'<div><div class="card-header">Facts</div><div>{MORE}</div></div>',
     "page builder": f'<div class="my-widget"><div class="widget-container"><p>{MORE}</div></div>',
 }
 ROWS = "".join(f"<p>Team {at} won {at % 7}</p>" for at in range(200))
@@ -142,6 +147,19 @@ def test_nothing_within_the_article_is_lost(part, frame_tag, order):
     assert main_text(page) == all_blocks(inner)
 
 
+@pytest.mark.parametrize("opening", ["Version 2 2020-01-02", "Kim says:"])
+@pytest.mark.parametrize("frame_tag", ["article", "div"])
+def test_signed_records_are_no_comments_while_the_article_goes_on(opening, frame_tag):
+    inner = HEADLINE + LEAD + f"<div><p>{opening}</p><p>{MORE}</p></div>" * 3 + REST
+    page = f"<div>{LINKS}</div><{frame_tag}>{inner}<section>{REMARKS}</section></{frame_tag}>"
+    assert main_text(page) == all_blocks(inner)
+
+
+@pytest.mark.parametrize("inner", [f"{LEAD}<div>{REST}</div>", f"<div><p>{MORE}</p>" * 50])
+def test_a_text_without_a_headline_keeps_the_paragraphs_that_lead_into_it(inner):
+    assert main_text(f"<p>{BLURB}</p><div>{LINKS}</div><div>{inner}") == all_blocks(inner)
+
+
 def test_an_article_wholly_in_widgets_is_found():
     boxes = (f'<div class="elementor-widget-container"><p>{text}</div>' for text in PARAGRAPHS)
     assert main_text(f"<article>{HEADLINE}{''.join(boxes)}</article><p>{BLURB}") == ARTICLE
@@ -214,6 +232,8 @@ def test_any_tag_soup_gives_trimmed_lines(fragments):
 
 def test_long_and_deep_pages_lose_nothing():
     assert main_text("<div>" * 5_000 + "<p>a b" * 20_000) == "\n".join(["a b"] * 20_000)
+    items = "<li><ul>" + "<b>" * 20_000 + "<li>a b</li>" * 20_000
+    assert main_text(items) == "\n".join(["a b"] * 20_000)
 
 
 def test_odd_rows_and_clashing_columns(spark):
