@@ -5,10 +5,10 @@ satisfy that query. A rule without mandatory trigrams is run on all of them.
 
 Texts are never shuffled. The candidates go to them instead, folded into a table of bounded size.
 Folding can only add candidates, so a rule with millions of them tends towards a full scan while
-the rare ones stay cheap.
+the rare ones stay cheap. :mod:`halfstar.llm.secret_index` keeps exact candidates for stored files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -93,6 +93,14 @@ def find_secrets(
             return F.lit(True)
         return F.getbit(satisfied, F.lit(indexed.index(rule))) == 1
 
+    joined = docs.join(F.broadcast(candidates), folded("doc_id") == F.col(cell), "left")
+    return joined.withColumn(name, verified_secrets(rules, is_candidate)).drop(cell, satisfied)
+
+
+def verified_secrets(
+    rules: Sequence[SecretRule], is_candidate: Callable[[SecretRule], Column]
+) -> Column:
+    """A row's secrets, by those rules for which it is a candidate."""
     found = [F.when(is_candidate(rule), _verified(rule, at)) for at, rule in enumerate(rules)]
     in_order = F.sort_array(F.flatten(F.array_compact(F.array(*found))))
     kinds = F.lit([rule.kind for rule in rules])
@@ -100,9 +108,8 @@ def find_secrets(
         in_order,
         lambda s: F.struct(kinds[s.rule].alias("kind"), s.start.alias("start"), s.end.alias("end")),
     )
-    joined = docs.join(F.broadcast(candidates), folded("doc_id") == F.col(cell), "left")
     # A generator keeps Spark from running the patterns again for each use of the result.
-    return joined.withColumn(name, F.explode(F.array(secrets))).drop(cell, satisfied)
+    return F.explode(F.array(secrets))
 
 
 def redact_secrets(
