@@ -25,9 +25,11 @@ QUOTING = frozenset("blockquote code pre".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is code, a control or a fallback, and so never prose.
 SILENT = frozenset(
-    "audio button canvas datalist iframe label noscript object option script select style svg "
-    "template textarea title video".split()
+    "audio button canvas datalist iframe noscript object option script select style svg template "
+    "textarea title video".split()
 )
+# What a reader fills in. Its label goes with it, but that of a box to tick is an item of a list.
+CONTROLS = frozenset("input select textarea".split())
 # For a start tag, the open elements that it ends, and those beyond which it does not look.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -55,6 +57,7 @@ class Element:
     silent: bool = False
     linked: bool = False
     quoting: bool = False
+    labelling: bool = False
     start: int = 0
     end: int = 0
 
@@ -127,9 +130,9 @@ class _LineReader(HTMLParser):
         self._open = self.blocks.copy()
         # Where in the stack each tag is open, so that no search takes longer on a deep page.
         self._depths: dict[str, list[int]] = defaultdict(list)
-        self._parts: list[str] = []
-        self._own_chars = self._n_links = 0
-        self._n_tags = 0
+        self._parts: list[tuple[str, Element]] = []
+        self._controls: set[str] = set()
+        self._n_links = self._n_tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -139,9 +142,11 @@ class _LineReader(HTMLParser):
             self._end_element("a")
             self._n_links += 1
         self._n_tags += 1 if tag in BLOCKS else INLINE_TAG
+        outer, values = self._open[-1], {name: value or "" for name, value in attrs}
+        if tag in CONTROLS or tag == "label" and "for" in values:
+            self._controls.add(values.get("type", tag).lower())
         if tag in VOID:
             return
-        outer, values = self._open[-1], {name: value or "" for name, value in attrs}
         marks = frozenset() if outer.quoting else name_marks(tag, values)
         inline_marks = frozenset() if tag in BLOCKS else marks & FURNITURE_WORDS
         is_inserted = inline_marks if "-" in tag else inline_marks & ADVERT_WORDS
@@ -155,6 +160,7 @@ class _LineReader(HTMLParser):
             silent=outer.silent or is_silent,
             linked=outer.linked or _leads_away(values, outer.block) or bool(inline_marks),
             quoting=outer.quoting or tag in QUOTING,
+            labelling=outer.labelling or tag == "label",
             start=len(self.lines),
         )
         self._depths[tag].append(len(self._open))
@@ -168,11 +174,8 @@ class _LineReader(HTMLParser):
         self._end_element(tag)
 
     def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if not element.silent:
-            self._parts.append(data)
-            if not element.linked:
-                self._own_chars += len(data.strip())
+        if not self._open[-1].silent:
+            self._parts.append((data, self._open[-1]))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the base class raises on words it does not know."""
@@ -208,12 +211,15 @@ class _LineReader(HTMLParser):
             self._depths[element.tag].pop()
 
     def _end_line(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            own_chars = min(self._own_chars, len(text))
-            counts = own_chars, max(self._n_tags, 1), self._n_links
+        parts = self._parts
+        if self._controls and "checkbox" not in self._controls:
+            parts = [(data, element) for data, element in parts if not element.labelling]
+        if text := parts and " ".join("".join([data for data, _ in parts]).split()):
+            own_chars = sum([len(data.strip()) for data, element in parts if not element.linked])
+            counts = min(own_chars, len(text)), max(self._n_tags, 1), self._n_links
             self.lines.append(Line(text, *counts, self._open[-1].block))
             self._n_tags = 0
-        self._parts, self._own_chars, self._n_links = [], 0, 0
+        self._parts, self._controls, self._n_links = [], set(), 0
 
 
 def _leads_away(values: dict[str, str], block: Element) -> bool:

@@ -13,6 +13,11 @@ FURNITURE_WORDS = FURNITURE_TAGS | ADVERT_WORDS | COMMENT_WORDS | frozenset(
     "pagination popup promo related share sharing sidebar signup social sponsor sponsored "
     "subscribe tags toolbar topbar".split()
 )
+# Furniture words that are everyday nouns too, and so may end a topic, as in "market-share".
+EVERYDAY_WORDS = frozenset(
+    "advertising banner consent cookie cookies copyright foot form menu navigation notice share "
+    "sharing sponsor tags".split()
+)
 # Words that name furniture about as often as they name a part of an article.
 DOUBTFUL_WORDS = frozenset("alert bio discussion feedback responses side widget".split())
 # Words that tell only the form or the place of what a name is about, as in "ad-slot-top".
@@ -21,6 +26,8 @@ FORM_WORDS = frozenset(
     "left links list main module outer panel posts primary right row secondary section slot "
     "stories text thread top unit widgets wrap wrapper".split()
 )
+# Words that tell whose furniture it is, as in "site-notice".
+OWNER_WORDS = frozenset("article entry global legal page post site story".split())
 # Classes with these prefixes tell a state or a topic, as in "has-sidebar" or "tag-cookies".
 QUALIFIERS = ("has-", "no-", "with-", "tag-", "category-")
 # The names of these elements tell a state of the page or a part of a table, and never furniture.
@@ -41,6 +48,13 @@ def name_marks(tag: str, values: dict[str, str]) -> frozenset[str]:
     return marks.union(*map(_subject, names))
 
 
+def is_topical(name: str) -> bool:
+    """Whether a name is an everyday noun after words that say nothing about a page."""
+    *leading, last = name_words(name) or [""]
+    is_plain = (FURNITURE_WORDS | DOUBTFUL_WORDS | FORM_WORDS | OWNER_WORDS).isdisjoint(leading)
+    return bool(leading) and is_plain and last in EVERYDAY_WORDS
+
+
 def name_words(name: str) -> list[str]:
     """The words of a name such as ``cookieNotice`` or ``related-work``, in lower case."""
     return [word.lower() for word in _NAME_PART.findall(name)]

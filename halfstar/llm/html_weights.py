@@ -12,14 +12,22 @@ from typing import NamedTuple
 import numpy as np
 
 from halfstar.llm.html_lines import HEADINGS, Element, Line, holding, nearest
-from halfstar.llm.html_names import COMMENT_WORDS, FURNITURE_WORDS, name_words
+from halfstar.llm.html_names import (
+    COMMENT_WORDS,
+    FURNITURE_WORDS,
+    is_topical,
+    name_marks,
+    name_words,
+)
 
 LANDMARK_WEIGHT, DOUBTFUL_WEIGHT = 4.0, 0.5
 # Classes that start like this mark the parts of an article, as in "entry-header".
 ARTICLE_PREFIXES = ("article", "entry", "post", "story")
 
 # A name followed by a time or by "says", and a heading that counts comments or asks for them.
+# A number, or a word that opens the entries of a log, is no name.
 _SIGNATURE = re.compile(
+    r"(?!(v?\d+(\.\d+)+|correction|day|edition|entry|release|revision|update|version)d?\b)"
     r"\S+( \S+){0,4} (says|said|wrote|today|yesterday|\w+ \w+ ago|\d{4}-\d\d-\d\d"
     r"|\d\d?[./]\d\d?[./]\d{4}|\w+ \d\d?,? \d{4}|\d\d? \w+ \d{4})( at)?[ \d:,apm]*",
     re.IGNORECASE,
@@ -102,6 +110,7 @@ def _declared(lines: list[Line], blocks: list[Element]) -> list[Element]:
     headline lies outside, holding an article or other furniture gives it away too.
     """
     named = {b for b in blocks if b.marks & FURNITURE_WORDS and not _is_topic(b, lines)}
+    named -= _data_cells(blocks)
     owner_of = nearest(blocks, named.__contains__)
     own_chars: Counter[Element | None] = Counter()
     for line in lines:
@@ -132,10 +141,21 @@ def _declared(lines: list[Line], blocks: list[Element]) -> list[Element]:
 
 
 def _is_topic(block: Element, lines: list[Line]) -> bool:
-    """Whether a section is merely named after its heading, as one about cookies may be."""
-    if block.tag != "section" or block.start == block.end or block.marks & COMMENT_WORDS:
+    """Whether a section is merely named after what it tells of, as one about cookies may be."""
+    if not block.anchor or block.start == block.end or block.marks & COMMENT_WORDS:
         return False
-    return bool(block.anchor) and name_words(block.anchor) == name_words(lines[block.start].text)
+    opening = lines[block.start]
+    if block.tag == "section" and name_words(block.anchor) == name_words(opening.text):
+        return True
+    is_only_anchored = not name_marks(block.tag, {"class": block.classes})
+    return is_only_anchored and opening.block.tag in HEADINGS and is_topical(block.anchor)
+
+
+def _data_cells(blocks: list[Element]) -> set[Element]:
+    """The cells in rows of several one-line values. Their names are those of their columns."""
+    cells = [block for block in blocks if block.tag in ("td", "th") and block.start < block.end]
+    n_cells = Counter(cell.parent for cell in cells)
+    return {cell for cell in cells if 1 < n_cells[(row := cell.parent)] == row.end - row.start}
 
 
 def _unnamed_comments(

@@ -76,6 +76,13 @@ LAYOUTS = {
     "bare with a lesser title": f"<div><p>{BLURB}</div><div>{LINKS}</div>"
     f"<div><h2>{TITLE}</h2>{BODY}</div><div><p>{BLURB}",
     "one frame for all": f"<div><p>{'<a href=/>Topic</a> | ' * 7}</p>{HEADLINE}{BODY}<div>{BLURB}",
+    "fields without a form": f'<article>{HEADLINE}{LEAD}<p><label>Mail <input></label></p>'
+    f'<label for="town">Town</label><br><select id="town"></select>{REST}</article>',
+    "boxes to tick in a form": f"<article>{HEADLINE}{LEAD}<form><label><input type=checkbox>I agree"
+    f"</label></form>{REST}</article>",
+    "anchored furniture": f'<article>{HEADLINE}{LEAD}<div id="post-share"><h3>Tell</h3>{BLURB}'
+    f'</div><div id="spring-banner" class="promo"><h3>Sale</h3>{BLURB}</div>{REST}</article>',
+    "named cells of a layout": f'<table><tr><td>{HEADLINE}{BODY}<td class="ad">{BLURB * 9}</table>',
     "hidden": f"""<script>let end = "</p>{BLURB}"</script><style>p {{}}</style><!-- {BLURB} -->
         <article>{HEADLINE}<p hidden>{BLURB}<p style="display: none">{BLURB}{BODY}</article>""",
 }
@@ -101,6 +108,15 @@ INNER_PARTS = {
     "row of totals": '<table><tr><td>Apples<td>3<tfoot class="footer"><tr><td>Total<td>3</table>',
     "header of a section": f"<section><header><h2>Part</h2><p>in brief</header><p>{MORE}</section>",
     "header of a card": f'<div><div class="card-header">Facts</div><div>{MORE}</div></div>',
+    "list to tick": "<ul><li><label><input type=checkbox>2 onions</label>"
+    '<li><input type="checkbox" id="salt"><label for="salt">salt</label></ul>',
+    "label of a value": "<p><label>Serves:</label> four</p>",
+    "topic named like buttons": f'<section id="market-share"><h2>Sellers</h2><p>{MORE}</section>',
+    "topic named like a notice": f'<div id="informed-consent"><h2>Ethics</h2><p>{MORE}</div>',
+    "column named like comments": '<table><tr><td>Pears<td class="comment">ripe'
+    '<tr><td>Plums<td class="share">3%</table>',
+    "log of versions": "".join(f"<div><p>Version {at} 2020-01-02<p>{MORE}</div>" for at in "123"),
+    "log of updates": "".join(f"<div><p>Updated May {at}, 2020<p>{MORE}</div>" for at in "123"),
     "page builder": f'<div class="my-widget"><div class="widget-container"><p>{MORE}</div></div>',
 }
 ROWS = "".join(f"<p>Team {at} won {at % 7}</p>" for at in range(200))
@@ -129,7 +145,7 @@ FRAGMENTS = (
 
 
 def all_blocks(markup):
-    parts = re.split("<[^>]*>", re.sub(r"</?[ab]\b[^>]*>", "", markup))
+    parts = re.split("<[^>]*>", re.sub(r"</?(a|b|label)\b[^>]*>", "", markup))
     return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
 
 
