@@ -49,7 +49,7 @@ def joined_leaks(docs: DataFrame, items: DataFrame, filter_bytes: int) -> DataFr
             .attach(places)
             .unionByName(wanted.dropDuplicates(["digest"]), allowMissingColumns=True)
             .repartition("digest")
-            .sortWithinPartitions("digest", "item", "start")
+            .sortWithinPartitions("digest", "item", "first")
         )
         schema = "digest binary, item bigint, distance bigint, start bigint, end bigint"
         fields = ", ".join(f"int({name}) AS {name}" for name in Match._fields[1:])
@@ -65,21 +65,30 @@ def joined_leaks(docs: DataFrame, items: DataFrame, filter_bytes: int) -> DataFr
 
 
 def _likely_places(texts: DataFrame, items: DataFrame, filter_bytes: int) -> DataFrame:
-    """Each ``digest`` and ``item`` that share a seed, and where the item would then ``start``."""
+    """Each ``digest`` and ``item`` that share a seed, and the ``first`` and ``last`` likely start.
+
+    One row stands for the starts within an item's length, of which repetitive texts have many. The
+    stretches searched at those two overlap, and so cover the starts between them.
+    """
     spark = texts.sparkSession
     fields = "length int, seed array<bigint>, piece array<bigint>, offset array<bigint>"
     cut = batch_function(spark, partial(map, _cut), fields)
-    cuts = materialize(items.select("item", F.inline(F.array(cut(F.struct("pattern", "budget"))))))
+    pieces = F.inline(F.array(cut(F.struct("pattern", "budget"))))
+    cuts = materialize(items.select("item", F.length("pattern").alias("n_chars"), pieces))
     lengths = [row.length for row in cuts.select("length").distinct().collect()]
     keys = cuts.select(F.explode(F.array_union("seed", "piece")).alias("key"))
     shared = spark.sparkContext.broadcast(KeyFilter.of(keys, filter_bytes))
 
-    seeds = cuts.select("item", F.inline(F.arrays_zip("seed", "offset")))
+    seeds = cuts.select("item", "n_chars", F.inline(F.arrays_zip("seed", "offset")))
     hits = map_batches(texts, partial(_hits, lengths, shared), "digest binary, seed long, at long")
     # Both sides are plain shuffles, so adaptive execution splits the seeds that are frequent.
-    places = hits.join(seeds.hint("merge"), "seed").selectExpr("digest", "item", "at - offset")
+    places = (
+        hits.join(seeds.hint("merge"), "seed")
+        .groupBy("digest", "item", F.expr("floor((at - offset) / n_chars) AS stretch"))
+        .agg(F.expr("min(at - offset) AS first"), F.expr("max(at - offset) AS last"))
+    )
     try:
-        return materialize(places.toDF("digest", "item", "start").distinct())
+        return materialize(places.drop("stretch"))
     finally:
         shared.destroy()
 
@@ -109,7 +118,8 @@ def _verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, matches = next(group)["text"], []
         plain, _ = normalise(text)
         for (item, *sought), places in groupby(group, itemgetter("item", "pattern", "budget")):
-            if best := best_occurrence(*sought, plain, map(itemgetter("start"), places)):
+            starts = chain.from_iterable(map(itemgetter("first", "last"), places))
+            if best := best_occurrence(*sought, plain, starts):
                 matches.append(Match(item, *best))
         if matches:
             columns = [[digest] * len(matches), *zip(*in_original(text, matches))]

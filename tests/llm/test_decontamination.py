@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from halfstar.llm import edit_matching, piece_seeds
 from halfstar.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
 from halfstar.llm.edit_matching import EditMatcher, myers_distances, normalise
+from halfstar.llm.leak_join import _likely_places, text_digest
 from halfstar.llm.piece_seeds import pattern_seeds, piece_length, text_seeds
 from halfstar.llm.queries import benchmark_leaks
 from halfstar.llm.tables import read_text_table
@@ -148,6 +149,24 @@ def test_the_query_and_the_join_equal_the_edit_table(spark, tmp_path):
     assert by_id(joined, "leaks") == found
 
 
+def test_repetitive_items_are_verified_once_a_stretch_and_found_all_the_same(spark):
+    chance = random.Random(2)
+    patterns = ["la " * 30 + "end", "ha " * 10 + "la " * 25 + "la"]
+    copies = [edited(pattern, n_edits, chance) for pattern in patterns for n_edits in (0, 5, 9, 40)]
+    texts = [f"{'la ' * 17 * at}{copy}" for at, copy in enumerate(copies)]
+    docs, benchmark = documents(spark, texts), frame(spark, enumerate(patterns), ITEMS)
+    found = by_id(find_leaks(docs, benchmark, JOINED), "leaks")
+    assert found == by_id(find_leaks(docs, benchmark), "leaks")
+    for text, leaks in zip(texts, found):
+        closest = [min(table_distances(pattern, " ".join(text.split()))) for pattern in patterns]
+        allowed = [(at, n) for at, n in enumerate(closest) if 10 * n <= len(patterns[at])]
+        assert [leak[:2] for leak in leaks] == allowed
+
+    items = benchmark.selectExpr("item_id AS item", "text AS pattern", "9L AS budget")
+    places = _likely_places(docs.select(text_digest().alias("digest"), "text"), items, 1_000)
+    assert places.count() <= sum(len(text) // len(each) + 2 for text in texts for each in patterns)
+
+
 @pytest.mark.parametrize("n_items", [20, 1_000])
 def test_the_corpus_is_read_three_times_however_large_the_benchmark(spark, n_items):
     n_read = spark.sparkContext.accumulator(0)
