@@ -14,7 +14,8 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, reduce
-from itertools import chain, islice, pairwise
+from itertools import chain, groupby, islice, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import ahocorasick
@@ -104,23 +105,28 @@ class EditMatcher:
         self._pieces.make_automaton()
 
     def search(self, texts: Sequence[str]) -> list[list[Match]]:
-        """For each text, the closest occurrence of every pattern in it; of equals, the first."""
+        """For each text, the closest occurrence of every pattern in it; of equals, the first.
+
+        Only one text's candidates are held at a time, as a shared preamble can name every pattern.
+        """
         found: list[list[Match]] = [[] for _ in texts]
         if not self._patterns:
             return found
         plain = [normalise(text)[0] for text in texts]
+        for number, candidates in groupby(self._likely_starts(plain), itemgetter(0)):
+            for pattern, places in groupby(sorted(set(candidates)), itemgetter(1)):
+                sought = self._patterns[pattern], self._budgets[pattern]
+                if best := best_occurrence(*sought, plain[number], map(itemgetter(2), places)):
+                    found[number].append(Match(pattern, *best))
+        return [in_original(text, matches) for text, matches in zip(texts, found)]
+
+    def _likely_starts(self, plain: Sequence[str]) -> Iterator[tuple[int, int, int]]:
+        """In the order of the texts: a text's number, a pattern, and where it may start there."""
         offsets = np.cumsum([0, *(len(text) + 1 for text in plain)])
-        places: dict[tuple[int, int], set[int]] = defaultdict(set)
         for patterns, starts, hit_ends in self._promising_hits("\n".join(plain) + "\n"):
             numbers = np.searchsorted(offsets, hit_ends) - 1
             starts = starts - offsets[numbers]
-            for number, pattern, start in zip(numbers.tolist(), patterns.tolist(), starts.tolist()):
-                places[number, pattern].add(start)
-        for (number, pattern), starts in sorted(places.items()):
-            sought = self._patterns[pattern], self._budgets[pattern]
-            if best := best_occurrence(*sought, plain[number], sorted(starts)):
-                found[number].append(Match(pattern, *best))
-        return [in_original(text, matches) for text, matches in zip(texts, found)]
+            yield from zip(numbers.tolist(), patterns.tolist(), starts.tolist())
 
     def _promising_hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For hits whose run matches too: the pattern, its likely start, and the hit's end."""

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -78,6 +79,21 @@ def test_every_occurrence_within_the_budget_is_found_and_no_other(error_percent,
             assert table_distances(patterns[at], text[start:end])[-1] == distance
 
 
+def test_a_preamble_shared_by_items_and_texts_needs_no_memory_for_each_pair(monkeypatch):
+    monkeypatch.setattr(edit_matching, "HITS_PER_STEP", 200)
+    chance, preamble = random.Random(3), "answer this "
+    patterns = [preamble + "".join(chance.choices("bcdfg", k=17)) for _ in range(100)]
+    matcher, texts = EditMatcher(patterns, 10), [f"{preamble}{patterns[7][-17:]}"] * 200
+    monkeypatch.setattr(matcher, "_runs_match", lambda runs, *_: np.ones(len(runs), dtype=bool))
+    assert matcher.search(texts[:1]) == [[(7, 0, 0, 29)]]
+    tracemalloc.start()
+    found = matcher.search(texts)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [[(7, 0, 0, 29)]] * len(texts)
+    assert peak_bytes < 50 * len(patterns) * len(texts)
+
+
 def test_case_punctuation_and_spacing_are_ignored():
     assert normalise(" ¿Qué  TAL?\n—Bien, 2! ")[0] == "qué tal bien 2"
 
