@@ -16,7 +16,7 @@ from halfstar.llm.personal_data import find_personal_data, fit_personal_tagger
 from halfstar.llm.personal_patterns import PATTERN_KINDS
 from halfstar.llm.piece_encoding import encode_and_check, load_codec
 from halfstar.llm.rule_ensemble import THRESHOLD, fit_rule_ensemble
-from halfstar.llm.secret_scan import BASE_RULES, find_secrets
+from halfstar.llm.secret_scan import BASE_RULES, REPORT_RULES, find_secrets
 from halfstar.llm.sharding import assign_shards
 from halfstar.llm.tables import (
     BYTE_BPE,
@@ -101,7 +101,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds secrets, with counts and a digest for the three base kinds."""
-    found = find_secrets(read_text_table(spark, data_dir, "documents"))
+    found = find_secrets(read_text_table(spark, data_dir, "documents"), REPORT_RULES)
     kinds = [rule.kind for rule in BASE_RULES]
     return _span_report(found, "secrets", kinds, lambda span: span.kind.isin(kinds))
 

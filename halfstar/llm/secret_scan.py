@@ -9,7 +9,7 @@ the rare ones stay cheap. :mod:`halfstar.llm.secret_index` keeps exact candidate
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +23,16 @@ MASK = "[SECRET]"
 
 @dataclass(frozen=True)
 class SecretRule:
-    """The secret is one group of a match, and must end that match. Shorter ones are dropped."""
+    """The secret is one group of a match, and must end that match. Shorter ones are dropped.
+
+    Its span is that group's, or with ``whole_match`` also covers what leads up to it.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    whole_match: bool = False
 
 
 # Secrets of no particular issuer: values assigned to telling names, access key ids, and long hex.
@@ -62,6 +66,8 @@ FORMAT_RULES = (
     SecretRule("url_password", r"://[^\s:/@]*:([^\s/@]+)(?=@)", group=1),
 )
 RULES = BASE_RULES + FORMAT_RULES
+# Masking hides only an assigned value. A report shows the whole assignment, from its name on.
+REPORT_RULES = (*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES)
 
 
 def find_secrets(
@@ -125,8 +131,10 @@ def _verified(rule: SecretRule, number: int) -> Column:
     """The rule's spans with its number; null if it has no match."""
     text = text_or_empty()
     spans = match_spans(text, rule.pattern, rule.group)
-    numbered = F.transform(
-        F.filter(spans, lambda span: span.end - span.start >= rule.min_chars),
-        lambda s: F.struct(s.start.alias("start"), F.lit(number).alias("rule"), s.end.alias("end")),
-    )
-    return F.when(text.rlike(rule.pattern), numbered)
+
+    def numbered(span: Column) -> Column:
+        start = span.match_start if rule.whole_match else span.start
+        return F.struct(start.alias("start"), F.lit(number).alias("rule"), span.end.alias("end"))
+
+    long_enough = F.filter(spans, lambda span: span.end - span.start >= rule.min_chars)
+    return F.when(text.rlike(rule.pattern), F.transform(long_enough, numbered))

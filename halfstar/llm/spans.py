@@ -16,18 +16,20 @@ _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
-    """The ``start`` and ``end`` of a group in each leftmost, non-overlapping match.
+    """Each leftmost, non-overlapping match's ``match_start``, and a group's ``start`` and ``end``.
 
     Matches must not be empty, and the group must reach to the end of its match. Spark does not tell
     where it found a match, so the lengths of the matches and of the gaps before them are added up.
     """
     matches, groups = (F.regexp_extract_all(text, F.lit(pattern), at) for at in (0, group))
     steps = F.zip_with(F.split(text, pattern), matches, lambda a, b: F.length(a) + F.length(b))
-    return F.zip_with(
-        running_sums(F.array_compact(steps)),
-        groups,
-        lambda end, found: F.struct((end - F.length(found)).alias("start"), end.alias("end")),
-    )
+
+    def span(end: Column, found: Column) -> Column:
+        whole, start = (end - F.length(found[part]) for part in ("match", "group"))
+        return F.struct(start.alias("start"), end.alias("end"), whole.alias("match_start"))
+
+    pairs = F.arrays_zip(matches.alias("match"), groups.alias("group"))
+    return F.zip_with(running_sums(F.array_compact(steps)), pairs, span)
 
 
 def mask_spans(text: Column, spans: Column, mask: str) -> Column:

@@ -147,3 +147,20 @@ def test_the_supplied_documents(spark, data_dir):
 
     docs = read_text_table(spark, data_dir, "documents").collect()
     assert_rows(secret_spans(spark, data_dir), map(expected, docs))
+
+
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    listed = {
+        "é Token = 'abcdef'": "assign:2:17",
+        "password=abcde": "",
+        "api_key:" + "0a" * 12: "assign:0:32,hex:8:32",
+        "\U0001f9ea secret=AKIA" + "X" * 16: "assign:2:29,access:9:29",
+    }
+    documents(spark, list(listed)).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def expected(doc_id, spans):
+        counts = [spans.count(kind) for kind, _, _ in PLAIN_RULES]
+        return doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans
+
+    found = secret_spans(spark, str(tmp_path))
+    assert_rows(found, [expected(*doc) for doc in enumerate(listed.values())])
