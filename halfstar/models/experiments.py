@@ -6,14 +6,16 @@ with one effect per variant, so that all of them are fitted in the same three pa
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.models.evaluation import lowest_error_first, rmse
+from halfstar.models.evaluation import lowest_error_first
 from halfstar.operators.features import with_rating_year
+from halfstar.operators.grid import grid_of
 from halfstar.operators.lookups import Lookup, attach_lookups
 from halfstar.operators.ranking import number_few
 from halfstar.operators.splitting import ticket
@@ -21,6 +23,10 @@ from halfstar.sources.scratch import materialize
 
 # Enough for one variant per year over the whole range of 32-bit epoch seconds.
 MAX_VARIANTS = 140
+# What a backtest adds up for each user and year: the errors of the item means before it and in it.
+YEAR_SUMS = ("n_before", "errors_before", "n", "errors", "squares")
+# A spread below this share of the sum of squares is only what rounding leaves of equal values.
+ROUNDING = 1e-14
 
 
 @dataclass(frozen=True)
@@ -111,26 +117,74 @@ def sampled_fits(
 
 
 def yearly_backtest(ratings: DataFrame) -> DataFrame:
-    """Score each year but the first with the model fitted on all the years before it."""
+    """Score each year but the first with the model fitted on all the years before it.
+
+    The mean plus an item's effect is that item's mean. One pass adds up its errors by user and
+    year. Those before a year give the user's effect, and those in it the error with that effect.
+    """
     dated = with_rating_year(ratings).where("rating IS NOT NULL AND rating_year IS NOT NULL")
-    found = dated.select("rating_year").distinct().orderBy("rating_year").take(MAX_VARIANTS + 1)
-    # An empty log still gets one variant, so that its result is an empty table.
-    years = [row.rating_year for row in found] or [0]
-    fitted = fit_variants(dated, [Variant(f"rating_year < {year}") for year in years])
-
-    variant = (F.array_position(F.lit(years), F.col("rating_year")) - 1).cast("int")
-    mean = F.get(F.lit(fitted.means), variant).cast("double")
-    with_item = mean + F.get("item_effects", variant)
-    with_user = with_item + F.get("user_effects", variant)
+    years = materialize(_yearly_means(dated))
+    found = years.orderBy("at").take(MAX_VARIANTS + 1)
+    if len(found) > MAX_VARIANTS:
+        raise ValueError(f"between 1 and {MAX_VARIANTS} variants can be fitted together")
+    rows = dated.join(F.broadcast(years.select("rating_year", "at")), "rating_year")
+    # A log without a second year still gets one model, so that its result is an empty table.
+    means = [year.mean for year in found[1:]] or [0.0]
+
+    item_means = _array(
+        f"coalesce(sum(total) FILTER (WHERE at < {at}) / sum(n) FILTER (WHERE at < {at}), {mean})"
+        for at, mean in enumerate(map(_double, means), 1)
+    )
+    items = (
+        rows.groupBy("item_id", "at")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total"))
+        .groupBy("item_id")
+        .agg(F.expr(f"{item_means} AS means"))
+    )
+    with grid_of(rows, "item_id", "user_id", ["rating", "at"], len(means)) as grid:
+        sums = grid.sums(items, _year_terms, len(means) * len(YEAR_SUMS))
+        errors = materialize(_yearly_errors(sums, len(means)))
+    return years.join(errors, "at").drop("at", "mean")
+
+
+def _yearly_means(dated: DataFrame) -> DataFrame:
+    """Each year's number ``at``, the ``mean`` of all earlier years, and that mean's error in it."""
+    in_order = Window.orderBy("rating_year")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    sums = "count(*) AS n_test", "sum(rating) AS total", "var_pop(rating) AS spread"
+    error = "sqrt(spread + pow(total / n_test - mean, 2)) AS rmse_mean"
+    return (
+        dated.groupBy("rating_year")
+        .agg(*map(F.expr, sums))
+        .withColumn("at", F.row_number().over(in_order) - 1)
+        .withColumn("n_train", F.sum("n_test").over(earlier))
+        .withColumn("mean", F.sum("total").over(earlier) / F.col("n_train"))
+        .selectExpr("at", "mean", "rating_year", "n_train", "n_test", error)
+    )
+
+
+def _year_terms(item_means: np.ndarray, labels: np.ndarray) -> Iterator[np.ndarray]:
+    ratings, years = labels
+    for at, means in enumerate(item_means, 1):
+        errors, before, during = ratings - means, years < at, years == at
+        yield from (before, errors * before, during, errors * during, errors * errors * during)
+
+
+def _yearly_errors(users: DataFrame, n_models: int) -> DataFrame:
+    """Each year's errors. A user's squares around their effect follow from mean and spread."""
+    size = len(YEAR_SUMS)
+    named = [f"sums[(at - 1) * {size} + {place}] AS {name}" for place, name in enumerate(YEAR_SUMS)]
+    spread = "squares - errors * errors / n"
+    gap = "errors / n - errors_before / greatest(n_before, 1)"
+    left = f"if({spread} > {ROUNDING} * squares, {spread}, 0) + n * pow({gap}, 2)"
     return (
-        fitted.attach(dated.where(f"rating_year > {years[0]}"))
-        .groupBy("rating_year")
+        users.selectExpr("sums", f"explode(sequence(1, {n_models})) AS at")
+        .selectExpr("at", *named)
+        .where("n > 0")
+        .groupBy("at")
         .agg(
-            F.get(F.lit(fitted.counts), variant).cast("bigint").alias("n_train"),
-            F.count("*").alias("n_test"),
-            rmse(mean).alias("rmse_mean"),
-            rmse(with_item).alias("rmse_item"),
-            rmse(with_user).alias("rmse_user"),
+            F.expr("sqrt(sum(squares) / sum(n)) AS rmse_item"),
+            F.expr(f"sqrt(sum({left}) / sum(n)) AS rmse_user"),
         )
     )
 
