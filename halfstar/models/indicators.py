@@ -10,25 +10,30 @@ complement. The sides take turns until every term meets the condition of the opt
 
 A constant can pass from one side to the other without changing any prediction. Only the penalty
 says where it belongs, which turns alone would find very slowly, so that is solved outright too.
+
+The ratings are packed into a grid once for each side, so that a turn moves one number for each id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.genres import listed_genres
 from halfstar.functions.titles import release_year
 from halfstar.operators.features import with_rating_year
-from halfstar.operators.lookups import Facts, Lookup, attach_lookups
+from halfstar.operators.grid import Grid, grid_of
+from halfstar.operators.lookups import Lookup, attach_lookups
 from halfstar.operators.ranking import number_few
 from halfstar.operators.relational import union_labelled
-from halfstar.operators.sizing import settle
-from halfstar.session import run_together
+from halfstar.operators.sizing import partition_count
+from halfstar.session import cached
 from halfstar.sources.outputs import Output, read_stored, write_all
 from halfstar.sources.scratch import materialize, scratch_folder, short_lived_scratch
 
@@ -42,6 +47,8 @@ KINDS = {
 }
 # A side's system is solved on the driver. More years and genres than this are an error.
 MAX_SHARED_TERMS = 4_000
+# The ids are cached in partitions that stand for this many ratings.
+MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 500_000, 5_000_000
 
 
 @dataclass(frozen=True)
@@ -108,25 +115,20 @@ def fit_indicators(
     folder = scratch_folder(spark)
     with short_lived_scratch(spark):
         rated = with_rating_year(ratings.where("rating IS NOT NULL"))
-        mean = rated.agg(F.avg("rating")).first()[0]
-        rows = Facts(rated.withColumn("rating", F.col("rating") - F.lit(mean)))
-        items, users = run_together(
-            spark,
-            partial(_Side.of, _item_cells(rated, movies), ("item_id",), settings.penalty),
-            partial(_Side.of, _user_cells(rated), ("user_id", "rating_year"), settings.penalty),
-        )
-        for sweep in range(settings.max_sweeps):
-            refitted, longest_step = items.refitted(rows, users)
-            # The users have just been solved exactly, so only the items could still be off.
-            if sweep and longest_step <= settings.tolerance:
-                tables = {"item": items.own_weights(), "user": users.own_weights()}
-                shared = items.shared_weights().union(users.shared_weights())
-                for kind, (name, data_type) in list(KINDS.items())[len(tables) :]:
-                    term = F.col("term").cast(data_type).alias(name)
-                    tables[kind] = shared.where(F.col("kind") == kind).select(term, "n", "weight")
-                return IndicatorModel(mean, write_all(tables, folder))
-            items = refitted.levelled(users)
-            users, _ = users.refitted(rows, items)
+        n_rows, mean = rated.agg(F.count("*"), F.avg("rating")).first()
+        rows = rated.withColumn("rating", F.col("rating") - F.lit(mean))
+        with (
+            _sides(rows, n_rows, movies, settings.penalty) as (items, users),
+            grid_of(rows, "user_id", "item_id") as to_items,
+            grid_of(rows, "item_id", "user_id") as to_users,
+        ):
+            for sweep in range(settings.max_sweeps):
+                refitted, longest_step = _refit_items(items, users, to_items)
+                # The users have just been solved exactly, so only the items could still be off.
+                if sweep and longest_step <= settings.tolerance:
+                    return IndicatorModel(mean, write_all(_weight_tables(items, users), folder))
+                items = refitted.levelled(users)
+                users = _refit_users(users, items, to_users)
     raise ArithmeticError(f"the weights have not settled after {settings.max_sweeps} sweeps")
 
 
@@ -134,64 +136,48 @@ def fit_indicators(
 class _Side:
     """An id's weights and those of the terms that it shares with others.
 
-    A *cell* stands for the ``n`` rows with the same id and shared ``terms``. It has the id's own
-    ``weight``, and as its ``value`` the sum of all its weights. An id has at most a cell a year.
+    ``ids`` has each id's ``n`` rows, the sum ``given`` of their ratings, and how many of them have
+    each of its shared ``terms``; for an item, each of the rating ``years`` too. ``solved`` adds the
+    id's own ``weight``.
     """
 
-    cells: Lookup
+    key: str
+    ids: DataFrame
+    solved: DataFrame
     names: DataFrame
     system: np.ndarray
     penalty: float
     n_ids: int
     is_year: np.ndarray
     counts: np.ndarray
+    given: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def of(cls, cells: DataFrame, keys: tuple[str, ...], penalty: float) -> _Side:
-        """Number the shared terms and set up their system. All weights start at 0."""
-        listed = materialize(cells).select(*keys, "n", F.inline("terms"))
-        names = materialize(listed.groupBy("kind", "term").agg(F.sum("n").alias("n")))
-        if names.count() > MAX_SHARED_TERMS:
-            raise ValueError(f"the ratings have over {MAX_SHARED_TERMS} years and genres")
-        names = number_few(names, ["kind", "term"]).withColumn("at", F.col("place") - 1)
-        known = names.orderBy("at").selectExpr("kind <> 'genre'", "n").collect()
-        is_year, counts = np.array(known, dtype=float).reshape(-1, 2).T
-        cells = materialize(
-            Lookup.of(names.select("kind", "term", "at"), "kind", "term")
-            .attach(listed)
-            .groupBy(*keys, "n")
-            .agg(F.collect_list("at").alias("terms"))
-            .withColumn("stiffness", F.sum("n").over(Window.partitionBy(keys[0])) + penalty)
-            .withColumns({"weight": F.lit(0.0), "value": F.lit(0.0)})
-        )
-        system = penalty * np.eye(len(counts))
-        one, other, entries = map(np.asarray, _schur_entries(cells, keys[0]).toArrow())
+    def of(cls, key: str, ids: DataFrame, names: DataFrame, penalty: float, joint: bool) -> _Side:
+        """Set up the system of the shared terms. All weights start at 0.
+
+        If the terms are ``joint``, each row of an id has them all, and otherwise just one.
+        """
+        known = names.orderBy("at").selectExpr("kind <> 'genre'", "n", "given").collect()
+        is_year, counts, given = np.array(known, dtype=float).reshape(-1, 3).T
+        system = np.diag(penalty + counts * (not joint))
+        one, other, entries = map(np.asarray, _schur_entries(ids, joint).toArrow())
         system[one, other] += entries
-        lookup, n_ids = Lookup.of(cells, *keys), cells.select(keys[0]).distinct().count()
-        return cls(lookup, names, system, penalty, n_ids, is_year, counts, np.zeros_like(counts))
-
-    def refitted(self, rows: Facts, other: _Side) -> tuple[_Side, float]:
-        """The best weights given the other side, and the longest step that any one had to gain."""
-        keys, by_id = self.cells.keys, Window.partitionBy(self.cells.keys[0])
-        left = rows.join([other.cells.select("value")]).groupBy(*keys)
-        sums = materialize(
-            self.cells.attach(settle(left.agg(F.expr("sum(rating - value) AS total"))))
-            .withColumn("residual", F.expr("total - n * value"))
-            .withColumn("alone", F.sum("total").over(by_id) / F.col("stiffness"))
-            .withColumn("slope", F.sum("residual").over(by_id) - self.penalty * F.col("weight"))
-        )
-        measures = "sum(total - n * alone)", "sum(residual)", "max(abs(slope) / stiffness)"
-        by_term = sums.select("*", F.explode("terms")).groupBy("col").agg(*map(F.expr, measures))
-        _, targets, residuals, own_steps = np.array(sorted(by_term.collect())).reshape(-1, 4).T
-        steps = np.abs(residuals - self.penalty * self.weights) / (self.counts + self.penalty)
+        solved, shared = ids.withColumn("weight", F.lit(0.0)), (is_year, counts, given, 0 * counts)
+        return cls(key, ids, solved, names, system, penalty, ids.count(), *shared)
+
+    def joined(self, table: DataFrame, totals: DataFrame) -> DataFrame:
+        """Add each id's ``total``."""
+        theirs = totals.selectExpr(f"{self.key} AS id", "total").hint("shuffle_hash")
+        return table.join(theirs, F.expr(f"{self.key} <=> id")).drop("id")
 
+    def refitted(self, totals: DataFrame, left: Column, targets: np.ndarray) -> _Side:
+        """The best weights, from what the other side has ``left`` of each id's ratings."""
         weights = np.linalg.solve(self.system, targets)
-        shared = F.aggregate("terms", F.lit(0.0), lambda total, at: total + _listed(weights)[at])
-        own = F.sum(F.col("total") - F.col("n") * shared).over(by_id) / F.col("stiffness")
-        cells = sums.withColumn("weight", own).withColumn("value", F.col("weight") + shared)
-        lookup = replace(self.cells, table=settle(cells.select(self.cells.table.columns)))
-        return replace(self, cells=lookup, weights=weights), max([0, *steps, *own_steps])
+        own = (left - _weighed("terms", weights)) / F.col("stiffness")
+        solved = self.joined(self.ids, totals).withColumn("weight", own).drop("total")
+        return replace(self, solved=solved, weights=weights)
 
     def levelled(self, other: _Side) -> _Side:
         """This side's part in sharing out the constant at the least penalty.
@@ -204,56 +190,141 @@ class _Side:
         ours, theirs = (1 / side.n_ids + 1 / side.is_year.sum() for side in (self, other))
         gap = other.weights @ other.is_year - self.weights @ self.is_year
         added = gap * theirs / (ours + theirs)
-        shifts = {"weight": added / self.n_ids, "value": added * ours}
-        shifted = {name: F.col(name) + float(shift) for name, shift in shifts.items()}
-        cells = replace(self.cells, table=self.cells.table.withColumns(shifted))
+        solved = self.solved.withColumn("weight", F.col("weight") + float(added / self.n_ids))
         weights = self.weights + added * self.is_year / self.is_year.sum()
-        return replace(self, cells=cells, weights=weights)
+        return replace(self, solved=solved, weights=weights)
+
+    def explained(self) -> Column:
+        """The sum of this side's weights over all rows of an id."""
+        return F.col("n") * F.col("weight") + _weighed("terms", self.weights)
 
     def own_weights(self) -> DataFrame:
-        by_id = self.cells.table.groupBy(self.cells.keys[0])
-        return by_id.agg(F.sum("n").alias("n"), F.max("weight").alias("weight"))
+        return self.solved.select(self.key, "n", "weight")
 
     def shared_weights(self) -> DataFrame:
         return self.names.withColumn("weight", _listed(self.weights)[F.col("at")])
 
 
+def _refit_items(items: _Side, users: _Side, grid: Grid) -> tuple[_Side, float]:
+    """The best weights given the users, and the longest step that any one had to gain."""
+    totals = materialize(grid.totals(users.solved, "weight").drop("n"))
+    left = F.col("given") - F.col("total") - _weighed("years", users.weights)
+    sums = (
+        items.joined(items.solved, totals)
+        .withColumn("total", left)
+        .withColumn("residual", F.col("total") - items.explained())
+        .withColumn("slope", F.col("residual") - items.penalty * F.col("weight"))
+    )
+    measures = "sum(total - n * total / stiffness)", "sum(residual)", "max(abs(slope) / stiffness)"
+    targets, residuals, own_steps = _by_term(sums, "terms", *measures)
+    steps = np.abs(residuals - items.penalty * items.weights) / (items.counts + items.penalty)
+    return items.refitted(totals, left, targets), max([0, *steps, *own_steps])
+
+
+def _refit_users(users: _Side, items: _Side, grid: Grid) -> _Side:
+    """The best weights given the items."""
+    values = items.solved.withColumn("value", items.explained() / F.col("n"))
+    totals = materialize(grid.totals(values, "value").drop("n"))
+    (of_items,) = _by_term(values, "years", "sum(term.n * value)")
+    sums = users.joined(users.ids, totals)
+    (of_users,) = _by_term(sums, "terms", "sum(term.n * (given - total) / stiffness)")
+    return users.refitted(totals, F.expr("given - total"), users.given - of_items - of_users)
+
+
+def _weight_tables(items: _Side, users: _Side) -> dict[str, DataFrame]:
+    tables = {"item": items.own_weights(), "user": users.own_weights()}
+    shared = items.shared_weights().union(users.shared_weights())
+    for kind, (name, data_type) in list(KINDS.items())[len(tables) :]:
+        term = F.col("term").cast(data_type).alias(name)
+        tables[kind] = shared.where(F.col("kind") == kind).select(term, "n", "weight")
+    return tables
+
+
+@contextmanager
+def _sides(
+    rows: DataFrame, n_rows: int, movies: DataFrame, penalty: float
+) -> Iterator[tuple[_Side, _Side]]:
+    """The items' and the users' side, with their ids cached."""
+    partitions = partition_count(rows.sparkSession, n_rows, MIN_PARTITION_ROWS, MAX_PARTITION_ROWS)
+    sums = F.expr("count(*) AS n"), F.expr("sum(rating) AS given")
+    year = F.expr("string(rating_year) AS term")
+    by_year = rows.groupBy("rating_year").agg(*sums)
+    years = _numbered_terms(by_year.select("*", F.lit("rating_year").alias("kind"), year))
+    numbers = Lookup.of(years.selectExpr("int(term) AS rating_year", "at"), "rating_year")
+
+    def by_id(key: str) -> DataFrame:
+        cells = numbers.attach(rows).groupBy(key, "at").agg(*sums)
+        whole = "sum(n) AS n", "sum(given) AS given", f"sum(n) + {penalty}D AS stiffness"
+        listed = F.expr("sort_array(collect_list(struct(at, n))) AS years")
+        return cells.groupBy(key).agg(*map(F.expr, whole), listed)
+
+    def held(ids: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
+        # These are the two parts by which Spark partitions a null-safe join.
+        return cached(ids.repartition(partitions, F.expr(f"coalesce({key}, 0)"), F.isnull(key)))
+
+    items = materialize(by_id("item_id"))
+    tagged = _item_terms(items.select("item_id", "n", "given"), movies)
+    names = _numbered_terms(tagged)
+    terms = (
+        Lookup.of(names.select("kind", "term", "at"), "kind", "term")
+        .attach(tagged)
+        .groupBy(F.col("item_id").alias("id"))
+        .agg(F.expr("sort_array(collect_list(struct(at, n))) AS terms"))
+    )
+    with (
+        held(items.join(terms, F.expr("item_id <=> id")).drop("id"), "item_id") as items,
+        held(by_id("user_id").withColumnRenamed("years", "terms"), "user_id") as users,
+    ):
+        yield (
+            _Side.of("item_id", items, names, penalty, joint=True),
+            _Side.of("user_id", users, years, penalty, joint=False),
+        )
+
+
 def _described(movies: DataFrame) -> DataFrame:
     genres = F.array_distinct(listed_genres("genres")).alias("genres")
     return movies.select("item_id", release_year("title").alias("release_year"), genres)
 
 
-def _item_cells(rated: DataFrame, movies: DataFrame) -> DataFrame:
+def _item_terms(items: DataFrame, movies: DataFrame) -> DataFrame:
     year = "struct('release_year' AS kind, string(release_year) AS term)"
     genres = "transform(coalesce(genres, array()), name -> struct('genre' AS kind, name AS term))"
-    counts = rated.groupBy("item_id").agg(F.count("*").alias("n"))
-    joined = counts.join(_described(movies), "item_id", "left")
-    return joined.selectExpr("item_id", "n", f"array_append({genres}, {year}) AS terms")
+    joined = items.join(_described(movies), "item_id", "left")
+    return materialize(joined.selectExpr(*items.columns, f"inline(array_append({genres}, {year}))"))
 
 
-def _user_cells(rated: DataFrame) -> DataFrame:
-    year = F.expr("array(struct('rating_year' AS kind, string(rating_year) AS term))")
-    counts = rated.groupBy("user_id", "rating_year").agg(F.count("*").alias("n"))
-    return counts.withColumn("terms", year)
+def _numbered_terms(tagged: DataFrame) -> DataFrame:
+    """Each ``kind`` and ``term`` with its sums, and its place ``at`` in its side's system."""
+    sums = F.expr("sum(n) AS n"), F.expr("sum(given) AS given")
+    names = materialize(tagged.groupBy("kind", "term").agg(*sums))
+    if names.count() > MAX_SHARED_TERMS:
+        raise ValueError(f"the ratings have over {MAX_SHARED_TERMS} years and genres")
+    return number_few(names, ["kind", "term"]).withColumn("at", F.col("place") - 1)
 
 
-def _schur_entries(cells: DataFrame, key: str) -> DataFrame:
-    """How many rows have both of two terms, less what their ids' own weights take over."""
-    in_cell = "transform(terms, at -> struct(at, double(n) AS n))"
-    of_cells = cells.selectExpr(f"{in_cell} AS counts", "1 / n AS scale")
-    of_ids = (
-        cells.groupBy(key, "stiffness")
-        .agg(F.expr(f"flatten(collect_list({in_cell})) AS counts"))
-        .selectExpr("counts", "-1 / stiffness")
-    )
+def _schur_entries(ids: DataFrame, joint: bool) -> DataFrame:
+    """How many rows have both of two joint terms, less what their ids' own weights take over."""
     return (
-        of_cells.union(of_ids)
-        .withColumn("a", F.explode("counts"))
-        .withColumn("b", F.explode("counts"))
+        ids.selectExpr("terms", f"{int(joint)} / n - 1 / stiffness AS scale")
+        .withColumn("a", F.explode("terms"))
+        .withColumn("b", F.explode("terms"))
         .groupBy(F.expr("a.at AS one"), F.expr("b.at AS other"))
         .agg(F.expr("sum(scale * a.n * b.n) AS entry"))
     )
 
 
+def _by_term(ids: DataFrame, terms: str, *measures: str) -> np.ndarray:
+    """One line for each measure, with its value for each ``term`` of the named lists."""
+    listed = ids.withColumn("term", F.explode(terms))
+    found = listed.groupBy("term.at").agg(*map(F.expr, measures)).collect()
+    return np.array(sorted(found)).reshape(-1, 1 + len(measures)).T[1:]
+
+
+def _weighed(terms: str, weights: np.ndarray) -> Column:
+    """The sum of the listed terms' weights, each as often as it occurs."""
+    listed = _listed(weights)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term.n * listed[term.at])
+
+
 def _listed(weights: np.ndarray) -> Column:
     return F.expr(f"CAST(array({', '.join(f'{w!r}D' for w in weights.tolist())}) AS array<double>)")
