@@ -14,7 +14,7 @@ from halfstar.plans.outliers import audit_outliers
 from halfstar.session import session_settings
 from halfstar.sources.outputs import read_stored
 from halfstar.sources.tables import RATINGS_SCHEMA
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, executed_plan, frame
 
 
 @pytest.fixture
@@ -78,3 +78,12 @@ def test_outliers_are_counted_and_stored(spark, tmp_path):
     assert_rows(audit_outliers(scored, str(tmp_path)), expected)
     stored = read_stored(spark, f"{tmp_path}/outliers")
     assert_rows(stored.select("row_id", "residual"), [(0, -2.5), (5, 2.0)])
+
+
+def test_a_log_gets_its_own_history_in_three_shuffles(spark):
+    times = [-(2**63), *[5] * 50, 2**63 - 1]
+    log = frame(spark, [(at, 1, 2, 3.0, ts) for at, ts in enumerate(times)], RATINGS_SCHEMA)
+    found = with_history(log, F.col("row_id") != 1)
+    counts = [(0, 0), *[(1, 1)] * 50, (50, 50)]
+    assert_rows(found.select("item_n", "user_n"), counts)
+    assert executed_plan(found).count("Exchange hashpartitioning") == 3
