@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import epoch_date
 from halfstar.models.evaluation import method_errors, rmse
+from halfstar.operators.grid import grid_of
 from halfstar.operators.lookups import Facts, Lookup
+from halfstar.operators.relational import union_all
 from halfstar.operators.sizing import settle
 from halfstar.operators.summaries import global_mean
 from halfstar.sources.outputs import Output, read_stored, write_all
@@ -132,23 +134,27 @@ def backfit_effects(train: DataFrame, sweeps: int = 10) -> EffectsModel:
     """Fit item and user effects in turn, each against the other's latest values.
 
     One sweep gives the plain item-and-user model. Further sweeps take out of each item's effect
-    the leanings of the users who happened to rate it.
+    the leanings of the users who happened to rate it. They pass on only the changes: a key's
+    effect falls by the mean of what the other side's effects have just gained on its ratings.
     """
     if sweeps < 1:
         raise ValueError("backfitting needs at least one sweep")
     model = fit_effects(train)
-    rows, effect = Facts(_rated(train.drop("ts"))), _effect_of_sums(model.mean)
-    items, users = model.effects
-
-    def refit(key: str, arranged: Facts, other: Lookup) -> Lookup:
-        sums = _sum_by(_remove_effects(arranged, [other], [key]), [key])
-        return Lookup.of(materialize(sums.select(key, "n", effect)), key)
-
-    with rows.arranged_for(users) as by_user, rows.arranged_for(items) as by_item:
-        for _ in range(sweeps - 1):
-            items = refit("item_id", by_user, users)
-            users = refit("user_id", by_item, items)
-    return EffectsModel(model.mean, (items, users))
+    rated, changes = _rated(train), {key: [model.table(key)] for key in ID_KEYS}
+    with (
+        grid_of(rated, "user_id", "item_id") as to_items,
+        grid_of(rated, "item_id", "user_id") as to_users,
+    ):
+        for grid in [to_items, to_users] * (sweeps - 1):
+            gained = grid.totals(changes[grid.source][-1], "effect")
+            change = gained.selectExpr(grid.target, "n", "-total / n AS effect")
+            changes[grid.target].append(materialize(change))
+
+    def added_up(key: str) -> Lookup:
+        effects = union_all(changes[key]).groupBy(key, "n").agg(F.sum("effect").alias("effect"))
+        return Lookup.of(materialize(effects), key)
+
+    return EffectsModel(model.mean, tuple(map(added_up, ID_KEYS)))
 
 
 def smooth_date_effect(scored: DataFrame, reach_days: int = 182) -> DataFrame:
