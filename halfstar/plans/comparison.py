@@ -29,6 +29,7 @@ from halfstar.operators.features import (
 )
 from halfstar.operators.lookups import Lookup
 from halfstar.operators.relational import union_all
+from halfstar.operators.sizing import settle
 from halfstar.operators.summaries import null_counts
 from halfstar.operators.tags import Vocabulary
 from halfstar.sources.csv_files import read_validation
@@ -169,8 +170,8 @@ def audit_unseen_keys(
     years = release_years(movies)
     model = fit_effects(with_rating_year(train), FULL_KEYS, years)
     dated = test.withColumn("rating_year", epoch_year("ts"))
-    rated = years.attach(dated.where("rating IS NOT NULL"))
-    scored = model.predict_depths(rated, strict=True)
+    rated = years.shuffled_for(test).attach(dated.where("rating IS NOT NULL"))
+    scored = settle(model.shuffled_for(test).predict_depths(rated, strict=True))
     unscored = scored.where("size(unseen_keys) > 0").select(*rated.columns, "unseen_keys")
     unscored = write_stored(unscored, f"{output}/unscored")
 
