@@ -103,7 +103,8 @@ def compare_effect_models(
     """Save the additive model in ``effects``, and the ranking of its five depths in ``results``."""
     years = release_years(movies)
     model = train_effects(with_rating_year(train), f"{output}/effects", years)
-    results = leaderboard(model.errors(with_rating_year(test), years), METHODS)
+    errors = model.shuffled_for(test).errors(with_rating_year(test), years.shuffled_for(test))
+    results = leaderboard(errors, METHODS)
     return write_stored(results, f"{output}/results")
 
 
@@ -139,7 +140,8 @@ def validate_best_effects(
     winner = compare_effect_models(train, test, movies, output).where("place = 1").first()
     depth = METHODS.index(winner.method)
     model = EffectsModel.load(spark, f"{output}/effects").at_depth(depth)
-    scored = model.predict(with_years(read_validation(spark, validation_files).rows))
+    records = with_years(read_validation(spark, validation_files).rows)
+    scored = model.shuffled_for(records).predict(records)
     return _final_errors(scored, winner.rmse).select(F.lit(depth).alias("depth"), "*")
 
 
