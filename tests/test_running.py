@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import running
+from halfstar.operators import history, running
 from halfstar.operators.history import with_history
 from halfstar.operators.running import RANGE, group_quantiles
 from halfstar.operators.summaries import group_stats
@@ -80,7 +80,8 @@ def test_outliers_are_counted_and_stored(spark, tmp_path):
     assert_rows(stored.select("row_id", "residual"), [(0, -2.5), (5, 2.0)])
 
 
-def test_a_log_gets_its_own_history_in_three_shuffles(spark):
+def test_a_log_gets_its_own_history_in_three_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(history, "MAX_TASK_ROWS", 20)
     times = [-(2**63), *[5] * 50, 2**63 - 1]
     log = frame(spark, [(at, 1, 2, 3.0, ts) for at, ts in enumerate(times)], RATINGS_SCHEMA)
     found = with_history(log, F.col("row_id") != 1)
