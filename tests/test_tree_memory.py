@@ -8,6 +8,7 @@ from halfstar.queries import all_queries
 FITTING_QUERIES = [
     "train_boosted_model",
     "boosted_leakage_audit",
+    "boosting_curve",
 ]
 
 
