@@ -9,6 +9,7 @@ FITTING_QUERIES = [
     "train_boosted_model",
     "boosted_leakage_audit",
     "boosting_curve",
+    "fit_boosted",
 ]
 
 
