@@ -11,6 +11,7 @@ FITTING_QUERIES = [
     "boosting_curve",
     "fit_boosted",
     "stream_score_boosted",
+    "tune_boosting_rounds",
 ]
 
 
