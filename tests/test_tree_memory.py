@@ -12,6 +12,7 @@ FITTING_QUERIES = [
     "fit_boosted",
     "stream_score_boosted",
     "tune_boosting_rounds",
+    "validate_best",
 ]
 
 
