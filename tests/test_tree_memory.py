@@ -13,6 +13,7 @@ FITTING_QUERIES = [
     "stream_score_boosted",
     "tune_boosting_rounds",
     "validate_best",
+    "validate_boosted_model",
 ]
 
 
