@@ -1,9 +1,11 @@
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from halfstar.session import run_together, session_settings
-from halfstar.sources import folders
+from halfstar.sources import folders, scratch
 from halfstar.sources.folders import exists, release_temporary
 from halfstar.sources.outputs import (
     StoredTable,
@@ -138,3 +140,17 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_together(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(1).count, lambda: 1 / 0)
+
+
+def test_a_long_write_lets_go_of_its_own_shuffle(spark, monkeypatch):
+    def shuffle_files():
+        roots = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+        return {file for root in roots for file in Path(root.getPath()).glob("*/shuffle_*")}
+
+    monkeypatch.setattr(scratch, "LONG_WORK_SECONDS", 0)
+    before = shuffle_files()
+    materialize(spark.range(100).repartition(3, "id"))
+    deadline = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
