@@ -1,8 +1,15 @@
 """What the executors have to hold while trees are grown."""
 
+import subprocess
+import sys
+import threading
+
 import pytest
 
-from halfstar.models import tree_growth
+from halfstar.models import boosting, tree_growth
+from halfstar.operators import sizing
+from halfstar.operators.features import MeanEncoder
+from halfstar.operators.tags import Vocabulary
 from halfstar.queries import all_queries
 
 FITTING_QUERIES = [
@@ -33,3 +40,45 @@ def test_trees_grow_from_disk_without_joins_or_a_second_worker(spark, odd_dir, m
     assert level.useDisk and not level.useMemory
     assert "ShuffledRowRDD" not in lineage
     assert "javaToPython" not in lineage
+
+
+@pytest.fixture(scope="module")
+def train(spark):
+    return spark.range(30_000, numPartitions=2).selectExpr(
+        "id AS row_id",
+        "pmod(hash(id, 1), 900) AS user_id",
+        "pmod(hash(id, 2), 700) AS item_id",
+        "pmod(hash(id, 3), 10) / 2 AS rating",
+        "pmod(hash(id, 4), 9) AS rating_year",
+        "nullif(pmod(hash(id, 5), 40), 0) AS release_year",
+    )
+
+
+def test_short_sorted_runs_give_the_sample_of_whole_partitions(train, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_PARTITION_ROWS", 15_000)
+    monkeypatch.setattr(boosting, "RUN_ROWS", 5_000)
+    means = MeanEncoder.fit(train)
+    examples = boosting._stored_set(train, Vocabulary(()), means, 1).examples
+    assert max(size for _, size in examples.groupBy("run").count().collect()) < 7_000
+
+    names = examples.drop("run").columns
+    encoded = means.transform(Vocabulary(()).gather(train))
+    placed = encoded.selectExpr("hash(row_id) AS place", *names)
+    whole = placed.repartition(2, "place").drop("place").sortWithinPartitions(*names)
+    seed = train.sparkSession._jvm.org.apache.spark.util.random.XORShiftRandom(1).nextInt()
+    expected = whole._jdf.toJavaRDD().sample(False, 0.01, seed).collect()
+    drawn = boosting._sample(examples, 2, 3, 0.01, 1).select(names)._jdf.collectAsList()
+    assert sorted(map(str, drawn)) == sorted(map(str, expected))
+
+
+def test_the_means_of_a_large_table_are_taken_in_turn(train, monkeypatch, as_if_large):
+    threads = []
+    monkeypatch.setattr(sizing, "join_hint", lambda _: threads.append(threading.current_thread()))
+    assert MeanEncoder.fit(train).n_fitted == 30_000
+    assert threads == [threading.current_thread()] * 2
+
+
+def test_a_worker_that_grows_trees_loads_neither_spark_ml_nor_pandas(pytestconfig):
+    command = [sys.executable, "-c", f"import sys, {tree_growth.__name__}; print(*sys.modules)"]
+    loaded = subprocess.check_output(command, cwd=pytestconfig.rootpath, text=True).split()
+    assert not {"pyspark.ml", "pandas"} & set(loaded)
