@@ -22,6 +22,7 @@ FITTING_QUERIES = [
     "validate_best",
     "validate_boosted_model",
 ]
+STUMPS = boosting.BoostingSettings(rounds=2, depth=1)
 
 
 class FirstTreeReached(Exception):
@@ -82,3 +83,16 @@ def test_a_worker_that_grows_trees_loads_neither_spark_ml_nor_pandas(pytestconfi
     command = [sys.executable, "-c", f"import sys, {tree_growth.__name__}; print(*sys.modules)"]
     loaded = subprocess.check_output(command, cwd=pytestconfig.rootpath, text=True).split()
     assert not {"pyspark.ml", "pandas"} & set(loaded)
+
+
+def test_the_curve_does_not_score_the_training_rows_again(train, monkeypatch):
+    scored, score = [], boosting._errors_by_round
+
+    def watched(model, rows):
+        scored.append(rows)
+        return score(model, rows)
+
+    monkeypatch.setattr(boosting, "_errors_by_round", watched)
+    curve = boosting.boosting_curve(train, train, Vocabulary(()), STUMPS)
+    assert len(scored) == 1
+    assert curve.train_rmse == pytest.approx(curve.test_rmse, rel=1e-12)
