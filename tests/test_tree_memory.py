@@ -3,6 +3,7 @@
 import subprocess
 import sys
 import threading
+from contextlib import contextmanager
 
 import pytest
 
@@ -96,3 +97,20 @@ def test_the_curve_does_not_score_the_training_rows_again(train, monkeypatch):
     curve = boosting.boosting_curve(train, train, Vocabulary(()), STUMPS)
     assert len(scored) == 1
     assert curve.train_rmse == pytest.approx(curve.test_rmse, rel=1e-12)
+
+
+def noted_cleaning(steps):
+    @contextmanager
+    def cleaning_up(_):
+        yield
+        steps.append("cleaned")
+
+    return cleaning_up
+
+
+def test_tuning_releases_the_broadcasts_of_its_curve(train, monkeypatch):
+    steps = []
+    monkeypatch.setattr(boosting, "cleaning_up", noted_cleaning(steps))
+    monkeypatch.setattr(boosting, "_errors_by_round", lambda *_: steps.append("scored") or [1, 2])
+    boosting.tune_rounds(train, train, Vocabulary(()), STUMPS)
+    assert steps[-2:] == ["scored", "cleaned"]
