@@ -11,6 +11,7 @@ from halfstar.models.evaluation import method_errors, rmse, squared_error
 from halfstar.operators.features import MeanEncoder
 from halfstar.operators.lookups import attach_lookups
 from halfstar.operators.relational import union_all, union_labelled
+from halfstar.operators.sizing import settle
 from halfstar.operators.summaries import global_mean
 from halfstar.operators.tags import explode_listed_genres
 from halfstar.sources.tables import ENOUGH_RATINGS, ENTITIES
@@ -91,8 +92,10 @@ def encoding_leakage(train: DataFrame, test: DataFrame) -> DataFrame:
 def boosted_leakage(model: BoostedModel, wide: DataFrame) -> DataFrame:
     """The trees' error with the means of training, and with means leaked from the scored rows."""
     models = {"training_means": model, "own_means": replace(model, means=MeanEncoder.fit(wide))}
+    # Scored in one job, both sets of means would lie in the executors' memory at once.
     return union_all(
-        method_errors(each.predict(wide), {name: "prediction"}) for name, each in models.items()
+        settle(method_errors(each.predict(wide), {name: "prediction"}))
+        for name, each in models.items()
     )
 
 

@@ -8,10 +8,12 @@ from contextlib import contextmanager
 import pytest
 
 from halfstar.models import boosting, tree_growth
+from halfstar.models.diagnostics import boosted_leakage
 from halfstar.operators import sizing
 from halfstar.operators.features import MeanEncoder
 from halfstar.operators.tags import Vocabulary
 from halfstar.queries import all_queries
+from tests.support import executed_plan
 
 FITTING_QUERIES = [
     "train_boosted_model",
@@ -114,3 +116,16 @@ def test_tuning_releases_the_broadcasts_of_its_curve(train, monkeypatch):
     monkeypatch.setattr(boosting, "_errors_by_round", lambda *_: steps.append("scored") or [1, 2])
     boosting.tune_rounds(train, train, Vocabulary(()), STUMPS)
     assert steps[-2:] == ["scored", "cleaned"]
+
+
+@pytest.fixture(scope="module")
+def model(train):
+    return boosting.fit_boosted(train, Vocabulary(()), STUMPS)
+
+
+def test_the_leakage_audit_scores_with_one_set_of_means_at_a_time(model, train, as_if_large):
+    errors = boosted_leakage(model, train)
+    honest, leaked = errors.collect()
+    assert honest.n_scored == leaked.n_scored == 30_000
+    assert honest.rmse == pytest.approx(leaked.rmse)
+    assert "Join" not in executed_plan(errors)
