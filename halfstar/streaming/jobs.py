@@ -83,7 +83,7 @@ def start_boosted_scoring(
     widen = feature_encoder(model.vocabulary, movies)
 
     def score(batch: DataFrame) -> DataFrame:
-        scored = model.predict(widen(batch))
+        scored = model.shuffled_for(batch).predict(widen(batch))
         return scored.select("row_id", "rating", "item_avg", "user_avg", "prediction")
 
     return start_appending(feed, output, score, interval)
