@@ -34,6 +34,7 @@ from halfstar.operators.summaries import null_counts
 from halfstar.operators.tags import Vocabulary
 from halfstar.sources.csv_files import read_validation
 from halfstar.sources.outputs import write_all, write_stored
+from halfstar.sources.scratch import cleaning_up
 
 ALL_METHODS = (*METHODS, BOOSTED_METHOD)
 
@@ -123,7 +124,8 @@ def compare_all_models(
     vocabulary = Vocabulary.of_rated(train, movies)
     widen, folder = feature_encoder(vocabulary, movies), f"{output}/boosted"
     # Each fit has the driver build broadcasts of all items and users, so they take turns.
-    effects = train_effects(with_rating_year(train), f"{output}/effects", release_years(movies))
+    with cleaning_up(train.sparkSession):
+        effects = train_effects(with_rating_year(train), f"{output}/effects", release_years(movies))
     if choose_rounds:
         _, trees = tune_trees(widen(train), widen(test), vocabulary, folder, settings)
     else:

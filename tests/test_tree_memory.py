@@ -12,6 +12,7 @@ from halfstar.models.diagnostics import boosted_leakage
 from halfstar.operators import sizing
 from halfstar.operators.features import MeanEncoder
 from halfstar.operators.tags import Vocabulary
+from halfstar.plans import comparison
 from halfstar.queries import all_queries
 from tests.support import executed_plan
 
@@ -129,3 +130,16 @@ def test_the_leakage_audit_scores_with_one_set_of_means_at_a_time(model, train,
     assert honest.n_scored == leaked.n_scored == 30_000
     assert honest.rmse == pytest.approx(leaked.rmse)
     assert "Join" not in executed_plan(errors)
+
+
+def test_the_broadcasts_of_the_effects_are_released_before_the_trees(spark, odd_dir, monkeypatch):
+    def stop(*_):
+        raise FirstTreeReached
+
+    steps = []
+    monkeypatch.setattr(comparison, "cleaning_up", noted_cleaning(steps))
+    monkeypatch.setattr(comparison, "train_effects", lambda *_: steps.append("effects"))
+    monkeypatch.setattr(comparison, "tune_trees", stop)
+    with pytest.raises(FirstTreeReached):
+        all_queries()["validate_best"](spark, odd_dir)
+    assert steps == ["effects", "cleaned"]
