@@ -143,3 +143,16 @@ def test_the_broadcasts_of_the_effects_are_released_before_the_trees(spark, odd_
     with pytest.raises(FirstTreeReached):
         all_queries()["validate_best"](spark, odd_dir)
     assert steps == ["effects", "cleaned"]
+
+
+def test_the_validated_trees_are_fitted_on_short_sorted_runs(spark, odd_dir, monkeypatch):
+    def stop(training, _):
+        sizes = dict(training.examples.groupBy("run").count().collect())
+        raise FirstTreeReached(sizes.values(), training.means.n_fitted)
+
+    monkeypatch.setattr(boosting, "RUN_ROWS", 50)
+    monkeypatch.setattr(boosting._TrainingSet, "fit", stop)
+    with pytest.raises(FirstTreeReached) as reached:
+        all_queries()["validate_boosted_model"](spark, odd_dir)
+    sizes, n_rated = reached.value.args
+    assert max(sizes) < sum(sizes) == n_rated
