@@ -10,11 +10,13 @@ import pytest
 from halfstar.models import boosting, tree_growth
 from halfstar.models.diagnostics import boosted_leakage
 from halfstar.operators import sizing
-from halfstar.operators.features import MeanEncoder
+from halfstar.operators.features import MeanEncoder, prepare_features
+from halfstar.operators.summaries import null_counts
 from halfstar.operators.tags import Vocabulary
 from halfstar.plans import comparison
 from halfstar.queries import all_queries
-from tests.support import executed_plan
+from halfstar.sources.outputs import read_stored
+from tests.support import assert_rows, executed_plan
 
 FITTING_QUERIES = [
     "train_boosted_model",
@@ -156,3 +158,67 @@ def test_the_validated_trees_are_fitted_on_short_sorted_runs(spark, odd_dir, mon
         all_queries()["validate_boosted_model"](spark, odd_dir)
     sizes, n_rated = reached.value.args
     assert max(sizes) < sum(sizes) == n_rated
+
+
+@pytest.fixture(scope="module")
+def records(spark):
+    """Repeated records, with null and unseen keys, of which one user gives a third."""
+    return spark.range(3_000, numPartitions=2).selectExpr(
+        "nullif(if(id % 3 = 0, 7, int(id % 1000)), 1) AS user_id",
+        "nullif(int(id % 750), 2) AS item_id",
+        "nullif(id % 10, 0) / 2 AS rating",
+        "id % 5 * 40000000 AS ts",
+        "if(id % 50 = 0, NULL, 'Ferry (1972)') AS title",
+        "'Farce' AS genres",
+    )
+
+
+def test_many_records_are_scored_without_a_broadcast_or_a_sort(
+    model, records, tmp_path, monkeypatch, as_if_large
+):
+    plans, write = [], comparison.write_all
+
+    def watched(tables, folder):
+        plans.extend(map(executed_plan, tables.values()))
+        return write(tables, folder)
+
+    monkeypatch.setattr(comparison, "write_all", watched)
+    assert comparison.validate_trees(model, records, str(tmp_path)).first()[:2] == (2_700, 300)
+    assert len(plans) == 2
+    rereading = "Range (0, 3000,"
+    assert rereading in executed_plan(records)
+    assert not [step for step in ("Broadcast", "Sort", rereading) if step in "".join(plans)]
+
+
+@pytest.mark.parametrize("ids", [[], ["item_id + 1 AS row_id"]])
+def test_validation_stores_the_records_own_columns(model, records, ids, tmp_path, any_size):
+    spark, records = records.sparkSession, records.selectExpr("*", *ids)
+    comparison.validate_trees(model, records, str(tmp_path))
+    scored = model.predict(prepare_features(records, model.vocabulary))
+    for name, expected in {"missing_values": null_counts(records), "scored": scored}.items():
+        stored = read_stored(spark, f"{tmp_path}/{name}")
+        assert stored.dtypes == expected.dtypes
+        assert_rows(stored, expected.collect())
+
+
+def test_no_worker_that_grew_trees_outlives_the_fit(spark, train):
+    boosting.fit_boosted(train, Vocabulary(()), STUMPS)
+    name, n_tasks = tree_growth.__name__, 4 * spark.sparkContext.defaultParallelism
+    tasks = spark.sparkContext.range(n_tasks, numSlices=n_tasks)
+    assert not any(tasks.map(lambda _: name in sys.modules).collect())
+
+
+def test_flags_reach_the_workers_as_bytes_in_small_batches(train, monkeypatch):
+    sizes, wrap = [], tree_growth.RDD
+
+    def stop(*arguments):
+        sizes.extend(wrap(*arguments).map(len).collect())
+        raise FirstTreeReached
+
+    vocabulary = Vocabulary(tuple("abcdefghijklmnopqrstuvwx"))
+    wide = vocabulary.spread(train.selectExpr("*", "hash(item_id) AS genre_mask_0"))
+    monkeypatch.setattr(tree_growth, "RDD", stop)
+    with pytest.raises(FirstTreeReached):
+        boosting.fit_boosted(wide, vocabulary, STUMPS)
+    assert max(sizes) < 256 * 1024
+    assert sum(sizes) < 80 * 30_000
