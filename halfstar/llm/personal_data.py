@@ -6,13 +6,14 @@ find is reported as well, so the tagger can only add to them.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.columns import text_or_empty, unused_name, with_fields
-from halfstar.llm.personal_examples import KINDS, N_PASSAGES, labelled_passages
+from halfstar.llm.personal_examples import KINDS, KINDS_BY_SHAPE, N_PASSAGES, labelled_passages
 from halfstar.llm.personal_patterns import pattern_spans
 from halfstar.llm.span_tagger import DEFAULT_SETTINGS, SpanTagger, TaggerSettings, fit_tagger
 from halfstar.llm.spans import mask_spans
@@ -31,7 +32,8 @@ def fit_personal_tagger(
     With spans that people have labelled, call :func:`fit_tagger` on those instead.
     """
     with short_lived_scratch(docs.sparkSession):
-        return fit_tagger(labelled_passages(docs, n_passages), KINDS, settings)
+        tagger = fit_tagger(labelled_passages(docs, n_passages), KINDS, settings)
+    return replace(tagger, kinds_by_shape=KINDS_BY_SHAPE)
 
 
 def find_personal_data(docs: DataFrame, tagger: SpanTagger, name: str = "personal") -> DataFrame:

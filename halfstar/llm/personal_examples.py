@@ -61,6 +61,7 @@ LOOK_ALIKES = (
     *("{hex}", "{unspaced}", "{name}{name}{name}{name}", "{name}.{name}.{name}"),
 )
 KINDS = tuple(SHAPES)
+KINDS_BY_SHAPE = {shape: kind for kind in KINDS for shape in SHAPES[kind] if "#" in shape}
 # Without a pattern's word for it, something like this may or may not be personal data.
 _DOUBTFUL = re.compile(r"(?:\d[ ().-]{0,2}){9}|[\[(]at[\])]|\[\.\]", re.IGNORECASE)
 

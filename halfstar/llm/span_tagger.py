@@ -7,12 +7,13 @@ still disagree, the set of spans without overlaps that has the greatest total sc
 
 from __future__ import annotations
 
+import re
 import string
 import sys
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache, partial
 from operator import attrgetter
 from typing import NamedTuple
@@ -67,10 +68,15 @@ DEFAULT_SETTINGS = TaggerSettings()
 
 @dataclass(frozen=True, eq=False)
 class SpanTagger:
-    """A trained network and the names of its kinds. It is some ten kilobytes in size."""
+    """A trained network and the names of its kinds. It is some ten kilobytes in size.
+
+    The network finds numbers more surely than it counts their digits. A span whose text, with "#"
+    for each digit, is in ``kinds_by_shape`` therefore takes its kind from there.
+    """
 
     kinds: tuple[str, ...]
     network: LstmCrf
+    kinds_by_shape: dict[str, str] = field(default_factory=dict)
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text, by start. Every character is read, and no text sees another."""
@@ -88,19 +94,27 @@ class SpanTagger:
             start, end = offset + span.start, min(offset + span.end, len(texts[owner]))
             if is_central and start < end:
                 found[owner].append(span._replace(start=start, end=end, window=window))
-        return [reconcile(found.get(owner, ())) for owner in range(len(texts))]
+        return [
+            [self._named_by_shape(span, text) for span in reconcile(found.get(owner, ()))]
+            for owner, text in enumerate(texts)
+        ]
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the kinds and the weights."""
+        """Store the kinds, their shapes and the weights."""
         weights = [values.tolist() for values in self.network.weights]
-        save_document(spark, {"kinds": self.kinds, "weights": weights}, folder)
+        content = {"kinds": self.kinds, "weights": weights, "kinds_by_shape": self.kinds_by_shape}
+        save_document(spark, content, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SpanTagger:
         """Read a saved tagger."""
         stored = load_document(spark, folder)
         weights = (np.array(values, dtype=np.float32) for values in stored["weights"])
-        return cls(tuple(stored["kinds"]), LstmCrf(*weights))
+        return cls(tuple(stored["kinds"]), LstmCrf(*weights), stored.get("kinds_by_shape", {}))
+
+    def _named_by_shape(self, span: Span, text: str) -> Span:
+        shape = re.sub(r"\d", "#", text[span.start : span.end])
+        return span._replace(kind=self.kinds_by_shape.get(shape, span.kind))
 
     def _window_spans(self, letters: np.ndarray) -> Iterator[tuple[int, Span]]:
         for first in range(0, len(letters), WINDOWS_PER_STEP):
